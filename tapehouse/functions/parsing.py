@@ -86,8 +86,11 @@ def has_json_key(text: Column, document: Column, key: str) -> Column:
 def json_entries(parsed: Column) -> Column:
     """The (key, value) entries of a JSON object parsed as a map. Of a key given twice, the last counts."""
     keys, entries = F.map_keys(parsed), F.map_entries(parsed)
-    last_of_each = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
 
 
 def csv_records(text: Column) -> Column:

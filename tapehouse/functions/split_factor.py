@@ -1,9 +1,10 @@
-"""Split factors as exact fractions.
+"""Split factors in fixed-point decimal arithmetic.
 
-Adjusted prices are rounded once, halves away from zero, and common ratios such as 2 or 1.5 land on
+Adjusted values are rounded once, halves away from zero, and common ratios such as 2 or 1.5 land on
 halves all the time. A product of ratios in floating point would decide those by its last bit. So a
-factor is a struct of a 38-digit `numerator` and `denominator` next to its floating-point `value`.
-If a long run of odd ratios outgrows 38 digits, the fraction turns null and the value stands in.
+factor carries a `shares` and a `price` multiplier, each a whole number of units of 1e-22 and never below
+its true value: a true half then always rounds the right way, and the excess is far too small to matter
+otherwise. Its floating-point `value` stands in if a run of splits leaves the range 1e-10 to 1e10.
 """
 
 from decimal import Decimal
@@ -11,70 +12,59 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapehouse.functions.prices import TICKS_PER_UNIT, ticks
 from tapehouse.schemas import ADJUSTED_PRICE, SPLIT_RATIO
 
-_WIDE = "decimal(38,0)"
-_FLOAT_ERROR = 1e-12
+_PLACES = 22
+_ONE = Decimal(10**_PLACES)
+_UNIT = 1 / _ONE
+_MULTIPLIER = "decimal(32,0)"
+_RATIO_UNITS = 10**SPLIT_RATIO.scale
 
 
-def _factor(numerator: Column, denominator: Column, value: Column) -> Column:
+def _factor(shares: Column, price: Column, value: Column) -> Column:
     return F.struct(
-        numerator.cast(_WIDE).alias("numerator"), denominator.cast(_WIDE).alias("denominator"), value.alias("value")
+        shares.try_cast(_MULTIPLIER).alias("shares"), price.try_cast(_MULTIPLIER).alias("price"), value.alias("value")
     )
 
 
-def from_ratio(ratio: Column) -> Column:
-    """The factor of one positive split ratio, in lowest terms."""
-    places = SPLIT_RATIO.scale
-    units = (ratio * 10**places).cast("bigint")
-    twos = F.least(units.bitwiseAND(-units), F.lit(2**places))
-    fives = F.coalesce(*[F.when(units % 5**power == 0, 5**power) for power in range(places, 0, -1)], F.lit(1))
-    return _factor(units / (twos * fives), 10**places / (twos * fives), ratio.cast("double"))
-
-
-def product(factors: Column) -> Column:
-    """The product of an array of factors; 1 if it is empty."""
-    return F.aggregate(
-        factors,
-        _factor(F.lit(1), F.lit(1), F.lit(1.0)),
-        lambda total, factor: _factor(
-            F.try_multiply(total["numerator"], factor["numerator"]),
-            F.try_multiply(total["denominator"], factor["denominator"]),
-            total["value"] * factor["value"],
-        ),
-    )
+def _times(factor: Column, ratio: Column) -> Column:
+    units = (ratio * _RATIO_UNITS).cast("decimal(10,0)")
+    shares = F.try_divide(F.try_multiply(factor["shares"], units), F.lit(_RATIO_UNITS))
+    price = F.try_divide(F.try_multiply(factor["price"], F.lit(_RATIO_UNITS)), units)
+    return _factor(F.ceil(shares), F.ceil(price) + 1, factor["value"] * ratio)
+
+
+def _checked(factor: Column) -> Column:
+    """Where one multiplier has overflowed, the other has run out of digits."""
+    in_range = factor["shares"].isNotNull() & factor["price"].isNotNull()
+    return _factor(F.when(in_range, factor["shares"]), F.when(in_range, factor["price"]), factor["value"])
+
 
+def product(ratios: Column) -> Column:
+    """The factor of an array of positive split ratios; that of an empty array is 1."""
+    return F.aggregate(ratios, _factor(F.lit(_ONE), F.lit(_ONE), F.lit(1.0)), _times, _checked)
 
-def _scale(units: Column, times: Column, over: Column, estimate: Column) -> Column:
-    """units * times / over to the nearest whole number, halves away from zero; null beyond a bigint.
 
-    The floating-point `estimate` settles all but the values next to a half, which take the slow exact path.
-    """
-    nearest = F.rint(estimate)
-    doubled = F.try_add(F.try_multiply(F.abs(units.cast(_WIDE)) * 2, times), over)
-    exact = F.call_function("div", doubled, F.try_multiply(over, F.lit(2))) * F.signum(units).cast("bigint")
-    in_doubt = (0.5 - F.abs(estimate - nearest) <= F.abs(estimate) * _FLOAT_ERROR) & (F.abs(estimate) < 2.0**63)
-    return F.coalesce(F.when(in_doubt, exact), nearest.try_cast("bigint"))
+def _scaled(number: Column, multiplier: Column, places: int) -> Column:
+    return F.round(F.try_multiply(number, multiplier), places - _PLACES) * _UNIT
 
 
 def adjust_price(price: Column, factor: Column) -> Column:
     """A price divided by a factor, to four places. A null factor leaves it as it is."""
-    units = ticks(price)
-    scaled = _scale(units.cast("bigint"), factor["denominator"], factor["numerator"], F.try_divide(units, factor["value"]))
-    adjusted = (scaled * F.lit(Decimal(1) / TICKS_PER_UNIT)).try_cast(ADJUSTED_PRICE)
-    return F.when(factor.isNull(), price.cast(ADJUSTED_PRICE)).otherwise(adjusted)
+    exact = _scaled(price, factor["price"], ADJUSTED_PRICE.scale).try_cast(ADJUSTED_PRICE)
+    estimate = F.try_divide(price, factor["value"]).try_cast(ADJUSTED_PRICE)
+    return F.when(factor.isNull(), price.cast(ADJUSTED_PRICE)).otherwise(F.coalesce(exact, estimate))
 
 
 def adjust_volume(volume: Column, factor: Column) -> Column:
     """A volume multiplied by a factor, in whole shares. A null factor leaves it as it is."""
-    scaled = _scale(volume, factor["numerator"], factor["denominator"], volume * factor["value"])
-    return F.when(factor.isNull(), volume).otherwise(scaled)
+    exact = _scaled(volume, factor["shares"], 0).try_cast("bigint")
+    estimate = F.rint(volume * factor["value"]).try_cast("bigint")
+    return F.when(factor.isNull(), volume).otherwise(F.coalesce(exact, estimate))
 
 
 def jumped_beyond(before: Column, after: Column, factor: Column, pct: int) -> Column:
     """Whether `after` times a factor differs from the positive `before` by strictly more than `pct` percent."""
-    old = F.try_multiply(ticks(before).cast(_WIDE), factor["denominator"])
-    new = F.try_multiply(ticks(after).cast(_WIDE), factor["numerator"])
-    exact = F.try_multiply(F.abs(F.try_subtract(new, old)), F.lit(100)) > F.try_multiply(old, F.lit(pct))
-    return F.coalesce(exact, F.abs(ticks(after) * factor["value"] - ticks(before)) * 100 > ticks(before) * pct)
+    restated, one_percent = F.try_multiply(after, factor["shares"]), before * (_ONE / 100)
+    exact = ~restated.between(one_percent * (100 - pct), one_percent * (100 + pct))
+    return F.coalesce(exact, F.abs(after * factor["value"] - before) * 100 > before * pct)

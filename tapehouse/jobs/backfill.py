@@ -5,15 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.operators.merge import least_per
-from tapehouse.schemas import BAR_KEY, BAR_VALUES
+from tapehouse.operators.rows import first_per
+from tapehouse.schemas import BAR_KEY
 from tapehouse.sources import bars_csv
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import BARS
 from tapehouse.storage.store import Store
 
 
-def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Load the runs of the New York dates `first` to `last` from `data_dir`, and return the bar table."""
     store = Store(spark, store_dir, data_dir)
     load(store, read_payloads(spark, data_dir, first, last))
@@ -22,5 +24,5 @@ def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None =
 
 def load(store: Store, payloads: DataFrame) -> None:
     """Add each absent bar of the last year from its first delivery."""
-    earliest = least_per(bars_csv.recent_lines(payloads), BAR_KEY, ["run_at", "payload_id", "line_number"], BAR_VALUES)
+    earliest = first_per(bars_csv.recent_lines(payloads), BAR_KEY, "run_at", "payload_id", "line_number")
     store[BARS].insert_if_absent(earliest.withColumns({"created_at": F.col("run_at"), "updated_at": F.col("run_at")}))

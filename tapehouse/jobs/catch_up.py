@@ -5,22 +5,22 @@ Merges rank rows by run time, so that gives the tables of a replay run by run, w
 partition is rewritten once instead of once per run.
 
 A ledger notes each batch after its job has finished with it. A restart skips what is noted, and takes a
-batch again if more of its responses have landed since.
+batch again if more of its responses have landed since. The adjusted bars and the metrics come last, when
+the splits and verdicts of all jobs are in.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.clock import market_date
 from tapehouse.jobs import corporate_actions, daily_bars, daily_metrics, economic_indicators, option_chains
 from tapehouse.schemas import INSTANT, LONG, TEXT, schema_of
-from tapehouse.session import checkpointed
+from tapehouse.session import checkpointed, side_by_side
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import VERDICTS
+from tapehouse.storage.spec import ByLabel, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByLabel, TableSpec
 
 SCHEDULE = (option_chains, economic_indicators, daily_bars, corporate_actions)
 
@@ -32,7 +32,9 @@ LEDGER = TableSpec(
 )
 
 
-def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Load what is pending from the New York dates `first` to `last`, and return the outcome of every batch so far."""
     store = Store(spark, store_dir, data_dir)
     payloads = _with_job(read_payloads(spark, data_dir, first, last))
@@ -45,7 +47,9 @@ def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None =
         if not batches.isEmpty():
             job.load(store, payloads.join(batches, "batch_id", "left_semi"))
             store[LEDGER].replace(batches)
-    _refresh_derived_tables(store, payloads)
+    side_by_side(
+        spark, lambda: corporate_actions.restate_bars(store), lambda: daily_metrics.measure_run_days(store, payloads)
+    )
     return outcomes(store)
 
 
@@ -62,12 +66,3 @@ def outcomes(store: Store) -> DataFrame:
 def _with_job(payloads: DataFrame) -> DataFrame:
     job = F.coalesce(*[F.when(F.col("feed").isin(*job.FEEDS), job.NAME) for job in SCHEDULE])
     return payloads.withColumn("job", job).dropna(subset="job")
-
-
-def _refresh_derived_tables(store: Store, payloads: DataFrame) -> None:
-    """Restate the bars and measure the days of the runs, now that the verdicts of all jobs are in."""
-    run_day = market_date("run_at")
-    first_day, last_day, last_run = payloads.agg(F.min(run_day), F.max(run_day), F.max(F.unix_seconds("run_at"))).first()
-    if last_run is not None:
-        corporate_actions.restate_bars(store)
-        daily_metrics.measure(store, datetime.fromtimestamp(last_run, UTC), first_day, last_day)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.jobs.gate import load_passing
 from tapehouse.operators.merge import version
 from tapehouse.operators.splits import adjust_for_splits
-from tapehouse.quality.rules import ERROR, quality_gate, verdicts
-from tapehouse.session import cached
+from tapehouse.quality.rules import ERROR, verdicts
+from tapehouse.session import side_by_side, staged
 from tapehouse.sources import actions
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import ADJUSTED_BARS, BARS, DIVIDENDS, SPLITS
@@ -18,7 +19,9 @@ NAME = "corporate_actions"
 FEEDS = (actions.FEED,)
 
 
-def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Load the runs of the New York dates `first` to `last` from `data_dir`, and return the adjusted bars."""
     store = Store(spark, store_dir, data_dir)
     load(store, read_payloads(spark, data_dir, first, last))
@@ -28,7 +31,12 @@ def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None =
 
 def load(store: Store, payloads: DataFrame) -> None:
     """Record a verdict on each batch's failure rate, and merge the recent actions of those that pass."""
-    with cached(actions.parse_responses(payloads)) as responses:
+
+    def merge(admitted: DataFrame) -> None:
+        recent = actions.recent_actions(admitted)
+        side_by_side(store.spark, lambda: upsert_dividends(store, recent), lambda: upsert_splits(store, recent))
+
+    with staged(actions.parse_responses(payloads)) as responses:
         findings = actions.failure_rates(responses).select(
             "batch_id",
             F.lit("failure_rate").alias("rule"),
@@ -38,10 +46,7 @@ def load(store: Store, payloads: DataFrame) -> None:
             (~F.col("passed")).alias("triggered"),
             F.col("run_at").alias("validated_at"),
         )
-        store.log_verdicts(NAME, verdicts(findings, "corporate actions"))
-        recent = actions.recent_actions(quality_gate(responses, store.verdicts(NAME)))
-        upsert_dividends(store, recent)
-        upsert_splits(store, recent)
+        load_passing(store, NAME, responses, verdicts(findings, "corporate actions"), merge)
 
 
 def _updates(entries: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.clock import market_date
 from tapehouse.jobs import daily_metrics
+from tapehouse.jobs.gate import load_passing
 from tapehouse.jobs.loads import bar_updates
 from tapehouse.operators.snapshots import price_snapshots
 from tapehouse.operators.trading_calendar import on_trading_days
 from tapehouse.operators.universe import active_tickers
 from tapehouse.quality.bars import DATASET, validate_bars
-from tapehouse.quality.rules import quality_gate, verdicts
-from tapehouse.session import cached
+from tapehouse.quality.rules import verdicts
+from tapehouse.session import staged
 from tapehouse.sources import bars_json
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import BARS, CALENDAR, SNAPSHOTS, UNIVERSE
@@ -31,36 +31,37 @@ def run(
     last: date | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Load the runs of the New York dates `first` to `last` from `data_dir`, and return the bar table."""
+    """Load the runs of the New York dates `first` to `last`, measure those days, and return the bar table.
+
+    `as_of` is the time of publishing and measuring; by default it is that of the newest run.
+    """
     store = Store(spark, store_dir, data_dir)
-    load(store, read_payloads(spark, data_dir, first, last), as_of)
+    payloads = read_payloads(spark, data_dir, first, last).where(F.col("feed").isin(*FEEDS))
+    load(store, payloads, as_of)
+    daily_metrics.measure_run_days(store, payloads, as_of)
     return store[BARS].read()
 
 
 def load(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> None:
-    """Judge each batch, merge the passing ones, publish their tickers' prices and measure their days.
+    """Validate each batch, merge the passing ones, and publish their tickers' prices.
 
-    Responses of closed days and inactive tickers are left out before they are parsed. `as_of` is the time
-    of publishing and measuring; by default it is that of the newest run loaded.
+    Responses of closed days and inactive tickers are left out before they are parsed.
     """
+
+    def merge_and_publish(admitted: DataFrame) -> None:
+        store[BARS].upsert(bar_updates(admitted, "payload_id"))
+        _publish_prices(store, admitted, as_of)
+
     wanted = active_tickers(store[UNIVERSE].read()).toDF("source_key")
     due = on_trading_days(payloads, store[CALENDAR].read(), "run_at").join(wanted, "source_key", "left_semi")
-    with cached(bars_json.parse_bars(due, keep_oversized=True)) as bars:
-        store.log_verdicts(NAME, verdicts(validate_bars(bars), DATASET))
-        admitted = quality_gate(bars, store.verdicts(NAME))
-        store[BARS].upsert(bar_updates(admitted, "payload_id"))
-        _publish_and_measure(store, admitted, as_of)
+    with staged(bars_json.parse_bars(due, keep_oversized=True)) as bars:
+        load_passing(store, NAME, bars, verdicts(validate_bars(bars), DATASET), merge_and_publish)
 
 
-def _publish_and_measure(store: Store, admitted: DataFrame, as_of: datetime | None) -> None:
-    run_day = market_date("run_at")
-    oldest_bar, first_day, last_day, last_run = admitted.agg(
-        F.min("date"), F.min(run_day), F.max(run_day), F.max(F.unix_seconds("run_at"))
-    ).first()
-    if oldest_bar is None:
-        return
-    as_of = as_of or datetime.fromtimestamp(last_run, UTC)
-    # Prices come from the table, so that correcting an old day never publishes an old price.
-    loaded = store[BARS].read(first=oldest_bar).join(admitted.select("ticker").distinct(), "ticker", "left_semi")
-    store[SNAPSHOTS].replace(price_snapshots(loaded, as_of))
-    daily_metrics.measure(store, as_of, first_day, last_day)
+def _publish_prices(store: Store, admitted: DataFrame, as_of: datetime | None) -> None:
+    """Prices come from the table, so that correcting an old day never publishes an old price."""
+    tickers = admitted.groupBy("ticker").agg(F.max("date").alias("date"), F.max("run_at").alias("run_at"))
+    since, last_run = tickers.agg(F.min("date"), F.unix_seconds(F.max("run_at"))).first()
+    if since is not None:
+        recent = store[BARS].read(first=since).join(tickers, "ticker", "left_semi")
+        store[SNAPSHOTS].replace(price_snapshots(recent, as_of or datetime.fromtimestamp(last_run, UTC)))

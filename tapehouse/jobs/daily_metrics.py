@@ -1,11 +1,11 @@
 """The metrics job: measure the health of each day's data and keep it as one row per date and metric."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.clock import between_dates, utc_date
+from tapehouse.functions.clock import between_dates, market_date, utc_date
 from tapehouse.operators import health
 from tapehouse.operators.trading_calendar import date_spine
 from tapehouse.session import checkpointed
@@ -14,7 +14,13 @@ from tapehouse.storage.store import Store
 
 
 def run(
-    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None, *, as_of: datetime
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    *,
+    as_of: datetime,
 ) -> DataFrame:
     """Measure the dates `first` to `last` as they stand at `as_of`, and return one wide row per date."""
     return measure(Store(spark, store_dir, data_dir), as_of, first, last)
@@ -31,3 +37,11 @@ def measure(store: Store, as_of: datetime, first: date | None = None, last: date
     metrics = checkpointed(health.daily_metrics(days, bars, store[UNIVERSE].read(), logged, as_of))
     store[METRICS].replace(health.metric_rows(metrics, as_of), by=["date"])
     return metrics
+
+
+def measure_run_days(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> None:
+    """Measure the New York dates that the runs in `payloads` span, by default as of the newest run."""
+    run_day = market_date("run_at")
+    first, last, last_run = payloads.agg(F.min(run_day), F.max(run_day), F.unix_seconds(F.max("run_at"))).first()
+    if last_run is not None:
+        measure(store, as_of or datetime.fromtimestamp(last_run, UTC), first, last)

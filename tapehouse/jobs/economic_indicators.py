@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from tapehouse.operators.merge import version
 from tapehouse.quality.indicators import check_series
 from tapehouse.schemas import DATE, INSTANT, INT, LONG, TEXT, schema_of
-from tapehouse.session import cached
+from tapehouse.session import side_by_side, staged
 from tapehouse.sources import indicators
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import INDICATORS
+from tapehouse.storage.spec import ByPeriod, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByPeriod, TableSpec
 
 NAME = "economic_indicators"
 FEEDS = (indicators.SERIES_FEED, indicators.VOLATILITY_FEED)
 
 FAILED_SERIES = TableSpec(
     "failed_series",
-    schema_of(payload_id=LONG, batch_id=LONG, run_at=INSTANT, feed=TEXT, source_key=TEXT, indicator_code=TEXT, problem=TEXT),
+    schema_of(
+        payload_id=LONG, batch_id=LONG, run_at=INSTANT, feed=TEXT, source_key=TEXT, indicator_code=TEXT, problem=TEXT
+    ),
     keys=("payload_id", "indicator_code"),
     layout=ByPeriod("month", "run_at"),
 )
@@ -32,7 +34,9 @@ SERIES_CHECKS = TableSpec(
 )
 
 
-def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Load the runs of the New York dates `first` to `last` from `data_dir`, and return the indicator table."""
     store = Store(spark, store_dir, data_dir)
     load(store, read_payloads(spark, data_dir, first, last))
@@ -41,8 +45,13 @@ def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None =
 
 def load(store: Store, payloads: DataFrame) -> None:
     """Merge every observation, a null value too. Failed, missing and stale series are recorded and stop nothing."""
-    with cached(indicators.all_series(payloads)) as series:
-        observations = indicators.observations(series)
-        store[INDICATORS].upsert(observations.select("*", F.col("run_at").alias("created_at"), version("run_at", "payload_id")))
-        store[FAILED_SERIES].replace(indicators.failed_series(series), by=["payload_id"])
-        store[SERIES_CHECKS].replace(check_series(series.where(F.col("feed") == indicators.SERIES_FEED)))
+    with staged(indicators.all_series(payloads)) as series:
+        rank = version("run_at", "payload_id")
+        updates = indicators.observations(series).withColumns({"created_at": F.col("run_at"), "version": rank})
+        checks = check_series(series.where(F.col("feed") == indicators.SERIES_FEED))
+        side_by_side(
+            store.spark,
+            lambda: store[INDICATORS].upsert(updates),
+            lambda: store[FAILED_SERIES].replace(indicators.failed_series(series), by=["payload_id"]),
+            lambda: store[SERIES_CHECKS].replace(checks),
+        )

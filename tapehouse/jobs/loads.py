@@ -1,23 +1,29 @@
 """Loads of rows that arrive already parsed. There is no batch gate: a row is refused alone, with its reasons."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.merge import version
-from tapehouse.quality.constraints import conform
 from tapehouse.schemas import INPUT_SCHEMAS, LONG, NAMES, extended
+from tapehouse.session import side_by_side
 from tapehouse.storage.catalog import BARS, QUOTES
+from tapehouse.storage.spec import ByPeriod, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByPeriod, TableSpec
 
 REFUSED_BARS = TableSpec(
-    "refused_bars", extended(INPUT_SCHEMAS["bar_arrivals"], bad_columns=NAMES), ("arrival_id",), ByPeriod("month", "run_at")
+    "refused_bars",
+    extended(INPUT_SCHEMAS["bar_arrivals"], bad_columns=NAMES),
+    keys=("arrival_id",),
+    layout=ByPeriod("month", "run_at"),
 )
-CONFORMED_QUOTES = TableSpec("conformed_quotes", extended(QUOTES.schema, quote_id=LONG), ("quote_id",), QUOTES.layout)
-REFUSED_QUOTES = TableSpec("refused_quotes", extended(CONFORMED_QUOTES.schema, bad_columns=NAMES), ("quote_id",), QUOTES.layout)
 POLLED_QUOTES = TableSpec("polled_quotes", INPUT_SCHEMAS["option_quotes"], ("quote_id",), QUOTES.layout)
+CONFORMED_QUOTES = TableSpec("conformed_quotes", extended(QUOTES.schema, quote_id=LONG), ("quote_id",), QUOTES.layout)
+REFUSED_QUOTES = TableSpec(
+    "refused_quotes", extended(POLLED_QUOTES.schema, bad_columns=NAMES), ("quote_id",), QUOTES.layout
+)
 
 
 def bar_updates(bars: DataFrame, delivery_id: str) -> DataFrame:
@@ -26,27 +32,40 @@ def bar_updates(bars: DataFrame, delivery_id: str) -> DataFrame:
     return bars.withColumns({"created_at": run_at, "updated_at": run_at, "version": version(run_at, delivery_id)})
 
 
-def _set_aside(store: Store, spec: TableSpec, conformed: DataFrame) -> None:
-    store[spec].replace(conformed.where(~F.col("accepted")).select(spec.schema.names).distinct())
+def _load_or_set_aside(
+    store: Store, rows: DataFrame, target: TableSpec, quarantine: TableSpec, load: Callable[[DataFrame], None]
+) -> None:
+    """Hand `load` the rows that `target` accepts, in its types. The others go to `quarantine` as they came."""
+    conformed = target.conform(rows.withColumn("given", F.struct("*")))
+    refused = conformed.where("NOT accepted").select("given.*", "bad_columns").distinct()
+    side_by_side(store.spark, lambda: load(conformed.where("accepted")), lambda: store[quarantine].replace(refused))
 
 
 def upsert_bars(store: Store, arrivals: DataFrame) -> None:
     """Merge arriving bars and corrections of any age into the bar table."""
-    conformed = BARS.conform(arrivals)
-    _set_aside(store, REFUSED_BARS, conformed)
-    store[BARS].upsert(bar_updates(conformed.where("accepted"), "arrival_id"))
+
+    def merge(accepted: DataFrame) -> None:
+        store[BARS].upsert(bar_updates(accepted, "arrival_id"))
+
+    _load_or_set_aside(store, arrivals, BARS, REFUSED_BARS, merge)
 
 
 def upsert_quotes(store: Store, quotes: DataFrame) -> None:
     """Merge polled quotes that have a bid and an ask into the quote table. The last one received wins."""
+
+    def merge(accepted: DataFrame) -> None:
+        rank = version("received_at", "quote_id")
+        store[QUOTES].upsert(accepted.withColumns({"created_at": F.col("received_at"), "version": rank}))
+
     two_sided = replace(QUOTES.constraints, required=(*QUOTES.constraints.required, "bid", "ask"))
-    conformed = conform(quotes.withColumn("created_at", F.col("received_at")), QUOTES.schema, two_sided)
-    _set_aside(store, REFUSED_QUOTES, conformed)
-    store[QUOTES].upsert(conformed.where("accepted").select("*", version("received_at", "quote_id")))
+    _load_or_set_aside(store, quotes, replace(QUOTES, constraints=two_sided), REFUSED_QUOTES, merge)
 
 
 def conform_quotes(store: Store, quotes: DataFrame) -> None:
     """Store each distinct polled quote in the quote table's types, unmerged, or else quarantine it."""
-    conformed = QUOTES.conform(quotes.withColumn("created_at", F.col("received_at")))
-    _set_aside(store, REFUSED_QUOTES, conformed)
-    store[CONFORMED_QUOTES].replace(conformed.where("accepted").select(CONFORMED_QUOTES.schema.names).distinct())
+
+    def keep(accepted: DataFrame) -> None:
+        stamped = accepted.withColumn("created_at", F.col("received_at"))
+        store[CONFORMED_QUOTES].replace(stamped.select(CONFORMED_QUOTES.schema.names).distinct())
+
+    _load_or_set_aside(store, quotes, QUOTES, REFUSED_QUOTES, keep)

@@ -5,11 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.jobs.gate import load_passing
 from tapehouse.operators.merge import version
 from tapehouse.operators.trading_calendar import in_market_hours
+from tapehouse.quality.constraints import Constraints, conform
 from tapehouse.quality.quotes import DATASET, validate_quotes
-from tapehouse.quality.rules import error, quality_gate, verdicts
-from tapehouse.session import cached
+from tapehouse.quality.rules import error, verdicts
+from tapehouse.session import staged
 from tapehouse.sources import option_chains
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import CALENDAR, QUOTES
@@ -20,7 +22,11 @@ FEEDS = (option_chains.FEED,)
 
 
 def run(
-    spark: SparkSession, data_dir: str, store_dir: str, first: date | datetime | None = None, last: date | datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    first: date | datetime | None = None,
+    last: date | datetime | None = None,
 ) -> DataFrame:
     """Load the runs from the time or date `first` to `last` from `data_dir`, and return the quote table."""
     store = Store(spark, store_dir, data_dir)
@@ -29,14 +35,17 @@ def run(
 
 
 def load(store: Store, payloads: DataFrame) -> None:
-    """Judge each batch polled in market hours, record its verdict, and merge the passing ones.
+    """Validate each batch polled in market hours, record its verdict, and merge the passing ones.
 
-    Besides the quality suite, a quote that the table cannot hold fails its batch. All quotes of a run
-    share the run's time, so a retry updates a snapshot instead of adding one.
+    Besides the quality suite, a quote without a strike or with an oversized number fails its batch. All
+    quotes of a run share the run's time, so a retry updates a snapshot instead of adding one.
     """
-    listed = option_chains.listed_quotes(in_market_hours(payloads, store[CALENDAR].read(), "run_at"))
-    with cached(QUOTES.conform(listed.withColumn("created_at", F.col("quoted_at"))).drop("bad_columns")) as quotes:
-        findings = validate_quotes(quotes, "quoted_at", [error("unstorable", ~F.col("accepted"))])
-        store.log_verdicts(NAME, verdicts(findings, DATASET))
-        admitted = quality_gate(quotes, store.verdicts(NAME))
+
+    def merge(admitted: DataFrame) -> None:
         store[QUOTES].upsert(admitted.select("*", version("quoted_at", "payload_id", F.col("position"))))
+
+    listed = option_chains.listed_quotes(in_market_hours(payloads, store[CALENDAR].read(), "run_at"))
+    typed = conform(listed.withColumn("created_at", F.col("quoted_at")), QUOTES.schema, Constraints(QUOTES.keys))
+    with staged(typed.drop("bad_columns")) as quotes:
+        findings = validate_quotes(quotes, "quoted_at", [error("unstorable", "NOT accepted")])
+        load_passing(store, NAME, quotes, verdicts(findings, DATASET), merge)

@@ -10,7 +10,9 @@ from tapehouse.storage.catalog import UNIVERSE
 from tapehouse.storage.store import Store
 
 
-def run(spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Rebuild the store's universe from the newest lists landed from `first` to `last`, and return it.
 
     `was_active` always compares with the universe in `data_dir`, so a rerun gives the same table.

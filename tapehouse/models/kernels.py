@@ -38,7 +38,8 @@ def hyperplane_codes(histories: pa.RecordBatch, tables: int, bits: int, seed: in
     A plane's coordinate for a day is drawn from that day alone, so all tasks agree without sharing anything.
     """
     days, matrix = profiles(histories)
-    planes = np.array([np.random.default_rng([seed, day]).standard_normal(tables * bits) for day in days.astype(np.uint32)])
+    generators = (np.random.default_rng([seed, day]) for day in days.astype(np.uint32))
+    planes = np.array([generator.standard_normal(tables * bits) for generator in generators])
     sides = (matrix @ planes > 0).reshape(-1, tables, bits)
     return pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
 
@@ -56,10 +57,8 @@ def nearest_in_tile(tile: pa.Table, count: int, min_similarity: float) -> pa.Tab
         similarity = cosines[rows, peers].round(12)
         ranked = np.lexsort((-similarity, rows))
         best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-        tickers = tile["ticker"]
-        found.append(
-            pa.table({"ticker": tickers.take(start + rows[best]), "peer": tickers.take(peers[best]), "similarity": similarity[best]})
-        )
+        columns = [tile["ticker"].take(start + rows[best]), tile["ticker"].take(peers[best]), similarity[best]]
+        found.append(pa.table(columns, names=["ticker", "peer", "similarity"]))
     return pa.concat_tables(found)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.prices import ticks
 from tapehouse.operators.health import is_large_move
 from tapehouse.schemas import BAR_KEY
+from tapehouse.session import checkpointed
 
 FEATURES = ("large_move_odds", "range_of_week", "range_of_month")
 
@@ -22,13 +23,16 @@ _USUAL_LARGE_SHARE = 0.05
 _USUAL_RANGE = 0.03
 _MAX_RANGE = 0.3
 
+_GRID_STEP = 0.1
+
 
 def with_features(bars: DataFrame) -> DataFrame:
     """Each bar with a positive open: whether it `is_large_move`, and features of the ticker's earlier bars only."""
 
     def earlier_mean(name: str, since: int, usual: float, weight: int) -> Column:
         earlier = Window.partitionBy("ticker").orderBy("date").rowsBetween(since, -1)
-        return (F.coalesce(F.sum(name).over(earlier), F.lit(0)) + usual * weight) / (F.count(name).over(earlier) + weight)
+        total = F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        return (total + usual * weight) / (F.count(name).over(earlier) + weight)
 
     share = earlier_mean("label", Window.unboundedPreceding, _USUAL_LARGE_SHARE, weight=5)
     measured = bars.where(F.col("open") > 0).select(
@@ -48,18 +52,22 @@ def with_features(bars: DataFrame) -> DataFrame:
 def predict_large_moves(bars: DataFrame, train_before: date) -> DataFrame:
     """Fit on the bars before `train_before`, and give every later bar its `probability` next to its outcome."""
     is_training = F.col("date") < F.lit(train_before)
-    log_odds = _fit(bars.where(is_training & (F.col("open") > 0)))
-    return with_features(bars).where(~is_training).select(*BAR_KEY, "is_large_move", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    probability = 1 / (1 + F.exp(-_fit(with_features(bars.where(is_training)))))
+    return with_features(bars).where(~is_training).select(*BAR_KEY, "is_large_move", probability.alias("probability"))
+
 
+def _fit(examples: DataFrame) -> Column:
+    """The fitted log odds as an expression over the features. With nothing to learn from, a ticker's own record.
 
-def _fit(bars: DataFrame) -> Column:
-    """The fitted log odds as an expression over the features. With nothing to learn from, a ticker's own record."""
-    if bars.isEmpty():
+    Every example counts, as a weight in its cell of a fine grid over the features. The history is thus
+    read once, and the solver iterates over cells whose number does not grow with it.
+    """
+    cell = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in FEATURES]
+    cells = checkpointed(examples.groupBy(F.col("is_large_move").cast("double").alias("label"), *cell).count())
+    if cells.isEmpty():
         return F.col("large_move_odds")
-    examples = with_features(bars).select(
-        F.col("is_large_move").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
-    )
-    model = LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial").fit(examples)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4, family="binomial")
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*FEATURES))))
     # Rounding removes the trace that the order of summation leaves in the last digits.
     terms = [round(float(weight), 6) * F.col(name) for name, weight in zip(FEATURES, model.coefficients.toArray())]
     return sum(terms, F.lit(round(model.intercept, 6)))

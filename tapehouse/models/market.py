@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.models import kernels
@@ -21,13 +21,12 @@ _MIN_DIRECTIONS = 4
 def market_beta(bars: DataFrame) -> DataFrame:
     """The least-squares line of each ticker's moves on the mean move of all tickers on the same dates."""
 
-    def varies(name: str):
+    def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
     moves = with_moves(bars)
-    # Summed as decimals, a date's mean does not depend on row order, so equal days compare equal.
-    mean_move = F.sum((F.col("move") * 1e15).cast("decimal(28,0)")).cast("double") / F.count("*") / 1e15
-    market = moves.groupBy("date").agg(mean_move.alias("market_move"))
+    # Rounding removes the trace of the order of summation, so that equal days compare equal.
+    market = moves.groupBy("date").agg(F.round(F.avg("move"), 15).alias("market_move"))
     can_fit = (F.count("*") >= MIN_FIT_MOVES) & varies("market_move")
     # The market has one row per calendar date.
     return (
@@ -88,7 +87,7 @@ def _leading_direction(histories: DataFrame, days: np.ndarray, basis_cells: int)
 
 
 def _multiply(histories: DataFrame, days: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A'A times `basis`, and the column sums of A. Each task sums its own tickers, and Spark adds the tasks up by day."""
+    """A'A times `basis`, and the column sums of A. Tasks sum their own tickers, and Spark adds them up by day."""
 
     def partial_sums(batches):
         sums = np.zeros((len(days), basis.shape[1] + 1))

@@ -83,11 +83,12 @@ def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
     all of its members still meet while no task holds the whole bucket.
     """
     members = hashed.select("ticker", "days", "moves", F.posexplode("codes").alias("table", "code"))
-    blocks = members.groupBy("table", "code").agg(F.greatest(F.ceil(F.count("*") / block_size), F.lit(2)).alias("blocks"))
+    blocks = F.greatest(F.ceil(F.count("*") / block_size), F.lit(2)).alias("blocks")
     own = F.pmod(F.xxhash64("ticker"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     return (
-        members.join(blocks, ["table", "code"])
+        members.join(members.groupBy("table", "code").agg(blocks), ["table", "code"])
         .withColumn("other", F.explode(others))
-        .select(*members.columns, F.least(own, "other").alias("first_block"), F.greatest(own, "other").alias("second_block"))
+        .withColumns({"first_block": F.least(own, "other"), "second_block": F.greatest(own, "other")})
+        .drop("blocks", "other")
     )

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import TICKS_PER_UNIT, ticks
 from tapehouse.models import kernels
-from tapehouse.operators.options import MAX_VOLATILITY, complete_quotes, has_plausible_volatility, last_quotes, with_market_date
+from tapehouse.operators.options import (
+    MAX_VOLATILITY,
+    complete_quotes,
+    has_plausible_volatility,
+    last_quotes,
+    with_market_date,
+)
 from tapehouse.schemas import BAR_KEY, DOUBLE, OPTION_KEY, OPTION_TYPES
 
 DAYS_PER_YEAR = 365
@@ -33,10 +39,11 @@ def solve_implied_volatility(quotes: DataFrame, bars: DataFrame, ceiling: float
     in_the_money = (ticks("close") - ticks("strike")) * F.when(F.col("option_type") == "call", 1).otherwise(-1)
     time_value = (mid_ticks - F.greatest(in_the_money, F.lit(0))) / TICKS_PER_UNIT
     years = F.datediff("expiration", "date") / DAYS_PER_YEAR
+    solved = solve(F.col("close").cast(DOUBLE), F.col("strike").cast(DOUBLE), years, time_value)
     return (
-        last_quotes(sound, "date", ["bid", "ask", "implied_volatility"])
+        last_quotes(sound, "date")
         .join(spots, list(BAR_KEY))
-        .withColumn("solved_volatility", solve(F.col("close").cast(DOUBLE), F.col("strike").cast(DOUBLE), years, time_value))
+        .withColumn("solved_volatility", solved)
         .select(
             "date",
             *OPTION_KEY,
@@ -71,9 +78,10 @@ def fit_smile(quotes: DataFrame) -> DataFrame:
         weighted = F.col("quote_count") * basis
         return basis * F.try_divide(F.sum(weighted * values).over(ladder), F.sum(weighted * basis).over(ladder))
 
-    level, slope, bend, volatility = F.lit(1.0), F.col("slope"), F.col("bend"), F.col("mean_volatility")
+    strike, volatility = ticks("strike"), F.col("mean_volatility")
+    level, slope, bend = F.lit(1.0), F.col("slope"), F.col("bend")
     return (
-        points.withColumns({"strikes": F.count("*").over(ladder), "slope": ticks("strike") - along(ticks("strike"), level)})
+        points.withColumns({"strikes": F.count("*").over(ladder), "slope": strike - along(strike, level)})
         .where(F.col("strikes") >= MIN_SMILE_STRIKES)
         .withColumns(
             {

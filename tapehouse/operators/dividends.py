@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions import split_factor
 from tapehouse.functions.prices import percent
 from tapehouse.operators.prices import RECENT_DAYS, latest_bars
-from tapehouse.operators.splits import factor_between, split_histories
+from tapehouse.operators.splits import ratios_between, split_histories
 from tapehouse.schemas import BAR_KEY
 
 TRAILING_DAYS = 365
@@ -23,14 +24,18 @@ def recent_dividends(dividends: DataFrame, today: date, days: int = RECENT_DAYS)
 def dividend_yield(bars: DataFrame, dividends: DataFrame, splits: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Each ticker's dividends of the `days` up to its newest bar, per share of that day, against its close."""
     paid = dividends.where(F.col("amount") > 0).select(F.col("ticker").alias("payer"), "ex_date", "amount")
-    is_trailing = (F.col("payer") == F.col("ticker")) & F.col("ex_date").between(F.date_sub("date", days), F.col("date"))
-    per_share = F.try_divide("amount", factor_between(F.col("splits"), F.col("ex_date"), F.col("date"))["value"])
+    is_trailing = F.col("ex_date").between(F.date_sub("date", days), F.col("date"))
+    since_paid = split_factor.product(ratios_between(F.col("splits"), F.col("ex_date"), F.col("date")))
+    per_share = F.try_divide("amount", since_paid["value"])
     return (
         latest_bars(bars, ["close"])
         .join(split_histories(splits), "ticker", "left")
-        .join(paid, is_trailing, "left")
+        .join(paid, (F.col("payer") == F.col("ticker")) & is_trailing, "left")
         .groupBy(*BAR_KEY, F.col("close").alias("price"))
-        .agg(F.count("amount").alias("dividend_count"), F.coalesce(F.sum(per_share), F.lit(0.0)).alias("trailing_amount"))
+        .agg(
+            F.count("amount").alias("dividend_count"),
+            F.coalesce(F.sum(per_share), F.lit(0.0)).alias("trailing_amount"),
+        )
         .withColumn("yield_pct", F.when(F.col("price") > 0, percent(F.col("trailing_amount"), F.col("price"))))
     )
 
@@ -48,7 +53,8 @@ def total_return_index(bars: DataFrame, dividends: DataFrame, splits: DataFrame)
         events = events.unionByName(dated, allowMissingColumns=True)
 
     close = F.col("close")
-    next_bar = F.min(F.when(close.isNotNull(), F.col("date"))).over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    next_bar = F.min(F.when(close.isNotNull(), F.col("date"))).over(latest_first)
     steps = (
         events.withColumn("date", next_bar)
         .dropna(subset="date")
@@ -62,7 +68,7 @@ def total_return_index(bars: DataFrame, dividends: DataFrame, splits: DataFrame)
 
     by_date = Window.partitionBy("ticker").orderBy("date")
 
-    def compound(worth):
+    def compound(worth: Column) -> Column:
         growth = F.coalesce(F.col("factor") * worth / F.col("previous"), F.lit(INDEX_BASE))
         return F.product(growth).over(by_date.rowsBetween(Window.unboundedPreceding, 0))
 

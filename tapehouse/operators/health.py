@@ -178,8 +178,8 @@ def health_summary(metrics: DataFrame, quality_log: DataFrame, days: int = SUMMA
     period_ends = F.explode(F.sequence("date", F.date_add("date", days))).alias("end_date")
 
     def mean_of(metric: str) -> Column:
-        is_metric = F.col("metric_name") == metric
-        return F.try_divide(F.sum(F.when(is_metric, F.col("total"))).cast("double"), F.sum(F.when(is_metric, F.col("values"))))
+        total, count = (F.sum(F.when(F.col("metric_name") == metric, F.col(name))) for name in ("total", "values"))
+        return F.try_divide(total.cast("double"), count)
 
     averages = (
         metrics.groupBy("date", "metric_name")

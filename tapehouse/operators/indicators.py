@@ -33,31 +33,43 @@ def _search_ranges(bars: DataFrame, readings: DataFrame, codes: Sequence[str]) -
     )
 
 
-def attach_known_readings(bars: DataFrame, indicators: DataFrame, codes: Sequence[str] = MARKET_INDICATORS) -> DataFrame:
-    """Add one column per code: its newest reading dated up to the bar and known when the bar was stored.
-
-    Figures are published up to months after their date, so matching on dates alone would leak the future
-    into a backtest. The few readings that can answer for each date are gathered first. That lookup has
-    one row per calendar date and is broadcast, so the bars are never shuffled.
-    """
-    readings = indicators.where(F.col("indicator_code").isin(*codes) & F.col("value").isNotNull()).select(
-        "indicator_code", F.col("date").alias("read_on"), F.col("created_at").alias("known_at"), "value"
-    )
+def _knowledge_periods(bars: DataFrame, readings: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Per bar date, the disjoint periods [`known_at`, `superseded_at`) and each code's value as known during them."""
     months = F.sequence(F.trunc("since", "month"), F.trunc("date", "month"), F.expr("interval 1 month"))
-    reading = F.struct("read_on", "known_at", "value")
-    newest_first = {
-        code.lower(): F.sort_array(F.collect_list(F.when(F.col("indicator_code") == code, reading)), asc=False) for code in codes
-    }
-    candidates = (
+    as_learned = Window.partitionBy("date").orderBy("known_at")
+
+    def newest(code: str) -> Column:
+        reading = F.when(F.col("indicator_code") == code, F.struct("read_on", "value"))
+        return F.max(reading).over(as_learned)["value"].alias(code.lower())
+
+    return (
         _search_ranges(bars, readings, codes)
         .withColumn("month", F.explode(months))
         .join(readings.withColumn("month", F.trunc("read_on", "month")), ["indicator_code", "month"])
         .where(F.col("read_on").between(F.col("since"), F.col("date")))
-        .groupBy("date")
-        .agg(*[column.alias(name) for name, column in newest_first.items()])
+        .select(
+            F.col("date").alias("bar_date"),
+            "known_at",
+            F.lead("known_at").over(as_learned).alias("superseded_at"),
+            *map(newest, codes),
+        )
     )
 
-    def newest_known(name: str) -> Column:
-        return F.get(F.filter(name, lambda candidate: candidate["known_at"] <= F.col("created_at")), 0)["value"].alias(name)
 
-    return bars.join(F.broadcast(candidates), "date", "left").select(*BAR_KEY, "close", *map(newest_known, newest_first))
+def attach_known_readings(
+    bars: DataFrame, indicators: DataFrame, codes: Sequence[str] = MARKET_INDICATORS
+) -> DataFrame:
+    """Add one column per code: its newest reading dated up to the bar and known when the bar was stored.
+
+    Figures are published up to months after their date, so matching on dates alone would leak the future
+    into a backtest. The lookup has a few rows per calendar date however many tickers there are. It is
+    broadcast, and the bars are never shuffled.
+    """
+    readings = indicators.where(F.col("indicator_code").isin(*codes) & F.col("value").isNotNull()).selectExpr(
+        "indicator_code", "date AS read_on", "created_at AS known_at", "value"
+    )
+    stored_in_period = F.expr(
+        "date = bar_date AND created_at >= known_at AND (superseded_at IS NULL OR created_at < superseded_at)"
+    )
+    known = bars.join(F.broadcast(_knowledge_periods(bars, readings, codes)), stored_in_period, "left")
+    return known.select(*BAR_KEY, "close", *[code.lower() for code in codes])

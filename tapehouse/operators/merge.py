@@ -23,21 +23,6 @@ def version(at: Column | str, delivery_id: Column | str, position: Column | None
     return parts.cast(BOOKKEEPING["version"].dataType).alias("version")
 
 
-def greatest_per(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str], *also: Column
-) -> DataFrame:
-    """Per key, the `order` and `values` of the row with the greatest `order`, and any aggregates in `also`.
-
-    This is an aggregate and not a window, so each task forwards one row per key however often the key occurs.
-    """
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("row"), *also).select("*", "row.*").drop("row")
-
-
-def least_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
-    """Per key, the `order` and `values` of the row with the least `order`."""
-    return rows.groupBy(*keys).agg(F.min(F.struct(*order, *values)).alias("row")).select(*keys, "row.*")
-
-
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], replaced: Sequence[str]) -> DataFrame:
     """Merge `updates` into `stored` by key.
 
@@ -46,28 +31,31 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], replaced:
 
     `updates` has the table's columns and a `version`; `stored` may lack the bookkeeping columns.
     """
-    stored = stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in BOOKKEEPING if f.name not in stored.columns})
-    values = [name for name in stored.columns if name not in (*keys, "created_at", *BOOKKEEPING.names)]
-    winners = greatest_per(updates, keys, ["version"], values, F.min("created_at").alias("created_at"))
-
-    def old(name: str) -> Column:
-        return F.col(f"old.{name}")
-
-    def new(name: str) -> Column:
-        return F.col(f"new.{name}")
+    absent = [column for column in BOOKKEEPING if column.name not in stored.columns]
+    stored = stored.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+    values = [name for name in stored.columns if name not in (*keys, "created_at", "created_by_upsert")]
+    # Leading with a hash of the key lets the sorts of the aggregate and the join compare one number per row.
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    winners = updates.groupBy(key_hash, *keys).agg(
+        F.max_by(F.struct(*values), "version").alias("update"), F.min("created_at").alias("first_seen")
+    )
 
-    is_new = old("is_stored").isNull()
-    overwrites = new("version").isNotNull() & (old("version").isNull() | (new("version") >= old("version")))
-    created_by_upsert = is_new | old("created_by_upsert")
-    merged = {name: F.when(overwrites if name in replaced else is_new, new(name)).otherwise(old(name)) for name in values}
-    merged["version"] = F.when(overwrites, new("version")).otherwise(old("version"))
+    is_new = F.isnull("is_stored")
+    overwrites = F.expr("update IS NOT NULL AND (version IS NULL OR update.version >= version)")
+    created_by_upsert = is_new | F.col("created_by_upsert")
+    merged = {
+        name: F.when(overwrites if name in (*replaced, "version") else is_new, F.col(f"update.{name}")).otherwise(
+            F.col(name)
+        )
+        for name in values
+    }
     merged["created_by_upsert"] = created_by_upsert
-    merged["created_at"] = F.least(old("created_at"), F.when(created_by_upsert, new("created_at")))
+    merged["created_at"] = F.least("created_at", F.when(created_by_upsert, F.col("first_seen")))
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .alias("old")
-        .join(winners.alias("new"), list(keys), "full_outer")
-        .select(*[merged.get(name, F.col(name)).alias(name) for name in stored.columns])
+        stored.select("*", key_hash, F.lit(True).alias("is_stored"))
+        .join(winners, ["key_hash", *keys], "full_outer")
+        .withColumns(merged)
+        .select(stored.columns)
     )
 
 

@@ -4,15 +4,13 @@ One underlying can hold a large share of all quotes, so nothing here groups or r
 They are first reduced by option, and only the reduced rows meet per chain.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import QUARTER_HOUR_SECONDS, floor_time, market_date
 from tapehouse.functions.parsing import nan_to_null
-from tapehouse.operators.merge import greatest_per, least_per
 from tapehouse.operators.returns import rolling_return_stats
+from tapehouse.operators.rows import first_per, last_per
 from tapehouse.operators.splits import adjust_for_splits
 from tapehouse.schemas import BAR_KEY, OPTION_KEY, OPTION_TYPES, QUOTE_VALUES
 
@@ -42,9 +40,9 @@ def with_market_date(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("date", market_date("quoted_at"))
 
 
-def last_quotes(quotes: DataFrame, period: str, values: Sequence[str]) -> DataFrame:
-    """Per option and value of the column `period`, the `values` of its last quote."""
-    return greatest_per(quotes, [*OPTION_KEY, period], ["quoted_at", "quote_id"], values)
+def last_quotes(quotes: DataFrame, period: str) -> DataFrame:
+    """The last quote of each option for each value of the column `period`."""
+    return last_per(quotes, [*OPTION_KEY, period], "quoted_at", "quote_id")
 
 
 def newest_chains(quotes: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def newest_chains(quotes: DataFrame) -> DataFrame:
     quotes = with_quarter_hour(complete_quotes(quotes))
     newest = quotes.groupBy("ticker").agg(F.max("window_start").alias("window_start"))
     current = quotes.join(newest, ["ticker", "window_start"], "left_semi")
-    return last_quotes(current, "window_start", [*QUOTE_VALUES, "received_at"])
+    return last_quotes(current, "window_start")
 
 
 def nearest_expirations(quotes: DataFrame, count: int = NEAREST_EXPIRATIONS) -> DataFrame:
@@ -84,7 +82,7 @@ def chain_summary(quotes: DataFrame) -> DataFrame:
         return total(F.when(F.col("option_type") == option_type, F.col("volume")))
 
     usable = with_market_date(complete_quotes(quotes)).where(F.col("ask") >= F.col("bid"))
-    closing = last_quotes(usable, "date", ["bid", "ask", "volume", "open_interest", "implied_volatility"])
+    closing = last_quotes(usable, "date")
     return closing.groupBy("ticker", "date", "expiration").agg(
         F.count("*").alias("contracts"),
         volume_of("call").alias("call_volume"),
@@ -104,14 +102,15 @@ def at_the_money_calls(quotes: DataFrame, bars: DataFrame) -> DataFrame:
         & (F.col("expiration") > F.col("date"))
         & has_plausible_volatility()
     )
-    candidates = last_quotes(calls, "date", ["implied_volatility"]).join(bars.select(*BAR_KEY, "close"), list(BAR_KEY))
-    distance = F.abs(F.col("strike") - F.col("close")).alias("distance")
-    return least_per(candidates, BAR_KEY, ["expiration", distance, "strike"], ["implied_volatility"]).drop("distance")
+    candidates = last_quotes(calls, "date").join(bars.select(*BAR_KEY, "close"), list(BAR_KEY))
+    nearest = first_per(candidates, BAR_KEY, "expiration", F.abs(F.col("strike") - F.col("close")), "strike")
+    return nearest.select(*BAR_KEY, "expiration", "strike", "implied_volatility")
 
 
 def implied_vs_realized_volatility(quotes: DataFrame, bars: DataFrame, splits: DataFrame) -> DataFrame:
     """Each day's at-the-money implied volatility next to the annualised volatility of the last 20 returns."""
-    realized = rolling_return_stats(adjust_for_splits(bars, splits)).select(
+    underlyings = bars.join(quotes.select("ticker").distinct(), "ticker", "left_semi")
+    realized = rolling_return_stats(adjust_for_splits(underlyings, splits)).select(
         *BAR_KEY, (F.col("volatility") * TRADING_DAYS_PER_YEAR**0.5).alias("realized_volatility")
     )
     return at_the_money_calls(quotes, bars).join(realized, list(BAR_KEY))

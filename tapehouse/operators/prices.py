@@ -4,11 +4,10 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import change_pct
-from tapehouse.operators.merge import greatest_per
 from tapehouse.schemas import BAR_KEY, BAR_VALUES
 
 TOP_MOVERS = 50
@@ -18,7 +17,8 @@ RECENT_DAYS = 30
 
 def latest_bars(bars: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The date and `values` of each ticker's own newest bar, however old."""
-    return greatest_per(bars, ["ticker"], ["date"], values)
+    newest = [F.max_by(name, "date").alias(name) for name in values]
+    return bars.groupBy("ticker").agg(F.max("date").alias("date"), *newest)
 
 
 def on_newest_date(bars: DataFrame) -> DataFrame:
@@ -43,12 +43,13 @@ def _moves(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, "close", change_pct("open", "close").alias("change_pct"), "volume")
 
 
-def _largest_move_first() -> list:
+def _largest_move_first() -> list[Column]:
     return [F.abs("change_pct").desc_nulls_first(), F.col("ticker")]
 
 
 def _with_mover_rank(moves: DataFrame) -> DataFrame:
-    return moves.withColumn("mover_rank", F.row_number().over(Window.partitionBy("date").orderBy(*_largest_move_first())))
+    within_date = Window.partitionBy("date").orderBy(*_largest_move_first())
+    return moves.withColumn("mover_rank", F.row_number().over(within_date))
 
 
 def top_movers(bars: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
@@ -61,8 +62,8 @@ def daily_top_movers(bars: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
 
     Spark applies the rank limit before the shuffle too, so each task forwards at most `count` rows per date.
     """
-    ranked = _with_mover_rank(_moves(bars.where(F.col("open") > 0)))
-    return ranked.where(F.col("mover_rank") <= count).select("date", "ticker", "close", "change_pct", "volume", "mover_rank")
+    top = _with_mover_rank(_moves(bars.where(F.col("open") > 0))).where(F.col("mover_rank") <= count)
+    return top.select("date", "ticker", "close", "change_pct", "volume", "mover_rank")
 
 
 def recent_bars(bars: DataFrame, count: int = RECENT_BARS) -> DataFrame:
@@ -105,5 +106,6 @@ def distinct_tickers(bars: DataFrame) -> DataFrame:
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of `records` under each `table_name`."""
-    counts = [rows.select(F.lit(name).alias("table_name"), F.count("*").alias("records")) for name, rows in tables.items()]
+    records = F.count("*").alias("records")
+    counts = [rows.select(F.lit(name).alias("table_name"), records) for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, counts)

@@ -6,7 +6,7 @@ therefore counted in time slices shorter than the gap, which no session boundary
 row per slice is ordered per caller.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import floor_time, plus_seconds
@@ -30,19 +30,23 @@ def slice_activity(counted: DataFrame) -> DataFrame:
 
 
 def _with_sessions(activity: DataFrame, idle_seconds: int) -> DataFrame:
-    """Add to each slice its `session_start` and the session's number of `earlier_requests`."""
-    in_order = Window.partitionBy("identifier").orderBy("slice")
+    """Add to each span of activity its `session_start` and the session's number of `earlier_requests`."""
+    in_order = Window.partitionBy("identifier").orderBy("first_request")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    continues = F.col("first_request") <= plus_seconds(F.lag("last_request").over(in_order), idle_seconds)
+    last_seen = F.max("last_request").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_request") <= plus_seconds(last_seen, idle_seconds)
     marked = activity.withColumns(
         {"starts_session": ~continues.eqNullSafe(True), "before": F.sum("requests").over(so_far) - F.col("requests")}
     )
 
-    def at_session_start(name: str):
-        return F.max(F.when(F.col("starts_session"), F.col(name))).over(so_far)
+    def at_session_start(name: str) -> Column:
+        return F.max(F.when(F.col("starts_session"), F.col(name))).over(in_order)
 
     return marked.withColumns(
-        {"session_start": at_session_start("first_request"), "earlier_requests": F.col("before") - at_session_start("before")}
+        {
+            "session_start": at_session_start("first_request"),
+            "earlier_requests": F.col("before") - at_session_start("before"),
+        }
     )
 
 
@@ -53,13 +57,17 @@ def number_requests(requests: DataFrame, limit: int = REQUEST_LIMIT, idle_second
     in_slice = F.row_number().over(Window.partitionBy("identifier", "slice").orderBy("ts", "request_id"))
     return (
         counted.join(slices, ["identifier", "slice"])
-        .select("request_id", "identifier", "ts", "session_start", (F.col("earlier_requests") + in_slice).alias("request_number"))
+        .withColumn("request_number", F.col("earlier_requests") + in_slice)
+        .select("request_id", "identifier", "ts", "session_start", "request_number")
         .withColumn("allowed", F.col("request_number") <= limit)
     )
 
 
 def sessions(activity: DataFrame, limit: int = REQUEST_LIMIT, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """Join slices into sessions, open ones included, with the requests allowed and refused in each."""
+    """Join spans of activity into sessions, open ones included, with the requests allowed and refused in each.
+
+    A span is a slice or an earlier session. Spans may overlap, as long as no request is counted in two.
+    """
     allowed = F.least(F.sum("requests"), F.lit(limit))
     return (
         _with_sessions(activity, idle_seconds)

@@ -4,7 +4,7 @@ Windows here run per ticker. A ticker has at most one bar per date, so its group
 calendar and does not grow with the table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import change, change_pct
@@ -54,13 +54,14 @@ def rolling_return_stats(bars: DataFrame, length: int = ROLLING_BARS) -> DataFra
 def _bars_around(days: DataFrame, bars: DataFrame) -> DataFrame:
     """For each distinct (ticker, date) in `days`, the ticker's nearest bar `on_or_before` and `on_or_after` it."""
 
-    def nearest(order):
-        passed = Window.partitionBy("ticker").orderBy(order, F.col("bar").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("bar", ignorenulls=True).over(passed)
+    def nearest(direction: Column) -> Column:
+        bars_first = Window.partitionBy("ticker").orderBy(direction, F.isnull("bar"))
+        return F.last("bar", ignorenulls=True).over(bars_first.rowsBetween(Window.unboundedPreceding, 0))
 
+    asked = days.select(*BAR_KEY).dropna().distinct().withColumn("asked", F.lit(True))
     return (
         bars.select(*BAR_KEY, "close")
-        .unionByName(days.select(*BAR_KEY).dropna().distinct().withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .unionByName(asked, allowMissingColumns=True)
         .withColumn("bar", F.when(F.col("asked").isNull(), F.struct("date", "close")))
         .withColumns({"on_or_before": nearest(F.asc("date")), "on_or_after": nearest(F.desc("date"))})
         .where("asked")
@@ -78,9 +79,7 @@ def period_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
     paired with a ticker's whole history.
     """
     is_start = F.col("is_start")
-    ends = requests.select(
-        "request_id", "ticker", F.stack(F.lit(2), F.lit(True), "start_date", F.lit(False), "end_date").alias("is_start", "date")
-    )
+    ends = requests.selectExpr("request_id", "ticker", "stack(2, true, start_date, false, end_date) (is_start, date)")
     start, end = F.when(is_start, F.col("on_or_after")), F.when(~is_start, F.col("on_or_before"))
     return (
         ends.join(_bars_around(ends, bars), list(BAR_KEY), "left")

@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from tapehouse import schemas
 from tapehouse.functions.clock import instant, plus_seconds
 from tapehouse.operators.health import bar_stats
-from tapehouse.operators.merge import greatest_per
 from tapehouse.operators.options import newest_chains
 from tapehouse.operators.prices import latest_bars, on_newest_date
+from tapehouse.operators.rows import last_per
 from tapehouse.operators.timeline import greatest_as_of
 from tapehouse.schemas import BAR_VALUES, DATE, DOUBLE, INSTANT, LONG, PRICE, TEXT, schema_of
 
@@ -47,10 +47,14 @@ class SnapshotKind:
 
 # The key formats and lifetimes in seconds that readers of the snapshots rely on.
 PRICES = SnapshotKind(
-    "price:latest:%s", 900, schema_of(close=PRICE, open=PRICE, high=PRICE, low=PRICE, volume=LONG, date=DATE, timestamp=INSTANT)
+    "price:latest:%s",
+    900,
+    schema_of(close=PRICE, open=PRICE, high=PRICE, low=PRICE, volume=LONG, date=DATE, timestamp=INSTANT),
 )
 CHAINS = SnapshotKind(
-    "Options:%s:snapshot", 900, T.ArrayType(schema_of(expiration=DATE, strike=PRICE, option_type=TEXT, **schemas.QUOTE_COLUMNS))
+    "Options:%s:snapshot",
+    900,
+    T.ArrayType(schema_of(expiration=DATE, strike=PRICE, option_type=TEXT, **schemas.QUOTE_COLUMNS)),
 )
 MARKET_STATS = SnapshotKind(
     "market:stats:latest", 300, schema_of(date=DATE, tickers_collected=LONG, avg_volume=DOUBLE, large_movers_count=LONG)
@@ -94,8 +98,8 @@ def verdict_snapshots(quality_log: DataFrame, as_of: datetime, kind: SnapshotKin
     """One value per job and run, holding its newest verdict up to `as_of`. In a tie the gravest verdict counts."""
     run = ["dag_id", "run_id"]
     logged = quality_log.dropna(subset=run).where(F.col("validation_timestamp") <= instant(as_of))
-    order = ["validation_timestamp", (~F.col("validation_success")).alias("failed"), "error_count", "warning_count"]
-    verdicts = greatest_per(logged, run, order, ["validation_success"])
+    failed = ~F.col("validation_success")
+    verdicts = last_per(logged, run, "validation_timestamp", failed, "error_count", "warning_count")
     return verdicts.select(kind.entry(run, F.struct(*kind.schema.names), "validation_timestamp"))
 
 

@@ -12,15 +12,15 @@ from tapehouse.schemas import BAR_KEY, BAR_PRICES
 
 
 def split_histories(splits: DataFrame) -> DataFrame:
-    """Per ticker, its `splits` with a positive ratio as an array of (ex_date, factor), oldest first."""
-    split = F.struct("ex_date", split_factor.from_ratio(F.col("split_ratio")).alias("factor"))
-    return splits.where(F.col("split_ratio") > 0).groupBy("ticker").agg(F.sort_array(F.collect_list(split)).alias("splits"))
+    """Per ticker, its `splits` with a positive ratio as an array of (ex_date, split_ratio), oldest first."""
+    history = F.sort_array(F.collect_list(F.struct("ex_date", "split_ratio")))
+    return splits.where(F.col("split_ratio") > 0).groupBy("ticker").agg(history.alias("splits"))
 
 
-def factor_between(history: Column, after: Column, through: Column) -> Column:
-    """The combined factor of the splits in a history that are dated after one day and up to another."""
+def ratios_between(history: Column, after: Column, through: Column) -> Column:
+    """The ratios of the splits in a history, which may be null, that are dated after one day and up to another."""
     between = F.filter(history, lambda split: (split["ex_date"] > after) & (split["ex_date"] <= through))
-    return split_factor.product(F.coalesce(between["factor"], F.array()))
+    return F.coalesce(between["split_ratio"], F.array())
 
 
 def split_periods(splits: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def split_periods(splits: DataFrame) -> DataFrame:
     history = F.col("splits")
 
     def period_before(split: Column, index: Column) -> Column:
-        later = F.slice(history["factor"], index + 1, F.size(history))
+        later = F.slice(history["split_ratio"], index + 1, F.size(history))
         return F.struct(
             F.get(history, index - 1)["ex_date"].alias("since"),
             split["ex_date"].alias("until"),

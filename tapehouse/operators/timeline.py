@@ -15,7 +15,12 @@ SLICE_SECONDS = 300
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], at: str, tiebreak: str, values: Sequence[str], slice_seconds: int = SLICE_SECONDS
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    tiebreak: str,
+    values: Sequence[str],
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add `previous`: a struct of the `values` of the key's preceding row by (`at`, `tiebreak`), nulls first.
 
@@ -48,7 +53,7 @@ def greatest_as_of(
         events.unionByName(probes.select(key, time_slice), allowMissingColumns=True)
         .groupBy(key, "slice")
         .agg(*greatest)
-        .select(key, "slice", F.col("slice").alias(at), *[F.max(name).over(earlier_slices).alias(name) for name in values])
+        .withColumns({at: F.col("slice"), **{name: F.max(name).over(earlier_slices) for name in values}})
     )
 
     so_far = Window.partitionBy(key, "slice").orderBy(at, "is_probe").rowsBetween(Window.unboundedPreceding, 0)

@@ -17,9 +17,11 @@ OPEN_MINUTE = 9 * 60 + 30
 CLOSE_MINUTE = 16 * 60
 
 
-def date_spine(rows: DataFrame, day: Column | str = "date", first: date | None = None, last: date | None = None) -> DataFrame:
+def date_spine(
+    rows: DataFrame, day: Column | str = "date", first: date | None = None, last: date | None = None
+) -> DataFrame:
     """One row per calendar `date` from `first` to `last`, by default the least and the greatest `day` in `rows`."""
-    ends = rows.agg(F.coalesce(F.lit(first), F.min(day)).alias("first"), F.coalesce(F.lit(last), F.max(day)).alias("last"))
+    ends = rows.agg(F.coalesce(F.lit(first), F.min(day)), F.coalesce(F.lit(last), F.max(day))).toDF("first", "last")
     return ends.where(F.col("first") <= F.col("last")).select(F.explode(F.sequence("first", "last")).alias("date"))
 
 

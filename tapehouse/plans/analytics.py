@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse import sql_api
 from tapehouse.operators import dividends, indicators, options, prices, returns, splits
 from tapehouse.plans.defaults import LAST_YEAR_END, LAST_YEAR_START, TODAY
-from tapehouse.sources.tables import read_table
+from tapehouse.sources.tables import read_table, read_tables
 
 DATA_TABLES = ("daily_bars", "dividends", "stock_splits", "option_quotes", "economic_indicators")
 
@@ -25,7 +25,7 @@ LEFT JOIN (SELECT DISTINCT ticker FROM stock_universe WHERE is_active) u ON u.ti
 """
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
@@ -61,12 +61,12 @@ def distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in each of the five data tables."""
-    return prices.table_counts(_tables(spark, data_dir, *DATA_TABLES))
+    return prices.table_counts(_by_name(spark, data_dir, *DATA_TABLES))
 
 
 def adjust_for_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price history, adjusted for all stored splits."""
-    return splits.adjust_for_splits(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "stock_splits"))
+    return splits.adjust_for_splits(*read_tables(spark, data_dir, "daily_bars", "stock_splits"))
 
 
 def price_history(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -101,17 +101,17 @@ def recent_dividends(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 
 def dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's trailing one-year dividend yield."""
-    return dividends.dividend_yield(*_tables(spark, data_dir, "daily_bars", "dividends", "stock_splits").values())
+    return dividends.dividend_yield(*read_tables(spark, data_dir, "daily_bars", "dividends", "stock_splits"))
 
 
 def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily price index and total return index."""
-    return dividends.total_return_index(*_tables(spark, data_dir, "daily_bars", "dividends", "stock_splits").values())
+    return dividends.total_return_index(*read_tables(spark, data_dir, "daily_bars", "dividends", "stock_splits"))
 
 
 def bars_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the rate, spread, unemployment and volatility readings known when it was stored."""
-    return indicators.attach_known_readings(*_tables(spark, data_dir, "daily_bars", "economic_indicators").values())
+    return indicators.attach_known_readings(*read_tables(spark, data_dir, "daily_bars", "economic_indicators"))
 
 
 def nearest_expirations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,18 +126,21 @@ def option_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_vs_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's at-the-money implied volatility next to the stock's recent volatility."""
-    return options.implied_vs_realized_volatility(*_tables(spark, data_dir, "option_quotes", "daily_bars", "stock_splits").values())
+    quotes, bars, stored_splits = read_tables(spark, data_dir, "option_quotes", "daily_bars", "stock_splits")
+    return options.implied_vs_realized_volatility(quotes, bars, stored_splits)
 
 
-def sql_functions(spark: SparkSession, data_dir: str, first: date = LAST_YEAR_START, last: date = LAST_YEAR_END) -> DataFrame:
+def sql_functions(
+    spark: SparkSession, data_dir: str, first: date = LAST_YEAR_START, last: date = LAST_YEAR_END
+) -> DataFrame:
     """The latest price and a period's return of every ticker in the universe, asked in SQL text."""
-    sql_api.register_tables(_tables(spark, data_dir, "daily_bars", "stock_splits", "stock_universe"))
+    sql_api.register_tables(_by_name(spark, data_dir, "daily_bars", "stock_splits", "stock_universe"))
     sql_api.register_functions(spark)
     return spark.sql(UNIVERSE_RETURNS, {"first": first, "last": last})
 
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price board that flags top movers and active tickers, asked in SQL text."""
-    sql_api.register_tables(_tables(spark, data_dir, "daily_bars", "stock_universe"))
+    sql_api.register_tables(_by_name(spark, data_dir, "daily_bars", "stock_universe"))
     sql_api.register_views(spark)
     return spark.sql(PRICE_BOARD)

@@ -10,7 +10,8 @@ from tapehouse.sources.tables import read_payloads
 
 def ingest_bars_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of the JSON feed, once for each response that delivered it."""
-    return bars_json.parse_bars(read_payloads(spark, data_dir)).select("payload_id", "date", "batch_id", "ticker", *BAR_VALUES)
+    bars = bars_json.parse_bars(read_payloads(spark, data_dir))
+    return bars.select("payload_id", "date", "batch_id", "ticker", *BAR_VALUES)
 
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

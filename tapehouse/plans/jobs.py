@@ -18,7 +18,7 @@ from tapehouse.jobs import (
 )
 from tapehouse.plans.defaults import AS_OF, LAST_YEAR_START, scratch_store
 from tapehouse.schemas import NAMES, OPTION_KEY, QUOTE_VALUES
-from tapehouse.session import scratch_folder
+from tapehouse.session import scratch_folder, side_by_side
 from tapehouse.sources import actions
 from tapehouse.sources.tables import read_payloads, read_table
 from tapehouse.storage.catalog import BARS, DIVIDENDS, QUOTES, SPLITS
@@ -80,17 +80,21 @@ def upsert_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[QUOTES].read()
 
 
+def _recent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir)))
+
+
 def upsert_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividend table with the last year's fetched dividends merged in, whatever their batch."""
     store = scratch_store(spark, data_dir)
-    corporate_actions.upsert_dividends(store, actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir))))
+    corporate_actions.upsert_dividends(store, _recent_actions(spark, data_dir))
     return store[DIVIDENDS].read()
 
 
 def upsert_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split table with the last year's fetched splits merged in, whatever their batch."""
     store = scratch_store(spark, data_dir)
-    corporate_actions.upsert_splits(store, actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir))))
+    corporate_actions.upsert_splits(store, _recent_actions(spark, data_dir))
     return store[SPLITS].read()
 
 
@@ -98,16 +102,17 @@ def conform_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled quote in the stored types: accepted, or quarantined with its bad columns."""
     store = scratch_store(spark)
     loads.conform_quotes(store, read_table(spark, data_dir, "option_quotes"))
-    accepted = store[loads.CONFORMED_QUOTES].read().withColumn("bad_columns", F.array().cast(NAMES))
-    return accepted.unionByName(store[loads.REFUSED_QUOTES].read()).select(
-        "quote_id", *OPTION_KEY, "quoted_at", *QUOTE_VALUES, (F.size("bad_columns") == 0).alias("accepted"), "bad_columns"
-    )
+    no_faults = {"accepted": F.lit(True), "bad_columns": F.array().cast(NAMES)}
+    accepted = store[loads.CONFORMED_QUOTES].read().withColumns(no_faults)
+    refused = QUOTES.conform(store[loads.REFUSED_QUOTES].read())
+    columns = ["quote_id", *OPTION_KEY, "quoted_at", *QUOTE_VALUES, *no_faults]
+    return accepted.select(columns).union(refused.select(columns))
 
 
 def _period_totals(name: str, table: Table) -> DataFrame:
     return (
         table.read()
-        .groupBy(F.lit(name).alias("table_name"), table.spec.layout.value(table.spec.schema).alias("period_start"))
+        .groupBy(F.lit(name).alias("table_name"), table.spec.partition().alias("period_start"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("ticker").alias("ticker_count"),
@@ -120,11 +125,15 @@ def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the bars by month and the polled quotes by day, and total each period as written."""
     store = scratch_store(spark)
     bars, quotes = store[BARS], store[loads.POLLED_QUOTES]
-    bars.replace_partitions(read_table(spark, data_dir, "daily_bars"))
-    quotes.replace_partitions(read_table(spark, data_dir, "option_quotes"))
+    side_by_side(
+        spark,
+        lambda: bars.replace_partitions(read_table(spark, data_dir, "daily_bars")),
+        lambda: quotes.replace_partitions(read_table(spark, data_dir, "option_quotes")),
+    )
     return _period_totals("daily_bars", bars).unionByName(_period_totals("option_quotes", quotes))
 
 
 def export_bars_csv(spark: SparkSession, data_dir: str, first: date = LAST_YEAR_START) -> DataFrame:
     """Export the bars from `first` on as CSV, and read them back."""
-    return read_exported_bars(spark, export_bars(read_table(spark, data_dir, "daily_bars"), scratch_folder(spark), first))
+    path = export_bars(read_table(spark, data_dir, "daily_bars"), scratch_folder(spark), first)
+    return read_exported_bars(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.models import clusters, large_moves, market, outliers, peers, volatility
 from tapehouse.plans.defaults import THIS_YEAR_START
-from tapehouse.sources.tables import read_table
+from tapehouse.sources.tables import read_table, read_tables
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def fit_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solve_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied volatility recomputed from each option's last quote of the day, next to the vendor's."""
-    return volatility.solve_implied_volatility(read_table(spark, data_dir, "option_quotes"), read_table(spark, data_dir, "daily_bars"))
+    return volatility.solve_implied_volatility(*read_tables(spark, data_dir, "option_quotes", "daily_bars"))
 
 
 def fit_volatility_smile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tapehouse.plans.defaults import scratch_store
 from tapehouse.quality import bars, discrepancies, gaps, quotes, rules
 from tapehouse.quality.indicators import check_series
 from tapehouse.sources import bars_csv, bars_json, indicators
-from tapehouse.sources.tables import read_payloads, read_table
+from tapehouse.sources.tables import read_payloads, read_table, read_tables
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each arriving batch of bars, as kept in the quality log."""
     store = scratch_store(spark)
-    store.log_verdicts("bar_arrivals", rules.verdicts(bars.validate_bars(read_table(spark, data_dir, "bar_arrivals")), bars.DATASET))
+    findings = bars.validate_bars(read_table(spark, data_dir, "bar_arrivals"))
+    store.log_verdicts("bar_arrivals", rules.verdicts(findings, bars.DATASET))
     return store.verdicts("bar_arrivals").drop("report")
 
 
@@ -65,26 +66,22 @@ def tag_market_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_bar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the history of each active ticker, as a work list for backfills."""
-    return gaps.missing_bar_runs(
-        read_table(spark, data_dir, "daily_bars"),
-        read_table(spark, data_dir, "stock_universe"),
-        read_table(spark, data_dir, "market_calendar"),
-    )
+    return gaps.missing_bar_runs(*read_tables(spark, data_dir, "daily_bars", "stock_universe", "market_calendar"))
 
 
 def missed_option_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The option polls seen and missed per ticker and trading day."""
-    return gaps.missed_polls(read_table(spark, data_dir, "option_quotes"), read_table(spark, data_dir, "market_calendar"))
+    return gaps.missed_polls(*read_tables(spark, data_dir, "option_quotes", "market_calendar"))
 
 
 def unexplained_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-to-day jumps over 50% that no stored split explains."""
-    return discrepancies.unexplained_jumps(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "stock_splits"))
+    return discrepancies.unexplained_jumps(*read_tables(spark, data_dir, "daily_bars", "stock_splits"))
 
 
 def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving bars that change a known one."""
-    return discrepancies.bar_corrections(read_table(spark, data_dir, "bar_arrivals"), read_table(spark, data_dir, "daily_bars"))
+    return discrepancies.bar_corrections(*read_tables(spark, data_dir, "bar_arrivals", "daily_bars"))
 
 
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +98,7 @@ def reconcile_bar_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day health report for every day."""
-    return health.health_summary(read_table(spark, data_dir, "metric_history"), read_table(spark, data_dir, "quality_log"))
+    return health.health_summary(*read_tables(spark, data_dir, "metric_history", "quality_log"))
 
 
 def volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tapehouse.operators import prices, quota, returns, snapshots, trading_calen
 from tapehouse.plans.analytics import adjust_for_splits
 from tapehouse.plans.defaults import AS_OF, scratch_store
 from tapehouse.schemas import BAR_VALUES
-from tapehouse.sources.tables import read_table
+from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.storage.catalog import CHAIN_SNAPSHOTS, SNAPSHOTS
-from tapehouse.storage.table import TableSpec
+from tapehouse.storage.spec import TableSpec
 
 
 def _published(entries: DataFrame, spec: TableSpec = SNAPSHOTS) -> DataFrame:
@@ -59,7 +59,7 @@ def read_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def read_price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request answered from the price snapshot as it stood at that moment."""
-    return snapshots.replay_price_lookups(read_table(spark, data_dir, "price_requests"), read_table(spark, data_dir, "bar_arrivals"))
+    return snapshots.replay_price_lookups(*read_tables(spark, data_dir, "price_requests", "bar_arrivals"))
 
 
 def latest_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

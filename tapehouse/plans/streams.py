@@ -32,7 +32,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caller's sessions, with the requests allowed and refused."""
-    return _drained(request_quota, spark, data_dir)
+    return _drained(request_quota, spark, data_dir).drop("epoch")
 
 
 def stream_validation_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.clock import market_date
 from tapehouse.functions.prices import moved_beyond
 from tapehouse.operators.median import exact_median
-from tapehouse.quality.rules import WARNING, Rule, check_columns, error, findings, warning
+from tapehouse.quality.rules import Rule, check_columns, error, findings, warning
 from tapehouse.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
 
 DATASET = "daily bars"
@@ -27,36 +27,37 @@ def is_low_volume(median: Column) -> Column:
     return F.col("volume").cast("double") * 100 < median * LOW_VOLUME_PCT_OF_MEDIAN
 
 
-def _errors(present: Sequence[str]) -> list[Rule]:
-    high, low = F.col("high"), F.col("low")
+def _row_rules(present: Sequence[str]) -> list[Rule]:
     return [
-        *[error(f"null_{name}", F.isnull(name)) for name in BAR_COLUMNS if name in present],
-        *[error(f"range_{name}", ~F.col(name).between(MIN_PRICE, MAX_PRICE)) for name in BAR_PRICES],
-        *[error(f"high_below_{name}", high < F.col(name)) for name in ("open", "close", "low")],
-        *[error(f"low_above_{name}", low > F.col(name)) for name in ("open", "close")],
-        error("negative_volume", F.col("volume") < 0),
+        *[error(f"null_{name}", f"{name} IS NULL") for name in BAR_COLUMNS if name in present],
+        *[error(f"range_{name}", f"{name} < {MIN_PRICE} OR {name} > {MAX_PRICE}") for name in BAR_PRICES],
+        *[error(f"high_below_{name}", f"high < {name}") for name in ("open", "close", "low")],
+        *[error(f"low_above_{name}", f"low > {name}") for name in ("open", "close")],
+        error("negative_volume", "volume < 0"),
         error("future_date", F.col("date") > market_date("run_at")),
-    ]
-
-
-def _warnings() -> list[Rule]:
-    return [
-        warning("low_volume", is_low_volume(F.col("median")), LOW_VOLUME_TOLERANCE_PCT),
-        Rule("duplicate_key", WARNING, F.coalesce(F.max("repeated_keys"), F.lit(0))),
         warning("extreme_move", moved_beyond("open", "close", EXTREME_MOVE_PCT)),
         warning("ticker_format", ~F.col("ticker").rlike(TICKER_PATTERN)),
     ]
 
 
-def _repeated_keys(bars: DataFrame) -> DataFrame:
-    keys = bars.dropna(subset=BAR_KEY).groupBy("batch_id", *BAR_KEY).count()
-    return keys.where(F.col("count") > 1).groupBy("batch_id").agg(F.count("*").alias("repeated_keys"))
+def _low_volume_findings(bars: DataFrame) -> DataFrame:
+    with_median = bars.join(exact_median(bars, "batch_id", "volume"), "batch_id", "left")
+    rule = warning("low_volume", is_low_volume(F.col("median")), LOW_VOLUME_TOLERANCE_PCT)
+    return findings(with_median, [rule], "run_at")
+
+
+def _duplicate_findings(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    per_key = bars.groupBy("batch_id", *keys).agg(F.count("*").alias("occurrences"), F.max("run_at").alias("run_at"))
+    rule = warning("duplicate_key", " AND ".join(["occurrences > 1", *[f"{name} IS NOT NULL" for name in keys]]))
+    return findings(per_key, [rule], "run_at", total=F.sum("occurrences"))
+
 
+def validate_bars(arrivals: DataFrame, extra_rules: Sequence[Rule] = (), keys: Sequence[str] = BAR_KEY) -> DataFrame:
+    """The findings of every rule for every batch. `arrivals` are bars with a `batch_id` and a `run_at`.
 
-def validate_bars(arrivals: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The findings of every rule for every batch. `arrivals` are bars with a `batch_id` and a `run_at`."""
+    All rules about single rows share one aggregate. Only the two that compare rows, low volume and
+    duplicate `keys`, take passes of their own, over a few columns each.
+    """
     bars, schema_problems = check_columns(arrivals, BAR_COLUMNS)
-    with_batch_figures = bars.join(exact_median(bars, "batch_id", "volume"), "batch_id", "left").join(
-        _repeated_keys(bars), "batch_id", "left"
-    )
-    return findings(with_batch_figures, [*schema_problems, *_errors(arrivals.columns), *_warnings(), *extra_rules], "run_at")
+    by_row = findings(bars, [*schema_problems, *_row_rules(arrivals.columns), *extra_rules], "run_at")
+    return by_row.union(_low_volume_findings(bars)).union(_duplicate_findings(bars, keys))

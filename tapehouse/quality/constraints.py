@@ -6,6 +6,9 @@ refused alone, with its reasons, instead of aborting the load.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +27,34 @@ class Constraints:
     defaults: Mapping[str, object] = field(default_factory=dict)
 
 
-def _given(source: T.StructField) -> Column:
-    return nan_to_null(source.name) if isinstance(source.dataType, T.DoubleType | T.FloatType) else F.col(source.name)
+def is_floating(kind: T.DataType) -> bool:
+    """Whether a type can hold NaN."""
+    return isinstance(kind, T.DoubleType | T.FloatType)
 
 
 def cast_value(source: T.StructField, kind: T.DataType) -> Column:
     """A column in another type, rounded half up. NaN and values that do not fit become null."""
+    value = nan_to_null(source.name) if is_floating(source.dataType) else F.col(source.name)
     drops_fraction = isinstance(source.dataType, T.FractionalType) and isinstance(kind, T.IntegralType)
-    return (F.round(_given(source)) if drops_fraction else _given(source)).try_cast(kind)
+    return (F.round(value) if drops_fraction else value).try_cast(kind)
+
+
+def _does_not_fit(source: T.StructField, kind: T.DataType) -> Column:
+    value = nan_to_null(source.name) if is_floating(source.dataType) else F.col(source.name)
+    if is_floating(source.dataType) and isinstance(kind, T.DecimalType):
+        # The same answer as trying the cast, which goes through text and is slow.
+        return F.abs(value) >= float((10**kind.precision - Decimal("0.5")).scaleb(-kind.scale))
+    return value.isNotNull() & cast_value(source, kind).isNull()
 
 
 def with_defaults(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, object]) -> DataFrame:
     """Add the columns of `schema` that `rows` lack, with their default or else null."""
-    absent = [column for column in schema if column.name not in rows.columns]
-    return rows.withColumns({column.name: F.lit(defaults.get(column.name)).cast(column.dataType) for column in absent})
+    absent = {
+        column.name: F.lit(defaults.get(column.name)).cast(column.dataType)
+        for column in schema
+        if column.name not in rows.columns
+    }
+    return rows.withColumns(absent) if absent else rows
 
 
 def conform(rows: DataFrame, schema: T.StructType, constraints: Constraints) -> DataFrame:
@@ -48,17 +65,19 @@ def conform(rows: DataFrame, schema: T.StructType, constraints: Constraints) ->
     rows = with_defaults(rows, schema, constraints.defaults)
     typed, faults = {}, []
     for name in sorted(schema.names):
-        source, kind = rows.schema[name], schema[name].dataType
-        typed[name] = value = cast_value(source, kind)
-        broken = F.lit(False)
+        source, kind, checks = rows.schema[name], schema[name].dataType, []
+        value = F.col(name)
+        if source.dataType != kind or is_floating(kind):
+            value = typed[name] = cast_value(source, kind)
+            checks.append(_does_not_fit(source, kind))
         if name in constraints.required:
-            broken |= value.isNull()
-        elif source.dataType != kind:
-            broken |= _given(source).isNotNull() & value.isNull()
+            checks.append(F.isnull(nan_to_null(name) if is_floating(source.dataType) else name))
         if name in constraints.max_length:
-            broken |= F.length(value) > constraints.max_length[name]
+            checks.append(F.length(value) > constraints.max_length[name])
         if name in constraints.allowed:
-            broken |= ~value.isin(*constraints.allowed[name])
-        faults.append(F.when(broken, name))
-    listed = F.concat_ws(",", *faults)
-    return rows.withColumns({**typed, "accepted": listed == "", "bad_columns": F.array_remove(F.split(listed, ","), "")})
+            checks.append(~value.isin(*constraints.allowed[name]))
+        if checks:
+            faults.append(F.when(reduce(or_, checks), name))
+    accepted = F.coalesce(*faults, F.lit(None)).isNull()
+    bad_columns = F.when(accepted, F.array()).otherwise(F.split(F.concat_ws(",", *faults), ","))
+    return rows.withColumns({**typed, "accepted": accepted, "bad_columns": bad_columns})

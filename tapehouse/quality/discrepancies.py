@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions import split_factor
 from tapehouse.functions.clock import market_date
 from tapehouse.functions.prices import moved_beyond, percent, ticks
-from tapehouse.functions.split_factor import jumped_beyond
-from tapehouse.operators.splits import factor_between, split_histories
+from tapehouse.operators.rows import computed_once
+from tapehouse.operators.splits import ratios_between, split_histories
 from tapehouse.operators.timeline import with_previous
 from tapehouse.quality.bars import EXTREME_MOVE_PCT
 from tapehouse.schemas import BAR_KEY, BAR_VALUES
@@ -19,22 +20,19 @@ def unexplained_jumps(bars: DataFrame, splits: DataFrame, pct: int = EXTREME_MOV
     """
     by_date = Window.partitionBy("ticker").orderBy("date")
     before, after, factor = F.col("previous_close"), F.col("close"), F.col("factor")
-    since, day = F.col("previous_date"), F.col("date")
-    spans_split = F.exists("splits", lambda split: (split["ex_date"] > since) & (split["ex_date"] <= day))
-    return (
+    ratios = ratios_between(F.col("splits"), F.col("previous_date"), F.col("date"))
+    suspects = (
         bars.withColumns({"previous_date": F.lag("date").over(by_date), "previous_close": F.lag("close").over(by_date)})
         .join(split_histories(splits), "ticker", "left")
-        .where((before > 0) & (moved_beyond(before, after, pct) | spans_split))
-        .withColumn("factor", factor_between(F.col("splits"), since, day))
-        .where(jumped_beyond(before, after, factor, pct))
-        .select(
-            *BAR_KEY,
-            since,
-            before,
-            after,
-            factor["value"].alias("split_factor"),
-            percent(ticks(after) * factor["value"] - ticks(before), ticks(before)).alias("change_pct"),
-        )
+        .where((before > 0) & (moved_beyond(before, after, pct) | (F.size(ratios) > 0)))
+        .select(*BAR_KEY, "previous_date", before, after, split_factor.product(ratios).alias("factor"))
+    )
+    change = percent(ticks(after) * factor["value"] - ticks(before), ticks(before))
+    return (
+        computed_once(suspects, "factor")
+        .where(split_factor.jumped_beyond(before, after, factor, pct))
+        .withColumns({"split_factor": factor["value"], "change_pct": change})
+        .drop("factor")
     )
 
 
@@ -42,7 +40,8 @@ def bar_corrections(arrivals: DataFrame, bars: DataFrame) -> DataFrame:
     """Each complete arrival that changes the version of its bar just before, and how many days late it came."""
     arrived = arrivals.dropna().select("arrival_id", "run_at", *BAR_KEY, *BAR_VALUES).distinct()
     stored = bars.select(*BAR_KEY, *BAR_VALUES).join(arrived, list(BAR_KEY), "left_semi")
-    versions = with_previous(arrived.unionByName(stored, allowMissingColumns=True), BAR_KEY, "run_at", "arrival_id", BAR_VALUES)
+    history = arrived.unionByName(stored, allowMissingColumns=True)
+    versions = with_previous(history, BAR_KEY, "run_at", "arrival_id", BAR_VALUES)
     previous = F.col("previous")
     changed = F.array_compact(F.array(*[F.when(previous[name] != F.col(name), name) for name in BAR_VALUES]))
     return versions.where(previous != F.struct(*BAR_VALUES)).select(
@@ -84,7 +83,12 @@ def reconcile_feeds(json_bars: DataFrame, csv_lines: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("feed") == feed, delivery))["bar"].alias(feed)
 
     json, csv = F.col("json"), F.col("csv")
-    status = F.when(csv.isNull(), "json_only").when(json.isNull(), "csv_only").when(json == csv, "equal").otherwise("different")
+    status = (
+        F.when(csv.isNull(), "json_only")
+        .when(json.isNull(), "csv_only")
+        .when(json == csv, "equal")
+        .otherwise("different")
+    )
     return (
         combine_feeds(json_bars, csv_lines)
         .groupBy(*BAR_KEY)

@@ -1,6 +1,6 @@
 """Audits of completeness: which bars and option polls were due and never came."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import market_date, market_minute
@@ -9,6 +9,7 @@ from tapehouse.operators.trading_calendar import OPEN_MINUTE, date_spine, tag_tr
 from tapehouse.operators.universe import active_tickers
 
 POLL_MINUTES = 15
+_POLLS_UNTIL_MIDNIGHT = (24 * 60 - OPEN_MINUTE) // POLL_MINUTES
 
 
 def missing_bar_runs(bars: DataFrame, universe: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -28,13 +29,15 @@ def missing_bar_runs(bars: DataFrame, universe: DataFrame, calendar: DataFrame)
     # Each active ticker gets a closing mark after the last day, which ends its last stretch.
     closing_marks = active_tickers(universe).withColumn("before", F.size(trading_days))
     marks = bars.join(F.broadcast(numbers), "date").select("ticker", "before", "through")
-    in_order = Window.partitionBy("ticker").orderBy("before", F.asc_nulls_last("through"))
-    first, end = F.col("covered"), F.col("before")
+    first, end, is_closing_mark = F.col("covered"), F.col("before"), F.isnull("through")
+    previous = F.lag("through").over(Window.partitionBy("ticker").orderBy("before", F.asc_nulls_last("through")))
     return (
         marks.unionByName(closing_marks, allowMissingColumns=True)
-        .withColumn("covered", F.lag("through", 1, 0).over(in_order))
-        .withColumn("is_active", F.bool_or(F.isnull("through")).over(Window.partitionBy("ticker")))
-        .where(F.col("is_active") & (end > first))
+        .withColumns({"covered": previous, "is_active": F.bool_or(is_closing_mark).over(Window.partitionBy("ticker"))})
+        # A bar on a closed day can begin a ticker's history, but cannot interrupt a stretch.
+        .where(F.col("is_active") & (is_closing_mark | first.isNull() | (F.col("through") > end)))
+        .withColumn("covered", F.coalesce(previous, F.when(is_closing_mark, 0)))
+        .where(end > first)
         .select(
             "ticker",
             F.get(trading_days, first.cast("int")).alias("first_missing"),
@@ -54,7 +57,7 @@ def missed_polls(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     days = tag_trading_day(date_spine(quotes, market_date("quoted_at")), calendar).where("is_trading_day")
     schedule = days.agg(F.collect_list(F.struct("date", due.alias("polls_expected")))).scalar()
 
-    def bit(position):
+    def bit(position: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
 
     poll = F.floor((market_minute("quoted_at") - OPEN_MINUTE) / POLL_MINUTES).cast("int")
@@ -66,7 +69,8 @@ def missed_polls(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("date", "mask"))).alias("masks"))
     )
     expected = F.col("polls_expected")
-    seen = F.coalesce(F.bit_count(F.try_element_at("masks", "date").bitwiseAND(bit(expected) - 1)), F.lit(0))
+    due_bits = bit(F.least(expected, F.lit(_POLLS_UNTIL_MIDNIGHT))) - 1
+    seen = F.coalesce(F.bit_count(F.try_element_at("masks", "date").bitwiseAND(due_bits)), F.lit(0))
     return (
         masks.withColumn("schedule", schedule)
         .select("ticker", "masks", F.inline("schedule"))

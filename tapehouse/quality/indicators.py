@@ -12,14 +12,14 @@ REQUIRED_CODES = ("DFF", "T10Y2Y", "UNRATE")
 MAX_AGE_DAYS = 90
 
 
-def check_series(series: DataFrame, required: Sequence[str] = REQUIRED_CODES, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+def check_series(
+    series: DataFrame, required: Sequence[str] = REQUIRED_CODES, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
     """One row per run and code with its newest date, and a `warning` if it is required but missing, or stale."""
     code, latest = F.col("indicator_code"), F.col("latest_date")
     # Every row also names the required codes, without a date, so that each run has a group for them.
-    mentions = F.array(
-        F.struct(code, F.array_max("observations.date").alias("latest_date")),
-        *[F.struct(F.lit(name).alias("indicator_code"), F.lit(None).cast("date").alias("latest_date")) for name in required],
-    )
+    undated = [F.struct(F.lit(name).alias("indicator_code"), F.lit(None).alias("latest_date")) for name in required]
+    mentions = F.array(F.struct(code, F.array_max("observations.date").alias("latest_date")), *undated)
     age = F.datediff(utc_date("run_at"), latest)
     problem = F.when(latest.isNull() & code.isin(*required), "missing").when(age > max_age_days, "stale")
     return (
@@ -27,5 +27,5 @@ def check_series(series: DataFrame, required: Sequence[str] = REQUIRED_CODES, ma
         .groupBy("run_at", code)
         .agg(F.max(latest).alias("latest_date"))
         .select("run_at", code, problem.alias("warning"), latest, age.alias("age_days"))
-        .dropna(subset="indicator_code")
+        .dropna(how="all", subset=["warning", "latest_date"])
     )

@@ -15,7 +15,7 @@ MIN_STRIKE = 0.01
 
 
 def validate_quotes(quotes: DataFrame, at: str = "received_at", extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The findings of every rule for every batch. `quotes` have a `batch_id`, a `quoted_at` and the time column `at`."""
+    """The findings of every rule for every batch. `quotes` have a `batch_id`, a `quoted_at` and a time `at`."""
     quotes, schema_problems = check_columns(quotes, OPTION_COLUMNS | QUOTE_COLUMNS)
     rules = [
         error("option_type", ~F.col("option_type").isin(*OPTION_TYPES)),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapehouse.functions.parsing import nan_to_null
+from tapehouse.quality.constraints import is_floating
 
 ERROR = "error"
 WARNING = "warning"
@@ -27,14 +28,18 @@ class Rule:
     tolerance_pct: float = 0
 
 
-def error(name: str, broken: Column) -> Rule:
-    """An error rule counting the rows for which `broken` is true. A null is no violation."""
-    return Rule(name, ERROR, F.count_if(broken))
+def _count(broken: Column | str) -> Column:
+    return F.expr(f"count_if({broken})") if isinstance(broken, str) else F.count_if(broken)
 
 
-def warning(name: str, broken: Column, tolerance_pct: float = 0) -> Rule:
-    """A warning rule counting the rows for which `broken` is true. A null is no violation."""
-    return Rule(name, WARNING, F.count_if(broken), tolerance_pct)
+def error(name: str, broken: Column | str) -> Rule:
+    """An error rule counting the rows for which `broken`, a column or SQL text, is true. Null is no violation."""
+    return Rule(name, ERROR, _count(broken))
+
+
+def warning(name: str, broken: Column | str, tolerance_pct: float = 0) -> Rule:
+    """A warning rule, counted like an error rule."""
+    return Rule(name, WARNING, _count(broken), tolerance_pct)
 
 
 def _family(kind: T.DataType) -> type:
@@ -52,30 +57,36 @@ def check_columns(rows: DataFrame, required: Mapping[str, T.DataType]) -> tuple[
     for name, kind in required.items():
         if name not in present:
             repairs[name] = F.lit(None).cast(kind)
-            problems.append(error(f"missing_{name}", F.lit(True)))
+            problems.append(error(f"missing_{name}", "true"))
         elif _family(present[name]) is not _family(kind):
             repairs[name] = F.col(name).try_cast(kind)
-            problems.append(warning(f"type_{name}", F.lit(True)))
-        elif isinstance(present[name], T.DoubleType | T.FloatType):
+            problems.append(warning(f"type_{name}", "true"))
+        elif is_floating(present[name]):
             repairs[name] = nan_to_null(name)
     return rows.withColumns(repairs), problems
 
 
-def findings(rows: DataFrame, rules: Sequence[Rule], at: str) -> DataFrame:
-    """One row per batch and rule, from a single aggregate. `validated_at` is the batch's newest `at`."""
-    total = F.count("*")
-    results = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.lit(rule.severity).alias("severity"),
-            rule.violations.alias("violations"),
-            total.alias("total"),
-            (rule.violations * 100 > total * rule.tolerance_pct).alias("triggered"),
-        )
-        for rule in rules
-    ]
-    batches = rows.groupBy("batch_id").agg(F.array(*results).alias("results"), F.max(at).alias("validated_at"))
-    return batches.select("batch_id", F.inline("results"), "validated_at")
+def findings(rows: DataFrame, rules: Sequence[Rule], at: str, total: Column | None = None) -> DataFrame:
+    """One row per batch and rule, from a single aggregate. `validated_at` is the batch's newest `at`.
+
+    `total` is the size of a batch, for when that is not its number of `rows`.
+    """
+    batches = rows.groupBy("batch_id").agg(
+        F.array(*[rule.violations for rule in rules]).alias("counts"),
+        (F.count("*") if total is None else total).alias("total"),
+        F.max(at).alias("validated_at"),
+    )
+    suite = F.array(*[F.struct(*map(F.lit, (rule.name, rule.severity, float(rule.tolerance_pct)))) for rule in rules])
+    described = suite.cast("array<struct<rule string, severity string, tolerance_pct double>>").alias("described")
+    return batches.select("batch_id", "total", "validated_at", F.inline(F.arrays_zip(described, "counts"))).selectExpr(
+        "batch_id",
+        "described.rule",
+        "described.severity",
+        "counts AS violations",
+        "total",
+        "counts * 100 > total * described.tolerance_pct AS triggered",
+        "validated_at",
+    )
 
 
 def _report(dataset: str) -> Column:
@@ -99,7 +110,7 @@ def verdicts(batch_findings: DataFrame, dataset: str) -> DataFrame:
     def fired(severity: str, text: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("triggered") & (F.col("severity") == severity), text)))
 
-    line = F.format_string("  - %s: %d of %d (%.2f%%)", "rule", "violations", "total", F.col("violations") * 100 / F.col("total"))
+    line = F.expr("format_string('  - %s: %d of %d (%.2f%%)', rule, violations, total, 100 * violations / total)")
     folded = batch_findings.groupBy("batch_id").agg(
         F.max("validated_at").alias("validated_at"),
         F.max("total").alias("total"),

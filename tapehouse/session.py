@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.storage.folders import locate
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Checkpoints are deleted once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,12 +55,24 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache `frame` for the length of a block. Its lineage stays, so lost blocks are recomputed."""
-    if frame.is_cached:
-        yield frame
-        return
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` as Parquet in the shared folder for the length of a block.
+
+    Rows that are costly to make and read many times are then made once. Each reader scans only its own
+    columns, and Spark plans joins by their true size. The folder is created here and removed afterwards.
+    """
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(path, mode="errorifexists")
     try:
-        yield frame.persist()
+        yield spark.read.schema(frame.schema).parquet(path)
     finally:
-        frame.unpersist()
+        files, location = locate(spark, path)
+        files.delete(location, True)
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at once, so that they share the executors. All end before any failure is raised."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()

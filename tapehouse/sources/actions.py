@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from tapehouse.functions.clock import utc_date
 from tapehouse.functions.parsing import finite, has_json_key, json_entries, parse_instant, parse_json, parse_number
 from tapehouse.functions.prices import percent
+from tapehouse.operators.rows import computed_once
 from tapehouse.schemas import DOUBLE, PRICE, SPLIT_RATIO, TEXT, schema_of
 from tapehouse.sources.tables import feed
 
@@ -26,6 +27,7 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
     """One row per response with its raw `entries`. It is `readable` if it has a dividends or a splits key."""
     text, response = F.col("payload"), F.col("response")
     has_history = has_json_key(text, response, "dividends") | has_json_key(text, response, "splits")
+    entries = F.concat(_entries(response["dividends"], "dividend"), _entries(response["splits"], "split"))
     return (
         feed(payloads, FEED)
         .withColumn("response", parse_json(text, _RESPONSE))
@@ -35,7 +37,7 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
             "run_at",
             F.col("source_key").alias("ticker"),
             (response.isNotNull() & has_history).alias("readable"),
-            F.concat(_entries(response["dividends"], "dividend"), _entries(response["splits"], "split")).alias("entries"),
+            entries.alias("entries"),
         )
     )
 
@@ -69,7 +71,7 @@ def recent_actions(responses: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """
     value = finite(parse_number(F.col("value"), DOUBLE))
     is_dividend = F.col("action_type") == "dividend"
-    return (
+    actions = (
         responses.select("*", F.inline_outer("entries"))
         .withColumn("effective_at", parse_instant(F.col("key")))
         .select(
@@ -83,8 +85,9 @@ def recent_actions(responses: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
             F.when(is_dividend, value).otherwise(0.0).alias("amount"),
             F.when(is_dividend, 0.0).otherwise(value).alias("split_ratio"),
         )
-        .where(F.col("ex_date") >= F.date_sub(utc_date("run_at"), days))
     )
+    parsed = computed_once(actions, "ex_date", "amount", "split_ratio")
+    return parsed.where(F.col("ex_date") >= F.date_sub(utc_date("run_at"), days))
 
 
 def _with_positive(actions: DataFrame, measure: str, kind: T.DataType) -> DataFrame:

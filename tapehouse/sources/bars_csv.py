@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import market_date
 from tapehouse.functions.parsing import is_number, is_whole_number, parse_date, parse_number, parse_whole_number
-from tapehouse.operators.merge import greatest_per
+from tapehouse.operators.rows import computed_once, last_per
 from tapehouse.schemas import BAR_PRICES, BAR_VALUES, PRICE
 from tapehouse.sources.tables import feed
 
@@ -53,20 +53,17 @@ def _leading_date(field: Column) -> Column:
 
 def parse_lines(payloads: DataFrame) -> DataFrame:
     """Every sound line as a typed bar with its `line_number`, whatever its age and however often its date occurs."""
-    return (
-        _lines(payloads)
-        .select(
-            "payload_id",
-            "batch_id",
-            "run_at",
-            "line_number",
-            "ticker",
-            _leading_date(F.col("date")).alias("date"),
-            *[parse_number(F.col(name), PRICE).alias(name) for name in BAR_PRICES],
-            parse_whole_number(F.col("volume")).alias("volume"),
-        )
-        .dropna(subset=COLUMNS)
+    typed = _lines(payloads).select(
+        "payload_id",
+        "batch_id",
+        "run_at",
+        "line_number",
+        "ticker",
+        _leading_date(F.col("date")).alias("date"),
+        *[parse_number(F.col(name), PRICE).alias(name) for name in BAR_PRICES],
+        parse_whole_number(F.col("volume")).alias("volume"),
     )
+    return computed_once(typed, *COLUMNS).dropna(subset=COLUMNS)
 
 
 def recent_lines(payloads: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame:
@@ -76,8 +73,8 @@ def recent_lines(payloads: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame
 
 def parse_bars(payloads: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame:
     """One recent bar per file and date. Of a repeated date, the last line counts."""
-    lines = recent_lines(payloads, months)
-    return greatest_per(lines, ["payload_id", "date"], ["line_number"], ["ticker", *BAR_VALUES]).drop("line_number")
+    bars = last_per(recent_lines(payloads, months), ["payload_id", "date"], "line_number")
+    return bars.select("payload_id", "date", "ticker", *BAR_VALUES)
 
 
 def column_problems(payloads: DataFrame) -> DataFrame:

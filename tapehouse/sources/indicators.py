@@ -1,5 +1,7 @@
 """The two indicator feeds: groups of economic series, and daily bars of volatility indices."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ _VALID_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 _ENVELOPE = ("payload_id", "batch_id", "run_at", "feed", "source_key")
 
 
-def _observations(readings: Column, date_of) -> Column:
+def _observations(readings: Column, date_of: Callable[[Column], Column]) -> Column:
     """The validly dated (date, value) pairs of a JSON object. Anything but a number that fits is a null value."""
     pairs = F.transform(
         json_entries(readings),
@@ -42,8 +44,10 @@ def economic_series(payloads: DataFrame) -> DataFrame:
     """One row per response and code, with its `observations`. An unreadable response leaves a null code."""
     text = F.col("payload")
     # A series that is no object, such as an error text, fails the direct parse of the whole response.
-    # Such a response is taken apart code by code, so that the other series still load.
-    one_by_one = F.transform_values(parse_json(text, T.MapType(TEXT, TEXT)), lambda _, part: parse_json(part, _READINGS))
+    # It is then taken apart code by code: as variants, or as text if a repeated date rules those out.
+    exact_parts = F.transform_values(parse_json(text, _READINGS), lambda _, part: F.to_json(part))
+    parts = F.coalesce(exact_parts, parse_json(text, T.MapType(TEXT, TEXT)))
+    one_by_one = F.transform_values(parts, lambda _, part: parse_json(part, _READINGS))
     return (
         feed(payloads, SERIES_FEED)
         .withColumn("response", F.coalesce(parse_json(text, T.MapType(TEXT, _READINGS)), one_by_one))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.parsing import csv_fields, csv_records
+from tapehouse.operators.rows import computed_once
 from tapehouse.sources.tables import feed
 
 FEED = "members"
@@ -23,7 +24,7 @@ def listed_symbols(payloads: DataFrame) -> DataFrame:
     """Every non-empty symbol of every list, as written: batch_id, list_name, ticker."""
     records = F.col("records")
     heading = F.when(F.col("source_key") == TECH_INDEX, "Ticker").otherwise("Symbol")
-    return (
+    symbols = (
         feed(payloads, FEED)
         .withColumn("records", csv_records(F.col("payload")))
         .withColumn("position", (F.array_position(csv_fields(F.get(records, 0)), heading) - 1).cast("int"))
@@ -33,8 +34,8 @@ def listed_symbols(payloads: DataFrame) -> DataFrame:
             F.col("source_key").alias("list_name"),
             F.get(csv_fields(F.col("record")), F.col("position")).alias("ticker"),
         )
-        .where(F.col("ticker") != "")
     )
+    return computed_once(symbols, "ticker").where(F.col("ticker") != "")
 
 
 def effective_symbols(payloads: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
 
-import re
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +19,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """An input table as a stream of arriving files, with its declared schema."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The file source refuses the plain path of a single file, but takes a glob that matches only it.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", table_path(data_dir, name)))
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
 def read_payloads(

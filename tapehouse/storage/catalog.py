@@ -3,6 +3,7 @@
 from tapehouse.quality.constraints import Constraints
 from tapehouse.schemas import (
     ADJUSTED_PRICE,
+    BAR_COLUMNS,
     BAR_KEY,
     BAR_PRICES,
     BAR_VALUES,
@@ -22,10 +23,9 @@ from tapehouse.schemas import (
     QUOTE_VALUES,
     TEXT,
     VOLATILITY,
-    extended,
     schema_of,
 )
-from tapehouse.storage.table import ByLabel, ByPeriod, TableSpec, by_hash
+from tapehouse.storage.spec import ONE_FOLDER, ByLabel, ByPeriod, TableSpec
 
 _TICKER_LENGTH = {"ticker": MAX_TICKER_LENGTH}
 
@@ -42,7 +42,7 @@ BARS = TableSpec(
 
 ADJUSTED_BARS = TableSpec(
     "adjusted_bars",
-    schema_of(ticker=TEXT, date=DATE, **dict.fromkeys(BAR_PRICES, ADJUSTED_PRICE), volume=LONG, adjusted_for_splits=FLAG),
+    schema_of(**BAR_COLUMNS | dict.fromkeys(BAR_PRICES, ADJUSTED_PRICE), adjusted_for_splits=FLAG),
     keys=BAR_KEY,
     layout=ByPeriod("month", "date"),
 )
@@ -91,7 +91,9 @@ INDICATORS = TableSpec(
     keys=("indicator_code", "date"),
     layout=ByPeriod("year", "date"),
     replaced=("value",),
-    constraints=Constraints(required=("indicator_code", "date"), max_length={"indicator_code": 20, "indicator_name": 100}),
+    constraints=Constraints(
+        required=("indicator_code", "date"), max_length={"indicator_code": 20, "indicator_name": 100}
+    ),
 )
 
 CALENDAR = TableSpec(
@@ -108,14 +110,25 @@ UNIVERSE = TableSpec(
     "stock_universe",
     schema_of(ticker=TEXT, in_index=FLAG, is_extra=FLAG, has_options=FLAG, is_active=FLAG, was_active=FLAG),
     keys=("ticker",),
-    layout=ByLabel("edition", "'current'"),
+    layout=ONE_FOLDER,
 )
 
 VERDICTS = TableSpec(
     "verdicts",
-    extended(INPUT_SCHEMAS["quality_log"], errors=NAMES, warnings=NAMES, rows_admitted=LONG, report=TEXT),
+    schema_of(
+        dag_id=TEXT,
+        run_id=TEXT,
+        validation_timestamp=INSTANT,
+        validation_success=FLAG,
+        errors=NAMES,
+        warnings=NAMES,
+        error_count=INT,
+        warning_count=INT,
+        rows_admitted=LONG,
+        report=TEXT,
+    ),
     keys=("dag_id", "run_id"),
-    layout=ByLabel("job", "dag_id"),
+    layout=ByPeriod("month", "validation_timestamp"),
 )
 
 METRICS = TableSpec(
@@ -137,7 +150,7 @@ CHAIN_SNAPSHOTS = TableSpec(
     "chain_snapshots",
     schema_of(cache_key=TEXT, quoted_at=INSTANT, contracts=LONG, value=TEXT, expires_at=INSTANT),
     keys=("cache_key",),
-    layout=by_hash("cache_key"),
+    layout=ONE_FOLDER,
 )
 
 # The tables that start from an input table of the same name, where a store is given one.

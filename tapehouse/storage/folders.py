@@ -3,30 +3,31 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    files, location = _locate(spark, folder)
+    files, location = locate(spark, folder)
     return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return [entry.getPath().toString() for entry in files.globStatus(location) or ()]
 
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     files.createNewFile(location)

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tapehouse.sources.tables import read_table, table_path
 from tapehouse.storage import catalog, folders
-from tapehouse.storage.table import Table, TableSpec
+from tapehouse.storage.spec import TableSpec
+from tapehouse.storage.table import Table
+
+_LOGGED_AS = {"validated_at": "validation_timestamp", "success": "validation_success"}
 
 
 class Store:
@@ -25,24 +28,18 @@ class Store:
 
     def log_verdicts(self, job: str, verdicts: DataFrame) -> None:
         """Record one verdict per batch of a job, in place of any earlier verdict on that batch."""
-        entries = verdicts.withColumns({"dag_id": F.lit(job), "run_id": F.col("batch_id").cast("string")})
-        renamed = entries.withColumnsRenamed({"validated_at": "validation_timestamp", "success": "validation_success"})
-        self[catalog.VERDICTS].replace(renamed)
+        log = self[catalog.VERDICTS]
+        log.recover()
+        keyed = verdicts.withColumns({"dag_id": F.lit(job), "run_id": F.col("batch_id").cast("string")})
+        entries = keyed.withColumnsRenamed(_LOGGED_AS).selectExpr(*log.spec.schema.names)
+        # A batch that has grown since is judged at a later time, so its old verdict may lie in another month.
+        log.substitute(log.read().join(entries, list(log.spec.keys), "left_semi"), entries)
 
     def verdicts(self, job: str) -> DataFrame:
         """The recorded verdicts of a job, in the form in which they were logged."""
         entries = self[catalog.VERDICTS].read().where(F.col("dag_id") == job)
-        return entries.select(
-            F.col("run_id").cast("bigint").alias("batch_id"),
-            F.col("validation_timestamp").alias("validated_at"),
-            F.col("validation_success").alias("success"),
-            "errors",
-            "warnings",
-            "error_count",
-            "warning_count",
-            "rows_admitted",
-            "report",
-        )
+        restored = entries.withColumnsRenamed({logged: name for name, logged in _LOGGED_AS.items()})
+        return restored.selectExpr("bigint(run_id) AS batch_id", "* EXCEPT (dag_id, run_id)")
 
     def quality_log(self) -> DataFrame:
         """The verdicts of all jobs of this store, after those logged before it."""

@@ -9,82 +9,29 @@ idempotent instead: after a stop, run it again.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapehouse.functions.clock import between_dates, utc_date
+from tapehouse.functions.clock import between_dates
 from tapehouse.operators import merge
-from tapehouse.quality.constraints import Constraints, conform, with_defaults
-from tapehouse.schemas import DATE, FLAG, TEXT, extended
-from tapehouse.session import cached
+from tapehouse.quality.constraints import with_defaults
+from tapehouse.schemas import FLAG, extended
+from tapehouse.session import staged
 from tapehouse.storage import folders
+from tapehouse.storage.spec import TableSpec
 
 _CREATED = "_CREATED"
 _REPLAYED = "_REPLAYED"
-_WITHDRAWN = "withdrawn"
+_PLACEHOLDER = "is_placeholder"
 
 
-@dataclass(frozen=True)
-class ByPeriod:
-    """One folder per "day", "month" or "year" of the date or UTC instant in the column `source`."""
-
-    name: str
-    source: str
-    kind = DATE
-
-    def day(self, schema: T.StructType) -> Column:
-        return F.col(self.source) if schema[self.source].dataType == DATE else utc_date(self.source)
-
-    def period(self, day: Column) -> Column:
-        return day if self.name == "day" else F.trunc(day, self.name)
-
-    def value(self, schema: T.StructType) -> Column:
-        return self.period(self.day(schema))
-
-
-@dataclass(frozen=True)
-class ByLabel:
-    """One folder per value of an SQL `expression` that has few values and is never null or empty."""
-
-    name: str
-    expression: str
-    kind = TEXT
-
-    def value(self, schema: T.StructType) -> Column:
-        return F.expr(self.expression).cast(TEXT)
-
-
-def by_hash(source: str, buckets: int = 8) -> ByLabel:
-    """One folder per hash bucket of the column `source`, for tables without a time in their key."""
-    return ByLabel("bucket", f"pmod(xxhash64({source}), {buckets})")
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds and how it is laid out. The layout must follow from the keys alone.
-
-    `replaced` names the columns that an upsert overwrites; a table without them takes no upserts.
-    """
-
-    name: str
-    schema: T.StructType
-    keys: tuple[str, ...]
-    layout: ByPeriod | ByLabel
-    replaced: tuple[str, ...] = ()
-    constraints: Constraints = field(default_factory=Constraints)
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        """The columns in the files."""
-        return T.StructType([*self.schema, *(merge.BOOKKEEPING if self.replaced else ())])
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows in this table's types, marked as `accepted` or with their `bad_columns`."""
-        return conform(rows, self.schema, self.constraints)
+def _casts(rows: DataFrame, schema: T.StructType) -> list[str]:
+    """SQL for each column of `schema` in its type, null if `rows` lack it."""
+    given = rows.columns
+    return [f"CAST({c.name if c.name in given else 'NULL'} AS {c.dataType.simpleString()}) {c.name}" for c in schema]
 
 
 class Table:
@@ -98,6 +45,7 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._initial = initial
+        self._folder_column = spec.layout.name
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows as they are now; read again after a write. Given dates, only their folders are opened."""
@@ -108,106 +56,115 @@ class Table:
             rows = rows.where(F.col(layout.name) <= F.lit(last))
         if first or last:
             rows = rows.where(between_dates(layout.day(self.spec.schema), first, last))
-        return rows.select(self.spec.schema.names)
+        return rows.selectExpr(*self.spec.schema.names)
 
-    def matching(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """For the table's writer: the stored rows, with their bookkeeping, that share a key or `by` with `rows`."""
-        by = list(by or self.spec.keys)
-        return self._partitions_of(rows).join(rows.select(by).distinct(), by, "left_semi")
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """For the table's writer: the stored rows, with their bookkeeping, that have one of the `keys`."""
+        return self._stored_around(keys).join(keys, list(self.spec.keys), "left_semi")
 
     def upsert(self, updates: DataFrame) -> None:
         """Merge rows that carry a `version`. Columns that they lack take the table's defaults."""
-        spec = self.spec
         updates = self._completed(updates, "version")
-        self._rewrite(updates, lambda stored: merge.upsert(stored, updates, spec.keys, spec.replaced))
+        self._write(merge.upsert(self._stored_around(updates), updates, self.spec.keys, self.spec.replaced))
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new, and leave every stored row as it is."""
-        rows = self._completed(rows)
-        self._rewrite(rows, lambda stored: merge.insert_if_absent(stored, rows, self.spec.keys))
+        self._combine(merge.insert_if_absent, rows, self.spec.keys)
 
     def replace(self, rows: DataFrame, by: Sequence[str] | None = None) -> None:
-        """Put rows in place of all stored rows that share their key, or their `by` columns."""
-        rows = self._completed(rows)
-        self._rewrite(rows, lambda stored: merge.replace_matching(stored, rows, by or self.spec.keys))
+        """Put rows in place of the stored rows of their partition that share their key, or their `by` columns."""
+        self._combine(merge.replace_matching, rows, by or self.spec.keys)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Put rows in place of the whole partitions that they fall in."""
-        if self._initial is not None and not self._is_created():
-            self._write(self._scan())
-        self._finish_interrupted_swap()
+        self._adopt_initial_rows()
         self._write(self._completed(rows))
 
-    def restore(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Set the distinct `keys` back to `rows`, bookkeeping included. A key without a row is withdrawn.
+    def substitute(self, old: DataFrame, new: DataFrame) -> None:
+        """Take the stored rows `old` out and put `new` in, whichever partitions either lie in."""
+        if self._is_blank():
+            self._write(new)
+            return
+        self._adopt_initial_rows()
+        with staged(old) as outgoing, staged(new) as incoming:
+            vacated, filled = self._partitions_of(outgoing), self._partitions_of(incoming)
+            kept = self._stored_in(vacated | filled).join(outgoing, list(self.spec.keys), "left_anti")
+            emptied = set() if vacated <= filled else vacated - filled - self._partitions_of(kept)
+            self._write(kept.unionByName(incoming, allowMissingColumns=True), emptied)
+
+    def recover(self) -> None:
+        """For the table's writer: complete a write whose application died while swapping partitions.
 
-        Spark leaves a partition alone if nothing is written to it. So a withdrawn key is written as a
-        marked row, which reads skip and the partition's next write drops.
+        Spark drops an old partition just before it moves the new one in, so a stop between the two leaves
+        the only copy in its staging folder. A staging folder with a success marker holds whole partitions.
         """
-        by = list(self.spec.keys)
-        withdrawn = keys.select(by).join(rows, by, "left_anti").withColumn(_WITHDRAWN, F.lit(True))
-        changes = rows.unionByName(withdrawn, allowMissingColumns=True)
-        self._rewrite(changes, lambda stored: merge.replace_matching(stored, changes, by))
-
-    def _rewrite(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `changes` fall in by `combine` of their stored rows."""
-        if not self._is_created():
-            self._write(combine(self._scan().drop(self.spec.layout.name)))
-            return
-        with cached(changes):
-            self._write(combine(self._partitions_of(changes)))
+        for marker in folders.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("/_SUCCESS")
+            partitions = folders.matching(self.spark, f"{staging}/{self._folder_column}=*")
+            if partitions and not folders.exists(self.spark, f"{staging}/{_REPLAYED}"):
+                self._overwrite(self._files(staging, partitions))
+                folders.mark(self.spark, f"{staging}/{_REPLAYED}")
+
+    def _is_created(self) -> bool:
+        return folders.exists(self.spark, f"{self.path}/{_CREATED}")
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        name = self.spec.layout.name
-        if not self._is_created():
-            return self._scan().drop(name)
-        self._finish_interrupted_swap()
-        touched = rows.agg(F.collect_set(self._partition().cast("string"))).first()[0]
-        return self._scan().where(F.col(name).cast("string").isin(touched)).drop(name)
+    def _is_blank(self) -> bool:
+        self.recover()
+        return self._initial is None and not self._is_created()
 
-    def _partition(self) -> Column:
-        return self.spec.layout.value(self.spec.schema).alias(self.spec.layout.name)
+    def _adopt_initial_rows(self) -> None:
+        if not self._is_blank() and not self._is_created():
+            self._write(self._initial)
+
+    def _combine(self, combine: Callable[..., DataFrame], rows: DataFrame, by: Sequence[str]) -> None:
+        rows = self._completed(rows)
+        if self._is_blank():
+            self._write(rows)
+            return
+        with staged(rows) as incoming:
+            self._write(combine(self._stored_around(incoming), incoming, by))
 
     def _completed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return with_defaults(rows, self.spec.schema, self.spec.constraints.defaults).select(*self.spec.schema.names, *extra)
+        filled = with_defaults(rows, self.spec.schema, self.spec.constraints.defaults)
+        return filled.selectExpr(*_casts(filled, self.spec.schema), *extra)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        given = rows.columns
-        columns = [
-            (F.col(column.name) if column.name in given else F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in self.spec.stored_schema
-        ]
-        return rows.select(*columns, *{_WITHDRAWN}.intersection(given), self._partition())
+        return rows.selectExpr(*_casts(rows, self.spec.stored_schema)).select("*", self.spec.partition())
 
-    def _is_created(self) -> bool:
-        return folders.exists(self.spark, f"{self.path}/{_CREATED}")
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return set(rows.agg(F.collect_set(self.spec.partition()).cast("array<string>")).first()[0])
+
+    def _stored_in(self, partitions: set[str]) -> DataFrame:
+        return self._scan().where(F.col(self._folder_column).cast("string").isin(partitions)).drop(self._folder_column)
 
-    def _files(self, folder: str, *partitions: str) -> DataFrame:
-        schema = extended(self.spec.stored_schema, **{_WITHDRAWN: FLAG, self.spec.layout.name: self.spec.layout.kind})
-        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*(partitions or [folder]))
-        return rows.where(F.isnull(_WITHDRAWN)).drop(_WITHDRAWN)
+    def _stored_around(self, rows: DataFrame) -> DataFrame:
+        """What a write of `rows` must carry over: their partitions, or all initial rows before the first write."""
+        self.recover()
+        if self._is_created():
+            return self._stored_in(self._partitions_of(rows))
+        return self._scan().drop(self._folder_column)
+
+    def _files(self, folder: str, paths: Sequence[str]) -> DataFrame:
+        schema = extended(self.spec.stored_schema, **{_PLACEHOLDER: FLAG, self._folder_column: self.spec.layout.kind})
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
     def _scan(self) -> DataFrame:
         if self._is_created():
-            return self._files(self.path)
+            return self._files(self.path, [self.path]).where(f"{_PLACEHOLDER} IS NULL").drop(_PLACEHOLDER)
         return self._as_stored(self.spark.range(0).limit(0) if self._initial is None else self._initial)
 
-    def _write(self, rows: DataFrame) -> None:
-        name = self.spec.layout.name
+    def _write(self, rows: DataFrame, emptied: set[str] | None = None) -> None:
+        rows = self._as_stored(rows)
+        if emptied:
+            # Spark leaves a partition alone if nothing is written to it, so it gets one row that reads skip.
+            names = F.lit(sorted(emptied)).cast(T.ArrayType(self.spec.layout.kind))
+            placeholders = self.spark.range(1).select(F.explode(names).alias(self._folder_column))
+            rows = rows.unionByName(placeholders.withColumn(_PLACEHOLDER, F.lit(True)), allowMissingColumns=True)
+        self._overwrite(rows)
+
+    def _overwrite(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        laid_out = self._as_stored(rows).hint("rebalance", name).sortWithinPartitions(name, *self.spec.keys)
-        laid_out.write.partitionBy(name).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        balanced = rows.hint("rebalance", self._folder_column)
+        writer = balanced.sortWithinPartitions(self._folder_column, *self.spec.keys).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self._folder_column).parquet(self.path)
         folders.mark(self.spark, f"{self.path}/{_CREATED}")
-
-    def _finish_interrupted_swap(self) -> None:
-        """Complete a write whose application died while swapping partitions.
-
-        Spark drops an old partition just before it moves the new one in, so a stop between the two leaves
-        the only copy in its staging folder. A staging folder with a success marker holds whole partitions.
-        """
-        for marker in folders.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            partitions = folders.matching(self.spark, f"{staging}/{self.spec.layout.name}=*")
-            if partitions and not folders.exists(self.spark, f"{staging}/{_REPLAYED}"):
-                self._write(self._files(staging, *partitions))
-                folders.mark(self.spark, f"{staging}/{_REPLAYED}")

@@ -12,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.jobs.loads import bar_updates
 from tapehouse.operators import merge
+from tapehouse.operators.rows import first_per
 from tapehouse.quality.bars import DATASET, validate_bars
 from tapehouse.quality.constraints import with_defaults
 from tapehouse.quality.rules import error, quality_gate, verdicts
 from tapehouse.schemas import BAR_KEY, INPUT_SCHEMAS, LONG, MAX_TICKER_LENGTH, extended
-from tapehouse.session import cached
+from tapehouse.session import staged
 from tapehouse.storage.catalog import BARS
+from tapehouse.storage.spec import ByLabel, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByLabel, TableSpec
 from tapehouse.streaming.sink import start_writing
 
 NAME = "bar_upserts"
@@ -27,7 +28,7 @@ SOURCE = "bar_arrivals"
 TABLE = BARS
 
 _BY_EPOCH = ByLabel("micro_batch", "epoch")
-JOURNAL = TableSpec("bar_journal", extended(INPUT_SCHEMAS[SOURCE], epoch=LONG), ("batch_id", "arrival_id", "epoch"), _BY_EPOCH)
+JOURNAL = TableSpec("bar_journal", extended(INPUT_SCHEMAS[SOURCE], epoch=LONG), ("batch_id", "arrival_id"), _BY_EPOCH)
 # For each key that a micro-batch loaded, the row as it stood before; all null if there was none.
 OVERWRITTEN = TableSpec("bars_overwritten", extended(BARS.stored_schema, epoch=LONG), (*BAR_KEY, "epoch"), _BY_EPOCH)
 
@@ -40,22 +41,22 @@ def start(arrivals: DataFrame, store: Store, every: str | None = None) -> Stream
 
 
 def load_micro_batch(store: Store, arrived: DataFrame, epoch: int) -> None:
-    """Journal, judge and load the arrivals of micro-batch number `epoch`."""
-    with cached(arrived.withColumn("epoch", F.lit(epoch).cast(LONG))) as rows:
-        store[JOURNAL].replace_partitions(rows)
-        batches = rows.select("batch_id").distinct()
-        continues_a_batch = not store.verdicts(NAME).join(batches, "batch_id").isEmpty()
-        whole = store[JOURNAL].read().join(batches, "batch_id") if continues_a_batch else rows
+    """Journal, validate and load the arrivals of micro-batch number `epoch`."""
+    rows = arrived.withColumn("epoch", F.lit(epoch).cast(LONG))
+    store[JOURNAL].replace_partitions(rows)
+    batches = rows.select("batch_id").distinct()
+    continues_a_batch = not store.verdicts(NAME).join(batches, "batch_id").isEmpty()
+    whole = store[JOURNAL].read().join(batches, "batch_id") if continues_a_batch else rows
 
-        too_long = error("ticker_length", F.length("ticker") > MAX_TICKER_LENGTH)
-        store.log_verdicts(NAME, verdicts(validate_bars(whole, [too_long]), DATASET))
-        admitted = quality_gate(rows, store.verdicts(NAME))
-        keys = admitted.select(*OVERWRITTEN.keys).distinct()
-        store[OVERWRITTEN].insert_if_absent(keys.join(store[BARS].matching(keys), _KEY, "left"))
-        store[BARS].upsert(bar_updates(admitted, "arrival_id"))
+    too_long = error("ticker_length", f"length(ticker) > {MAX_TICKER_LENGTH}")
+    store.log_verdicts(NAME, verdicts(validate_bars(whole, [too_long]), DATASET))
+    admitted = quality_gate(rows, store.verdicts(NAME))
+    keys = admitted.select(*OVERWRITTEN.keys).distinct()
+    store[OVERWRITTEN].insert_if_absent(keys.join(store[BARS].matching(keys), _KEY, "left"))
+    store[BARS].upsert(bar_updates(admitted, "arrival_id"))
 
-        if continues_a_batch:
-            _take_back(store, whole)
+    if continues_a_batch:
+        _take_back(store, whole)
 
 
 def _take_back(store: Store, rejudged: DataFrame) -> None:
@@ -67,9 +68,10 @@ def _take_back(store: Store, rejudged: DataFrame) -> None:
     judged, journal, overwritten = store.verdicts(NAME), store[JOURNAL].read(), store[OVERWRITTEN].read()
     failed = judged.where(~F.col("success")).select("batch_id")
     suspect = rejudged.join(failed, "batch_id").select(_KEY).distinct()
-    spoiled = overwritten.join(suspect, _KEY).join(journal.join(failed, "batch_id"), list(OVERWRITTEN.keys), "left_semi")
-    values = [name for name in BARS.stored_schema.names if name not in BAR_KEY]
-    with cached(merge.least_per(spoiled, BAR_KEY, ["epoch"], values).drop("epoch")) as before:
+    failed_rows = journal.join(failed, "batch_id").select(*OVERWRITTEN.keys).distinct()
+    spoiled = overwritten.join(suspect, _KEY).join(failed_rows, list(OVERWRITTEN.keys))
+    with staged(first_per(spoiled, BAR_KEY, "epoch").drop("epoch")) as before:
         sound = bar_updates(quality_gate(journal, judged).join(before, _KEY, "left_semi"), "arrival_id")
         updates = with_defaults(sound, BARS.schema, BARS.constraints.defaults)
-        store[BARS].restore(before, merge.upsert(before.dropna(subset="created_at"), updates, BAR_KEY, BARS.replaced))
+        rebuilt = merge.upsert(before.dropna(subset="created_at"), updates, BAR_KEY, BARS.replaced)
+        store[BARS].substitute(before, rebuilt)

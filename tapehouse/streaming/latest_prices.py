@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.functions.clock import plus_seconds
-from tapehouse.operators.merge import greatest_per
 from tapehouse.operators.snapshots import PRICES
 from tapehouse.schemas import BAR_COLUMNS, BAR_VALUES, INSTANT, schema_of
+from tapehouse.storage.spec import ONE_FOLDER, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import TableSpec, by_hash
 from tapehouse.streaming.sink import start_writing
 
 SOURCE = "bar_arrivals"
-TABLE = TableSpec("latest_prices", schema_of(**BAR_COLUMNS, expires_at=INSTANT), keys=("ticker",), layout=by_hash("ticker"))
+TABLE = TableSpec("latest_prices", schema_of(**BAR_COLUMNS, expires_at=INSTANT), ("ticker",), ONE_FOLDER)
 
 
 def latest_prices(arrivals: DataFrame, ttl_seconds: int = PRICES.ttl_seconds) -> DataFrame:
     """Each ticker's newest complete bar. Any write renews its expiry, also a correction of an older day."""
-    expires_at = plus_seconds(F.max("run_at"), ttl_seconds).alias("expires_at")
-    latest = greatest_per(arrivals.dropna(), ["ticker"], ["date", "run_at", "arrival_id"], BAR_VALUES, expires_at)
-    return latest.select(TABLE.schema.names)
+    newest = F.max_by(F.struct("date", *BAR_VALUES), F.struct("date", "run_at", "arrival_id"))
+    return (
+        arrivals.dropna()
+        .groupBy("ticker")
+        .agg(newest.alias("bar"), plus_seconds(F.max("run_at"), ttl_seconds).alias("expires_at"))
+        .select("ticker", "bar.*", "expires_at")
+    )
 
 
 def start(arrivals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -9,8 +9,8 @@ from tapehouse.operators.options import complete_quotes, with_quarter_hour
 from tapehouse.operators.trading_calendar import in_market_hours
 from tapehouse.schemas import INSTANT, OPTION_COLUMNS, OPTION_KEY, QUOTE_COLUMNS, QUOTE_VALUES, schema_of
 from tapehouse.storage.catalog import CALENDAR
+from tapehouse.storage.spec import ByPeriod, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByPeriod, TableSpec
 from tapehouse.streaming.sink import start_writing
 
 SOURCE = "option_quotes"
@@ -26,5 +26,6 @@ TABLE = TableSpec(
 def start(quotes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Merge a stream of polled quotes into the snapshot table. The last quote taken in a quarter hour wins."""
     usable = in_market_hours(complete_quotes(quotes), store[CALENDAR].read(), "quoted_at")
-    updates = with_quarter_hour(usable).select("*", F.col("received_at").alias("created_at"), version("quoted_at", "quote_id"))
+    stamps = {"created_at": F.col("received_at"), "version": version("quoted_at", "quote_id")}
+    updates = with_quarter_hour(usable).withColumns(stamps)
     return start_writing(updates, store, TABLE.name, lambda rows, _: store[TABLE].upsert(rows), every)

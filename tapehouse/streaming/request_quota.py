@@ -1,41 +1,42 @@
 """Track each caller's use of the request quota.
 
 A request may be delivered twice, and a late one may join two sessions, at any age. Spark's session
-windows would have to keep every request id and session in the state store forever. Three tables hold
-that state instead, and a micro-batch opens only the partitions that it touches: the requests seen, their
-counts per caller and time slice, and the sessions made of those slices.
+windows would have to keep every request id and session in the state store forever. Two tables hold that
+state instead, the requests seen and the sessions, and a micro-batch opens only the days that it reaches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.functions.clock import utc_date
 from tapehouse.operators import quota
 from tapehouse.schemas import INSTANT, LONG, TEXT, schema_of
-from tapehouse.session import cached
+from tapehouse.session import staged
+from tapehouse.storage.spec import ByPeriod, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByPeriod, TableSpec, by_hash
 from tapehouse.streaming.sink import start_writing
 
 SOURCE = "price_requests"
+
+# In both tables, `epoch` is the number of the micro-batch that wrote the row.
 SEEN_REQUESTS = TableSpec(
-    "quota_requests",
-    schema_of(request_id=LONG, identifier=TEXT, ts=INSTANT, slice=INSTANT),
-    keys=("ts", "request_id"),
-    layout=ByPeriod("day", "ts"),
-)
-SLICES = TableSpec(
-    "quota_slices",
-    schema_of(identifier=TEXT, slice=INSTANT, first_request=INSTANT, last_request=INSTANT, requests=LONG),
-    keys=("identifier", "slice"),
-    layout=by_hash("identifier"),
+    "quota_requests", schema_of(request_id=LONG, ts=INSTANT, epoch=LONG), ("request_id",), ByPeriod("day", "ts")
 )
 TABLE = TableSpec(
     "quota_sessions",
     schema_of(
-        identifier=TEXT, session_start=INSTANT, last_request=INSTANT, resets_at=INSTANT, requests=LONG, allowed=LONG, refused=LONG
+        identifier=TEXT,
+        session_start=INSTANT,
+        last_request=INSTANT,
+        resets_at=INSTANT,
+        requests=LONG,
+        allowed=LONG,
+        refused=LONG,
+        epoch=LONG,
     ),
     keys=("identifier", "session_start"),
-    layout=by_hash("identifier"),
+    layout=ByPeriod("month", "resets_at"),
 )
 
 
@@ -46,13 +47,37 @@ def start(
     limit: int = quota.REQUEST_LIMIT,
     idle_seconds: int = quota.IDLE_SECONDS,
 ) -> StreamingQuery:
-    """Recount the slices and rebuild the sessions of the callers in each micro-batch of requests."""
+    """Keep the session table current from a stream of requests."""
 
-    def write(arrived: DataFrame, _: int) -> None:
-        with cached(quota.counted_requests(arrived, idle_seconds)) as counted:
-            store[SEEN_REQUESTS].insert_if_absent(counted)
-            store[SLICES].replace(quota.slice_activity(store[SEEN_REQUESTS].matching(counted, SLICES.keys)))
-            activity = store[SLICES].matching(counted, ["identifier"])
-            store[TABLE].replace(quota.sessions(activity, limit, idle_seconds), by=["identifier"])
+    def write(arrived: DataFrame, epoch: int) -> None:
+        load_micro_batch(store, arrived, epoch, limit, idle_seconds)
 
     return start_writing(requests.select("request_id", "identifier", "ts"), store, TABLE.name, write, every)
+
+
+def load_micro_batch(
+    store: Store,
+    arrived: DataFrame,
+    epoch: int,
+    limit: int = quota.REQUEST_LIMIT,
+    idle_seconds: int = quota.IDLE_SECONDS,
+) -> None:
+    """Merge the requests first seen in micro-batch number `epoch` into the sessions that they can extend.
+
+    When a micro-batch is replayed, a caller whose sessions already bear its number is left alone.
+    """
+    seen, sessions = store[SEEN_REQUESTS], store[TABLE]
+    with staged(quota.counted_requests(arrived, idle_seconds).withColumn("epoch", F.lit(epoch))) as counted:
+        earliest_day = counted.agg(F.min(utc_date("ts"))).first()[0]
+        if earliest_day is None:
+            return
+        sessions.recover()
+        reachable = sessions.read(first=earliest_day)
+        repeats = seen.matching(counted).where(F.col("epoch") != epoch)
+        done = reachable.where(F.col("epoch") == epoch).select("identifier").distinct()
+        fresh = counted.join(repeats, "request_id", "left_anti")
+        slices = quota.slice_activity(fresh).join(done, "identifier", "left_anti")
+        old = reachable.join(slices.select("identifier").distinct(), "identifier", "left_semi")
+        spans = slices.unionByName(old.withColumnRenamed("session_start", "first_request"), allowMissingColumns=True)
+        sessions.substitute(old, quota.sessions(spans, limit, idle_seconds).withColumn("epoch", F.lit(epoch)))
+        seen.insert_if_absent(counted)

@@ -5,15 +5,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.operators.health import validation_stats
 from tapehouse.schemas import DATE, DOUBLE, FLAG, LONG, schema_of
+from tapehouse.storage.spec import ByPeriod, TableSpec
 from tapehouse.storage.store import Store
-from tapehouse.storage.table import ByPeriod, TableSpec
 from tapehouse.streaming.sink import start_writing
 
 SOURCE = "quality_log"
 TABLE = TableSpec(
     "validation_stats",
     schema_of(
-        date=DATE, validations=LONG, passed=LONG, validation_pass_rate=DOUBLE, sla_met=FLAG, total_errors=LONG, total_warnings=LONG
+        date=DATE,
+        validations=LONG,
+        passed=LONG,
+        validation_pass_rate=DOUBLE,
+        sla_met=FLAG,
+        total_errors=LONG,
+        total_warnings=LONG,
     ),
     keys=("date",),
     layout=ByPeriod("year", "date"),
@@ -22,4 +28,5 @@ TABLE = TableSpec(
 
 def start(quality_log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Write the running totals of the days that each micro-batch of verdicts touches."""
-    return start_writing(validation_stats(quality_log), store, TABLE.name, lambda rows, _: store[TABLE].replace(rows), every)
+    totals = validation_stats(quality_log)
+    return start_writing(totals, store, TABLE.name, lambda rows, _: store[TABLE].replace(rows), every)
