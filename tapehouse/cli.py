@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import sql_api
+from tapehouse.functions.clock import between_times
 from tapehouse.jobs import (
     backfill,
     catch_up,
@@ -69,6 +71,17 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     timing = {"as_of": args.as_of} if "as_of" in args else {}
     JOBS[args.command].run(spark, args.data, args.store, args.first, args.last, **timing)
+    if "strict" in args:
+        _report_refusals(spark, args)
+
+
+def _report_refusals(spark: SparkSession, args: argparse.Namespace) -> None:
+    verdicts = Store(spark, args.store).verdicts(JOBS[args.command].NAME)
+    refused = verdicts.where(between_times(verdicts.validated_at, args.first, args.last) & ~verdicts.success).count()
+    if refused:
+        print(f"Batches refused: {refused}. Their reports are in the table quality_log.", file=sys.stderr)
+        if args.strict:
+            sys.exit(1)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
         with_range(runner, _date_or_time if job is option_chains else date.fromisoformat)
         if job in (daily_bars, daily_metrics):
             runner.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+        if job in (daily_bars, option_chains, corporate_actions):
+            runner.add_argument("--strict", action="store_true", help="exit with 1 if a batch was refused")
 
     stream = command("stream", "Keep a table current from arriving files.", _run_stream)
     stream.add_argument("name", choices=STREAMS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.jobs import corporate_actions, daily_bars, daily_metrics, economic_indicators, option_chains
 from tapehouse.schemas import INSTANT, LONG, TEXT, schema_of
-from tapehouse.session import checkpointed, side_by_side
+from tapehouse.session import side_by_side, staged
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import VERDICTS
 from tapehouse.storage.spec import ByLabel, TableSpec
@@ -41,12 +41,12 @@ def run(
     landed = payloads.groupBy("job", "batch_id").agg(
         F.max("run_at").alias("run_at"), F.count_distinct("payload_id").alias("responses")
     )
-    pending = checkpointed(landed.join(store[LEDGER].read(), [*LEDGER.keys, "responses"], "left_anti"))
-    for job in SCHEDULE:
-        batches = pending.where(F.col("job") == job.NAME)
-        if not batches.isEmpty():
-            job.load(store, payloads.join(batches, "batch_id", "left_semi"))
-            store[LEDGER].replace(batches)
+    with staged(landed.join(store[LEDGER].read(), [*LEDGER.keys, "responses"], "left_anti")) as pending:
+        for job in SCHEDULE:
+            batches = pending.where(F.col("job") == job.NAME)
+            if not batches.isEmpty():
+                job.load(store, payloads.join(batches, "batch_id", "left_semi"))
+                store[LEDGER].replace(batches)
     side_by_side(
         spark, lambda: corporate_actions.restate_bars(store), lambda: daily_metrics.measure_run_days(store, payloads)
     )

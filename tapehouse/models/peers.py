@@ -65,7 +65,8 @@ def correlated_peers(
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer"))
     return (
         _tiles(hashed.join(leaders, "ticker", "left_semi"), 2 * bucket_size)
-        .groupBy("table", "code", "first_block", "second_block")
+        .join(hashed.select("ticker", "days", "moves"), "ticker")
+        .groupBy("tile")
         .applyInArrow(search, "ticker string, peer string, similarity double")
         .groupBy("ticker", "peer")
         .agg(F.max("similarity").alias("similarity"))
@@ -77,18 +78,18 @@ def correlated_peers(
 
 
 def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Assign histories to tiles of about two blocks at most.
+    """Assign tickers to tiles of about two blocks at most.
 
     An ordinary bucket is one tile. A crowded one is cut into blocks and every two blocks make a tile, so
     all of its members still meet while no task holds the whole bucket.
     """
-    members = hashed.select("ticker", "days", "moves", F.posexplode("codes").alias("table", "code"))
+    members = hashed.select("ticker", F.posexplode("codes").alias("table", "code"))
     blocks = F.greatest(F.ceil(F.count("*") / block_size), F.lit(2)).alias("blocks")
     own = F.pmod(F.xxhash64("ticker"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    block_pair = F.least(own, "other"), F.greatest(own, "other")
     return (
         members.join(members.groupBy("table", "code").agg(blocks), ["table", "code"])
         .withColumn("other", F.explode(others))
-        .withColumns({"first_block": F.least(own, "other"), "second_block": F.greatest(own, "other")})
-        .drop("blocks", "other")
+        .select("ticker", F.concat_ws("/", "table", "code", *block_pair).alias("tile"))
     )

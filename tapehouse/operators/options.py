@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.clock import QUARTER_HOUR_SECONDS, floor_time, market_date
 from tapehouse.functions.parsing import nan_to_null
 from tapehouse.operators.returns import rolling_return_stats
-from tapehouse.operators.rows import first_per, last_per
+from tapehouse.operators.rows import first_per, join_skewed, last_per
 from tapehouse.operators.splits import adjust_for_splits
 from tapehouse.schemas import BAR_KEY, OPTION_KEY, OPTION_TYPES, QUOTE_VALUES
 
@@ -49,7 +49,7 @@ def newest_chains(quotes: DataFrame) -> DataFrame:
     """The last quote of every option in the newest quarter hour in which its ticker was quoted."""
     quotes = with_quarter_hour(complete_quotes(quotes))
     newest = quotes.groupBy("ticker").agg(F.max("window_start").alias("window_start"))
-    current = quotes.join(newest, ["ticker", "window_start"], "left_semi")
+    current = join_skewed(quotes, newest, ["ticker", "window_start"], "left_semi")
     return last_quotes(current, "window_start")
 
 
@@ -62,7 +62,7 @@ def nearest_expirations(quotes: DataFrame, count: int = NEAREST_EXPIRATIONS) ->
     rank = F.row_number().over(Window.partitionBy("ticker", "quoted_at").orderBy("expiration"))
     ranks = quotes.select(listing).dropna().distinct().withColumn("expiration_rank", rank)
     return (
-        quotes.join(ranks.where(F.col("expiration_rank") <= count), listing)
+        join_skewed(quotes, ranks.where(F.col("expiration_rank") <= count), listing)
         .withColumn("implied_volatility", nan_to_null("implied_volatility"))
         .select("quote_id", *OPTION_KEY, "quoted_at", *QUOTE_VALUES, "expiration_rank")
         .distinct()

@@ -1,4 +1,4 @@
-"""Two small building blocks used throughout: picking one row per key, and computing columns only once."""
+"""Small building blocks used throughout: one row per key, joins on hot keys, and computing columns once."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,17 @@ def last_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Data
     return first_per(rows, keys, *map(F.desc, order))
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `lookup` of any size that holds each key once.
+
+    Spark broadcasts the lookup if it turns out small, and otherwise splits a hot key over many tasks.
+    But it declines to split when the next step groups by the same key. Joining on a hash of the key as
+    well gives a partitioning that no later step can reuse, so the split always happens.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["key_hash", *keys], how).drop("key_hash")
+
+
 def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
     """The same rows, with the `costly` columns behind a fence for filters.
 

@@ -47,6 +47,12 @@ def ingest_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.select("payload_id", "ticker", "action_type", "ex_date", "amount", "split_ratio")
 
 
+def route_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last year's actions that would load: positive dividends and splits, in their stored types."""
+    recent = actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir)))
+    return actions.loadable(recent).select("payload_id", "ticker", "action_type", "ex_date", "amount", "split_ratio")
+
+
 def ingest_failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each corporate actions fetch, whether few enough tickers failed for it to load."""
     return actions.failure_rates(actions.parse_responses(read_payloads(spark, data_dir))).drop("run_at")

@@ -21,7 +21,7 @@ from tapehouse.schemas import NAMES, OPTION_KEY, QUOTE_VALUES
 from tapehouse.session import scratch_folder, side_by_side
 from tapehouse.sources import actions
 from tapehouse.sources.tables import read_payloads, read_table
-from tapehouse.storage.catalog import BARS, DIVIDENDS, QUOTES, SPLITS
+from tapehouse.storage.catalog import BARS, DIVIDENDS, METRICS, QUOTES, SPLITS
 from tapehouse.storage.export import export_bars, read_exported_bars
 from tapehouse.storage.table import Table
 
@@ -51,6 +51,13 @@ def daily_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return daily_metrics.run(spark, data_dir, scratch_folder(spark), as_of=as_of)
 
 
+def append_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The metric table after the metrics job: one row per date and metric."""
+    store = scratch_store(spark, data_dir)
+    daily_metrics.measure(store, as_of)
+    return store[METRICS].read()
+
+
 def backfill_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table with its holes filled from the CSV feed."""
     return backfill.run(spark, data_dir, scratch_folder(spark))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.clock import market_date
 from tapehouse.functions.prices import moved_beyond
 from tapehouse.operators.median import exact_median
+from tapehouse.operators.rows import join_skewed
 from tapehouse.quality.rules import Rule, check_columns, error, findings, warning
 from tapehouse.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
 
@@ -41,7 +42,7 @@ def _row_rules(present: Sequence[str]) -> list[Rule]:
 
 
 def _low_volume_findings(bars: DataFrame) -> DataFrame:
-    with_median = bars.join(exact_median(bars, "batch_id", "volume"), "batch_id", "left")
+    with_median = join_skewed(bars, exact_median(bars, "batch_id", "volume"), ["batch_id"], "left")
     rule = warning("low_volume", is_low_volume(F.col("median")), LOW_VOLUME_TOLERANCE_PCT)
     return findings(with_median, [rule], "run_at")
 

@@ -39,7 +39,7 @@ def unexplained_jumps(bars: DataFrame, splits: DataFrame, pct: int = EXTREME_MOV
 def bar_corrections(arrivals: DataFrame, bars: DataFrame) -> DataFrame:
     """Each complete arrival that changes the version of its bar just before, and how many days late it came."""
     arrived = arrivals.dropna().select("arrival_id", "run_at", *BAR_KEY, *BAR_VALUES).distinct()
-    stored = bars.select(*BAR_KEY, *BAR_VALUES).join(arrived, list(BAR_KEY), "left_semi")
+    stored = bars.select(*BAR_KEY, *BAR_VALUES).join(arrived.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     history = arrived.unionByName(stored, allowMissingColumns=True)
     versions = with_previous(history, BAR_KEY, "run_at", "arrival_id", BAR_VALUES)
     previous = F.col("previous")

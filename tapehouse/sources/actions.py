@@ -90,15 +90,18 @@ def recent_actions(responses: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     return parsed.where(F.col("ex_date") >= F.date_sub(utc_date("run_at"), days))
 
 
-def _with_positive(actions: DataFrame, measure: str, kind: T.DataType) -> DataFrame:
-    return actions.where(F.col(measure) > 0).withColumn(measure, F.col(measure).try_cast(kind)).dropna(subset=measure)
+def loadable(actions: DataFrame) -> DataFrame:
+    """The actions with a positive measure that its table can hold, rounded to its type. The other measure is null."""
+    stored_types = {"amount": PRICE, "split_ratio": SPLIT_RATIO}
+    measures = {name: F.when(F.col(name) > 0, F.col(name).try_cast(kind)) for name, kind in stored_types.items()}
+    return actions.withColumns(measures).dropna(how="all", subset=list(measures))
 
 
 def dividends(actions: DataFrame) -> DataFrame:
-    """The dividends among the actions: those with a positive amount that the dividend table can hold."""
-    return _with_positive(actions, "amount", PRICE).drop("split_ratio")
+    """The loadable dividends among the actions."""
+    return loadable(actions).dropna(subset="amount").drop("split_ratio")
 
 
 def splits(actions: DataFrame) -> DataFrame:
-    """The splits among the actions: those with a positive ratio that the split table can hold."""
-    return _with_positive(actions, "split_ratio", SPLIT_RATIO).drop("amount")
+    """The loadable splits among the actions."""
+    return loadable(actions).dropna(subset="split_ratio").drop("amount")

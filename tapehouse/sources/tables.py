@@ -40,6 +40,25 @@ def read_payloads(
     return read_table(spark, data_dir, "feed_payloads").where(between_times(F.col("run_at"), first, last))
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses kept as one file each, as rows of the same form as `read_payloads` gives.
+
+    A file lies at `feed=<feed>/batch_id=<number>/run_at=<epoch seconds>/<source key>.<extension>` under
+    `folder`. A retry replaces its file, so the path identifies the response.
+    """
+    files = spark.read.schema("value string, feed string, batch_id long, run_at long").text(folder, wholetext=True)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        "feed",
+        "batch_id",
+        F.timestamp_seconds("run_at").alias("run_at"),
+        F.regexp_replace(name, r"\.[^.]*$", "").alias("source_key"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def feed(payloads: DataFrame, name: str) -> DataFrame:
     """The responses of one feed, each once, so that a response delivered twice is not parsed twice."""
     return payloads.where(F.col("feed") == name).dropDuplicates(["payload_id"])

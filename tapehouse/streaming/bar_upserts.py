@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.jobs.loads import bar_updates
 from tapehouse.operators import merge
-from tapehouse.operators.rows import first_per
+from tapehouse.operators.rows import first_per, join_skewed
 from tapehouse.quality.bars import DATASET, validate_bars
 from tapehouse.quality.constraints import with_defaults
 from tapehouse.quality.rules import error, quality_gate, verdicts
@@ -46,7 +46,7 @@ def load_micro_batch(store: Store, arrived: DataFrame, epoch: int) -> None:
     store[JOURNAL].replace_partitions(rows)
     batches = rows.select("batch_id").distinct()
     continues_a_batch = not store.verdicts(NAME).join(batches, "batch_id").isEmpty()
-    whole = store[JOURNAL].read().join(batches, "batch_id") if continues_a_batch else rows
+    whole = join_skewed(store[JOURNAL].read(), batches, ["batch_id"]) if continues_a_batch else rows
 
     too_long = error("ticker_length", f"length(ticker) > {MAX_TICKER_LENGTH}")
     store.log_verdicts(NAME, verdicts(validate_bars(whole, [too_long]), DATASET))

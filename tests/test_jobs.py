@@ -195,3 +195,10 @@ def test_the_command_line_loads_asks_and_exports(spark, data_dir, store, tmp_pat
     assert spark.read.csv(capsys.readouterr().out.strip(), header=True).count() == 1
     cli.main(["query", "distinct_tickers", "--data", str(data_dir), "--output", str(tmp_path / "tickers")])
     assert rows(spark.read.parquet(str(tmp_path / "tickers"))) == [("AAA",)]
+
+
+def test_a_strict_run_loads_what_passed_and_then_fails(spark, data_dir, store, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["option-chains", "--data", str(data_dir), "--store", store.root, "--from", QUOTED_AT, "--strict"])
+    assert "Batches refused: 2" in capsys.readouterr().err
+    assert column(store[catalog.QUOTES].read(), "strike") == [10]

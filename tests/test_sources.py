@@ -8,7 +8,8 @@ from tapehouse.functions import parsing
 from tapehouse.schemas import PRICE
 from tapehouse.sources import actions, bars_csv, bars_json, indicators, members, option_chains
 from tapehouse.sources.bars_json import ERROR_KEY, SERIES_KEY
-from tests.builders import column, frame, payload, price_response, rows, series_entry
+from tapehouse.sources.tables import read_response_files
+from tests.builders import RUN_AT, column, frame, payload, price_response, rows, series_entry
 
 GOOD = {SERIES_KEY: {"2026-03-16": series_entry()}}
 
@@ -74,6 +75,15 @@ def test_a_bad_json_response_costs_only_itself_and_copies_count_once(spark):
     assert rows(kept, "payload_id", "close") == [(1, 0.0001), (2, 10), (2, None)]
 
 
+def test_responses_may_lie_in_files_of_their_own(spark, tmp_path):
+    folder = tmp_path / "feed=bars_json" / "batch_id=7" / "run_at=1773692100"
+    folder.mkdir(parents=True)
+    for ticker in ("AA.B", "^C+ D"):
+        (folder / f"{ticker}.json").write_text(json.dumps(GOOD, indent=2))
+    bars = bars_json.parse_bars(read_response_files(spark, str(tmp_path)))
+    assert rows(bars, "ticker", "batch_id", "run_at", "close") == [("AA.B", 7, RUN_AT, 10), ("^C+ D", 7, RUN_AT, 10)]
+
+
 def test_of_a_json_key_given_twice_the_last_counts(spark):
     entry = json.dumps(series_entry("11"))[:-1] + ', "4. close": "12"}'
     text = f'{{"{SERIES_KEY}": {{"2026-03-16": {{"1. open": "bad"}}, "2026-03-16": {entry}}}}}'
