@@ -17,12 +17,13 @@ from tapehouse.jobs import (
     daily_bars,
     daily_metrics,
     economic_indicators,
+    loads,
     option_chains,
     universe,
 )
 from tapehouse.plans import analytics, feeds, jobs, models, quality, serving, streams
 from tapehouse.session import build_session
-from tapehouse.sources.tables import stream_table
+from tapehouse.sources.tables import read_table, stream_table
 from tapehouse.storage.catalog import BARS
 from tapehouse.storage.export import export_bars
 from tapehouse.storage.store import Store
@@ -38,6 +39,7 @@ JOBS = {
     "universe": universe,
     "catch-up": catch_up,
 }
+LOADS = {"bar_arrivals": loads.upsert_bars, "option_quotes": loads.upsert_quotes}
 STREAMS = {
     "bar-upserts": bar_upserts,
     "option-snapshots": option_snapshots,
@@ -84,6 +86,10 @@ def _report_refusals(spark: SparkSession, args: argparse.Namespace) -> None:
             sys.exit(1)
 
 
+def _run_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    LOADS[args.table](Store(spark, args.store, args.data), read_table(spark, args.data, args.table))
+
+
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     stream = STREAMS[args.name]
     arriving = stream_table(spark, args.data, stream.SOURCE, args.files_per_trigger)
@@ -133,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
         if job in (daily_bars, option_chains, corporate_actions):
             runner.add_argument("--strict", action="store_true", help="exit with 1 if a batch was refused")
 
+    load = command("load", "Merge already parsed rows, and quarantine those that do not fit.", _run_load)
+    load.add_argument("table", choices=LOADS)
+
     stream = command("stream", "Keep a table current from arriving files.", _run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')

@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.operators.universe import refresh_universe
+from tapehouse.sources import members
 from tapehouse.sources.tables import read_payloads, read_table
 from tapehouse.storage.catalog import UNIVERSE
 from tapehouse.storage.store import Store
@@ -15,9 +17,12 @@ def run(
 ) -> DataFrame:
     """Rebuild the store's universe from the newest lists landed from `first` to `last`, and return it.
 
-    `was_active` always compares with the universe in `data_dir`, so a rerun gives the same table.
+    `was_active` always compares with the universe in `data_dir`, so a rerun gives the same table. Dates
+    without any list are refused, because every ticker would turn inactive.
     """
+    lists = read_payloads(spark, data_dir, first, last).where(F.col("feed") == members.FEED)
+    if (first or last) and lists.isEmpty():
+        raise LookupError("No member list has landed on the dates given.")
     table = Store(spark, store_dir)[UNIVERSE]
-    known = read_table(spark, data_dir, "stock_universe")
-    table.replace_partitions(refresh_universe(read_payloads(spark, data_dir, first, last), known))
+    table.replace_partitions(refresh_universe(lists, read_table(spark, data_dir, "stock_universe")))
     return table.read()

@@ -2,6 +2,7 @@
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,24 +13,36 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_ROWS = 512
+_CHUNK_CELLS = 2**21
 
 
-def chunks(batches):
-    """Arrow batches cut to a size whose dense matrix is small."""
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of move histories, halved until their dense matrix is small even if one history is very long."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _CHUNK_ROWS):
-            yield batch.slice(start, _CHUNK_ROWS)
+        longest = pc.max(pc.list_value_length(batch["moves"])).as_py() or 0
+        if batch.num_rows > 1 and batch.num_rows * longest > _CHUNK_CELLS:
+            yield from chunks([batch.slice(0, batch.num_rows // 2), batch.slice(batch.num_rows // 2)])
+        elif batch.num_rows:
+            yield batch
 
 
-def profiles(histories: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The days of some move histories, and their matrix over those days: rows centred, of length 1, 0 where absent."""
+def profiles(histories: pa.RecordBatch | pa.Table, shared_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The days of some move histories, and their matrix over those days: rows centred, of length 1, 0 where absent.
+
+    With `shared_only`, the days that only one history has are left out; they add nothing to any cosine.
+    """
     lengths = np.asarray(pc.list_value_length(histories["moves"]))
-    moves = np.asarray(pc.list_flatten(histories["moves"]))
-    days, columns = np.unique(np.asarray(pc.list_flatten(histories["days"])), return_inverse=True)
     rows = np.repeat(np.arange(len(lengths)), lengths)
-    matrix = np.zeros((len(lengths), len(days)))
-    matrix[rows, columns] = moves - (np.bincount(rows, moves) / lengths)[rows]
-    return days, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    moves = np.asarray(pc.list_flatten(histories["moves"]))
+    centred = moves - (np.bincount(rows, moves) / lengths)[rows]
+    scaled = centred / np.sqrt(np.bincount(rows, centred * centred))[rows]
+
+    days, columns, counts = np.unique(pc.list_flatten(histories["days"]), return_inverse=True, return_counts=True)
+    wanted = counts >= (2 if shared_only else 1)
+    kept = wanted[columns]
+    matrix = np.zeros((len(lengths), wanted.sum()))
+    matrix[rows[kept], (np.cumsum(wanted) - 1)[columns[kept]]] = scaled[kept]
+    return days[wanted], matrix
 
 
 def hyperplane_codes(histories: pa.RecordBatch, tables: int, bits: int, seed: int) -> pa.Array:
@@ -47,7 +60,7 @@ def hyperplane_codes(histories: pa.RecordBatch, tables: int, bits: int, seed: in
 def nearest_in_tile(tile: pa.Table, count: int, min_similarity: float) -> pa.Table:
     """For each history of a tile, the `count` others most like it, ties going by ticker."""
     tile = tile.sort_by("ticker")
-    _, matrix = profiles(tile)
+    _, matrix = profiles(tile, shared_only=True)
     found = []
     for start in range(0, len(matrix), _CHUNK_ROWS):
         cosines = matrix[start : start + _CHUNK_ROWS] @ matrix.T

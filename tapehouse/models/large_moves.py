@@ -23,6 +23,8 @@ _USUAL_LARGE_SHARE = 0.05
 _USUAL_RANGE = 0.03
 _MAX_RANGE = 0.3
 
+# One regression serves all tickers. Leaning towards a ticker's own record limits the harm where it fits badly.
+_OWN_RECORD_WEIGHT = 0.25
 _GRID_STEP = 0.1
 
 
@@ -52,10 +54,15 @@ def with_features(bars: DataFrame) -> DataFrame:
 def predict_large_moves(bars: DataFrame, train_before: date) -> DataFrame:
     """Fit on the bars before `train_before`, and give every later bar its `probability` next to its outcome."""
     is_training = F.col("date") < F.lit(train_before)
-    probability = 1 / (1 + F.exp(-_fit(with_features(bars.where(is_training)))))
+    fitted = _chance(_fit(with_features(bars.where(is_training))))
+    probability = (1 - _OWN_RECORD_WEIGHT) * fitted + _OWN_RECORD_WEIGHT * _chance(F.col("large_move_odds"))
     return with_features(bars).where(~is_training).select(*BAR_KEY, "is_large_move", probability.alias("probability"))
 
 
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _fit(examples: DataFrame) -> Column:
     """The fitted log odds as an expression over the features. With nothing to learn from, a ticker's own record.
 

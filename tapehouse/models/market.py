@@ -16,6 +16,7 @@ MIN_FIT_MOVES = 3
 # The size of the days-by-directions matrix that a task holds: 8 MB.
 BASIS_CELLS = 2**20
 _MIN_DIRECTIONS = 4
+_PIECES = 64
 
 
 def market_beta(bars: DataFrame) -> DataFrame:
@@ -87,7 +88,10 @@ def _leading_direction(histories: DataFrame, days: np.ndarray, basis_cells: int)
 
 
 def _multiply(histories: DataFrame, days: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A'A times `basis`, and the column sums of A. Tasks sum their own tickers, and Spark adds them up by day."""
+    """A'A times `basis`, and the column sums of A: a result of the basis's size, however many tickers there are.
+
+    Each task sums over its own tickers, and Spark adds the tasks' sums up piece by piece.
+    """
 
     def partial_sums(batches):
         sums = np.zeros((len(days), basis.shape[1] + 1))
@@ -95,9 +99,9 @@ def _multiply(histories: DataFrame, days: np.ndarray, basis: np.ndarray) -> tupl
             own_days, matrix = kernels.profiles(chunk)
             at = np.searchsorted(days, own_days)
             sums[at] += matrix.T @ np.column_stack([matrix @ basis[at], np.ones(len(matrix))])
-        yield pa.record_batch({"day": days, "sums": list(sums)})
+        yield pa.record_batch({"piece": range(_PIECES), "sums": np.array_split(sums.ravel(), _PIECES)})
 
-    partials = histories.mapInArrow(partial_sums, "day bigint, sums array<double>")
-    by_day = dict(partials.groupBy("day").agg(Summarizer.sum(array_to_vector("sums"))).collect())
-    sums = np.array([by_day[day].toArray() for day in days])
+    partials = histories.mapInArrow(partial_sums, "piece bigint, sums array<double>")
+    pieces = dict(partials.groupBy("piece").agg(Summarizer.sum(array_to_vector("sums"))).collect())
+    sums = np.concatenate([pieces[piece].toArray() for piece in range(_PIECES)]).reshape(len(days), -1)
     return sums[:, :-1], sums[:, -1]

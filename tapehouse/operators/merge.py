@@ -40,22 +40,18 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], replaced:
         F.max_by(F.struct(*values), "version").alias("update"), F.min("created_at").alias("first_seen")
     )
 
-    is_new = F.isnull("is_stored")
-    overwrites = F.expr("update IS NOT NULL AND (version IS NULL OR update.version >= version)")
-    created_by_upsert = is_new | F.col("created_by_upsert")
+    is_new = "is_stored IS NULL"
+    overwrites = "update IS NOT NULL AND (version IS NULL OR update.version >= version)"
     merged = {
-        name: F.when(overwrites if name in (*replaced, "version") else is_new, F.col(f"update.{name}")).otherwise(
-            F.col(name)
-        )
-        for name in values
+        **{name: f"if({is_new}, update.{name}, {name})" for name in values},
+        **{name: f"if({overwrites}, update.{name}, {name})" for name in (*replaced, "version")},
+        "created_by_upsert": f"{is_new} OR created_by_upsert",
+        "created_at": f"if({is_new} OR created_by_upsert, least(created_at, first_seen), created_at)",
     }
-    merged["created_by_upsert"] = created_by_upsert
-    merged["created_at"] = F.least("created_at", F.when(created_by_upsert, F.col("first_seen")))
     return (
         stored.select("*", key_hash, F.lit(True).alias("is_stored"))
         .join(winners, ["key_hash", *keys], "full_outer")
-        .withColumns(merged)
-        .select(stored.columns)
+        .selectExpr(*[f"{merged.get(name, name)} AS {name}" for name in stored.columns])
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.jobs import validation
 from tapehouse.operators import health, sketches, trading_calendar
 from tapehouse.plans.defaults import scratch_store
 from tapehouse.quality import bars, discrepancies, gaps, quotes, rules
@@ -11,16 +12,16 @@ from tapehouse.sources.tables import read_payloads, read_table, read_tables
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price rule's finding for every arriving batch."""
-    return bars.validate_bars(read_table(spark, data_dir, "bar_arrivals")).drop("validated_at")
+    """Every price rule's finding for every arriving batch, from which each batch got its verdict."""
+    findings = validation.validate_arrivals(scratch_store(spark), read_table(spark, data_dir, "bar_arrivals"))
+    return findings.drop("validated_at")
 
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each arriving batch of bars, as kept in the quality log."""
     store = scratch_store(spark)
-    findings = bars.validate_bars(read_table(spark, data_dir, "bar_arrivals"))
-    store.log_verdicts("bar_arrivals", rules.verdicts(findings, bars.DATASET))
-    return store.verdicts("bar_arrivals").drop("report")
+    validation.validate_arrivals(store, read_table(spark, data_dir, "bar_arrivals"))
+    return store.verdicts(validation.ARRIVALS).drop("report")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,8 @@ def validate_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict and readable report on each polled batch, as kept in the quality log."""
     store = scratch_store(spark)
-    findings = quotes.validate_quotes(read_table(spark, data_dir, "option_quotes"))
-    store.log_verdicts("option_quotes", rules.verdicts(findings, quotes.DATASET))
-    return store.verdicts("option_quotes")
+    validation.validate_polls(store, read_table(spark, data_dir, "option_quotes"))
+    return store.verdicts(validation.POLLS)
 
 
 def validate_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

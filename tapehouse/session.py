@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Checkpoints are deleted once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Responses are small once compressed but costly to parse, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One job generates more classes than the default 100, and a stream would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs several JVM calls each.
@@ -57,13 +59,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Keep `frame` as Parquet in the shared folder for the length of a block.
 
     Rows that are costly to make and read many times are then made once. Each reader scans only its own
     columns, and Spark plans joins by their true size. The folder is created here and removed afterwards.
+    The rows are read back in the session `spark`, by default their own.
     """
-    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    spark = spark or frame.sparkSession
+    path = scratch_folder(spark)
     frame.write.parquet(path, mode="errorifexists")
     try:
         yield spark.read.schema(frame.schema).parquet(path)

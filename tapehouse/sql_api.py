@@ -65,7 +65,7 @@ def register_functions(spark: SparkSession) -> None:
 
 def open_store(store: Store) -> None:
     """Offer a store's tables as they are now, with all views and functions."""
-    specs = (*catalog.INHERITED, catalog.QUOTES, catalog.SNAPSHOTS)
+    specs = (*catalog.INHERITED, catalog.QUOTES, catalog.SNAPSHOTS, catalog.CHAIN_SNAPSHOTS)
     register_tables({spec.name: store[spec].read() for spec in specs})
     register_tables({"quality_log": store.quality_log(), "metric_history": store.metric_history()})
     register_functions(store.spark)

@@ -35,7 +35,7 @@ class ByPeriod:
 
 @dataclass(frozen=True)
 class ByLabel:
-    """One folder per value of an SQL `expression` that has few values and is never null or empty."""
+    """One folder per value of an SQL `expression` that gives a few plain words or numbers, and never null."""
 
     name: str
     expression: str

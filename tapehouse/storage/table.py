@@ -121,7 +121,8 @@ class Table:
         if self._is_blank():
             self._write(rows)
             return
-        with staged(rows) as incoming:
+        # The session of a stateful stream has adaptive execution off, so the merge runs in the table's own.
+        with staged(rows, self.spark) as incoming:
             self._write(combine(self._stored_around(incoming), incoming, by))
 
     def _completed(self, rows: DataFrame, *extra: str) -> DataFrame:
@@ -135,7 +136,9 @@ class Table:
         return set(rows.agg(F.collect_set(self.spec.partition()).cast("array<string>")).first()[0])
 
     def _stored_in(self, partitions: set[str]) -> DataFrame:
-        return self._scan().where(F.col(self._folder_column).cast("string").isin(partitions)).drop(self._folder_column)
+        """The rows of some partitions, without so much as listing the files of the others."""
+        paths = [f"{self.path}/{self._folder_column}={value}" for value in sorted(partitions)]
+        return self._rows_in([path for path in paths if folders.exists(self.spark, path)]).drop(self._folder_column)
 
     def _stored_around(self, rows: DataFrame) -> DataFrame:
         """What a write of `rows` must carry over: their partitions, or all initial rows before the first write."""
@@ -148,10 +151,15 @@ class Table:
         schema = extended(self.spec.stored_schema, **{_PLACEHOLDER: FLAG, self._folder_column: self.spec.layout.kind})
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
+    def _rows_in(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self._as_stored(self.spark.range(0).limit(0))
+        return self._files(self.path, paths).where(f"{_PLACEHOLDER} IS NULL").drop(_PLACEHOLDER)
+
     def _scan(self) -> DataFrame:
         if self._is_created():
-            return self._files(self.path, [self.path]).where(f"{_PLACEHOLDER} IS NULL").drop(_PLACEHOLDER)
-        return self._as_stored(self.spark.range(0).limit(0) if self._initial is None else self._initial)
+            return self._rows_in([self.path])
+        return self._rows_in([]) if self._initial is None else self._as_stored(self._initial)
 
     def _write(self, rows: DataFrame, emptied: set[str] | None = None) -> None:
         rows = self._as_stored(rows)

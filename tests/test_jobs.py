@@ -144,6 +144,8 @@ def test_the_universe_follows_the_newest_lists(spark, data_dir, store):
         ("OFF", False, False, True, False, False),
         ("OLD-B", False, False, False, False, True),
     ]
+    with pytest.raises(LookupError):
+        universe.run(spark, str(data_dir), store.root, TUESDAY, TUESDAY)
 
 
 def test_measuring_a_date_again_replaces_only_its_metrics(spark, data_dir, store):

@@ -9,7 +9,7 @@ import pytest
 from tapehouse.cli import ready_made_queries
 from tapehouse.plans import analytics, feeds, quality, serving
 
-WRITERS = ("publish_", "read_snapshot", "read_validation_results", "log_validation", "validation_report")
+WRITERS = ("publish_", "read_snapshot", "read_validation", "validate_bars", "log_validation", "validation_report")
 LAZY = {
     name: query
     for name, query in ready_made_queries().items()
