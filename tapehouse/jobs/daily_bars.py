@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.jobs import daily_metrics
 from tapehouse.jobs.gate import load_passing
 from tapehouse.jobs.loads import bar_updates
+from tapehouse.operators.rows import join_skewed
 from tapehouse.operators.snapshots import price_snapshots
 from tapehouse.operators.trading_calendar import on_trading_days
 from tapehouse.operators.universe import active_tickers
@@ -53,7 +54,7 @@ def load(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> No
         _publish_prices(store, admitted, as_of)
 
     wanted = active_tickers(store[UNIVERSE].read()).toDF("source_key")
-    due = on_trading_days(payloads, store[CALENDAR].read(), "run_at").join(wanted, "source_key", "left_semi")
+    due = join_skewed(on_trading_days(payloads, store[CALENDAR].read(), "run_at"), wanted, ["source_key"], "left_semi")
     with staged(bars_json.parse_bars(due, keep_oversized=True)) as bars:
         load_passing(store, NAME, bars, verdicts(validate_bars(bars), DATASET), merge_and_publish)
 

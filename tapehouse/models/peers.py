@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tapehouse.models import kernels
 from tapehouse.models.moves import comparable_histories
+from tapehouse.operators.rows import join_skewed
 from tapehouse.schemas import LONG, extended
 from tapehouse.session import checkpointed
 
@@ -57,7 +58,7 @@ def correlated_peers(
     copy_number = F.row_number().over(Window.partitionBy("fingerprint").orderBy("ticker"))
     leaders = names.withColumn("copy", copy_number).where(F.col("copy") <= count + 1)
     first_copies = leaders.where(F.col("copy") <= count).select("fingerprint", F.col("ticker").alias("peer"))
-    peers_of_rest = names.join(leaders, "ticker", "left_anti").join(first_copies, "fingerprint")
+    peers_of_rest = join_skewed(names.join(leaders, "ticker", "left_anti"), first_copies, ["fingerprint"])
 
     def search(tile: pa.Table) -> pa.Table:
         return kernels.nearest_in_tile(tile, count, min_similarity)
@@ -89,7 +90,7 @@ def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     block_pair = F.least(own, "other"), F.greatest(own, "other")
     return (
-        members.join(members.groupBy("table", "code").agg(blocks), ["table", "code"])
+        join_skewed(members, members.groupBy("table", "code").agg(blocks), ["table", "code"])
         .withColumn("other", F.explode(others))
         .select("ticker", F.concat_ws("/", "table", "code", *block_pair).alias("tile"))
     )

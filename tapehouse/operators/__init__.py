@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame operators. Each works on all tickers at once and none reads the clock."""
+"""DataFrame-to-DataFrame operators. Each works on all tickers at once and none reads the clock."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import DAY_SECONDS
 from tapehouse.schemas import BAR_KEY
+from tapehouse.session import broadcast_if_small
 
 MARKET_INDICATORS = ("DFF", "T10Y2Y", "UNRATE", "VIX")
 
@@ -16,19 +17,21 @@ def _midnight(day: str) -> Column:
 
 
 def _search_ranges(bars: DataFrame, readings: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Per bar `date` and code, the date `since` which a reading can be the answer for a bar of that date.
+    """Per bar `date` and code, the date `since` which a reading can be the answer, and the `last_stored` bar.
 
     A reading that was dated and known before the day began and before its first bar was stored is
     visible to all bars of the day, so nothing older can matter to them.
     """
-    days = bars.groupBy("date").agg(F.least(F.min("created_at"), _midnight("date")).alias("at"))
+    days = bars.groupBy("date").agg(
+        F.least(F.min("created_at"), _midnight("date")).alias("at"), F.max("created_at").alias("last_stored")
+    )
     known = readings.select("indicator_code", "read_on", F.greatest("known_at", _midnight("read_on")).alias("at"))
     by_code = Window.partitionBy("indicator_code")
     since = F.coalesce(F.max("read_on").over(by_code.orderBy("at")), F.min("read_on").over(by_code))
     return (
         days.withColumn("indicator_code", F.explode(F.lit(list(codes))))
         .unionByName(known, allowMissingColumns=True)
-        .select("indicator_code", "date", since.alias("since"))
+        .select("indicator_code", "date", since.alias("since"), "last_stored")
         .where(F.col("since") <= F.col("date"))
     )
 
@@ -46,13 +49,14 @@ def _knowledge_periods(bars: DataFrame, readings: DataFrame, codes: Sequence[str
         _search_ranges(bars, readings, codes)
         .withColumn("month", F.explode(months))
         .join(readings.withColumn("month", F.trunc("read_on", "month")), ["indicator_code", "month"])
-        .where(F.col("read_on").between(F.col("since"), F.col("date")))
+        .where("read_on >= since AND read_on <= date AND known_at <= last_stored")
         .select(
             F.col("date").alias("bar_date"),
             "known_at",
             F.lead("known_at").over(as_learned).alias("superseded_at"),
             *map(newest, codes),
         )
+        .where("known_at IS DISTINCT FROM superseded_at")
     )
 
 
@@ -62,8 +66,8 @@ def attach_known_readings(
     """Add one column per code: its newest reading dated up to the bar and known when the bar was stored.
 
     Figures are published up to months after their date, so matching on dates alone would leak the future
-    into a backtest. The lookup has a few rows per calendar date however many tickers there are. It is
-    broadcast, and the bars are never shuffled.
+    into a backtest. The lookup does not grow with the tickers and usually has a few rows per date. While
+    it is that small it is broadcast, and the bars are not shuffled.
     """
     readings = indicators.where(F.col("indicator_code").isin(*codes) & F.col("value").isNotNull()).selectExpr(
         "indicator_code", "date AS read_on", "created_at AS known_at", "value"
@@ -71,5 +75,5 @@ def attach_known_readings(
     stored_in_period = F.expr(
         "date = bar_date AND created_at >= known_at AND (superseded_at IS NULL OR created_at < superseded_at)"
     )
-    known = bars.join(F.broadcast(_knowledge_periods(bars, readings, codes)), stored_in_period, "left")
+    known = bars.join(broadcast_if_small(_knowledge_periods(bars, readings, codes)), stored_in_period, "left")
     return known.select(*BAR_KEY, "close", *[code.lower() for code in codes])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import change_pct
+from tapehouse.operators.rows import join_skewed
 from tapehouse.schemas import BAR_KEY, BAR_VALUES
 
 TOP_MOVERS = 50
@@ -36,7 +37,7 @@ def latest_prices(bars: DataFrame) -> DataFrame:
 def look_up_latest(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Add the newest date, close and volume of each request's ticker. An unknown ticker gives no row."""
     latest = latest_bars(bars, ["close", "volume"])
-    return requests.join(latest, "ticker").select(*requests.columns, "date", "close", "volume")
+    return join_skewed(requests, latest, ["ticker"]).select(*requests.columns, "date", "close", "volume")
 
 
 def _moves(bars: DataFrame) -> DataFrame:

@@ -22,11 +22,11 @@ def last_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Data
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `lookup` of any size that holds each key once.
+    """Join `rows`, in which a key may be hot, to a `lookup` of any size that has a row or a few per key.
 
     Spark broadcasts the lookup if it turns out small, and otherwise splits a hot key over many tasks.
-    But it declines to split when the next step groups by the same key. Joining on a hash of the key as
-    well gives a partitioning that no later step can reuse, so the split always happens.
+    But it cannot split when the join shares its shuffle with a grouping by the same key, before or after.
+    Joining on a hash of the key as well gives the join a shuffle of its own.
     """
     key_hash = F.xxhash64(*keys).alias("key_hash")
     return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["key_hash", *keys], how).drop("key_hash")

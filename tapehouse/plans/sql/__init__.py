@@ -1,7 +1,8 @@
 """What the ready-made queries compute, stated in DuckDB's SQL over views named like the input tables.
 
 The statements are written for plainness, with joins and windows that would not scale, and share no code
-with the Spark queries. `$name` in a file stands for the subquery in `common/name.sql`.
+with the Spark queries. A file named like a query states its whole result; the others state the part of a
+result that SQL can. `$name` in a file stands for the subquery in `common/name.sql`.
 """
 
 import re

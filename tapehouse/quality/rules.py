@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapehouse.functions.parsing import nan_to_null
+from tapehouse.operators.rows import join_skewed
 from tapehouse.quality.constraints import is_floating
 
 ERROR = "error"
@@ -134,4 +135,4 @@ def verdicts(batch_findings: DataFrame, dataset: str) -> DataFrame:
 
 def quality_gate(rows: DataFrame, batch_verdicts: DataFrame) -> DataFrame:
     """The rows of the batches that passed. A batch without a verdict does not pass."""
-    return rows.join(batch_verdicts.where("success").select("batch_id"), "batch_id", "left_semi")
+    return join_skewed(rows, batch_verdicts.where("success").select("batch_id"), ["batch_id"], "left_semi")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +54,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     context = frame.sparkSession.sparkContext
     folder = shared_folder(frame.sparkSession)
-    if context.getCheckpointDir() is None:
+    if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A narrow lookup, computed and counted now: marked for broadcast up to `max_rows`, and else left to a shuffle."""
+    frame = checkpointed(frame)
+    return frame.hint("broadcast" if frame.count() <= max_rows else "merge")
+
+
 @contextmanager
 def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Keep `frame` as Parquet in the shared folder for the length of a block.

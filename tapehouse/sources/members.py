@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.parsing import csv_fields, csv_records
-from tapehouse.operators.rows import computed_once
+from tapehouse.operators.rows import computed_once, join_skewed
 from tapehouse.sources.tables import feed
 
 FEED = "members"
@@ -42,7 +42,7 @@ def effective_symbols(payloads: DataFrame) -> DataFrame:
     """The listed symbols, with the fallback list only for batches whose broad index gave none."""
     served = listed_symbols(payloads.where(F.col("source_key") == BROAD_INDEX))
     unneeded = served.select("batch_id", F.lit(BROAD_FALLBACK).alias("list_name")).distinct()
-    return listed_symbols(payloads).join(unneeded, ["batch_id", "list_name"], "left_anti")
+    return join_skewed(listed_symbols(payloads), unneeded, ["batch_id", "list_name"], "left_anti")
 
 
 def constituents(payloads: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ def run_sql(data_dir: str, text: str) -> pa.Table:
         return connection.sql(text).to_arrow_table()
 
 
-def stated_result(data_dir: str, query: str) -> pa.Table:
-    """What a ready-made query should return, by its SQL statement."""
-    return run_sql(data_dir, statement(query))
+def stated_result(data_dir: str, name: str) -> pa.Table:
+    """The result of the SQL statement of that name."""
+    return run_sql(data_dir, statement(name))
 
 
 def _sort_key(row: tuple) -> tuple:

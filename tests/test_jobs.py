@@ -43,7 +43,7 @@ def chain(payload_id, *quotes, **changes):
 
 @pytest.fixture
 def data_dir(tmp_path):
-    """One stored bar, a holiday on Wednesday, and landed runs of every feed."""
+    """One stored bar, a holiday on Wednesday, and made-up runs of every feed, some broken on purpose."""
     folder = tmp_path / "data"
     land(folder, "daily_bars", [bar("AAA", "2026-03-13", adjusted_for_splits=True)])
     land(folder, "stock_universe", [("AAA", True), ("AAA", True), ("BBB", True), ("OFF", False), ("OLD.B", True)])

@@ -13,10 +13,9 @@ from pytest import approx
 
 from tapehouse.models import clusters, large_moves, market, outliers, peers, volatility
 from tapehouse.plans import models, quality
-from tapehouse.plans.sql import statement
 from tapehouse.sources.tables import read_table
 from tests.builders import bar, column, frame, quote, rows
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, stated_result
 
 
 def history(ticker: str, moves, **changes) -> list[dict]:
@@ -136,15 +135,8 @@ def assert_prices_round_trip(solved, bars):
 
 
 def test_solved_volatility_reprices_the_sample(spark, sample_dir, sample_bars):
-    last_quotes = f"""
-        SELECT date, ticker, expiration, strike, option_type, (bid + ask) / 2 AS mid,
-            implied_volatility AS vendor_volatility
-        FROM ({statement("common/complete_quotes")}) JOIN daily_bars USING (ticker, date)
-        WHERE strike > 0 AND bid BETWEEN 0 AND ask AND expiration > date AND close > 0
-        QUALIFY 1 = row_number() OVER (
-            PARTITION BY date, ticker, expiration, strike, option_type ORDER BY quoted_at DESC, quote_id DESC)"""
     solved = models.solve_implied_volatility(spark, sample_dir)
-    assert_same_rows(solved.drop("solvable", "solved_volatility"), run_sql(sample_dir, last_quotes))
+    assert_same_rows(solved.drop("solvable", "solved_volatility"), stated_result(sample_dir, "closing_mid_prices"))
     assert_prices_round_trip(solved, sample_bars)
 
 
@@ -192,12 +184,8 @@ def test_the_smile_is_exact_for_close_and_for_outlying_strikes(spark):
 
 
 def test_the_smile_of_the_sample_equals_numpys_fit(spark, sample_dir):
-    usable = f"""
-        SELECT ticker, date::TEXT AS date, expiration::TEXT AS expiration, strike::DOUBLE AS x, implied_volatility AS y
-        FROM ({statement("common/tagged_quotes")})
-        WHERE strike > 0 AND option_type IN ('call', 'put') AND implied_volatility BETWEEN 0 AND 5"""
     expected = []
-    for key, group in run_sql(sample_dir, usable).to_pandas().groupby(["ticker", "date", "expiration"]):
+    for key, group in stated_result(sample_dir, "smile_points").to_pandas().groupby(["ticker", "date", "expiration"]):
         if group.x.nunique() >= 3:
             curve = np.polynomial.Polynomial.fit(group.x, group.y, 2)
             expected += [approx((*key, x, len(at), at.y.mean(), curve(x))) for x, at in group.groupby("x")]
@@ -205,12 +193,8 @@ def test_the_smile_of_the_sample_equals_numpys_fit(spark, sample_dir):
 
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
-    features = """
-        SELECT ticker, stddev_samp((close - open) / open) AS volatility, avg(ln(volume)) AS log_volume,
-            avg(ln(close)) AS log_price
-        FROM daily_bars WHERE open > 0 AND close > 0 AND volume > 0 GROUP BY ticker HAVING count(*) >= 20"""
     result = models.cluster_tickers(spark, sample_dir).toArrow()
-    assert_same_rows(result.drop_columns("cluster"), run_sql(sample_dir, features))
+    assert_same_rows(result.drop_columns("cluster"), stated_result(sample_dir, "ticker_features"))
 
     table = result.to_pandas()
     points = table[list(clusters.FEATURES)].pipe(lambda values: values / values.std())
@@ -228,8 +212,7 @@ def test_a_few_distinct_tickers_among_copies_each_get_a_cluster(spark):
 
 
 def test_large_moves_are_predicted_better_than_by_a_tickers_share(spark, sample_dir):
-    outcomes = "SELECT ticker, date, 20 * abs(close - open) > open AS large FROM daily_bars WHERE open > 0"
-    known = run_sql(sample_dir, outcomes).to_pandas()
+    known = stated_result(sample_dir, "large_move_outcomes").to_pandas()
     training, held_out = known[known.date < date(2026, 1, 1)], known[known.date >= date(2026, 1, 1)]
     scored = models.predict_large_moves(spark, sample_dir).toArrow().to_pandas().merge(held_out, how="outer")
     share = scored.ticker.map(training.groupby("ticker").large.mean()).fillna(training.large.mean())
@@ -264,8 +247,8 @@ def assert_near_rank(volumes, estimate, quantile, error):
     assert below < through and below + 1 - slack <= quantile * len(volumes) <= through + slack
 
 
-def test_estimated_volume_quantiles_are_near_their_ranks(spark, sample_dir):
-    bars = run_sql(sample_dir, "SELECT date::TEXT AS date, volume FROM daily_bars").to_pandas()
+def test_estimated_volume_quantiles_are_near_their_ranks(spark, sample_dir, sample_bars):
+    bars = pd.DataFrame(rows(sample_bars, "date", "volume"), columns=["date", "volume"])
     by_date = bars[bars.volume > 0].groupby("date").volume
     days = rows(quality.approx_volume_quantiles(spark, sample_dir))
     assert [day[:2] for day in days] == list(by_date.size().items())
@@ -279,14 +262,6 @@ def test_estimated_volume_quantiles_are_near_their_ranks(spark, sample_dir):
 
 
 def test_estimated_option_coverage_is_near_the_exact_counts(spark, sample_dir):
-    exact = """
-        WITH quotes AS (
-            SELECT timezone('UTC', quoted_at)::DATE AS date, ticker, (ticker, expiration, strike, option_type) AS option
-            FROM option_quotes WHERE COLUMNS(['ticker', 'expiration', 'strike', 'option_type']) IS NOT NULL
-        )
-        SELECT date::TEXT, count(*), count(DISTINCT ticker), count(DISTINCT option),
-            (SELECT count(DISTINCT option) FROM quotes earlier WHERE earlier.date <= q.date)
-        FROM quotes q GROUP BY date ORDER BY date"""
-    counts = zip(*run_sql(sample_dir, exact).to_pydict().values())
-    expected = [(day, total, *(approx(count, rel=0.05, abs=2) for count in rest)) for day, total, *rest in counts]
+    counts = zip(*stated_result(sample_dir, "exact_option_coverage").to_pydict().values())
+    expected = [(str(day), total, *(approx(count, rel=0.05, abs=2) for count in rest)) for day, total, *rest in counts]
     assert rows(quality.approx_option_coverage(spark, sample_dir)) == expected

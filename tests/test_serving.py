@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators import quota, snapshots
 from tapehouse.plans import serving
-from tapehouse.plans.sql import statement
 from tapehouse.storage.catalog import SNAPSHOTS
 from tests.builders import arrival, bar, column, frame, moment, quote, rows, sample_bars
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, stated_result
 
 NOW = moment("2026-01-20 21:25:00")
 
@@ -89,32 +88,16 @@ def test_refused_requests_keep_a_session_alive(spark):
 
 
 def test_published_prices_decode_to_the_stored_bars(spark, sample_dir):
-    expected = f"""
-        SELECT 'price:latest:' || ticker AS cache_key, TIMESTAMPTZ '2026-03-13 20:40:00+00' AS expires_at,
-            date, open, high, low, close, volume
-        FROM ({statement("common/latest_bars")})"""
-    assert_same_rows(serving.publish_price_snapshot(spark, sample_dir).drop("value"), run_sql(sample_dir, expected))
+    published = serving.publish_price_snapshot(spark, sample_dir)
+    assert_same_rows(published.drop("value"), stated_result(sample_dir, "published_prices"))
 
 
 def test_published_market_stats_are_the_newest_days_metrics(spark, sample_dir):
-    expected = f"""
-        SELECT 'market:stats:latest' AS cache_key, TIMESTAMPTZ '2026-03-13 20:30:00+00' AS expires_at,
-            date, tickers_collected, avg_volume, large_movers_count
-        FROM ({statement("daily_metrics_job")}) ORDER BY date DESC LIMIT 1"""
-    assert_same_rows(serving.publish_market_stats(spark, sample_dir).drop("value"), run_sql(sample_dir, expected))
+    published = serving.publish_market_stats(spark, sample_dir)
+    assert_same_rows(published.drop("value"), stated_result(sample_dir, "published_market_stats"))
 
 
 def test_published_chains_decode_to_the_newest_quotes(spark, sample_dir):
-    expected = f"""
-        SELECT 'Options:' || ticker || ':snapshot' AS cache_key, max(quoted_at) OVER chain AS quoted_at,
-            count(*) OVER chain AS contracts, max(received_at) OVER chain + to_seconds(900) AS expires_at,
-            expiration, strike, option_type, bid, ask, last, volume, open_interest, implied_volatility
-        FROM (
-            SELECT * FROM ({statement("common/complete_quotes")})
-            QUALIFY window_start = max(window_start) OVER (PARTITION BY ticker) AND 1 = row_number() OVER (
-                PARTITION BY ticker, expiration, strike, option_type ORDER BY quoted_at DESC, quote_id DESC)
-        )
-        WINDOW chain AS (PARTITION BY ticker)"""
     published = serving.publish_option_snapshot(spark, sample_dir)
     decoded = published.select("*", F.inline(snapshots.CHAINS.content())).drop("value")
-    assert_same_rows(decoded, run_sql(sample_dir, expected))
+    assert_same_rows(decoded, stated_result(sample_dir, "published_chain_quotes"))

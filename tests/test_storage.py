@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapehouse.jobs import loads
 from tapehouse.quality.quotes import validate_quotes
 from tapehouse.quality.rules import verdicts
-from tapehouse.session import shared_folder, side_by_side, staged
+from tapehouse.session import broadcast_if_small, shared_folder, side_by_side, staged
 from tapehouse.storage import folders
 from tapehouse.storage.catalog import BARS, CALENDAR, QUOTES
 from tapehouse.storage.export import export_bars, read_exported_bars
@@ -105,6 +105,12 @@ def test_staged_rows_live_in_the_shared_folder_for_their_block_only(spark):
     assert not folders.exists(spark, path)
 
 
+@pytest.mark.parametrize("max_rows, strategy", [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, capsys, max_rows, strategy):
+    spark.range(9).join(broadcast_if_small(spark.range(5), max_rows), "id", "left").explain()
+    assert strategy in capsys.readouterr().out
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
