@@ -56,46 +56,45 @@ def in_market_hours(rows: DataFrame, calendar: DataFrame, at: str) -> DataFrame:
     return tag_market_open(rows, calendar, at).where("is_market_open").select(*rows.columns)
 
 
-def _weekdays_listed_as(calendar: DataFrame, is_open: bool) -> DataFrame:
-    return calendar.where((F.col("is_trading_day") == is_open) & is_weekday("date")).select("date", "is_trading_day")
+def _closed_weekdays(calendar: DataFrame) -> DataFrame:
+    return calendar.where(~F.col("is_trading_day") & is_weekday("date"))
 
 
 def _as_array(days: DataFrame) -> Column:
     return days.agg(F.sort_array(F.collect_list("date"))).scalar()
 
 
-def _reopenings(calendar: DataFrame) -> DataFrame:
-    """For each closed weekday, the first trading day after the unbroken run of closures it belongs to."""
+def _next_open_weekday(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
+    """Step to the next weekday and, if that is closed, to the end of the unbroken run of closures it is in."""
     latest_first = Window.partitionBy("is_trading_day").orderBy(F.desc("date"))
     ends_run = ~F.lag("date").over(latest_first).eqNullSafe(next_weekday("date"))
-    closures = _weekdays_listed_as(calendar, False).withColumn("reopens", F.when(ends_run, next_weekday("date")))
-    return closures.select("date", F.min("reopens").over(latest_first).alias("reopens"))
+    reopenings = (
+        _closed_weekdays(calendar)
+        .withColumn("reopens", F.when(ends_run, next_weekday("date")))
+        .select(F.col("date").alias("closed_on"), F.min("reopens").over(latest_first).alias("reopens"))
+    )
+    stepped = rows.join(F.broadcast(reopenings), next_weekday(day) == F.col("closed_on"), "left")
+    return stepped.select(*rows.columns, F.coalesce("reopens", next_weekday(day)).alias("next_trading_day"))
 
 
-def _next_listed_openings(calendar: DataFrame) -> DataFrame:
-    """For each date between two listed trading days, the later of the two."""
+def _next_listed_day(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
+    """Look each date up among those between two listed trading days. Beyond the last, step to the next weekday."""
+    listed = calendar.where("is_trading_day")
     previous = F.lag("date").over(Window.partitionBy("is_trading_day").orderBy("date"))
-    openings = _weekdays_listed_as(calendar, True).select(
-        F.coalesce(F.date_add(previous, 1), "date").alias("since"), F.col("date").alias("reopens")
+    between = listed.withColumn("previous", previous).select(
+        F.explode(F.sequence("previous", F.date_sub("date", 1))).alias(day), F.col("date").alias("listed_on")
     )
-    return openings.select(F.explode(F.sequence("since", "reopens")).alias("date"), "reopens")
+    first = listed.agg(F.min("date")).scalar()
+    found = F.coalesce("listed_on", F.when(F.col(day) < first, first), next_weekday(day))
+    return rows.join(F.broadcast(between), day, "left").select(*rows.columns, found.alias("next_trading_day"))
 
 
 def next_trading_day(rows: DataFrame, calendar: DataFrame, day: str, listed_only: bool = False) -> DataFrame:
     """Add `next_trading_day`, the first trading day strictly after the date in the column `day`.
 
-    With `listed_only`, only days that the calendar lists as open count, as long as it has a later one.
+    With `listed_only`, it is the next day that the calendar lists as open, even on a weekend.
     """
-    candidate = next_weekday(day)
-    if listed_only:
-        first_listed = _weekdays_listed_as(calendar, True).agg(F.min("date")).scalar()
-        candidate = F.when(F.col(day).isNotNull(), F.greatest(candidate, first_listed))
-    skips = _next_listed_openings(calendar) if listed_only else _reopenings(calendar)
-    return (
-        rows.withColumn("candidate", candidate)
-        .join(F.broadcast(skips.withColumnRenamed("date", "candidate")), "candidate", "left")
-        .select(*rows.columns, F.coalesce("reopens", "candidate").alias("next_trading_day"))
-    )
+    return (_next_listed_day if listed_only else _next_open_weekday)(rows, calendar, day)
 
 
 def trading_days_between(
@@ -103,12 +102,12 @@ def trading_days_between(
 ) -> DataFrame:
     """Add `trading_dates`, the trading days from `start` to `end` in order, and their `day_count`.
 
-    The list is empty if an end is null or the range is reversed. With `listed_only`, only days that the
-    calendar lists as open count.
+    The list is empty if an end is null or the range is reversed. With `listed_only`, exactly the days
+    that the calendar lists as open count, even on a weekend.
     """
     days = F.when(F.col(start) <= F.col(end), F.sequence(start, end)).otherwise(F.array())
     if listed_only:
-        dates = F.array_intersect(days, _as_array(_weekdays_listed_as(calendar, True)))
+        dates = F.array_intersect(days, _as_array(calendar.where("is_trading_day")))
     else:
-        dates = F.array_except(F.filter(days, is_weekday), _as_array(_weekdays_listed_as(calendar, False)))
+        dates = F.array_except(F.filter(days, is_weekday), _as_array(_closed_weekdays(calendar)))
     return rows.withColumn("trading_dates", dates).withColumn("day_count", F.size("trading_dates"))

@@ -8,37 +8,37 @@ from tapehouse.plans.defaults import scratch_store
 from tapehouse.quality import bars, discrepancies, gaps, quotes, rules
 from tapehouse.quality.indicators import check_series
 from tapehouse.sources import bars_csv, bars_json, indicators
-from tapehouse.sources.tables import read_payloads, read_table, read_tables
+from tapehouse.sources.tables import read_as_delivered, read_payloads, read_table, read_tables
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price rule's finding for every arriving batch, from which each batch got its verdict."""
-    findings = validation.validate_arrivals(scratch_store(spark), read_table(spark, data_dir, "bar_arrivals"))
+    findings = validation.validate_arrivals(scratch_store(spark), read_as_delivered(spark, data_dir, "bar_arrivals"))
     return findings.drop("validated_at")
 
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each arriving batch of bars, as kept in the quality log."""
     store = scratch_store(spark)
-    validation.validate_arrivals(store, read_table(spark, data_dir, "bar_arrivals"))
+    validation.validate_arrivals(store, read_as_delivered(spark, data_dir, "bar_arrivals"))
     return store.verdicts(validation.ARRIVALS).drop("report")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving bars that may load: those of batches without an error."""
-    arrivals = read_table(spark, data_dir, "bar_arrivals")
+    arrivals = read_as_delivered(spark, data_dir, "bar_arrivals")
     return rules.quality_gate(arrivals, rules.verdicts(bars.validate_bars(arrivals), bars.DATASET))
 
 
 def validate_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every option rule's finding for every polled batch."""
-    return quotes.validate_quotes(read_table(spark, data_dir, "option_quotes")).drop("validated_at")
+    return quotes.validate_quotes(read_as_delivered(spark, data_dir, "option_quotes")).drop("validated_at")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict and readable report on each polled batch, as kept in the quality log."""
     store = scratch_store(spark)
-    validation.validate_polls(store, read_table(spark, data_dir, "option_quotes"))
+    validation.validate_polls(store, read_as_delivered(spark, data_dir, "option_quotes"))
     return store.verdicts(validation.POLLS)
 
 

@@ -5,7 +5,8 @@ WITH versions AS (
 )
 SELECT arrival_id, ticker, date, run_at,
     list_where(['open', 'high', 'low', 'close', 'volume'],
-        [was.open <> open, was.high <> high, was.low <> low, was.close <> close, was.volume <> volume]) AS changed_columns,
+        [was.open <> open, was.high <> high, was.low <> low, was.close <> close, was.volume <> volume]
+    ) AS changed_columns,
     was.close AS old_close, close AS new_close, was.volume AS old_volume, volume AS new_volume,
     (timezone('America/New_York', run_at)::DATE - date)::INT AS days_late
 FROM versions

@@ -1,7 +1,8 @@
 SELECT payload_id, heading AS column_name, ticker, if(bad_values IS NULL, 'missing', 'wrong_type') AS problem,
     if(bad_values IS NULL, 'error', 'warning') AS severity, bad_values
 FROM (
-    SELECT DISTINCT payload_id, source_key AS ticker, unnest(['date', 'open', 'high', 'low', 'close', 'volume']) AS heading
+    SELECT DISTINCT payload_id, source_key AS ticker,
+        unnest(['date', 'open', 'high', 'low', 'close', 'volume']) AS heading
     FROM feed_payloads WHERE feed = 'bars_csv'
 )
 LEFT JOIN (

@@ -1,5 +1,6 @@
 -- Per corporate actions batch, its tickers: all, those with actions, and those with only broken responses.
-SELECT batch_id, count(*) AS requested, count(*) FILTER (has_actions) AS succeeded, count(*) FILTER (NOT readable) AS failed
+SELECT batch_id, count(*) AS requested, count(*) FILTER (has_actions) AS succeeded,
+    count(*) FILTER (NOT readable) AS failed
 FROM (
     SELECT batch_id, source_key,
         coalesce(bool_or(list_has_any(json_keys(doc), ['dividends', 'splits'])), false) AS readable,

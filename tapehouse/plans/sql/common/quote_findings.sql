@@ -8,7 +8,8 @@ FROM (
             count(*) FILTER (strike < 0.01) AS strike,
             count(*) FILTER (ask < bid) AS spread,
             count(*) FILTER (expiration < timezone('America/New_York', quoted_at)::DATE) AS expired,
-            count(*) FILTER (implied_volatility NOT BETWEEN 0 AND 5 AND NOT isnan(implied_volatility)) AS implied_volatility
+            count(*) FILTER (implied_volatility NOT BETWEEN 0 AND 5 AND NOT isnan(implied_volatility))
+                AS implied_volatility
         FROM option_quotes
         GROUP BY batch_id
     ) ON COLUMNS(* EXCLUDE (batch_id, total, validated_at)) INTO NAME rule VALUE violations

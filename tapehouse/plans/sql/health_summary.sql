@@ -1,4 +1,6 @@
-WITH periods AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS end_date FROM metric_history),
+WITH periods AS (
+    SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS end_date FROM metric_history
+),
 metrics AS (
     SELECT end_date, end_date - 7 AS start_date, 7 AS period_days,
         coalesce(avg(metric_value) FILTER (metric_name = 'collection_rate'), 0) AS avg_collection_rate,
@@ -9,7 +11,8 @@ metrics AS (
     FROM periods LEFT JOIN metric_history ON date BETWEEN end_date - 7 AND end_date
     GROUP BY 1
 ), validations AS (
-    SELECT end_date, count(*) FILTER (NOT validation_success) AS failed_validations, count(DISTINCT dag_id) AS active_dags
+    SELECT end_date, count(*) FILTER (NOT validation_success) AS failed_validations,
+        count(DISTINCT dag_id) AS active_dags
     FROM periods LEFT JOIN quality_log ON timezone('UTC', validation_timestamp)::DATE BETWEEN end_date - 7 AND end_date
     GROUP BY 1
 )

@@ -1,7 +1,8 @@
 WITH writes AS (SELECT DISTINCT * FROM bar_arrivals WHERE COLUMNS(*) IS NOT NULL),
 seen AS (
     SELECT request_id, r.ticker, arg_max(arrival_id, (date, run_at, arrival_id)) AS arrival_id,
-        CASE WHEN max(run_at) IS NULL THEN 'absent' WHEN max(run_at) + to_seconds(900) <= ts THEN 'expired' ELSE 'hit' END
+        CASE WHEN max(run_at) IS NULL THEN 'absent' WHEN max(run_at) + to_seconds(900) <= ts THEN 'expired'
+            ELSE 'hit' END
             AS status
     FROM price_requests r LEFT JOIN writes w ON w.ticker = r.ticker AND run_at <= ts
     GROUP BY request_id, r.ticker, ts

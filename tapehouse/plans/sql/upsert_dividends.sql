@@ -1,5 +1,7 @@
-SELECT ticker, ex_date, if(f.amount IS NULL, s.payment_date, NULL) AS payment_date, coalesce(f.amount, s.amount) AS amount,
-    if(s.created_at IS NULL, 'USD', s.currency) AS currency, s.dividend_type, coalesce(s.created_at, f.first_run) AS created_at
+SELECT ticker, ex_date, if(f.amount IS NULL, s.payment_date, NULL) AS payment_date,
+    coalesce(f.amount, s.amount) AS amount,
+    if(s.created_at IS NULL, 'USD', s.currency) AS currency, s.dividend_type,
+    coalesce(s.created_at, f.first_run) AS created_at
 FROM dividends s
 FULL JOIN (
     SELECT ticker, ex_date, try_cast(given AS DECIMAL(12, 4)) AS amount, min(run_at) OVER same_key AS first_run

@@ -1,4 +1,5 @@
-SELECT ticker, ex_date, coalesce(f.ratio, s.split_ratio) AS split_ratio, coalesce(s.created_at, f.first_run) AS created_at
+SELECT ticker, ex_date, coalesce(f.ratio, s.split_ratio) AS split_ratio,
+    coalesce(s.created_at, f.first_run) AS created_at
 FROM stock_splits s
 FULL JOIN (
     SELECT ticker, ex_date, try_cast(given AS DECIMAL(10, 6)) AS ratio, min(run_at) OVER same_key AS first_run

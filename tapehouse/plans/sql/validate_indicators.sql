@@ -1,5 +1,6 @@
 WITH latest AS (SELECT run_at, indicator_code, max(date) AS latest_date FROM $series_observations GROUP BY ALL)
-SELECT run_at, indicator_code, 'stale' AS warning, latest_date, (timezone('UTC', run_at)::DATE - latest_date)::INT AS age_days
+SELECT run_at, indicator_code, 'stale' AS warning, latest_date,
+    (timezone('UTC', run_at)::DATE - latest_date)::INT AS age_days
 FROM latest WHERE age_days > 90
 UNION
 SELECT run_at, indicator_code, 'missing', NULL, NULL

@@ -1,4 +1,4 @@
-"""Column types and the schemas of the input tables. Nothing in the library infers a schema."""
+"""Column types and the schemas of the input tables."""
 
 from pyspark.sql import types as T
 

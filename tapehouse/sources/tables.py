@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with the columns its files really have. A declared schema would hide a missing one as nulls."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators import prices
+from tapehouse.operators.health import health_summary
 from tapehouse.operators.splits import adjust_for_splits
 from tapehouse.storage import catalog
 from tapehouse.storage.store import Store
@@ -64,8 +65,9 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def open_store(store: Store) -> None:
-    """Offer a store's tables as they are now, with all views and functions."""
+    """Offer a store's tables as they are now, with all views and functions and its `v_health_summary`."""
     specs = (*catalog.INHERITED, catalog.QUOTES, catalog.SNAPSHOTS, catalog.CHAIN_SNAPSHOTS)
     register_tables({spec.name: store[spec].read() for spec in specs})
-    register_tables({"quality_log": store.quality_log(), "metric_history": store.metric_history()})
+    log, metrics = store.quality_log(), store.metric_history()
+    register_tables({"quality_log": log, "metric_history": metrics, "v_health_summary": health_summary(metrics, log)})
     register_functions(store.spark)

@@ -9,6 +9,7 @@ from tapehouse.quality.indicators import check_series
 from tapehouse.quality.quotes import validate_quotes
 from tapehouse.quality.rules import quality_gate, verdicts
 from tapehouse.sources import indicators
+from tapehouse.sources.tables import read_as_delivered, table_path
 from tapehouse.storage import catalog
 from tests.builders import arrival, bar, column, frame, payload, quote, rows
 
@@ -55,11 +56,12 @@ def test_low_volume_needs_over_a_tenth_of_the_batch_and_duplicates_count_keys(sp
     ]
 
 
-def test_the_schema_is_checked_before_the_values(spark):
+def test_the_schema_is_checked_before_the_values(spark, tmp_path):
     arrivals = frame(spark, "bar_arrivals", [arrival(1)])
     odd = arrivals.drop("high").withColumns({"volume": F.lit("7"), "low": F.lit(float("nan"))})
     assert fired(validate_bars(odd)) == {1: ["missing_high", "null_low", "type_volume"]}
-    assert fired(validate_quotes(frame(spark, "option_quotes", [quote(1)]).drop("ask"))) == {1: ["missing_ask"]}
+    frame(spark, "option_quotes", [quote(1)]).drop("ask").write.parquet(table_path(str(tmp_path), "option_quotes"))
+    assert fired(validate_quotes(read_as_delivered(spark, str(tmp_path), "option_quotes"))) == {1: ["missing_ask"]}
 
 
 def test_each_quote_rule_fires_just_beyond_its_limit(spark):

@@ -52,7 +52,13 @@ def test_next_trading_day_skips_runs_of_closures(spark, calendar):
 
 
 def test_next_listed_trading_day_falls_back_to_the_next_weekday(spark, calendar):
-    expected = [("2026-01-02", "2026-01-14"), ("2026-01-14", "2026-02-03"), ("2026-04-01", "2026-04-02"), (None, None)]
+    expected = [
+        ("2026-01-02", "2026-01-14"),
+        ("2026-01-14", "2026-01-17"),
+        ("2026-01-17", "2026-02-03"),
+        ("2026-04-01", "2026-04-02"),
+        (None, None),
+    ]
     days = frame(spark, "day date", expected)
     assert rows(trading_calendar.next_trading_day(days, calendar, "day", listed_only=True)) == expected
 
@@ -66,6 +72,6 @@ def test_trading_days_between(spark, calendar):
         (3, [], 0),
     ]
     listed = trading_calendar.trading_days_between(asked, calendar, listed_only=True)
-    assert rows(listed, "id", "trading_dates")[0] == (1, ["2026-01-14"])
+    assert rows(listed, "id", "trading_dates")[0] == (1, ["2026-01-14", "2026-01-17"])
     without_calendar = trading_calendar.trading_days_between(asked, frame(spark, "market_calendar"))
     assert rows(without_calendar, "id", "day_count")[0] == (1, 5)
