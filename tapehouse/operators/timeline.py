@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import floor_time
 
-SLICE_SECONDS = 300
+# A key has at most 525,600 slices a year, and even a very busy minute is a small share of its rows.
+SLICE_SECONDS = 60
 
 
 def with_previous(

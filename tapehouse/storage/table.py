@@ -27,6 +27,9 @@ _CREATED = "_CREATED"
 _REPLAYED = "_REPLAYED"
 _PLACEHOLDER = "is_placeholder"
 
+# Enough that the partitions of one write seldom share a slot. It does not limit the number of tasks.
+_SHUFFLE_SLOTS = 512
+
 
 def _casts(rows: DataFrame, schema: T.StructType) -> list[str]:
     """SQL for each column of `schema` in its type, null if `rows` lack it."""
@@ -172,7 +175,7 @@ class Table:
 
     def _overwrite(self, rows: DataFrame) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self._folder_column)
+        balanced = rows.hint("rebalance", _SHUFFLE_SLOTS, self._folder_column)
         writer = balanced.sortWithinPartitions(self._folder_column, *self.spec.keys).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self._folder_column).parquet(self.path)
         folders.mark(self.spark, f"{self.path}/{_CREATED}")
