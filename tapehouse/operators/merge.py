@@ -55,9 +55,9 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], replaced:
     )
 
 
-def insert_if_absent(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` and those of `rows` whose key it lacks. `rows` must hold each key once."""
-    return stored.unionByName(rows.join(stored, list(keys), "left_anti"), allowMissingColumns=True)
+def absent_from(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of `rows` whose key `stored` lacks."""
+    return rows.join(stored, list(keys), "left_anti")
 
 
 def replace_matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -54,7 +54,8 @@ ONE_FOLDER = ByLabel("edition", "'current'")
 class TableSpec:
     """A table's columns, key and layout.
 
-    `replaced` names the columns that an upsert overwrites; a table without them takes no upserts.
+    `replaced` names the columns that an upsert overwrites; a table without them takes no upserts. One
+    that does is laid out by the period of a time in its key.
     """
 
     name: str

@@ -1,17 +1,19 @@
 """A keyed table as a folder of Parquet partitions.
 
-Every write reads the partitions that its rows fall in, merges as a DataFrame, and hands the result to
-Spark's dynamic partition overwrite. Spark swaps those partitions only after all tasks have succeeded, so
-a lost executor changes nothing, and other partitions are neither read nor written.
+A write reads the partitions that its rows fall in, merges as a DataFrame, and hands the result to
+Spark's dynamic partition overwrite; rows that change no stored row are simply appended. Either way Spark
+publishes files only after all tasks have succeeded, so a lost executor changes nothing, and other
+partitions are neither read nor written.
 
 A table takes one writer at a time, and the swap is not atomic across partitions. Every write is
 idempotent instead: after a stop, run it again.
 """
 
-from collections.abc import Callable, Sequence
+import random
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,17 +68,38 @@ class Table:
         return self._stored_around(keys).join(keys, list(self.spec.keys), "left_semi")
 
     def upsert(self, updates: DataFrame) -> None:
-        """Merge rows that carry a `version`. Columns that they lack take the table's defaults."""
-        updates = self._completed(updates, "version")
-        self._write(merge.upsert(self._stored_around(updates), updates, self.spec.keys, self.spec.replaced))
+        """Merge rows that carry a `version`. Columns that they lack take the table's defaults.
+
+        A load that brings only new keys, as the next poll of a day does, costs no more than its own size.
+        """
+        updates, keys = self._completed(updates, "version"), self.spec.keys
+        stored = self._stored_around(updates)
+        if self._is_created() and not self._share_a_key(stored, updates):
+            self._append(merge.upsert(stored.limit(0), updates, keys, self.spec.replaced))
+        else:
+            self._write(merge.upsert(stored, updates, keys, self.spec.replaced))
 
     def insert_if_absent(self, rows: DataFrame) -> None:
-        """Add the rows whose key is new, and leave every stored row as it is."""
-        self._combine(merge.insert_if_absent, rows, self.spec.keys)
+        """Add the rows whose key is new, and leave every stored row as it is. `rows` must hold each key once."""
+        if self._is_blank():
+            self._write(self._completed(rows))
+            return
+        with staged(self._completed(rows)) as incoming:
+            stored = self._stored_around(incoming)
+            absent = merge.absent_from(stored, incoming, self.spec.keys)
+            if self._is_created():
+                self._append(absent)
+            else:
+                self._write(stored.unionByName(absent, allowMissingColumns=True))
 
     def replace(self, rows: DataFrame, by: Sequence[str] | None = None) -> None:
         """Put rows in place of the stored rows of their partition that share their key, or their `by` columns."""
-        self._combine(merge.replace_matching, rows, by or self.spec.keys)
+        if self._is_blank():
+            self._write(self._completed(rows))
+            return
+        # The session of a stateful stream has adaptive execution off, so the merge runs in the table's own.
+        with staged(self._completed(rows), self.spark) as incoming:
+            self._write(merge.replace_matching(self._stored_around(incoming), incoming, by or self.spec.keys))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Put rows in place of the whole partitions that they fall in."""
@@ -119,14 +142,10 @@ class Table:
         if not self._is_blank() and not self._is_created():
             self._write(self._initial)
 
-    def _combine(self, combine: Callable[..., DataFrame], rows: DataFrame, by: Sequence[str]) -> None:
-        rows = self._completed(rows)
-        if self._is_blank():
-            self._write(rows)
-            return
-        # The session of a stateful stream has adaptive execution off, so the merge runs in the table's own.
-        with staged(rows, self.spark) as incoming:
-            self._write(combine(self._stored_around(incoming), incoming, by))
+    def _share_a_key(self, stored: DataFrame, updates: DataFrame) -> bool:
+        keys, time = list(self.spec.keys), self.spec.layout.source
+        recent = stored.where(F.col(time) >= updates.agg(F.min(time)).scalar())
+        return not recent.join(updates.select(keys).distinct(), keys).isEmpty()
 
     def _completed(self, rows: DataFrame, *extra: str) -> DataFrame:
         filled = with_defaults(rows, self.spec.schema, self.spec.constraints.defaults)
@@ -173,9 +192,18 @@ class Table:
             rows = rows.unionByName(placeholders.withColumn(_PLACEHOLDER, F.lit(True)), allowMissingColumns=True)
         self._overwrite(rows)
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.hint("rebalance", _SHUFFLE_SLOTS, self._folder_column)
-        writer = balanced.sortWithinPartitions(self._folder_column, *self.spec.keys).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self._folder_column).parquet(self.path)
+        ordered = balanced.sortWithinPartitions(self._folder_column, *self.spec.keys)
+        return ordered.write.partitionBy(self._folder_column)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         folders.mark(self.spark, f"{self.path}/{_CREATED}")
+
+    def _append(self, rows: DataFrame) -> None:
+        # Under the default attempt number, the commit would also publish what a killed append left behind.
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        writer = self._writer(self._as_stored(rows)).option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path, mode="append")

@@ -64,6 +64,22 @@ def test_a_later_quote_load_overwrites_with_nulls_and_an_earlier_one_does_not(sp
     assert rows(refused, "quote_id", "volume", "bad_columns") == [(8, 5, ["bid"]), (9, 2**40, ["volume"])]
 
 
+def test_the_next_poll_is_appended_without_what_a_killed_append_left(spark, store):
+    table = store[QUOTES]
+    loads.upsert_quotes(store, frame(spark, "option_quotes", [quote(1)]))
+    [first_file] = files_under(table.path)
+    leftover = Path(table.path, "_temporary", "0", "task_0_m_000000", first_file).with_name("part-left.parquet")
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(Path(table.path, first_file).read_bytes())
+
+    next_poll = frame(spark, "option_quotes", [quote(i, quoted_at="2026-03-10 15:15:00", last=i) for i in (2, 3)])
+    loads.upsert_quotes(store, next_poll)
+    assert first_file in files_under(table.path)
+    assert column(table.read(), "last") == [1.1, 3]
+    loads.upsert_quotes(store, next_poll)
+    assert column(table.read(), "last") == [1.1, 3]
+
+
 def test_existing_rows_win_an_insert(spark, store):
     calendar = store[CALENDAR]
     for listed in ([("2026-01-19", False)], [("2026-01-19", True), ("2026-01-20", True)]):
