@@ -149,8 +149,11 @@ def _parser() -> argparse.ArgumentParser:
 
     with_range(command("export", "Export the stored bars as CSV.", _export)).add_argument("folder")
     with_output(command("sql", "Ask the store in SQL.", _ask_sql)).add_argument("text")
-    query = with_output(command("query", "Run a ready-made query over the input tables.", _ask_query, False))
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
+    queries = ready_made_queries()
+    query = with_output(command("query", "Run a ready-made query over the inputs.", _ask_query, needs_store=False))
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:32}{function.__doc__}" for name, function in queries.items())
     return parser
 
 
