@@ -20,6 +20,7 @@ from tests.builders import (
     QUOTED_AT,
     RUN_AT,
     STORED_AT,
+    arrival,
     bar,
     column,
     files_under,
@@ -199,6 +200,18 @@ def test_the_command_line_loads_asks_and_exports(spark, data_dir, store, tmp_pat
     assert rows(spark.read.parquet(str(tmp_path / "tickers"))) == [("AAA",)]
 
 
+def test_a_load_and_a_stream_take_turns_on_one_bar_table(spark, data_dir, store):
+    folders = ["--data", str(data_dir), "--store", store.root]
+    land(data_dir, "bar_arrivals", [arrival(2, price=12, run_at=NEXT_RUN_AT)])
+    cli.main(["load", "bar_arrivals", *folders])
+    land(data_dir, "bar_arrivals", [arrival(1, price=11, batch_id=2)])
+    cli.main(["stream", "bar-upserts", *folders])
+    assert rows(store[catalog.BARS].read(), "date", "close", "created_at", "updated_at") == [
+        ("2026-03-13", 10, STORED_AT, STORED_AT),
+        ("2026-03-16", 12, RUN_AT, NEXT_RUN_AT),
+    ]
+
+
 def test_a_strict_run_loads_what_passed_and_then_fails(spark, data_dir, store, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["option-chains", "--data", str(data_dir), "--store", store.root, "--from", QUOTED_AT, "--strict"])

@@ -7,11 +7,12 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tapehouse.models import clusters, large_moves, market, outliers, peers, volatility
+from tapehouse.models import clusters, kernels, large_moves, market, outliers, peers, volatility
 from tapehouse.plans import models, quality
 from tapehouse.sources.tables import read_table
 from tests.builders import bar, column, frame, quote, rows
@@ -70,6 +71,15 @@ def test_peers_are_true_and_nearly_complete(request, data, bucket_size):
     assert len(wanted - pairs) <= 0.05 * len(wanted) > 0
 
 
+def test_one_very_long_history_does_not_widen_the_matrices_of_the_others():
+    draw, lengths = np.random.default_rng(5), [*[100] * 200, 100_000]
+    batch = pa.record_batch({"days": [np.arange(n) for n in lengths], "moves": [draw.normal(size=n) for n in lengths]})
+    matrices = [kernels.profiles(chunk)[1] for chunk in kernels.chunks([batch])]
+    assert max(matrix.size for matrix in matrices) <= 2**21
+    _, shared = kernels.profiles(batch, shared_only=True)
+    assert shared == approx(np.vstack([matrix[:, :100] for matrix in matrices]))
+
+
 def test_more_tickers_get_finer_buckets_at_the_same_miss_rate():
     for tickers in (0, 10_000, 10_000_000):
         tables, bits = peers.hashing_plan(tickers, 0.6, 0.03, 1024)
