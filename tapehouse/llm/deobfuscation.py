@@ -6,7 +6,6 @@ language model. The model is counted from all the unsuspected words of the corpu
 """
 
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -38,7 +37,7 @@ _SYMBOLS = bytes(byte - 96 if 97 <= byte <= 122 else 27 + byte % 5 if byte > 127
 _ALPHABET, _ORDER = 32, 4
 # A doubled letter is suspect if it costs the model more nats than this.
 _ODD_DOUBLE = 7.0
-_CACHED_SPANS = 100_000
+_CACHED_SPANS, _CACHED_SPAN_BYTES = 100_000, 64
 
 
 def _readings(byte: int) -> list[tuple[bytes, float]]:
@@ -63,6 +62,7 @@ class CharacterModel:
             chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
         self.costs = -np.log(chances).astype(np.float32).ravel()
         self.costs[0] = 0
+        self._readings: dict[bytes, bytes] = {}
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspect span replaced by its likeliest reading. Null becomes empty."""
@@ -96,9 +96,14 @@ class CharacterModel:
             backwards.append(step[0])
         return b"".join(reversed(backwards))
 
-    @cached_property
-    def _remembered(self):
-        return lru_cache(_CACHED_SPANS)(self.decode)
+    def _remembered(self, span: bytes) -> bytes:
+        if len(span) > _CACHED_SPAN_BYTES:
+            return self.decode(span)
+        if span not in self._readings:
+            if len(self._readings) >= _CACHED_SPANS:
+                self._readings.clear()
+            self._readings[span] = self.decode(span)
+        return self._readings[span]
 
 
 def fit_character_model(documents: DataFrame) -> CharacterModel:
