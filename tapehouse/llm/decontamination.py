@@ -27,7 +27,7 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 _WINDOWS_AT_ONCE = 256
 _LEAKS = "array<struct<item_id long, first_word long, n_words long, distance int, similarity double>>"
 _LEAK = pa.struct(
-    dict.fromkeys(("item_id", "first_word", "n_words"), pa.int64()) | {"distance": pa.int32(), "similarity": pa.float64()}
+    dict(item_id=pa.int64(), first_word=pa.int64(), n_words=pa.int64(), distance=pa.int32(), similarity=pa.float64())
 )
 
 

@@ -6,7 +6,7 @@ language model. The model is counted from all the unsuspected words of the corpu
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +74,7 @@ class CharacterModel:
         growth = offsets_of(np.array(list(map(len, readings)), np.int64) - (ends - starts))
         bounds = (words.text_starts + growth[np.searchsorted(starts, words.text_starts)]).tolist()
         data = b"".join(parts)
-        return pa.array([data[start : end - 1] for start, end in zip(bounds, bounds[1:])], pa.binary()).cast(pa.string())
+        return pa.array([data[start : end - 1] for start, end in pairwise(bounds)], pa.binary()).cast(pa.string())
 
     def decode(self, span: bytes) -> bytes:
         """The cheapest reading of a span. Paths that end in the same three symbols compete; each links to its past."""

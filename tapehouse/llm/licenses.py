@@ -16,7 +16,8 @@ from tapehouse.llm.words import ALPHANUMERIC, Words
 
 # The names that mark a license family wherever they stand, and the label of each.
 FAMILY_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-_SCAN = "n_words long, covered long, matches array<struct<template string, label string, first_word long, n_words long>>"
+_MATCH = "struct<template string, label string, first_word long, n_words long>"
+_SCAN = f"n_words long, covered long, matches array<{_MATCH}>"
 
 
 def read_templates(folder: Traversable) -> list[Template]:
@@ -84,5 +85,5 @@ class _Scanner:
             "n_words": lengths,
         }
         matches = list_array(pa.record_batch(fields).to_struct_array(), np.searchsorted(starts, offsets))
-        covered_counts = np.diff(np.searchsorted(np.flatnonzero(covered), offsets))
-        return pa.StructArray.from_arrays([np.diff(offsets), covered_counts, matches], ["n_words", "covered", "matches"])
+        in_matches = np.diff(np.searchsorted(np.flatnonzero(covered), offsets))
+        return pa.StructArray.from_arrays([np.diff(offsets), in_matches, matches], ["n_words", "covered", "matches"])

@@ -163,7 +163,8 @@ class _Shard:
         scores = sum(asked[query] * held[node] for asked, held in zip(queries.T, self.vectors.T))
         # The ids of a node tie and are ascending, so no more than these can be among the best.
         ties = np.diff(self.id_offsets)[node].clip(max=count + 1)
-        vec_ids, query, scores = self.vec_ids[ranges(self.id_offsets[node], ties)], query.repeat(ties), scores.repeat(ties)
+        vec_ids = self.vec_ids[ranges(self.id_offsets[node], ties)]
+        query, scores = query.repeat(ties), scores.repeat(ties)
         order = np.lexsort((vec_ids, -scores, query))
         order = order[vec_ids[order] != query_ids[query[order]]]
         best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
