@@ -30,7 +30,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses no line stays as it is, even if its text is null or empty. So do its repeated rows.
     """
-    cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
+    others = F.struct("*").dropFields("text").alias("row")
+    cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others))
     untouched = F.col("lines_removed") == 0
     renewed = {"text": F.col("text"), "n_chars": F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))}
     columns = (renewed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
