@@ -1,10 +1,11 @@
-"""Split factors in fixed-point decimal arithmetic.
+"""Split factors in decimal arithmetic.
 
 Adjusted values are rounded once, halves away from zero, and common ratios such as 2 or 1.5 land on
-halves all the time. A product of ratios in floating point would decide those by its last bit. So a
-factor carries a `shares` and a `price` multiplier, each a whole number of units of 1e-22 and never below
-its true value: a true half then always rounds the right way, and the excess is far too small to matter
-otherwise. Its floating-point `value` stands in if a run of splits leaves the range 1e-10 to 1e10.
+halves all the time. A product of ratios in binary floating point would decide those by its last bit. So a
+factor carries a `shares` and a `price` multiplier, each 26 decimal `digits` with a power of ten. A multiplier
+that needs more digits is rounded up: a true half then always rounds the right way, and the excess is far too
+small to matter otherwise. The arithmetic is the same at every magnitude, and a result that its type cannot
+hold is an error.
 """
 
 from decimal import Decimal
@@ -14,57 +15,74 @@ from pyspark.sql import functions as F
 
 from tapehouse.schemas import ADJUSTED_PRICE, SPLIT_RATIO
 
-_PLACES = 22
-_ONE = Decimal(10**_PLACES)
-_UNIT = 1 / _ONE
-_MULTIPLIER = "decimal(32,0)"
-_RATIO_UNITS = 10**SPLIT_RATIO.scale
+_DIGITS = 26
+# A volume is multiplied in two parts, since the whole product can pass the 38 digits of a decimal.
+_LOW_DIGITS = 9
 
 
-def _factor(shares: Column, price: Column, value: Column) -> Column:
-    return F.struct(
-        shares.try_cast(_MULTIPLIER).alias("shares"), price.try_cast(_MULTIPLIER).alias("price"), value.alias("value")
-    )
+def _multiplier(whole: Column, exponent: Column) -> Column:
+    """A whole number of at least `_DIGITS` digits times a power of ten, rounded up to that many."""
+    surplus = F.length(whole.cast("string")) - _DIGITS
+    digits = F.ceil(_shifted(whole, -surplus).cast(f"decimal(38,{38 - _DIGITS})")).cast(f"decimal({_DIGITS + 1},0)")
+    return F.struct(digits.alias("digits"), (exponent + surplus).alias("exponent"))
 
 
-def _times(factor: Column, ratio: Column) -> Column:
-    units = (ratio * _RATIO_UNITS).cast("decimal(10,0)")
-    shares = F.try_divide(F.try_multiply(factor["shares"], units), F.lit(_RATIO_UNITS))
-    price = F.try_divide(F.try_multiply(factor["price"], F.lit(_RATIO_UNITS)), units)
-    return _factor(F.ceil(shares), F.ceil(price) + 1, factor["value"] * ratio)
+def _shifted(number: Column, exponent: Column) -> Column:
+    """A number times a power of ten, as text. Casting it to a decimal rounds once, from all of its digits."""
+    return F.concat(number.cast("string"), F.lit("E"), exponent.cast("string"))
 
 
-def _checked(factor: Column) -> Column:
-    """Where one multiplier has overflowed, the other has run out of digits."""
-    in_range = factor["shares"].isNotNull() & factor["price"].isNotNull()
-    return _factor(F.when(in_range, factor["shares"]), F.when(in_range, factor["price"]), factor["value"])
+def _times(factor: Column, ratio: Column) -> Column:
+    width, shares, price = SPLIT_RATIO.precision, factor["shares"], factor["price"]
+    written = (ratio * 10**SPLIT_RATIO.scale).cast("bigint").cast("string")
+    digits = F.rpad(written, width, "0").cast(f"decimal({width},0)")
+    exponent = F.length(written) - width - SPLIT_RATIO.scale
+    quotient = F.ceil(price["digits"] * Decimal(10**width) / digits) + 1
+    return F.struct(
+        _multiplier(shares["digits"] * digits, shares["exponent"] + exponent).alias("shares"),
+        _multiplier(quotient, price["exponent"] - width - exponent).alias("price"),
+    )
 
 
 def product(ratios: Column) -> Column:
     """The factor of an array of positive split ratios; that of an empty array is 1."""
-    return F.aggregate(ratios, _factor(F.lit(_ONE), F.lit(_ONE), F.lit(1.0)), _times, _checked)
+    one = _multiplier(F.lit(Decimal(10**_DIGITS)), F.lit(-_DIGITS))
+    return F.aggregate(ratios, F.struct(one.alias("shares"), one.alias("price")), _times)
+
+
+def value(factor: Column) -> Column:
+    """A factor as a double, for reporting."""
+    return _shifted(factor["shares"]["digits"], factor["shares"]["exponent"]).cast("double")
+
+
+def _scaled(price: Column, multiplier: Column) -> Column:
+    return _shifted(price * multiplier["digits"], multiplier["exponent"])
 
 
-def _scaled(number: Column, multiplier: Column, places: int) -> Column:
-    return F.round(F.try_multiply(number, multiplier), places - _PLACES) * _UNIT
+def _or_fail(adjusted: Column, what: str) -> Column:
+    return F.coalesce(adjusted, F.raise_error(f"A split-adjusted {what} is too large for its type."))
 
 
 def adjust_price(price: Column, factor: Column) -> Column:
     """A price divided by a factor, to four places. A null factor leaves it as it is."""
-    exact = _scaled(price, factor["price"], ADJUSTED_PRICE.scale).try_cast(ADJUSTED_PRICE)
-    estimate = F.try_divide(price, factor["value"]).try_cast(ADJUSTED_PRICE)
-    return F.when(factor.isNull(), price.cast(ADJUSTED_PRICE)).otherwise(F.coalesce(exact, estimate))
+    adjusted = _or_fail(_scaled(price, factor["price"]).try_cast(ADJUSTED_PRICE), "price")
+    return F.when(factor.isNull() | price.isNull(), price.cast(ADJUSTED_PRICE)).otherwise(adjusted)
 
 
 def adjust_volume(volume: Column, factor: Column) -> Column:
     """A volume multiplied by a factor, in whole shares. A null factor leaves it as it is."""
-    exact = _scaled(volume, factor["shares"], 0).try_cast("bigint")
-    estimate = F.rint(volume * factor["value"]).try_cast("bigint")
-    return F.when(factor.isNull(), volume).otherwise(F.coalesce(exact, estimate))
+    digits, base = factor["shares"]["digits"], 10**_LOW_DIGITS
+    low = F.abs(volume % base) * digits
+    carry = F.left(F.lpad(low.cast("string"), 38, "0"), F.lit(38 - _LOW_DIGITS)).cast("decimal(38,0)")
+    high = F.abs(F.call_function("div", volume, F.lit(base))) * digits + carry
+    sign, rest = F.when(volume < 0, "-").otherwise(""), F.lpad((low % base).cast("string"), _LOW_DIGITS, "0")
+    scaled = _shifted(F.concat(sign, high.cast("string"), rest), factor["shares"]["exponent"])
+    adjusted = _or_fail(scaled.try_cast("decimal(19,0)").try_cast("bigint"), "volume")
+    return F.when(factor.isNull() | volume.isNull(), volume).otherwise(adjusted)
 
 
 def jumped_beyond(before: Column, after: Column, factor: Column, pct: int) -> Column:
     """Whether `after` times a factor differs from the positive `before` by strictly more than `pct` percent."""
-    restated, one_percent = F.try_multiply(after, factor["shares"]), before * (_ONE / 100)
-    exact = ~restated.between(one_percent * (100 - pct), one_percent * (100 + pct))
-    return F.coalesce(exact, F.abs(after * factor["value"] - before) * 100 > before * pct)
+    wide = "decimal(38,26)"
+    least, most = ((before * (Decimal(100 + change) / 100)).cast(wide) for change in (-pct, pct))
+    return ~_scaled(after, factor["shares"]).try_cast(wide).between(least, most).eqNullSafe(True)

@@ -26,7 +26,7 @@ def dividend_yield(bars: DataFrame, dividends: DataFrame, splits: DataFrame, day
     paid = dividends.where(F.col("amount") > 0).select(F.col("ticker").alias("payer"), "ex_date", "amount")
     is_trailing = F.col("ex_date").between(F.date_sub("date", days), F.col("date"))
     since_paid = split_factor.product(ratios_between(F.col("splits"), F.col("ex_date"), F.col("date")))
-    per_share = F.try_divide("amount", since_paid["value"])
+    per_share = F.try_divide("amount", split_factor.value(since_paid))
     return (
         latest_bars(bars, ["close"])
         .join(split_histories(splits), "ticker", "left")

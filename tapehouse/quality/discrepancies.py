@@ -27,11 +27,11 @@ def unexplained_jumps(bars: DataFrame, splits: DataFrame, pct: int = EXTREME_MOV
         .where((before > 0) & (moved_beyond(before, after, pct) | (F.size(ratios) > 0)))
         .select(*BAR_KEY, "previous_date", before, after, split_factor.product(ratios).alias("factor"))
     )
-    change = percent(ticks(after) * factor["value"] - ticks(before), ticks(before))
+    change = percent(ticks(after) * split_factor.value(factor) - ticks(before), ticks(before))
     return (
         computed_once(suspects, "factor")
         .where(split_factor.jumped_beyond(before, after, factor, pct))
-        .withColumns({"split_factor": factor["value"], "change_pct": change})
+        .withColumns({"split_factor": split_factor.value(factor), "change_pct": change})
         .drop("factor")
     )
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 from math import floor, prod
 
 import pytest
+from pyspark.errors import PySparkException
 from pytest import approx
 
 from tapehouse import sql_api
@@ -67,6 +68,28 @@ def test_absurd_split_runs_still_adjust(spark):
     assert rows(adjusted, "close", "volume") == [(0.0001, 10**15)]
 
 
+@pytest.mark.parametrize(
+    "volume, ratios, expected",
+    [
+        (10**16 + 1, [2], 2 * 10**16 + 2),
+        (-(2**63) + 3, [0.5], -(2**62) + 1),
+        (3, [1000] * 6 + [1.5], 45 * 10**17),
+        (5 * 10**17, [0.000001] * 3, 1),
+        (7, [1000] * 20 + [0.001] * 20 + [1.5], 11),
+    ],
+)
+def test_volumes_adjust_exactly_at_any_magnitude(spark, volume, ratios, expected):
+    events = frame(spark, "stock_splits", [("AAA", day(i), ratio) for i, ratio in enumerate(ratios, 1)])
+    adjusted = adjust_for_splits(frame(spark, "daily_bars", [bar("AAA", day(0), 0, volume=volume)]), events)
+    assert column(adjusted, "volume") == [expected]
+
+
+def test_an_adjusted_volume_that_does_not_fit_is_an_error(spark):
+    raw = frame(spark, "daily_bars", [bar("AAA", day(0), volume=2**62)])
+    with pytest.raises(PySparkException, match="too large"):
+        adjust_for_splits(raw, frame(spark, "stock_splits", [("AAA", day(1), 2)])).collect()
+
+
 def test_latest_prices_take_each_tickers_own_newest_bar(bars):
     assert rows(prices.latest_prices(bars)) == [
         ("AAA", "2026-01-20", 39.6, 6000, 10),
