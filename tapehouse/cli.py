@@ -5,25 +5,32 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse import sql_api
-from tapehouse.functions.clock import between_times
+from tapehouse.functions.clock import MARKET_ZONE, between_times
 from tapehouse.jobs import (
     backfill,
+    calendar,
     catch_up,
     corporate_actions,
     daily_bars,
     daily_metrics,
     economic_indicators,
+    load_report,
     loads,
+    lookups,
+    momentum,
     option_chains,
+    publish,
     universe,
 )
 from tapehouse.plans import analytics, feeds, jobs, models, quality, serving, streams
 from tapehouse.session import build_session
-from tapehouse.sources.tables import read_table, stream_table
+from tapehouse.sources.tables import read_payloads, read_table, read_tables, stream_table
 from tapehouse.storage.catalog import BARS
 from tapehouse.storage.export import export_bars
 from tapehouse.storage.store import Store
@@ -47,6 +54,7 @@ STREAMS = {
     "request-quota": request_quota,
     "validation-stats": validation_stats,
 }
+_TIME_HELP = "a time, in UTC unless it names an offset, or a New York date"
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -63,6 +71,19 @@ def _date_or_time(text: str) -> date | datetime:
     return datetime.fromisoformat(text) if ":" in text else date.fromisoformat(text)
 
 
+def _time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC if ":" in text else ZoneInfo(MARKET_ZONE))
+
+
+def _market_day(moment: datetime) -> date:
+    return moment.astimezone(ZoneInfo(MARKET_ZONE)).date()
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return Store(spark, root=args.store, data_dir=args.data)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
@@ -87,26 +108,67 @@ def _report_refusals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    LOADS[args.table](Store(spark, args.store, args.data), read_table(spark, args.data, args.table))
+    print(f"Records loaded: {LOADS[args.table](_store(spark, args), read_table(spark, args.data, args.table))}")
+
+
+def _run_ungated_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    payloads = read_payloads(spark, args.data, args.first, args.last)
+    print(f"Records loaded: {JOBS[args.command].load(_store(spark, args), payloads)}")
+
+
+def _report_loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    arrivals, payloads = read_tables(spark, args.data, "bar_arrivals", "feed_payloads")
+    _deliver(load_report.run(_store(spark, args), arrivals, payloads), args)
+
+
+def _add_calendar_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    listed = calendar.add_days(_store(spark, args), spark.read.csv(args.file, header=True, escape='"'))
+    print(f"Dates added: {listed.where('added').count()}")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish.publish(_store(spark, args), read_table(spark, args.data, "option_quotes"), args.as_of)
+
+
+def _read_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(publish.read(_store(spark, args), args.as_of).where(F.col("cache_key").startswith(args.prefix)), args)
+
+
+def _look_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    questions = spark.range(1).select(F.explode(F.lit(args.tickers)), F.lit(_market_day(args.as_of)))
+    answers = lookups.recent_history(_store(spark, args), questions.toDF("ticker", "as_of"))
+    _deliver(answers.sort("ticker", "date"), args)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(momentum.backtest(_store(spark, args)).sort(*momentum.RETURNS.keys), args)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     stream = STREAMS[args.name]
     arriving = stream_table(spark, args.data, stream.SOURCE, args.files_per_trigger)
-    stream.start(arriving, Store(spark, args.store, args.data), args.every).awaitTermination()
+    stream.start(arriving, _store(spark, args), args.every).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(export_bars(Store(spark, args.store, args.data)[BARS].read(args.first, args.last), args.folder))
+    print(export_bars(_store(spark, args)[BARS].read(args.first, args.last), args.folder))
 
 
 def _ask_sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    sql_api.open_store(Store(spark, args.store, args.data))
+    sql_api.open_store(_store(spark, args))
     _deliver(spark.sql(args.text), args)
 
 
 def _ask_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(ready_made_queries()[args.name](spark, args.data), args)
+    query = ready_made_queries()[args.name]
+    times = {"as_of": args.as_of, "today": _market_day(args.as_of)} if args.as_of else {}
+    taken = {name: value for name, value in times.items() if name in inspect.signature(query).parameters}
+    if times and not taken:
+        sys.exit(f"The query {args.name} takes no time.")
+    result = query(spark, _store(spark, args).as_input() if args.store else args.data, **taken)
+    if args.ticker and "ticker" not in result.columns:
+        sys.exit(f"The query {args.name} has no ticker column.")
+    _deliver(result.where(F.col("ticker").isin(args.ticker)) if args.ticker else result, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,17 +193,32 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=20, help="without --output, how many rows to show")
         return added
 
+    def with_time(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--as-of", type=_time, default=datetime.now(UTC), help=f"{_TIME_HELP}; by default now")
+        return added
+
     for name, job in JOBS.items():
-        runner = command(name, job.__doc__.splitlines()[0], _run_job)
+        handler = _run_ungated_job if job in (backfill, economic_indicators) else _run_job
+        runner = command(name, job.__doc__.splitlines()[0], handler)
         with_range(runner, _date_or_time if job is option_chains else date.fromisoformat)
         if job in (daily_bars, daily_metrics):
-            runner.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+            with_time(runner)
         if job in (daily_bars, option_chains, corporate_actions):
             runner.add_argument("--strict", action="store_true", help="exit with 1 if a batch was refused")
 
     load = command("load", "Merge already parsed rows, and quarantine those that do not fit.", _run_load)
     load.add_argument("table", choices=LOADS)
 
+    with_output(command("load-report", "Run the three ungated loads and count their rows by day.", _report_loads))
+    days = command("calendar", "Add holidays and trading days that the calendar lacks.", _add_calendar_days)
+    days.add_argument("file", help="CSV with a header: date, is_trading_day and any other columns of the calendar")
+    with_time(command("publish", "Publish prices, chains, market statistics and verdicts.", _publish))
+    served = with_time(with_output(command("snapshots", "Read the published values.", _read_snapshots)))
+    served.add_argument("prefix", nargs="?", default="", help="only keys that start like this")
+    lookup = with_time(with_output(command("lookup", "Show 30 days of prices and dividends.", _look_up)))
+    lookup.add_argument("tickers", nargs="+", metavar="TICKER")
+    with_output(command("momentum", "Backtest momentum portfolios on the stored history.", _backtest))
+
     stream = command("stream", "Keep a table current from arriving files.", _run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
@@ -152,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     queries = ready_made_queries()
     query = with_output(command("query", "Run a ready-made query over the inputs.", _ask_query, needs_store=False))
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("--store", help="see the bars, actions, indicators, calendar, universe and logs of this store")
+    query.add_argument("--as-of", type=_time, help=f"for queries that have a present: {_TIME_HELP}")
+    query.add_argument("--ticker", action="append", help="only rows of this ticker; may be repeated")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:32}{function.__doc__}" for name, function in queries.items())
     return parser

@@ -1,9 +1,9 @@
 """Dates and times of day of UTC instants. No result depends on the session's time zone."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, tzinfo
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKET_ZONE = "America/New_York"
@@ -22,6 +22,11 @@ def utc_date(at: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(at) / DAY_SECONDS).cast("int"))
 
 
+def utc_dates(rows: DataFrame, at: str) -> tuple[date | None, date | None]:
+    """The first and the last UTC date of the instants in a column, computed now. Both are None without any."""
+    return tuple(rows.agg(utc_date(F.min(at)), utc_date(F.max(at))).first())
+
+
 def market_date(at: Column | str) -> Column:
     """The date of an instant in New York."""
     return utc_date(F.from_utc_timestamp(at, MARKET_ZONE))
@@ -61,14 +66,16 @@ def between_dates(day: Column, first: date | None, last: date | None) -> Column:
     return after if last is None else after & (day <= F.lit(last))
 
 
-def between_times(at: Column, first: date | datetime | None, last: date | datetime | None) -> Column:
-    """True from `first` to `last`, both included; a missing end is open and a date is a whole New York day.
+def between_times(
+    at: Column, first: date | datetime | None, last: date | datetime | None, zone: tzinfo = ZoneInfo(MARKET_ZONE)
+) -> Column:
+    """True from `first` to `last`, both included; a missing end is open and a date is a whole day in `zone`.
 
     The ends become literals compared with the bare column, so the test is pushed down to the files.
     """
 
     def end(value: date | datetime, clock: time) -> Column:
-        return instant(value if isinstance(value, datetime) else datetime.combine(value, clock, ZoneInfo(MARKET_ZONE)))
+        return instant(value if isinstance(value, datetime) else datetime.combine(value, clock, zone))
 
     after = F.lit(True) if first is None else at >= end(first, time.min)
     return after if last is None else after & (at <= end(last, time.max))

@@ -19,7 +19,10 @@ _INSTANT = _DATE + r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d++)?(?:Z|[+-]\d{2}:?\d{2})"
 # One CSV field: quoted, with inner quotes doubled, or bare.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+# The end of a JSON key and its numeric value. A quote after a letter or digit can only close a string.
+_NUMERIC_VALUE = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def _spelled(text: Column, pattern: str) -> Column:
@@ -66,16 +69,33 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with its numeric values in quotes. Spark would read them through a double, and lose digits."""
+    return F.regexp_replace(text, _NUMERIC_VALUE, '$1"$2"')
+
+
 def parse_json(text: Column, kind: T.DataType) -> Column:
-    """One complete JSON document of the given shape, or null.
+    """One complete JSON document of the given shape, or null."""
+    return F.when(_is_complete(text), _enveloped(text, schema_of(document=kind))["document"])
+
+
+def parse_json_noting_misfits(text: Column, kind: T.DataType) -> Column:
+    """Like `parse_json`, as the field `document`. The field `misfit` is set if some part had another shape."""
+    return F.when(_is_complete(text), _enveloped(text, schema_of(document=kind, misfit=T.StringType())))
+
+
+def _enveloped(text: Column, envelope: T.StructType) -> Column:
+    return F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), envelope, _STRICT_JSON)
+
+
+def _is_complete(text: Column) -> Column:
+    """Whether text is well-formed JSON.
 
-    `from_json` returns what it could salvage from broken text. So the text is first set inside an
-    envelope whose last field can only be reached by skipping over well-formed JSON.
+    `from_json` returns what it could salvage from broken text. So the text is set inside an envelope whose
+    last field can only be reached by skipping over well-formed JSON.
     """
     envelope = F.concat(F.lit('{"skipped":['), text, F.lit('],"complete":true}'))
-    complete = F.from_json(envelope, "complete boolean", _STRICT_JSON)["complete"]
-    document = F.from_json(F.concat(F.lit('{"document":'), text, F.lit("}")), schema_of(document=kind), _STRICT_JSON)
-    return F.when(complete, document["document"])
+    return F.from_json(envelope, "complete boolean", _STRICT_JSON)["complete"]
 
 
 def has_json_key(text: Column, document: Column, key: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators.rows import first_per
 from tapehouse.schemas import BAR_KEY
+from tapehouse.session import staged
 from tapehouse.sources import bars_csv
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import BARS
@@ -22,7 +23,14 @@ def run(
     return store[BARS].read()
 
 
-def load(store: Store, payloads: DataFrame) -> None:
-    """Add each absent bar of the last year from its first delivery."""
-    earliest = first_per(bars_csv.recent_lines(payloads), BAR_KEY, "run_at", "payload_id", "line_number")
+def load(store: Store, payloads: DataFrame) -> int:
+    """Add each absent bar of the last year, and return the number of usable lines."""
+    with staged(bars_csv.recent_lines(payloads)) as lines:
+        load_lines(store, lines)
+        return lines.count()
+
+
+def load_lines(store: Store, lines: DataFrame) -> None:
+    """Add each absent bar from its first delivery among parsed lines."""
+    earliest = first_per(lines, BAR_KEY, "run_at", "payload_id", "line_number")
     store[BARS].insert_if_absent(earliest.withColumns({"created_at": F.col("run_at"), "updated_at": F.col("run_at")}))

@@ -6,17 +6,21 @@ partition is rewritten once instead of once per run.
 
 A ledger notes each batch after its job has finished with it. A restart skips what is noted, and takes a
 batch again if more of its responses have landed since. The adjusted bars and the metrics come last, when
-the splits and verdicts of all jobs are in.
+the splits and verdicts of all jobs are in, and only where those have changed.
 """
 
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.jobs import corporate_actions, daily_bars, daily_metrics, economic_indicators, option_chains
+from tapehouse.jobs.gate import in_batches
+from tapehouse.operators.rows import join_skewed
 from tapehouse.schemas import INSTANT, LONG, TEXT, schema_of
 from tapehouse.session import side_by_side, staged
+from tapehouse.sources import indicators
 from tapehouse.sources.tables import read_payloads
 from tapehouse.storage.catalog import VERDICTS
 from tapehouse.storage.spec import ByLabel, TableSpec
@@ -26,7 +30,7 @@ SCHEDULE = (option_chains, economic_indicators, daily_bars, corporate_actions)
 
 LEDGER = TableSpec(
     "run_ledger",
-    schema_of(job=TEXT, batch_id=LONG, run_at=INSTANT, responses=LONG),
+    schema_of(job=TEXT, batch_id=LONG, run_at=INSTANT, responses=LONG, observations=LONG),
     keys=("job", "batch_id"),
     layout=ByLabel("of_job", "job"),
 )
@@ -45,22 +49,37 @@ def run(
         for job in SCHEDULE:
             batches = pending.where(F.col("job") == job.NAME)
             if not batches.isEmpty():
-                job.load(store, payloads.join(batches, "batch_id", "left_semi"))
-                store[LEDGER].replace(batches)
+                _load(store, job, payloads.where(F.col("job") == job.NAME), batches)
     side_by_side(
-        spark, lambda: corporate_actions.restate_bars(store), lambda: daily_metrics.measure_run_days(store, payloads)
+        spark,
+        lambda: corporate_actions.restate_bars(store),
+        lambda: daily_metrics.measure_run_days(store, payloads.where(F.col("job") == daily_bars.NAME)),
     )
     return outcomes(store)
 
 
 def outcomes(store: Store) -> DataFrame:
-    """Each batch in the ledger: loaded, refused by a gate, or skipped because it held nothing that was due."""
+    """Each batch in the ledger: loaded, refused by a gate, or skipped because it held nothing usable that was due."""
     verdicts = store[VERDICTS].read().withColumns({"job": F.col("dag_id"), "batch_id": F.col("run_id").cast("bigint")})
     passed = F.col("validation_success")
-    has_no_gate = F.col("job") == economic_indicators.NAME
-    outcome = F.when(passed | has_no_gate, "loaded").when(~passed, "refused").otherwise("skipped")
+    outcome = F.when(passed | (F.col("observations") > 0), "loaded").when(~passed, "refused").otherwise("skipped")
     ledger = store[LEDGER].read().join(verdicts, list(LEDGER.keys), "left")
-    return ledger.select(*LEDGER.schema.names, outcome.alias("outcome"), "errors", "warnings")
+    return ledger.select(*LEDGER.keys, "run_at", "responses", outcome.alias("outcome"), "errors", "warnings")
+
+
+def _load(store: Store, job: ModuleType, payloads: DataFrame, batches: DataFrame) -> None:
+    """Load some batches of a job and note them in the ledger."""
+    pending = in_batches(payloads, batches)
+    if job is not economic_indicators:
+        job.load(store, pending)
+        store[LEDGER].replace(batches)
+        return
+    # Missing series are judged per run, so its earlier batches come along. There is no verdict to tell the outcome.
+    whole_runs = join_skewed(payloads, pending.select("run_at").distinct(), ["run_at"], "left_semi")
+    with staged(indicators.all_series(whole_runs)) as series:
+        economic_indicators.load_series(store, series)
+        counts = indicators.observations(series).groupBy("batch_id").agg(F.count("*").alias("observations"))
+        store[LEDGER].replace(batches.join(counts, "batch_id", "left"))
 
 
 def _with_job(payloads: DataFrame) -> DataFrame:

@@ -1,23 +1,31 @@
 """The daily corporate actions job: load a year of dividends and splits, then restate the price history."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.jobs.gate import load_passing
+from tapehouse.jobs.gate import Gate, batches_holding
 from tapehouse.operators.merge import version
 from tapehouse.operators.splits import adjust_for_splits
 from tapehouse.quality.rules import ERROR, verdicts
-from tapehouse.session import side_by_side, staged
+from tapehouse.schemas import DATE, SPLIT_RATIO, TEXT, schema_of
+from tapehouse.session import staged
 from tapehouse.sources import actions
-from tapehouse.sources.tables import read_payloads
+from tapehouse.sources.tables import feed, read_payloads
 from tapehouse.storage.catalog import ADJUSTED_BARS, BARS, DIVIDENDS, SPLITS
+from tapehouse.storage.spec import ONE_FOLDER, TableSpec
 from tapehouse.storage.store import Store
 
 NAME = "corporate_actions"
 FEEDS = (actions.FEED,)
 
+# The splits that the adjusted bars reflect.
+APPLIED_SPLITS = TableSpec(
+    "applied_splits", schema_of(ticker=TEXT, ex_date=DATE, split_ratio=SPLIT_RATIO), SPLITS.keys, ONE_FOLDER
+)
+
 
 def run(
     spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
@@ -32,38 +40,72 @@ def run(
 def load(store: Store, payloads: DataFrame) -> None:
     """Record a verdict on each batch's failure rate, and merge the recent actions of those that pass."""
 
-    def merge(admitted: DataFrame) -> None:
-        recent = actions.recent_actions(admitted)
-        side_by_side(store.spark, lambda: upsert_dividends(store, recent), lambda: upsert_splits(store, recent))
+    def history(spoiled: DataFrame) -> DataFrame:
+        landed = feed(store.with_landed(payloads), actions.FEED)
+        return actions.parse_responses(batches_holding(landed, spoiled.select("ticker").toDF("source_key")))
 
+    targets = [(DIVIDENDS, dividend_updates), (SPLITS, split_updates)]
     with staged(actions.parse_responses(payloads)) as responses:
-        findings = actions.failure_rates(responses).select(
-            "batch_id",
-            F.lit("failure_rate").alias("rule"),
-            F.lit(ERROR).alias("severity"),
-            F.col("failed").alias("violations"),
-            F.col("requested").alias("total"),
-            (~F.col("passed")).alias("triggered"),
-            F.col("run_at").alias("validated_at"),
-        )
-        load_passing(store, NAME, responses, verdicts(findings, "corporate actions"), merge)
+        Gate(NAME, _judge, targets).load(store, responses, history)
 
 
-def _updates(entries: DataFrame) -> DataFrame:
-    rank = version("run_at", "payload_id", F.unix_micros("effective_at"))
-    return entries.withColumns({"created_at": F.col("run_at"), "version": rank})
+def dividend_updates(responses: DataFrame) -> DataFrame:
+    """The recent dividends in parsed responses. The feed has no payment dates, so an update clears the stored one."""
+    return _updates(actions.dividends(actions.recent_actions(responses)))
 
 
-def upsert_dividends(store: Store, recent_actions: DataFrame) -> None:
-    """Merge the dividends among the actions. The feed has no payment dates, so an update clears the stored one."""
-    store[DIVIDENDS].upsert(_updates(actions.dividends(recent_actions)))
+def split_updates(responses: DataFrame) -> DataFrame:
+    """The recent splits in parsed responses."""
+    return _updates(actions.splits(actions.recent_actions(responses)))
 
 
-def upsert_splits(store: Store, recent_actions: DataFrame) -> None:
-    """Merge the splits among the actions."""
-    store[SPLITS].upsert(_updates(actions.splits(recent_actions)))
+def restate_bars(store: Store) -> None:
+    """Derive the adjusted bars from the raw bars and all splits, so that a rerun cannot adjust twice.
+
+    Only the stale folders are written: months whose raw bars changed, and the months before a changed split
+    in its ticker's bucket.
+    """
+    adjusted, applied = store[ADJUSTED_BARS], store[APPLIED_SPLITS]
+    splits = store[SPLITS].read().select(APPLIED_SPLITS.schema.names)
+    with store.changes(ADJUSTED_BARS, BARS) as months:
+        if not adjusted.is_created():
+            applied.replace_partitions(splits, applied.partitions().keys())
+            adjusted.replace_partitions(adjust_for_splits(store[BARS].read(), splits))
+            return
+        applied.recover()
+        with staged(splits.exceptAll(applied.read()).union(applied.read().exceptAll(splits))) as changed:
+            until = dict(changed.groupBy(ADJUSTED_BARS.layout.bucket()).agg(F.max("ex_date").cast("string")).collect())
+            if until:
+                # Until the rewrite is done nobody knows which ratio these have in the table, so it is noted as null.
+                applied.replace(changed.drop("split_ratio").distinct())
+        if stale := _stale_folders(months, until, adjusted.partitions()):
+            raw = store[BARS].rows_in({name.split("_")[0] for name in stale})
+            restated = adjust_for_splits(raw.where(ADJUSTED_BARS.partition().isin(stale)), splits)
+            adjusted.replace_partitions(restated, stale)
+        if until:
+            applied.replace_partitions(splits, applied.partitions().keys())
+
+
+def _stale_folders(months: set[str], until: dict[str, str], written: Iterable[str]) -> set[str]:
+    """All folders of `months`, and the `written` ones that begin before the date that `until` gives their bucket."""
+    stale = {f"{month}_{bucket}" for month in months for bucket in range(ADJUSTED_BARS.layout.buckets)}
+    places = (name.split("_") for name in written)
+    return stale | {f"{month}_{bucket}" for month, bucket in places if month < until.get(bucket, "")}
+
+
+def _judge(responses: DataFrame) -> DataFrame:
+    findings = actions.failure_rates(responses).select(
+        "batch_id",
+        F.lit("failure_rate").alias("rule"),
+        F.lit(ERROR).alias("severity"),
+        F.col("failed").alias("violations"),
+        F.col("requested").alias("total"),
+        (~F.col("passed")).alias("triggered"),
+        F.col("run_at").alias("validated_at"),
+    )
+    return verdicts(findings, "corporate actions")
 
 
-def restate_bars(store: Store) -> None:
-    """Derive the adjusted bars anew from the raw bars and all splits. A rerun therefore cannot adjust twice."""
-    store[ADJUSTED_BARS].replace_partitions(adjust_for_splits(store[BARS].read(), store[SPLITS].read()))
+def _updates(entries: DataFrame) -> DataFrame:
+    rank = version("run_at", "payload_id", F.unix_micros("effective_at"))
+    return entries.withColumns({"created_at": F.col("run_at"), "version": rank})

@@ -1,27 +1,29 @@
 """The daily price job: landed responses, through calendar, universe and quality gates, into the bar table."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.clock import instant
 from tapehouse.jobs import daily_metrics
-from tapehouse.jobs.gate import load_passing
+from tapehouse.jobs.gate import Gate, batches_holding
 from tapehouse.jobs.loads import bar_updates
+from tapehouse.operators.prices import latest_bars
 from tapehouse.operators.rows import join_skewed
-from tapehouse.operators.snapshots import price_snapshots
+from tapehouse.operators.snapshots import PRICES, price_entries
 from tapehouse.operators.trading_calendar import on_trading_days
 from tapehouse.operators.universe import active_tickers
-from tapehouse.quality.bars import DATASET, validate_bars
-from tapehouse.quality.rules import verdicts
-from tapehouse.session import staged
+from tapehouse.quality.bars import judge_for_loading
+from tapehouse.session import checkpointed, staged
 from tapehouse.sources import bars_json
-from tapehouse.sources.tables import read_payloads
+from tapehouse.sources.tables import feed, read_payloads
 from tapehouse.storage.catalog import BARS, CALENDAR, SNAPSHOTS, UNIVERSE
 from tapehouse.storage.store import Store
 
 NAME = "daily_bars"
 FEEDS = (bars_json.FEED,)
+GATE = Gate(NAME, judge_for_loading, [(BARS, lambda bars: bar_updates(bars, "payload_id"))])
 
 
 def run(
@@ -34,10 +36,10 @@ def run(
 ) -> DataFrame:
     """Load the runs of the New York dates `first` to `last`, measure those days, and return the bar table.
 
-    `as_of` is the time of publishing and measuring; by default it is that of the newest run.
+    `as_of` is the time of publishing and measuring; by default each ticker and day has that of its own last run.
     """
     store = Store(spark, store_dir, data_dir)
-    payloads = read_payloads(spark, data_dir, first, last).where(F.col("feed").isin(*FEEDS))
+    payloads = feed(read_payloads(spark, data_dir, first, last), bars_json.FEED)
     load(store, payloads, as_of)
     daily_metrics.measure_run_days(store, payloads, as_of)
     return store[BARS].read()
@@ -49,20 +51,43 @@ def load(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> No
     Responses of closed days and inactive tickers are left out before they are parsed.
     """
 
-    def merge_and_publish(admitted: DataFrame) -> None:
-        store[BARS].upsert(bar_updates(admitted, "payload_id"))
+    def parse(responses: DataFrame) -> DataFrame:
+        wanted = active_tickers(store[UNIVERSE].read()).toDF("source_key")
+        on_time = on_trading_days(responses, store[CALENDAR].read(), "run_at")
+        return bars_json.parse_bars(join_skewed(on_time, wanted, ["source_key"], "left_semi"), keep_oversized=True)
+
+    def history(spoiled: DataFrame) -> DataFrame:
+        landed = feed(store.with_landed(payloads), bars_json.FEED)
+        return parse(batches_holding(landed, spoiled.select("ticker").toDF("source_key")))
+
+    def publish(admitted: DataFrame) -> None:
         _publish_prices(store, admitted, as_of)
 
-    wanted = active_tickers(store[UNIVERSE].read()).toDF("source_key")
-    due = join_skewed(on_trading_days(payloads, store[CALENDAR].read(), "run_at"), wanted, ["source_key"], "left_semi")
-    with staged(bars_json.parse_bars(due, keep_oversized=True)) as bars:
-        load_passing(store, NAME, bars, verdicts(validate_bars(bars), DATASET), merge_and_publish)
+    def publish_anew(spoiled: DataFrame, sound: DataFrame) -> None:
+        tickers = spoiled.select("ticker").distinct()
+        store[SNAPSHOTS].substitute(tickers.select(PRICES.key("ticker")), store[SNAPSHOTS].read().limit(0))
+        publish(join_skewed(sound, tickers, ["ticker"], "left_semi"))
+
+    with staged(parse(payloads)) as bars:
+        GATE.load(store, bars, history, after_load=publish, after_retraction=publish_anew)
 
 
 def _publish_prices(store: Store, admitted: DataFrame, as_of: datetime | None) -> None:
-    """Prices come from the table, so that correcting an old day never publishes an old price."""
-    tickers = admitted.groupBy("ticker").agg(F.max("date").alias("date"), F.max("run_at").alias("run_at"))
-    since, last_run = tickers.agg(F.min("date"), F.unix_seconds(F.max("run_at"))).first()
-    if since is not None:
-        recent = store[BARS].read(first=since).join(tickers, "ticker", "left_semi")
-        store[SNAPSHOTS].replace(price_snapshots(recent, as_of or datetime.fromtimestamp(last_run, UTC)))
+    """Prices come from the table, so correcting an old day never publishes an old price. The newer time wins too.
+
+    A ticker's published price tells its newest date so far, and only that month or the loaded one is opened.
+    Just the tickers without a price are looked for in all later months.
+    """
+    loaded = admitted.groupBy("ticker", PRICES.key("ticker")).agg(
+        F.max("date").alias("date"), (instant(as_of) if as_of else F.max("run_at")).alias("timestamp")
+    )
+    published = store[SNAPSHOTS].matching(loaded).select("cache_key", PRICES.content())
+    newest = [F.greatest(name, f"content.{name}").alias(name) for name in ("date", "timestamp")]
+    due = loaded.join(published, "cache_key", "left").select("ticker", *newest, F.isnull("content").alias("is_new"))
+    due = checkpointed(due)
+    count, since = due.agg(F.count("*"), F.min(F.when(F.col("is_new"), F.col("date")))).first()
+    if count:
+        bars = store[BARS].matching(due).select(BARS.schema.names)
+        if since:
+            bars = bars.union(store[BARS].read(first=since).join(due.where("is_new"), "ticker", "left_semi"))
+        store[SNAPSHOTS].replace(price_entries(latest_bars(bars).join(due.select("ticker", "timestamp"), "ticker")))

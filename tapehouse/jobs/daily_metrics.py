@@ -1,15 +1,16 @@
 """The metrics job: measure the health of each day's data and keep it as one row per date and metric."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.clock import between_dates, market_date, utc_date
+from tapehouse.functions.clock import instant, market_date
 from tapehouse.operators import health
 from tapehouse.operators.trading_calendar import date_spine
 from tapehouse.session import checkpointed
-from tapehouse.storage.catalog import BARS, METRICS, UNIVERSE
+from tapehouse.storage.catalog import BARS, METRICS, UNIVERSE, VERDICTS
 from tapehouse.storage.store import Store
 
 
@@ -32,16 +33,39 @@ def measure(store: Store, as_of: datetime, first: date | None = None, last: date
     An open end runs to the first or last bar. The rows returned are unrounded.
     """
     bars = store[BARS].read(first, last)
-    logged = store.quality_log().where(between_dates(utc_date("validation_timestamp"), first, last))
-    days = date_spine(bars, first=first, last=last)
-    metrics = checkpointed(health.daily_metrics(days, bars, store[UNIVERSE].read(), logged, as_of))
-    store[METRICS].replace(health.metric_rows(metrics, as_of), by=["date"])
-    return metrics
+    days = date_spine(bars, first=first, last=last).withColumn("as_of", instant(as_of))
+    return _measure(store, days, bars, store.quality_log(first, last))
 
 
 def measure_run_days(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> None:
-    """Measure the New York dates that the runs in `payloads` span, by default as of the newest run."""
-    run_day = market_date("run_at")
-    first, last, last_run = payloads.agg(F.min(run_day), F.max(run_day), F.unix_seconds(F.max("run_at"))).first()
-    if last_run is not None:
-        measure(store, as_of or datetime.fromtimestamp(last_run, UTC), first, last)
+    """Measure the New York dates of the runs in `payloads`, by default each as of its own last run.
+
+    Dates measured before are measured again, as of the same time, if bars or verdicts of their month have
+    changed. Bars that came after that time do not count for freshness. So the order of runs has no effect.
+    """
+
+    def times_by_date(rows: DataFrame, day: Column, at: Column) -> dict[date, int]:
+        return dict(rows.groupBy(day).agg(F.unix_micros(F.max(at))).collect())
+
+    def month_of(day: date) -> str:
+        return str(day.replace(day=1))
+
+    runs = times_by_date(payloads, market_date("run_at"), instant(as_of) if as_of else F.col("run_at"))
+    with store.changes(METRICS, BARS, VERDICTS) as changed:
+        measured = {}
+        if store[METRICS].is_created():
+            years = {f"{month[:4]}-01-01" for month in (*changed, *map(month_of, runs))}
+            measured = times_by_date(store[METRICS].rows_in(years), F.col("date"), F.col("created_at"))
+        due = {day: at for day, at in (measured | runs).items() if month_of(day) in changed or measured.get(day) != at}
+        if due:
+            times = pa.table({"date": list(due), "as_of": pa.array(due.values(), pa.timestamp("us", "UTC"))})
+            days = store.spark.createDataFrame(times)
+            bars = store[BARS].rows_in(set(map(month_of, due))).join(F.broadcast(days), "date")
+            timely = bars.withColumn("created_at", F.when(F.col("created_at") <= F.col("as_of"), F.col("created_at")))
+            _measure(store, days, timely, store.quality_log(min(due), max(due)))
+
+
+def _measure(store: Store, days: DataFrame, bars: DataFrame, logged: DataFrame) -> DataFrame:
+    metrics = checkpointed(health.daily_metrics(days, bars, store[UNIVERSE].read(), logged))
+    store[METRICS].replace(health.metric_rows(metrics).join(days.toDF("date", "created_at"), "date"), by=["date"])
+    return metrics

@@ -43,15 +43,22 @@ def run(
     return store[INDICATORS].read()
 
 
-def load(store: Store, payloads: DataFrame) -> None:
-    """Merge every observation, a null value too. Failed, missing and stale series are recorded and stop nothing."""
+def load(store: Store, payloads: DataFrame) -> int:
+    """Load the responses of whole runs, and return the number of observations in them."""
     with staged(indicators.all_series(payloads)) as series:
-        rank = version("run_at", "payload_id")
-        updates = indicators.observations(series).withColumns({"created_at": F.col("run_at"), "version": rank})
-        checks = check_series(series.where(F.col("feed") == indicators.SERIES_FEED))
-        side_by_side(
-            store.spark,
-            lambda: store[INDICATORS].upsert(updates),
-            lambda: store[FAILED_SERIES].replace(indicators.failed_series(series), by=["payload_id"]),
-            lambda: store[SERIES_CHECKS].replace(checks),
-        )
+        return load_series(store, series)
+
+
+def load_series(store: Store, series: DataFrame) -> int:
+    """Merge every observation, a null value too. Failed, missing and stale series are recorded and stop nothing."""
+    rank = version("run_at", "payload_id")
+    updates = indicators.observations(series).withColumns({"created_at": F.col("run_at"), "version": rank})
+    checks = check_series(series.where(F.col("feed") == indicators.SERIES_FEED))
+    records, *_ = side_by_side(
+        store.spark,
+        updates.count,
+        lambda: store[INDICATORS].upsert(updates),
+        lambda: store[FAILED_SERIES].replace(indicators.failed_series(series), by=["payload_id"]),
+        lambda: store[SERIES_CHECKS].replace(checks),
+    )
+    return records

@@ -1,20 +1,85 @@
-"""The step that the collection jobs share: record the verdicts, and load only what passed."""
+"""What the gated jobs and the bar stream share: judge each batch, record the verdict, and load only what passed.
 
-from collections.abc import Callable
+Nothing tells a job that a batch is complete, so one that passed can be spoiled by a piece that lands later. Its
+keys are then rebuilt without it. That comes before the new verdict is recorded, and a pass is recorded before
+its rows load, so no stop can leave rows of a batch that the log does not show as passed.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tapehouse.functions.clock import utc_dates
+from tapehouse.operators.rows import join_skewed
 from tapehouse.quality.rules import quality_gate
 from tapehouse.session import side_by_side, staged
+from tapehouse.storage.catalog import VERDICTS
+from tapehouse.storage.spec import TableSpec
 from tapehouse.storage.store import Store
 
+Step = Callable[[DataFrame], DataFrame]
+
 
-def load_passing(
-    store: Store, job: str, rows: DataFrame, verdicts: DataFrame, load: Callable[[DataFrame], None]
-) -> None:
-    """Log the verdicts under `job`, and hand `load` the rows of the batches that passed.
+@dataclass(frozen=True)
+class Gate:
+    """The gate of one job, for rows with a `batch_id` and a time `at`.
 
-    The verdicts are staged first. Spark then knows their size, and broadcasts them while it allows.
+    `judge` gives the verdicts on rows. Each of the `targets` is a table, with the step that makes updates of it.
     """
-    with staged(verdicts) as judged:
-        side_by_side(store.spark, lambda: store.log_verdicts(job, judged), lambda: load(quality_gate(rows, judged)))
+
+    job: str
+    judge: Step
+    targets: Sequence[tuple[TableSpec, Step]]
+    at: str = "run_at"
+
+    def load(
+        self,
+        store: Store,
+        rows: DataFrame,
+        history: Step,
+        after_load: Callable[[DataFrame], None] | None = None,
+        after_retraction: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Load the passing batches among `rows`, which must hold all that has landed of each.
+
+        `history` is asked only when a verdict turns. Given the spoiled rows, it returns the whole batches, of
+        any time, that may share a key with them. `after_retraction` gets the spoiled rows and the sound part of
+        that history, and `after_load` the rows admitted.
+        """
+        log = store[VERDICTS]
+        log.recover()
+        # The verdicts are staged first. Spark then knows their size, and broadcasts them while it allows.
+        with staged(self.judge(rows)) as judged:
+            dates = utc_dates(rows, self.at) if log.is_created() else ()
+            if any(dates):
+                turned = quality_gate(judged.where(~F.col("success")), store.verdicts(self.job, *dates))
+                if not turned.isEmpty():
+                    self._retract(store, in_batches(rows, turned), history, after_retraction)
+            store.log_verdicts(self.job, judged, *dates)
+            admitted = quality_gate(rows, judged)
+            upserts = (partial(store[spec].upsert, updates(admitted), self.job) for spec, updates in self.targets)
+            side_by_side(store.spark, *upserts)
+            if after_load:
+                after_load(admitted)
+
+    def _retract(self, store: Store, rows: DataFrame, history: Step, afterwards: Callable | None) -> None:
+        with staged(rows) as spoiled, staged(history(spoiled)) as related:
+            loaded = quality_gate(related, store.verdicts(self.job))
+            with staged(quality_gate(loaded, self.judge(related))) as sound:
+                for spec, updates in self.targets:
+                    store[spec].retract(self.job, updates(spoiled), updates(sound))
+                if afterwards:
+                    afterwards(spoiled, sound)
+
+
+def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows whose `batch_id` occurs in `batches`."""
+    return join_skewed(rows, batches.select("batch_id").distinct(), ["batch_id"], "left_semi")
+
+
+def batches_holding(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The whole batches in which some row equals a row of `values` in that table's columns."""
+    return in_batches(rows, join_skewed(rows, values.distinct(), values.columns, "left_semi"))

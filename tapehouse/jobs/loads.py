@@ -34,31 +34,33 @@ def bar_updates(bars: DataFrame, delivery_id: str) -> DataFrame:
 
 def _load_or_set_aside(
     store: Store, rows: DataFrame, target: TableSpec, quarantine: TableSpec, load: Callable[[DataFrame], None]
-) -> None:
-    """Hand `load` the rows that `target` accepts, in its types. The others go to `quarantine` as they came."""
+) -> int:
+    """Hand `load` the rows that `target` accepts, in its types, and count them. The others go to `quarantine`."""
     conformed = target.conform(rows.withColumn("given", F.struct("*")))
     refused = conformed.where("NOT accepted").select("given.*", "bad_columns").distinct()
-    side_by_side(store.spark, lambda: load(conformed.where("accepted")), lambda: store[quarantine].replace(refused))
+    accepted = conformed.where("accepted")
+    writes = lambda: load(accepted), lambda: store[quarantine].replace(refused)
+    return side_by_side(store.spark, accepted.select(*quarantine.keys).distinct().count, *writes)[0]
 
 
-def upsert_bars(store: Store, arrivals: DataFrame) -> None:
-    """Merge arriving bars and corrections of any age into the bar table."""
+def upsert_bars(store: Store, arrivals: DataFrame) -> int:
+    """Merge arriving bars and corrections of any age into the bar table, and return how many were accepted."""
 
     def merge(accepted: DataFrame) -> None:
         store[BARS].upsert(bar_updates(accepted, "arrival_id"))
 
-    _load_or_set_aside(store, arrivals, BARS, REFUSED_BARS, merge)
+    return _load_or_set_aside(store, arrivals, BARS, REFUSED_BARS, merge)
 
 
-def upsert_quotes(store: Store, quotes: DataFrame) -> None:
-    """Merge polled quotes that have a bid and an ask into the quote table. The last one received wins."""
+def upsert_quotes(store: Store, quotes: DataFrame) -> int:
+    """Merge polled quotes that have a bid and an ask, and return how many were accepted. The last received wins."""
 
     def merge(accepted: DataFrame) -> None:
         rank = version("received_at", "quote_id")
         store[QUOTES].upsert(accepted.withColumns({"created_at": F.col("received_at"), "version": rank}))
 
     two_sided = replace(QUOTES.constraints, required=(*QUOTES.constraints.required, "bid", "ask"))
-    _load_or_set_aside(store, quotes, replace(QUOTES, constraints=two_sided), REFUSED_QUOTES, merge)
+    return _load_or_set_aside(store, quotes, replace(QUOTES, constraints=two_sided), REFUSED_QUOTES, merge)
 
 
 def conform_quotes(store: Store, quotes: DataFrame) -> None:

@@ -5,15 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.jobs.gate import load_passing
+from tapehouse.jobs.gate import Gate, batches_holding
 from tapehouse.operators.merge import version
 from tapehouse.operators.trading_calendar import in_market_hours
 from tapehouse.quality.constraints import Constraints, conform
 from tapehouse.quality.quotes import DATASET, validate_quotes
-from tapehouse.quality.rules import error, verdicts
+from tapehouse.quality.rules import error, overlong_ticker, verdicts
 from tapehouse.session import staged
 from tapehouse.sources import option_chains
-from tapehouse.sources.tables import read_payloads
+from tapehouse.sources.tables import feed, read_payloads
 from tapehouse.storage.catalog import CALENDAR, QUOTES
 from tapehouse.storage.store import Store
 
@@ -37,15 +37,27 @@ def run(
 def load(store: Store, payloads: DataFrame) -> None:
     """Validate each batch polled in market hours, record its verdict, and merge the passing ones.
 
-    Besides the quality suite, a quote without a strike or with an oversized number fails its batch. All
-    quotes of a run share the run's time, so a retry updates a snapshot instead of adding one.
+    All quotes of a run share the run's time, so a retry updates a snapshot instead of adding one.
     """
 
-    def merge(admitted: DataFrame) -> None:
-        store[QUOTES].upsert(admitted.select("*", version("quoted_at", "payload_id", F.col("position"))))
+    def parse(responses: DataFrame) -> DataFrame:
+        listed = option_chains.listed_quotes(in_market_hours(responses, store[CALENDAR].read(), "run_at"))
+        typed = conform(listed.withColumn("created_at", F.col("quoted_at")), QUOTES.schema, Constraints(QUOTES.keys))
+        return typed.drop("bad_columns")
 
-    listed = option_chains.listed_quotes(in_market_hours(payloads, store[CALENDAR].read(), "run_at"))
-    typed = conform(listed.withColumn("created_at", F.col("quoted_at")), QUOTES.schema, Constraints(QUOTES.keys))
-    with staged(typed.drop("bad_columns")) as quotes:
-        findings = validate_quotes(quotes, "quoted_at", [error("unstorable", "NOT accepted")])
-        load_passing(store, NAME, quotes, verdicts(findings, DATASET), merge)
+    def history(spoiled: DataFrame) -> DataFrame:
+        polls = spoiled.select("ticker", "quoted_at").toDF("source_key", "run_at")
+        return parse(batches_holding(feed(store.with_landed(payloads), option_chains.FEED), polls))
+
+    with staged(parse(payloads)) as quotes:
+        Gate(NAME, _judge, [(QUOTES, _updates)], at="quoted_at").load(store, quotes, history)
+
+
+def _judge(quotes: DataFrame) -> DataFrame:
+    """Besides the quality suite, an overlong ticker, a missing strike or an oversized number fails a batch."""
+    storable = [overlong_ticker(), error("unstorable", "NOT accepted")]
+    return verdicts(validate_quotes(quotes, "quoted_at", storable), DATASET)
+
+
+def _updates(quotes: DataFrame) -> DataFrame:
+    return quotes.select("*", version("quoted_at", "payload_id", F.col("position")))

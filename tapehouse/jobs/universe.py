@@ -3,26 +3,31 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapehouse.operators.universe import refresh_universe
 from tapehouse.sources import members
-from tapehouse.sources.tables import read_payloads, read_table
+from tapehouse.sources.tables import feed, read_payloads, read_table
 from tapehouse.storage.catalog import UNIVERSE
 from tapehouse.storage.store import Store
 
 
 def run(
-    spark: SparkSession, data_dir: str, store_dir: str, first: date | None = None, last: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    allow_inactive: bool = False,
 ) -> DataFrame:
     """Rebuild the store's universe from the newest lists landed from `first` to `last`, and return it.
 
-    `was_active` always compares with the universe in `data_dir`, so a rerun gives the same table. Dates
-    without any list are refused, because every ticker would turn inactive.
+    `was_active` always compares with the universe in `data_dir`, so a rerun gives the same table. Unless
+    `allow_inactive`, missing or empty lists are refused, because every ticker would turn inactive.
     """
-    lists = read_payloads(spark, data_dir, first, last).where(F.col("feed") == members.FEED)
-    if (first or last) and lists.isEmpty():
-        raise LookupError("No member list has landed on the dates given.")
+    lists = feed(read_payloads(spark, data_dir, first, last), members.FEED)
+    universe = refresh_universe(lists, read_table(spark, data_dir, "stock_universe"))
+    if not allow_inactive and universe.where("is_active").isEmpty():
+        raise LookupError("No member list with an active ticker has landed on the dates given.")
     table = Store(spark, store_dir)[UNIVERSE]
-    table.replace_partitions(refresh_universe(lists, read_table(spark, data_dir, "stock_universe")))
+    table.replace_partitions(universe)
     return table.read()

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tapehouse.functions.clock import utc_dates
 from tapehouse.quality import bars, quotes
 from tapehouse.quality.rules import verdicts
 from tapehouse.session import checkpointed
+from tapehouse.storage.catalog import VERDICTS
 from tapehouse.storage.store import Store
 
 ARRIVALS = "bar_arrivals"
@@ -13,15 +15,16 @@ POLLS = "option_quotes"
 
 def validate_arrivals(store: Store, arrivals: DataFrame) -> DataFrame:
     """Record a verdict on each batch of arriving bars under `ARRIVALS`, and return the findings behind them."""
-    return _recorded(store, ARRIVALS, bars.validate_bars(arrivals), bars.DATASET)
+    return _recorded(store, ARRIVALS, bars.validate_bars(arrivals), bars.DATASET, arrivals, "run_at")
 
 
 def validate_polls(store: Store, polled: DataFrame) -> DataFrame:
     """Record a verdict on each batch of polled quotes under `POLLS`, and return the findings behind them."""
-    return _recorded(store, POLLS, quotes.validate_quotes(polled), quotes.DATASET)
+    return _recorded(store, POLLS, quotes.validate_quotes(polled), quotes.DATASET, polled, "received_at")
 
 
-def _recorded(store: Store, job: str, findings: DataFrame, dataset: str) -> DataFrame:
+def _recorded(store: Store, job: str, findings: DataFrame, dataset: str, rows: DataFrame, at: str) -> DataFrame:
     findings = checkpointed(findings)
-    store.log_verdicts(job, verdicts(findings, dataset))
+    dates = utc_dates(rows, at) if store[VERDICTS].is_created() else ()
+    store.log_verdicts(job, verdicts(findings, dataset), *dates)
     return findings

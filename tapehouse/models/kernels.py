@@ -5,6 +5,7 @@ import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -26,53 +27,86 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
-def profiles(histories: pa.RecordBatch | pa.Table, shared_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The days of some move histories, and their matrix over those days: rows centred, of length 1, 0 where absent.
-
-    With `shared_only`, the days that only one history has are left out; they add nothing to any cosine.
-    """
-    lengths = np.asarray(pc.list_value_length(histories["moves"]))
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    moves = np.asarray(pc.list_flatten(histories["moves"]))
+def _cells(days: pa.Array, moves: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, day and value of each move of some histories, once each history is centred and of length 1."""
+    lengths = np.asarray(pc.list_value_length(moves))
+    rows, moves = np.repeat(np.arange(len(lengths)), lengths), np.asarray(pc.list_flatten(moves))
     centred = moves - (np.bincount(rows, moves) / lengths)[rows]
-    scaled = centred / np.sqrt(np.bincount(rows, centred * centred))[rows]
+    return rows, np.asarray(pc.list_flatten(days)), centred / np.sqrt(np.bincount(rows, centred * centred))[rows]
 
-    days, columns, counts = np.unique(pc.list_flatten(histories["days"]), return_inverse=True, return_counts=True)
-    wanted = counts >= (2 if shared_only else 1)
-    kept = wanted[columns]
-    matrix = np.zeros((len(lengths), wanted.sum()))
-    matrix[rows[kept], (np.cumsum(wanted) - 1)[columns[kept]]] = scaled[kept]
-    return days[wanted], matrix
 
+def profiles(histories: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The days of some move histories, and their matrix over those days: rows centred, of length 1, 0 where absent."""
+    rows, days, values = _cells(histories["days"], histories["moves"])
+    days, columns = np.unique(days, return_inverse=True)
+    matrix = np.zeros((len(histories), len(days)))
+    matrix[rows, columns] = values
+    return days, matrix
 
-def hyperplane_codes(histories: pa.RecordBatch, tables: int, bits: int, seed: int) -> pa.Array:
-    """Per history and hash table, the sides of `bits` random hyperplanes on which its profile lies.
+
+def hyperplane_sketch(histories: pa.RecordBatch, tables: int, bits: int, width: int, seed: int) -> pa.RecordBatch:
+    """The sides of random hyperplanes on which each profile lies: `bits` per hash table, and `width` as its signature.
 
     A plane's coordinate for a day is drawn from that day alone, so all tasks agree without sharing anything.
     """
     days, matrix = profiles(histories)
-    generators = (np.random.default_rng([seed, day]) for day in days.astype(np.uint32))
-    planes = np.array([generator.standard_normal(tables * bits) for generator in generators])
-    sides = (matrix @ planes > 0).reshape(-1, tables, bits)
-    return pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
-
-
-def nearest_in_tile(tile: pa.Table, count: int, min_similarity: float) -> pa.Table:
-    """For each history of a tile, the `count` others most like it, ties going by ticker."""
-    tile = tile.sort_by("ticker")
-    _, matrix = profiles(tile, shared_only=True)
-    found = []
-    for start in range(0, len(matrix), _CHUNK_ROWS):
-        cosines = matrix[start : start + _CHUNK_ROWS] @ matrix.T
-        np.fill_diagonal(cosines[:, start:], -np.inf)
-        rows, peers = np.nonzero(cosines >= min_similarity)
-        # Rounding makes a pair's value the same in every tile, and equal pairs tie.
-        similarity = cosines[rows, peers].round(12)
-        ranked = np.lexsort((-similarity, rows))
-        best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-        columns = [tile["ticker"].take(start + rows[best]), tile["ticker"].take(peers[best]), similarity[best]]
-        found.append(pa.table(columns, names=["ticker", "peer", "similarity"]))
-    return pa.concat_tables(found)
+    heights = np.zeros((len(matrix), width + tables * bits))
+    for some in np.array_split(np.arange(len(days)), len(days) // _CHUNK_ROWS + 1):
+        generators = (np.random.default_rng([seed, day]) for day in days[some].astype(np.uint32))
+        heights += matrix[:, some] @ np.array([generator.standard_normal(heights.shape[1]) for generator in generators])
+    codes = (heights[:, width:] > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
+    signatures = np.packbits(heights[:, :width] > 0, axis=1).view(np.int64)
+    return pa.record_batch({"ticker": histories["ticker"], "codes": list(codes), "signature": list(signatures)})
+
+
+def with_margin(distance):
+    """A Hamming distance, as an array or a column, plus as much as chance is likely to add to it."""
+    return distance + 2.5 * (distance + 2) ** 0.5
+
+
+def close_signatures(tile: pa.Table, count: int, at_threshold: float) -> pa.Table:
+    """For each signature of a tile, those of the other block that may be close enough and among its `count` closest."""
+    block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
+    distances = np.zeros((len(tile), len(tile)), np.float32)
+    for words in np.asarray(pc.list_flatten(tile["signature"])).view(np.uint64).reshape(len(tile), -1).T:
+        distances += np.bitwise_count(words[:, None] ^ words)
+    distances[(other[:, None] != block) | np.eye(len(tile), dtype=bool)] = np.inf
+    bars = np.minimum(np.sort(distances, axis=1)[:, :count].max(axis=1), at_threshold)
+    rows, peers = np.nonzero(distances <= with_margin(bars)[:, None])
+    columns = [tile["ticker"].take(rows), tile["ticker"].take(peers), distances[rows, peers].astype(np.int32)]
+    return pa.table(columns, names=["ticker", "peer", "distance"])
+
+
+def pair_cosines(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The cosine of the profiles of each ticker and its peer. Rounding makes equal pairs tie."""
+    rows, days, values = _cells(pairs["days"], pairs["moves"])
+    peer_rows, peer_days, peer_values = _cells(pairs["peer_days"], pairs["peer_moves"])
+    places, peer_places = (rows << 32) + days, (peer_rows << 32) + peer_days
+    match = np.searchsorted(peer_places, places).clip(max=len(peer_places) - 1)
+    cosines = np.bincount(rows, values * peer_values[match] * (peer_places[match] == places), len(pairs))
+    return pairs.select(["ticker", "peer"]).append_column("similarity", pa.array(cosines.round(12)))
+
+
+def chart_signals(closes: pa.ListArray) -> pa.ListArray:
+    """For each history of closes, the list of its signals. Each smoothing starts at the first value of its series."""
+    history, close = np.asarray(pc.list_parent_indices(closes)), pd.Series(pc.list_flatten(closes))
+
+    def smoothed(series: pd.Series, weight: float) -> pd.Series:
+        return series.groupby(history).ewm(alpha=weight, adjust=False).mean().droplevel(0)
+
+    fast, slow, change = smoothed(close, 2 / 13), smoothed(close, 2 / 27), close.groupby(history).diff()
+    gain, loss = smoothed(change.clip(lower=0), 1 / 14), smoothed(-change.clip(upper=0), 1 / 14)
+    signals = {
+        "ema_12": fast,
+        "ema_26": slow,
+        "macd": fast - slow,
+        "macd_signal": smoothed(fast - slow, 2 / 10),
+        # An unchanged price leaves the ratio as it is, however far both of its terms decay.
+        "rsi": (100 * gain / (gain + loss)).where(change != 0).groupby(history).ffill(),
+        "drawdown": 1 - close / close.groupby(history).cummax(),
+    }
+    offsets = np.asarray(closes.offsets)
+    return pa.ListArray.from_arrays(offsets - offsets[0], pa.record_batch(signals).to_struct_array())
 
 
 def clip_outliers(moves: np.ndarray, deviations: float) -> dict:
@@ -87,8 +121,21 @@ def clip_outliers(moves: np.ndarray, deviations: float) -> dict:
     return {"kept_count": len(moves), "rounds": passes, "mean_move": moves.mean(), "volatility": volatility}
 
 
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
+def _tail_exponent(t: np.ndarray) -> list[float]:
+    """The smooth g for which erfc(z) = t * exp(g(t) - z * z), where t = 2 / (2 + z)."""
+    return [math.log(math.erfc(z) * (2 + z) / 2) + z * z for z in 2 / t - 2]
+
+
+# NumPy has no error function. This series, fitted once, gives it to twelve digits until it underflows.
+_TAIL_EXPONENT = np.polynomial.Chebyshev.interpolate(_tail_exponent, 26, domain=[2 / 28, 1])
+
+
+def normal_cdf(x: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function."""
+    z = np.abs(x) / math.sqrt(2)
+    t = 2 / (2 + z)
+    tail = t * np.exp(_TAIL_EXPONENT(t) - z * z) / 2
+    return np.where(x < 0, tail, 1 - tail)
 
 
 def implied_volatility(spot, strike, years, time_value, ceiling: float) -> np.ndarray:
@@ -102,7 +149,7 @@ def implied_volatility(spot, strike, years, time_value, ceiling: float) -> np.nd
     def excess_and_vega(at: np.ndarray, volatility: np.ndarray):
         spread = volatility * root_years[at]
         d1 = np.log(lesser[at] / greater[at]) / spread + spread / 2
-        price = lesser[at] * _normal_cdf(d1) - greater[at] * _normal_cdf(d1 - spread)
+        price = lesser[at] * normal_cdf(d1) - greater[at] * normal_cdf(d1 - spread)
         return price - time_value[at], lesser[at] * root_years[at] * np.exp(-d1 * d1 / 2) / math.sqrt(2 * math.pi)
 
     solved = np.full(len(spot), np.nan)

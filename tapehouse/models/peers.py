@@ -1,8 +1,9 @@
 """Find the tickers whose daily moves are most alike, without comparing all pairs.
 
-Similarity is the cosine of two centred move profiles. Random hyperplanes (Charikar, 2002) hash the
-profiles into buckets, several times over, so that similar ones share a bucket at least once. True cosines
-are computed inside the buckets only, and only each ticker's best few leave the task.
+Similarity is the cosine of two centred move profiles. Random hyperplanes (Charikar, 2002) hash the profiles
+into buckets, several times over, so that similar ones share a bucket at least once. Only a short bit signature
+of each goes there. Its Hamming distances rule out most pairs, and the histories are fetched once for the
+distinct pairs that are left, to work out their true cosines.
 """
 
 import math
@@ -21,7 +22,8 @@ from tapehouse.session import checkpointed
 PEERS = 5
 MIN_SIMILARITY = 0.6
 MISS_RATE = 0.03
-BUCKET_SIZE = 1024
+BUCKET_SIZE = 256
+SIGNATURE_BITS = 2048
 
 
 def hashing_plan(tickers: int, min_similarity: float, miss_rate: float, bucket_size: int) -> tuple[int, int]:
@@ -41,36 +43,30 @@ def correlated_peers(
 ) -> DataFrame:
     """Per ticker, up to `count` peers with their true `similarity`, which is at least `min_similarity`.
 
-    A pair right at that threshold is missed with probability `miss_rate`, and closer pairs less often.
+    A pair right at that threshold is missed with a probability of about `miss_rate`, and closer pairs less often.
     """
-    tickers = bars.agg(F.approx_count_distinct("ticker")).first()[0]
-    tables, bits = hashing_plan(tickers, min_similarity, miss_rate, bucket_size)
-
-    def add_codes(batches):
-        for chunk in kernels.chunks(batches):
-            yield chunk.append_column("codes", kernels.hyperplane_codes(chunk, tables, bits, seed))
-
-    histories = comparable_histories(bars).withColumn("fingerprint", F.xxhash64("days", "moves"))
-    hashed = checkpointed(histories.mapInArrow(add_codes, extended(histories.schema, codes=T.ArrayType(LONG))))
+    histories = checkpointed(comparable_histories(bars).withColumn("fingerprint", F.xxhash64("days", "moves")))
 
     # Ties go by ticker, so of many identical histories only the first few can be anyone's peers.
-    names = hashed.select("ticker", "fingerprint")
+    names = histories.select("ticker", "fingerprint")
     copy_number = F.row_number().over(Window.partitionBy("fingerprint").orderBy("ticker"))
     leaders = names.withColumn("copy", copy_number).where(F.col("copy") <= count + 1)
     first_copies = leaders.where(F.col("copy") <= count).select("fingerprint", F.col("ticker").alias("peer"))
     peers_of_rest = join_skewed(names.join(leaders, "ticker", "left_anti"), first_copies, ["fingerprint"])
 
-    def search(tile: pa.Table) -> pa.Table:
-        return kernels.nearest_in_tile(tile, count, min_similarity)
+    def cosines(batches):
+        return map(kernels.pair_cosines, batches)
 
+    own = histories.select("ticker", "days", "moves")
+    searched = own.join(leaders, "ticker", "left_semi")
+    pairs = promising_pairs(searched, count, min_similarity, miss_rate, bucket_size, seed)
+    fetched = join_skewed(join_skewed(pairs, own, ["ticker"]), own.toDF("peer", "peer_days", "peer_moves"), ["peer"])
+    both_ways = F.stack(F.lit(2), "ticker", "peer", "peer", "ticker").alias("ticker", "peer")
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer"))
     return (
-        _tiles(hashed.join(leaders, "ticker", "left_semi"), 2 * bucket_size)
-        .join(hashed.select("ticker", "days", "moves"), "ticker")
-        .groupBy("tile")
-        .applyInArrow(search, "ticker string, peer string, similarity double")
-        .groupBy("ticker", "peer")
-        .agg(F.max("similarity").alias("similarity"))
+        fetched.mapInArrow(cosines, "ticker string, peer string, similarity double")
+        .where(F.col("similarity") >= min_similarity)
+        .select(both_ways, "similarity")
         .withColumn("rank", rank)
         .where(F.col("rank") <= count)
         .drop("rank")
@@ -78,19 +74,42 @@ def correlated_peers(
     )
 
 
-def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Assign tickers to tiles of about two blocks at most.
+def promising_pairs(
+    histories: DataFrame, count: int, min_similarity: float, miss_rate: float, bucket_size: int, seed: int
+) -> DataFrame:
+    """The distinct pairs, lesser `ticker` first, whose signatures leave open that one is among the other's peers."""
+    tables, bits = hashing_plan(histories.count(), min_similarity, miss_rate, bucket_size)
+    at_threshold = SIGNATURE_BITS * math.acos(min_similarity) / math.pi
+
+    def sketch(batches):
+        return (kernels.hyperplane_sketch(part, tables, bits, SIGNATURE_BITS, seed) for part in kernels.chunks(batches))
+
+    def search(tile: pa.Table) -> pa.Table:
+        return kernels.close_signatures(tile, count, at_threshold)
+
+    schema = extended(histories.select("ticker").schema, codes=T.ArrayType(LONG), signature=T.ArrayType(LONG))
+    tiles = _tiles(checkpointed(histories.mapInArrow(sketch, schema)), 4 * bucket_size).groupBy("tile")
+    close = checkpointed(tiles.applyInArrow(search, "ticker string, peer string, distance int").distinct())
+    place = F.row_number().over(Window.partitionBy("ticker").orderBy("distance"))
+    last_peers = close.withColumn("place", place).where(F.col("place") == count).selectExpr("ticker", "distance AS bar")
+    hopeful = join_skewed(close, last_peers, ["ticker"], "left").where(
+        F.col("bar").isNull() | (F.col("distance") <= kernels.with_margin(F.col("bar")))
+    )
+    return hopeful.selectExpr("least(ticker, peer) AS ticker", "greatest(ticker, peer) AS peer").distinct()
+
+
+def _tiles(sketches: DataFrame, block_size: int) -> DataFrame:
+    """Assign signatures to tiles of about two blocks at most.
 
-    An ordinary bucket is one tile. A crowded one is cut into blocks and every two blocks make a tile, so
-    all of its members still meet while no task holds the whole bucket.
+    An ordinary bucket is one block and one tile. A crowded one is cut into blocks, and there is a tile for each
+    block and for every two. So each pair meets once per bucket, while no task holds the whole of it.
     """
-    members = hashed.select("ticker", F.posexplode("codes").alias("table", "code"))
-    blocks = F.greatest(F.ceil(F.count("*") / block_size), F.lit(2)).alias("blocks")
-    own = F.pmod(F.xxhash64("ticker"), F.col("blocks"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
-    block_pair = F.least(own, "other"), F.greatest(own, "other")
+    members = sketches.select("ticker", "signature", F.posexplode("codes").alias("table", "code"))
+    sizes = members.groupBy("table", "code").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    tile = F.concat_ws("/", "table", "code", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        join_skewed(members, members.groupBy("table", "code").agg(blocks), ["table", "code"])
-        .withColumn("other", F.explode(others))
-        .select("ticker", F.concat_ws("/", "table", "code", *block_pair).alias("tile"))
+        join_skewed(members, sizes, ["table", "code"])
+        .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("ticker", "signature", "block", "other", tile.alias("tile"))
     )

@@ -104,18 +104,19 @@ def daily_metrics(
     bars: DataFrame,
     universe: DataFrame,
     quality_log: DataFrame,
-    as_of: datetime,
+    as_of: datetime | None = None,
     targets: ServiceLevels = SERVICE_LEVELS,
 ) -> DataFrame:
     """One row of health metrics for each distinct `date` in `days`, also if it has no bars.
 
+    Freshness is measured at `as_of`, or else at each day's own time in a column of that name.
     The collection rate compares counts and not sets of tickers, so it can pass 100. A rate that cannot
     be measured is null; it counts as 0 in the health score and fails its service level.
     """
     expected, collected = F.col("tickers_expected"), _or_zero("tickers_collected")
-    freshness = (F.unix_micros(instant(as_of)) - F.unix_micros("newest_load")) / (60 * MICROS)
+    freshness = (F.unix_micros("as_of") - F.unix_micros("newest_load")) / (60 * MICROS)
     measured = (
-        days.select("date")
+        days.select("date", instant(as_of).alias("as_of") if as_of else "as_of")
         .join(bar_stats(bars), "date", "left")
         .join(median_volumes(bars), "date", "left")
         .join(validation_stats(quality_log, targets), "date", "left")
@@ -157,14 +158,14 @@ def daily_metrics(
     )
 
 
-def metric_rows(metrics: DataFrame, as_of: datetime) -> DataFrame:
+def metric_rows(metrics: DataFrame) -> DataFrame:
     """Metrics in the form in which they are stored: one row per date and non-null metric, flags as 0 or 1."""
     names = [name for name in metrics.columns if name != "date"]
     return (
-        metrics.withColumns({name: F.col(name).try_cast(METRIC_VALUE) for name in names})
+        metrics.withColumns({name: F.col(name).cast(METRIC_VALUE) for name in names})
         .unpivot("date", names, "metric_name", "metric_value")
         .dropna(subset="metric_value")
-        .withColumns({"metadata": F.lit("{}"), "created_at": instant(as_of)})
+        .withColumn("metadata", F.lit("{}"))
     )
 
 

@@ -5,46 +5,61 @@ A DataFrame has no row order, so "the last write wins" needs a stated one. Every
 commutative: loads may be repeated, split or run out of order and still give the same table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tapehouse.schemas import FLAG, INSTANT, LONG, schema_of
+from tapehouse.schemas import FLAG, INSTANT, LONG, TEXT, extended, schema_of
 
-# What an upserted table keeps beside its own columns. Both are null in rows that came by another way:
-# any update overwrites those, and none changes their `created_at`.
-BOOKKEEPING = schema_of(version=schema_of(at=INSTANT, id=LONG, position=LONG), created_by_upsert=FLAG)
+_VERSION = schema_of(at=INSTANT, id=LONG, position=LONG)
+
+
+def bookkeeping(schema: T.StructType, replaced: Sequence[str]) -> T.StructType:
+    """What an upserted table keeps beside its own columns.
+
+    All of it is null in rows that came by another way: any update overwrites those, and none changes their
+    `created_at`. `gate` names the job whose verdict admitted the values, if one did. `runner_up` holds the best
+    values of any other writer, which stand again if that verdict turns.
+    """
+    write = extended(T.StructType([schema[name] for name in replaced]), version=_VERSION, gate=TEXT)
+    return schema_of(version=_VERSION, gate=TEXT, runner_up=write, created_by_upsert=FLAG)
 
 
 def version(at: Column | str, delivery_id: Column | str, position: Column | None = None) -> Column:
     """The rank of an update: its time, then the id of its delivery, then its position in that delivery."""
-    parts = F.struct(at, delivery_id, F.lit(0) if position is None else position)
-    return parts.cast(BOOKKEEPING["version"].dataType).alias("version")
+    return F.struct(at, delivery_id, F.lit(0) if position is None else position).cast(_VERSION).alias("version")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], replaced: Sequence[str]) -> DataFrame:
-    """Merge `updates` into `stored` by key.
+    """Merge the `updates` of one writer into `stored` by key.
 
     On a match the `replaced` columns take the values of the greatest version, its nulls included, and
     the other columns stay. A new row gets the earliest `created_at` of all its updates.
 
-    `updates` has the table's columns and a `version`; `stored` may lack the bookkeeping columns.
+    `updates` has the table's columns, a `version` and perhaps a `gate`; `stored` may lack the bookkeeping.
     """
-    absent = [column for column in BOOKKEEPING if column.name not in stored.columns]
-    stored = stored.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
-    values = [name for name in stored.columns if name not in (*keys, "created_at", "created_by_upsert")]
+    kept = bookkeeping(stored.schema, replaced)
+    stored, updates = _with_columns(stored, kept), _with_columns(updates, [kept["gate"]])
+    values = [name for name in stored.columns if name not in (*keys, "created_at", "created_by_upsert", "runner_up")]
     # Leading with a hash of the key lets the sorts of the aggregate and the join compare one number per row.
     key_hash = F.xxhash64(*keys).alias("key_hash")
     winners = updates.groupBy(key_hash, *keys).agg(
         F.max_by(F.struct(*values), "version").alias("update"), F.min("created_at").alias("first_seen")
     )
 
-    is_new = "is_stored IS NULL"
-    overwrites = "update IS NOT NULL AND (version IS NULL OR update.version >= version)"
+    def outranks(held: str) -> str:
+        return f"(update IS NOT NULL AND ({held} IS NULL OR update.version >= {held}))"
+
+    is_new, written = "is_stored IS NULL", kept["runner_up"].dataType.names
     merged = {
         **{name: f"if({is_new}, update.{name}, {name})" for name in values},
-        **{name: f"if({overwrites}, update.{name}, {name})" for name in (*replaced, "version")},
+        **{name: f"if({outranks('version')}, update.{name}, {name})" for name in written},
+        "runner_up": f"""CASE WHEN {is_new} OR gate <=> update.gate THEN runner_up
+            WHEN {outranks("version")} THEN struct({", ".join(written)})
+            WHEN {outranks("runner_up.version")} THEN struct({", ".join(f"update.{name}" for name in written)})
+            ELSE runner_up END""",
         "created_by_upsert": f"{is_new} OR created_by_upsert",
         "created_at": f"if({is_new} OR created_by_upsert, least(created_at, first_seen), created_at)",
     }
@@ -55,6 +70,29 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], replaced:
     )
 
 
+def without_gate(
+    stored: DataFrame, gate: str, spoiled: DataFrame, keys: Sequence[str], replaced: Sequence[str]
+) -> DataFrame:
+    """The `stored` rows as other writers left them, and none where only `gate` wrote.
+
+    A row that one of the `spoiled` updates created now dates from the write that remains.
+    """
+    is_ours, runner_up = F.col("gate").eqNullSafe(gate), F.col("runner_up")
+    written = (*replaced, "version", "gate")
+    remaining = {name: F.when(is_ours, runner_up[name]).otherwise(F.col(name)) for name in written}
+    remaining["runner_up"] = F.when(~is_ours & ~runner_up["gate"].eqNullSafe(gate), runner_up)
+    was_created = F.col("created_by_upsert") & (F.col("created_at") == F.col("first_spoiled"))
+    remaining["created_at"] = F.when(was_created, remaining["version"]["at"]).otherwise(F.col("created_at"))
+    firsts = spoiled.groupBy(*keys).agg(F.min("created_at").alias("first_spoiled"))
+    others = stored.where(~is_ours | runner_up.isNotNull()).join(firsts, list(keys), "left")
+    return others.withColumns(remaining).select(stored.columns)
+
+
+def _with_columns(rows: DataFrame, columns: Iterable[T.StructField]) -> DataFrame:
+    absent = {column.name: F.lit(None).cast(column.dataType) for column in columns if column.name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows
+
+
 def absent_from(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of `rows` whose key `stored` lacks."""
     return rows.join(stored, list(keys), "left_anti")

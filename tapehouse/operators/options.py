@@ -114,3 +114,29 @@ def implied_vs_realized_volatility(quotes: DataFrame, bars: DataFrame, splits: D
         *BAR_KEY, (F.col("volatility") * TRADING_DAYS_PER_YEAR**0.5).alias("realized_volatility")
     )
     return at_the_money_calls(quotes, bars).join(realized, list(BAR_KEY))
+
+
+def intraday_flow(quotes: DataFrame) -> DataFrame:
+    """What was traded per ticker and quarter hour, by side, from each option's polled volume of the day so far.
+
+    An option has traded what its last quote of the quarter hour adds to its greatest earlier volume that day. So
+    trades during a missed poll fall to the next, and a volume that slips back adds nothing.
+    """
+    named = quotes.dropna(subset=OPTION_KEY).where(F.col("option_type").isin(*OPTION_TYPES) & (F.col("volume") >= 0))
+    polls = with_market_date(last_quotes(with_quarter_hour(named), "window_start"))
+    earlier = Window.partitionBy(*OPTION_KEY, "date").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    traded = F.greatest(F.col("volume") - F.coalesce(F.max("volume").over(earlier), F.lit(0)), F.lit(0))
+
+    def volume_of(option_type: str) -> Column:
+        return F.sum(F.when(F.col("option_type") == option_type, F.col("traded")).otherwise(0))
+
+    return (
+        polls.withColumn("traded", traded)
+        .groupBy("ticker", "window_start")
+        .agg(
+            F.count("*").alias("contracts"),
+            volume_of("call").alias("call_volume"),
+            volume_of("put").alias("put_volume"),
+            F.sum(F.col("traded") * F.coalesce(F.col("last").cast("double"), F.lit(0))).alias("turnover"),
+        )
+    )

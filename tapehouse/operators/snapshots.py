@@ -4,6 +4,7 @@ These functions build and read the rows. The store keeps them in its snapshot ta
 can be served or copied to any key-value cache.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,6 +36,10 @@ class SnapshotKind:
         """The cache key with the given columns filled in."""
         return F.format_string(self.key_format, *parts).alias("cache_key")
 
+    def owns_key(self) -> Column:
+        """Whether a row's `cache_key` is of this family."""
+        return F.col("cache_key").startswith(self.key_format.partition("%s")[0])
+
     def entry(self, key_parts: list[str], content: Column, published_at: Column | str) -> list[Column]:
         """The three columns of a snapshot row."""
         expires_at = plus_seconds(published_at, self.ttl_seconds)
@@ -64,7 +69,11 @@ VERDICTS = SnapshotKind("validation:%s:%s", 86_400, schemas.INPUT_SCHEMAS["quali
 
 def price_snapshots(bars: DataFrame, published_at: datetime, kind: SnapshotKind = PRICES) -> DataFrame:
     """One value per ticker, holding its newest bar."""
-    latest = latest_bars(bars).withColumn("timestamp", instant(published_at))
+    return price_entries(latest_bars(bars).withColumn("timestamp", instant(published_at)), kind)
+
+
+def price_entries(latest: DataFrame, kind: SnapshotKind = PRICES) -> DataFrame:
+    """The values of one bar per ticker, each published at its own `timestamp`."""
     return latest.select(kind.entry(["ticker"], F.struct(*kind.schema.names), "timestamp"))
 
 
@@ -94,12 +103,17 @@ def market_stats_snapshot(bars: DataFrame, published_at: datetime, kind: Snapsho
     return stats.select(kind.entry([], F.struct(*kind.schema.names), instant(published_at)))
 
 
-def verdict_snapshots(quality_log: DataFrame, as_of: datetime, kind: SnapshotKind = VERDICTS) -> DataFrame:
-    """One value per job and run, holding its newest verdict up to `as_of`. In a tie the gravest verdict counts."""
+def verdict_snapshots(
+    quality_log: DataFrame, as_of: datetime, kind: SnapshotKind = VERDICTS, one_per_key: bool = False
+) -> DataFrame:
+    """One value per job and run, holding its newest verdict up to `as_of`. In a tie the gravest verdict counts.
+
+    Names with colons can give two runs the same key. With `one_per_key` they count as one.
+    """
     run = ["dag_id", "run_id"]
     logged = quality_log.dropna(subset=run).where(F.col("validation_timestamp") <= instant(as_of))
-    failed = ~F.col("validation_success")
-    verdicts = last_per(logged, run, "validation_timestamp", failed, "error_count", "warning_count")
+    order = "validation_timestamp", ~F.col("validation_success"), "error_count", "warning_count", "dag_id"
+    verdicts = last_per(logged.select("*", kind.key(*run)), ["cache_key"] if one_per_key else run, *order)
     return verdicts.select(kind.entry(run, F.struct(*kind.schema.names), "validation_timestamp"))
 
 
@@ -108,6 +122,23 @@ def is_expired(as_of: datetime) -> Column:
     return F.col("expires_at") <= instant(as_of)
 
 
+def read_at(snapshots: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """Each snapshot row as it reads at each time, with the main figure of its `kind`. Once expired it has no value."""
+    kinds = {"price": PRICES, "chain": CHAINS, "market": MARKET_STATS, "verdict": VERDICTS}
+    kind = F.coalesce(*(F.when(each.owns_key(), name) for name, each in kinds.items()))
+    contents = {
+        "value": F.col("value"),
+        "close": F.when(PRICES.owns_key(), PRICES.content()["close"]),
+        "contracts": F.when(CHAINS.owns_key(), F.json_array_length("value").cast(LONG)),
+        "tickers_collected": F.when(MARKET_STATS.owns_key(), MARKET_STATS.content()["tickers_collected"]),
+        "validation_success": F.when(VERDICTS.owns_key(), VERDICTS.content()["validation_success"]),
+    }
+    readings = snapshots.withColumns(contents).withColumn("read_at", F.explode(F.array(*map(instant, times))))
+    expired = F.col("expires_at") <= F.col("read_at")
+    live = (F.when(~expired, F.col(name)).alias(name) for name in contents)
+    return readings.select("cache_key", "read_at", kind.alias("kind"), "expires_at", expired.alias("expired"), *live)
+
+
 def look_up(keys: DataFrame, snapshots: DataFrame, kind: SnapshotKind, as_of: datetime) -> DataFrame:
     """Add to rows with a `cache_key` the decoded `content` under it; null if it is absent or has expired."""
     live = snapshots.where(~is_expired(as_of)).select("cache_key", kind.content())
@@ -116,7 +147,7 @@ def look_up(keys: DataFrame, snapshots: DataFrame, kind: SnapshotKind, as_of: da
 
 def read_verdicts(snapshots: DataFrame, as_of: datetime) -> DataFrame:
     """Every published verdict as it reads at `as_of`: its outcome is null once it has expired."""
-    verdicts = snapshots.where(F.col("cache_key").like(VERDICTS.key_format.replace("%s", "%")))
+    verdicts = snapshots.where(VERDICTS.owns_key())
     outcome = ("validation_success", "error_count", "warning_count")
     return verdicts.select("*", VERDICTS.content()).select(
         "content.dag_id",

@@ -124,6 +124,11 @@ def option_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return options.chain_summary(read_table(spark, data_dir, "option_quotes"))
 
 
+def intraday_option_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The option volume and turnover of each ticker and quarter hour."""
+    return options.intraday_flow(read_table(spark, data_dir, "option_quotes"))
+
+
 def implied_vs_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's at-the-money implied volatility next to the stock's recent volatility."""
     quotes, bars, stored_splits = read_tables(spark, data_dir, "option_quotes", "daily_bars", "stock_splits")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.quality.discrepancies import combine_feeds
 from tapehouse.schemas import BAR_KEY, BAR_VALUES
 from tapehouse.sources import actions, bars_csv, bars_json, indicators, members, option_chains
-from tapehouse.sources.tables import read_payloads
+from tapehouse.sources.tables import distinct_responses, read_payloads
 
 
 def ingest_bars_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +41,20 @@ def ingest_option_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return option_chains.parse_quotes(read_payloads(spark, data_dir))
 
 
+def _recent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = distinct_responses(read_payloads(spark, data_dir), actions.FEED)
+    return actions.recent_actions(actions.parse_responses(responses))
+
+
 def ingest_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's dividends and splits of every landed history."""
-    recent = actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir)))
+    recent = _recent_actions(spark, data_dir)
     return recent.select("payload_id", "ticker", "action_type", "ex_date", "amount", "split_ratio")
 
 
 def route_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's actions that would load: positive dividends and splits, in their stored types."""
-    recent = actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir)))
+    recent = _recent_actions(spark, data_dir)
     return actions.loadable(recent).select("payload_id", "ticker", "action_type", "ex_date", "amount", "split_ratio")
 
 

@@ -12,7 +12,9 @@ from tapehouse.jobs import (
     daily_bars,
     daily_metrics,
     economic_indicators,
+    load_report,
     loads,
+    momentum,
     option_chains,
     universe,
 )
@@ -20,7 +22,7 @@ from tapehouse.plans.defaults import AS_OF, LAST_YEAR_START, scratch_store
 from tapehouse.schemas import NAMES, OPTION_KEY, QUOTE_VALUES
 from tapehouse.session import scratch_folder, side_by_side
 from tapehouse.sources import actions
-from tapehouse.sources.tables import read_payloads, read_table
+from tapehouse.sources.tables import read_payloads, read_table, read_tables
 from tapehouse.storage.catalog import BARS, DIVIDENDS, METRICS, QUOTES, SPLITS
 from tapehouse.storage.export import export_bars, read_exported_bars
 from tapehouse.storage.table import Table
@@ -65,7 +67,7 @@ def backfill_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The universe table refreshed from the newest member lists."""
-    return universe.run(spark, data_dir, scratch_folder(spark))
+    return universe.run(spark, data_dir, scratch_folder(spark), allow_inactive=True)
 
 
 def catch_up_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,17 @@ def catch_up_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up.run(spark, data_dir, scratch_folder(spark))
 
 
+def load_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the bar, backfill and indicator loads took, added and found stored on each day."""
+    arrivals, payloads = read_tables(spark, data_dir, "bar_arrivals", "feed_payloads")
+    return load_report.run(scratch_store(spark, data_dir), arrivals, payloads)
+
+
+def momentum_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly returns and growing wealth of five portfolios sorted by six-month momentum."""
+    return momentum.backtest(scratch_store(spark, data_dir))
+
+
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table with all arrivals and corrections merged in."""
     store = scratch_store(spark, data_dir)
@@ -87,21 +100,21 @@ def upsert_option_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[QUOTES].read()
 
 
-def _recent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.recent_actions(actions.parse_responses(read_payloads(spark, data_dir)))
+def _action_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actions.parse_responses(read_payloads(spark, data_dir))
 
 
 def upsert_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividend table with the last year's fetched dividends merged in, whatever their batch."""
     store = scratch_store(spark, data_dir)
-    corporate_actions.upsert_dividends(store, _recent_actions(spark, data_dir))
+    store[DIVIDENDS].upsert(corporate_actions.dividend_updates(_action_responses(spark, data_dir)))
     return store[DIVIDENDS].read()
 
 
 def upsert_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split table with the last year's fetched splits merged in, whatever their batch."""
     store = scratch_store(spark, data_dir)
-    corporate_actions.upsert_splits(store, _recent_actions(spark, data_dir))
+    store[SPLITS].upsert(corporate_actions.split_updates(_action_responses(spark, data_dir)))
     return store[SPLITS].read()
 
 

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.models import clusters, large_moves, market, outliers, peers, volatility
+from tapehouse.models import clusters, greeks, large_moves, market, outliers, peers, signals, volatility
+from tapehouse.plans.analytics import adjust_for_splits
 from tapehouse.plans.defaults import THIS_YEAR_START
 from tapehouse.sources.tables import read_table, read_tables
 
@@ -39,6 +40,16 @@ def fit_volatility_smile(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility.fit_smile(read_table(spark, data_dir, "option_quotes"))
 
 
+def option_greeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each option's daily sensitivities to its stock's price, to volatility and to time."""
+    return greeks.option_greeks(*read_tables(spark, data_dir, "option_quotes", "daily_bars"))
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential averages, MACD, relative strength and drawdown at every adjusted close."""
+    return signals.chart_signals(adjust_for_splits(spark, data_dir))
+
+
 def cluster_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight classes of tickers with similar volatility, liquidity and price level."""
     return clusters.cluster_tickers(read_table(spark, data_dir, "daily_bars"))

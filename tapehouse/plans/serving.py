@@ -1,11 +1,12 @@
 """Publishing snapshots and answering callers' requests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.clock import market_date
+from tapehouse.jobs import loads, lookups, publish
 from tapehouse.operators import prices, quota, returns, snapshots, trading_calendar
 from tapehouse.plans.analytics import adjust_for_splits
 from tapehouse.plans.defaults import AS_OF, scratch_store
@@ -25,6 +26,10 @@ def _requests(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
     return read_table(spark, data_dir, "price_requests").select("request_id", *columns).distinct()
 
 
+def _from_date() -> Column:
+    return F.coalesce("start_date", market_date("ts")).alias("from_date")
+
+
 def publish_price_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each ticker's latest bar as a published JSON value, and decoded from it."""
     published = _published(snapshots.price_snapshots(read_table(spark, data_dir, "daily_bars"), as_of))
@@ -57,6 +62,22 @@ def read_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return found.select("ticker", "cache_key", *[f"content.{name}" for name in ("date", *BAR_VALUES)])
 
 
+def serve_snapshots_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """All four kinds of snapshot, read at once and again when the market statistics and the prices run out."""
+    store = scratch_store(spark, data_dir)
+    publish.publish(store, read_table(spark, data_dir, "option_quotes"), as_of)
+    delays = 0, snapshots.MARKET_STATS.ttl_seconds, snapshots.PRICES.ttl_seconds
+    return publish.read(store, *(as_of + timedelta(seconds=delay) for delay in delays))
+
+
+def live_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Once the arriving bars are loaded, 30 days of prices and dividends for each ticker and day asked about."""
+    store = scratch_store(spark, data_dir)
+    loads.upsert_bars(store, read_table(spark, data_dir, "bar_arrivals"))
+    requests = read_table(spark, data_dir, "price_requests")
+    return lookups.recent_history(store, requests.withColumn("as_of", market_date("ts")))
+
+
 def read_price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request answered from the price snapshot as it stood at that moment."""
     return snapshots.replay_price_lookups(*read_tables(spark, data_dir, "price_requests", "bar_arrivals"))
@@ -74,7 +95,7 @@ def period_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first trading day after each request's start date, or else after the day it was made."""
-    requests = _requests(spark, data_dir, F.coalesce("start_date", market_date("ts")).alias("from_date"))
+    requests = _requests(spark, data_dir, _from_date())
     return trading_calendar.next_trading_day(requests, read_table(spark, data_dir, "market_calendar"), "from_date")
 
 
@@ -85,6 +106,14 @@ def trading_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.drop("start_date", "end_date")
 
 
+def listed_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's next trading day and the trading days of its period, when only days listed as open count."""
+    calendar = read_table(spark, data_dir, "market_calendar")
+    requests = _requests(spark, data_dir, _from_date(), "start_date", "end_date")
+    following = trading_calendar.next_trading_day(requests, calendar, "from_date", listed_only=True)
+    return trading_calendar.trading_days_between(following, calendar, listed_only=True).drop("start_date", "end_date")
+
+
 def request_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log replayed against the quota: each request's number in its session, and whether it is allowed."""
     return quota.number_requests(read_table(spark, data_dir, "price_requests"))

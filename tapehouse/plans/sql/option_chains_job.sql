@@ -13,7 +13,7 @@ WITH typed AS (
 ), admitted AS (
     SELECT * FROM typed
     QUALIFY bool_and(coalesce(
-        ask >= bid AND strike >= 0.01 AND expiration >= run_day
+        length(ticker) <= 10 AND ask >= bid AND strike >= 0.01 AND expiration >= run_day
         AND given = list_count([last, volume, open_interest, implied_volatility]), false)) OVER (PARTITION BY batch_id)
 )
 SELECT ticker, expiration, strike, option_type, quoted_at, bid, ask, last, volume, open_interest, implied_volatility

@@ -1,3 +1,3 @@
-WITH arrivals AS (SELECT * FROM bar_arrivals QUALIFY max(length(ticker)) OVER (PARTITION BY batch_id) <= 10),
+WITH arrivals AS (SELECT * FROM bar_arrivals),
 updates AS (SELECT *, arrival_id AS delivery FROM $sound_batches)
 SELECT * FROM $merged_bars

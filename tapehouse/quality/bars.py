@@ -9,7 +9,7 @@ from tapehouse.functions.clock import market_date
 from tapehouse.functions.prices import moved_beyond
 from tapehouse.operators.median import exact_median
 from tapehouse.operators.rows import join_skewed
-from tapehouse.quality.rules import Rule, check_columns, error, findings, warning
+from tapehouse.quality.rules import Rule, check_columns, error, findings, overlong_ticker, verdicts, warning
 from tapehouse.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
 
 DATASET = "daily bars"
@@ -62,3 +62,8 @@ def validate_bars(arrivals: DataFrame, extra_rules: Sequence[Rule] = (), keys: S
     bars, schema_problems = check_columns(arrivals, BAR_COLUMNS)
     by_row = findings(bars, [*schema_problems, *_row_rules(arrivals.columns), *extra_rules], "run_at")
     return by_row.union(_low_volume_findings(bars)).union(_duplicate_findings(bars, keys))
+
+
+def judge_for_loading(arrivals: DataFrame) -> DataFrame:
+    """The verdict on each batch that is to enter the bar table, where an overlong ticker is an error too."""
+    return verdicts(validate_bars(arrivals, [overlong_ticker()]), DATASET)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapehouse.functions.parsing import nan_to_null
+from tapehouse.functions.parsing import finite, nan_to_null
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,10 @@ def is_floating(kind: T.DataType) -> bool:
 def cast_value(source: T.StructField, kind: T.DataType) -> Column:
     """A column in another type, rounded half up. NaN and values that do not fit become null."""
     value = nan_to_null(source.name) if is_floating(source.dataType) else F.col(source.name)
+    if isinstance(source.dataType, T.StringType) and isinstance(kind, T.IntegralType):
+        value = value.try_cast("decimal(38,0)")
+    if isinstance(source.dataType, T.StringType) and is_floating(kind):
+        value = finite(value.try_cast(kind))
     drops_fraction = isinstance(source.dataType, T.FractionalType) and isinstance(kind, T.IntegralType)
     return (F.round(value) if drops_fraction else value).try_cast(kind)
 

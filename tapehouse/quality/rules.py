@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tapehouse.functions.parsing import nan_to_null
 from tapehouse.operators.rows import join_skewed
 from tapehouse.quality.constraints import is_floating
+from tapehouse.schemas import MAX_TICKER_LENGTH
 
 ERROR = "error"
 WARNING = "warning"
@@ -43,6 +44,11 @@ def warning(name: str, broken: Column | str, tolerance_pct: float = 0) -> Rule:
     return Rule(name, WARNING, _count(broken), tolerance_pct)
 
 
+def overlong_ticker() -> Rule:
+    """The error rule for tickers that the stored tables do not take."""
+    return error("ticker_length", f"length(ticker) > {MAX_TICKER_LENGTH}")
+
+
 def _family(kind: T.DataType) -> type:
     return next((family for family in (T.IntegralType, T.FractionalType) if isinstance(kind, family)), type(kind))
 

@@ -14,7 +14,9 @@ ADJUSTED_PRICE = T.DecimalType(18, 4)
 SPLIT_RATIO = T.DecimalType(10, 6)
 VOLATILITY = T.DecimalType(8, 6)
 INDICATOR_VALUE = T.DecimalType(18, 6)
-METRIC_VALUE = T.DecimalType(18, 4)
+REPORTED_VALUE = T.DecimalType(18, 4)
+# Wide enough for any metric of bars, even the mean of the greatest volumes.
+METRIC_VALUE = T.DecimalType(24, 4)
 NAMES = T.ArrayType(TEXT)
 
 BAR_KEY = ("ticker", "date")
@@ -75,7 +77,7 @@ INPUT_SCHEMAS = {
         warning_count=INT,
     ),
     "metric_history": schema_of(
-        metric_id=LONG, date=DATE, metric_name=TEXT, metric_value=METRIC_VALUE, metadata=TEXT, created_at=INSTANT
+        metric_id=LONG, date=DATE, metric_name=TEXT, metric_value=REPORTED_VALUE, metadata=TEXT, created_at=INSTANT
     ),
     "price_requests": schema_of(
         request_id=LONG, identifier=TEXT, ts=INSTANT, ticker=TEXT, start_date=DATE, end_date=DATE

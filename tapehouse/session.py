@@ -83,9 +83,8 @@ def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
         files.delete(location, True)
 
 
-def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run independent writes at once, so that they share the executors. All end before any failure is raised."""
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes at once, and return their results. All end before any failure is raised."""
     with ThreadPoolExecutor(len(writes)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    return [write.result() for write in running]

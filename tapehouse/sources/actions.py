@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapehouse.functions.clock import utc_date
-from tapehouse.functions.parsing import finite, has_json_key, json_entries, parse_instant, parse_json, parse_number
+from tapehouse.functions.parsing import (
+    finite,
+    has_json_key,
+    json_entries,
+    numbers_as_text,
+    parse_instant,
+    parse_json,
+    parse_number,
+)
 from tapehouse.functions.prices import percent
 from tapehouse.operators.rows import computed_once
 from tapehouse.schemas import DOUBLE, PRICE, SPLIT_RATIO, TEXT, schema_of
@@ -24,13 +32,13 @@ def _entries(history: Column, action_type: str) -> Column:
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
-    """One row per response with its raw `entries`. It is `readable` if it has a dividends or a splits key."""
+    """One row per delivery with its raw `entries`. It is `readable` if it has a dividends or a splits key."""
     text, response = F.col("payload"), F.col("response")
     has_history = has_json_key(text, response, "dividends") | has_json_key(text, response, "splits")
     entries = F.concat(_entries(response["dividends"], "dividend"), _entries(response["splits"], "split"))
     return (
         feed(payloads, FEED)
-        .withColumn("response", parse_json(text, _RESPONSE))
+        .withColumn("response", parse_json(numbers_as_text(text), _RESPONSE))
         .select(
             "payload_id",
             "batch_id",
@@ -67,7 +75,8 @@ def failure_rates(responses: DataFrame, max_failure_pct: float = MAX_FAILURE_PCT
 def recent_actions(responses: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """One row per action from `days` before its run on, announced ones included.
 
-    The measure that does not apply to an action is 0: a dividend's `split_ratio`, a split's `amount`.
+    The measure that does not apply to an action is 0: a dividend's `split_ratio`, a split's `amount`. Both are
+    doubles; `value` keeps the number as it was written.
     """
     value = finite(parse_number(F.col("value"), DOUBLE))
     is_dividend = F.col("action_type") == "dividend"
@@ -81,6 +90,7 @@ def recent_actions(responses: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
             "effective_at",
             "ticker",
             "action_type",
+            "value",
             utc_date("effective_at").alias("ex_date"),
             F.when(is_dividend, value).otherwise(0.0).alias("amount"),
             F.when(is_dividend, 0.0).otherwise(value).alias("split_ratio"),
@@ -93,7 +103,7 @@ def recent_actions(responses: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 def loadable(actions: DataFrame) -> DataFrame:
     """The actions with a positive measure that its table can hold, rounded to its type. The other measure is null."""
     stored_types = {"amount": PRICE, "split_ratio": SPLIT_RATIO}
-    measures = {name: F.when(F.col(name) > 0, F.col(name).try_cast(kind)) for name, kind in stored_types.items()}
+    measures = {name: F.when(F.col(name) > 0, F.col("value").try_cast(kind)) for name, kind in stored_types.items()}
     return actions.withColumns(measures).dropna(how="all", subset=list(measures))
 
 

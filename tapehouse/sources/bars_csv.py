@@ -10,7 +10,7 @@ from tapehouse.functions.clock import market_date
 from tapehouse.functions.parsing import is_number, is_whole_number, parse_date, parse_number, parse_whole_number
 from tapehouse.operators.rows import computed_once, last_per
 from tapehouse.schemas import BAR_PRICES, BAR_VALUES, PRICE
-from tapehouse.sources.tables import feed
+from tapehouse.sources.tables import distinct_responses
 
 FEED = "bars_csv"
 COLUMNS = ("date", *BAR_VALUES)
@@ -22,7 +22,7 @@ def _files(payloads: DataFrame) -> DataFrame:
     lines = F.col("lines")
     positions = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in COLUMNS]
     return (
-        feed(payloads, FEED)
+        distinct_responses(payloads, FEED)
         .withColumn("lines", F.split(F.coalesce("payload", F.lit("")), r"\r\n?|\n"))
         .withColumn("header", F.split(F.lower(lines[0]), ","))
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tapehouse.functions.parsing import has_json_key, is_number, is_whole_number, json_entries, parse_date, parse_json
 from tapehouse.functions.prices import percent
 from tapehouse.schemas import BAR_COLUMNS, BAR_PRICES, BAR_VALUES, TEXT, schema_of
-from tapehouse.sources.tables import feed
+from tapehouse.sources.tables import distinct_responses, feed
 
 FEED = "bars_json"
 
@@ -47,7 +47,7 @@ def _fits(bar: Column) -> Column:
 
 
 def _responses(payloads: DataFrame) -> DataFrame:
-    """One row per response with its `status` and, if that is ok, its raw `entries`."""
+    """One row per delivery with its `status` and, if that is ok, its raw `entries`."""
     text, response, entries = F.col("payload"), F.col("response"), F.col("entries")
     has_error = response[ERROR_KEY].isNotNull()
     status = (
@@ -68,7 +68,7 @@ def _responses(payloads: DataFrame) -> DataFrame:
 
 def classify(payloads: DataFrame) -> DataFrame:
     """The status of each response: ok, throttled, vendor_error, bad_format or failed."""
-    return _responses(payloads).select("payload_id", "batch_id", "ticker", "status")
+    return _responses(payloads).select("payload_id", "batch_id", "ticker", "status").distinct()
 
 
 def parse_bars(payloads: DataFrame, keep_oversized: bool = False) -> DataFrame:
@@ -77,7 +77,7 @@ def parse_bars(payloads: DataFrame, keep_oversized: bool = False) -> DataFrame:
     A number too large for its column spoils the response too. With `keep_oversized` it becomes null
     instead, so that a quality gate further on sees the bar and can fail its batch.
     """
-    responses = _responses(payloads).withColumn("bars", F.transform("entries", _typed_bar))
+    responses = _responses(distinct_responses(payloads, FEED)).withColumn("bars", F.transform("entries", _typed_bar))
     usable = F.col("bars").isNotNull() if keep_oversized else F.forall("bars", _fits)
     # A `where` here would be pushed below the parsing, and repeat it.
     return responses.select(*_ENVELOPE, F.inline(F.when(usable, F.col("bars"))))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tapehouse.functions.clock import utc_date
 from tapehouse.functions.parsing import json_entries, parse_date, parse_json, parse_number, parse_whole_number
 from tapehouse.schemas import INDICATOR_VALUE, TEXT, schema_of
-from tapehouse.sources.tables import feed
+from tapehouse.sources.tables import distinct_responses
 
 SERIES_FEED = "series"
 VOLATILITY_FEED = "volatility"
@@ -49,7 +49,7 @@ def economic_series(payloads: DataFrame) -> DataFrame:
     parts = F.coalesce(exact_parts, parse_json(text, T.MapType(TEXT, TEXT)))
     one_by_one = F.transform_values(parts, lambda _, part: parse_json(part, _READINGS))
     return (
-        feed(payloads, SERIES_FEED)
+        distinct_responses(payloads, SERIES_FEED)
         .withColumn("response", F.coalesce(parse_json(text, T.MapType(TEXT, _READINGS)), one_by_one))
         .withColumn("entries", json_entries(F.col("response")))
         .select(*_ENVELOPE, F.inline_outer("entries").alias("indicator_code", "readings"))
@@ -60,7 +60,7 @@ def economic_series(payloads: DataFrame) -> DataFrame:
 def volatility_series(payloads: DataFrame) -> DataFrame:
     """One row per response, with the index's closes as its `observations`."""
     return (
-        feed(payloads, VOLATILITY_FEED)
+        distinct_responses(payloads, VOLATILITY_FEED)
         .withColumn("response", parse_json(F.col("payload"), schema_of(Close=_READINGS)))
         .select(
             *_ENVELOPE,

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapehouse.functions.parsing import finite, parse_date, parse_json
+from tapehouse.functions.parsing import is_number, numbers_as_text, parse_date, parse_json_noting_misfits
 from tapehouse.quality.constraints import cast_value
-from tapehouse.schemas import DOUBLE, OPTION_COLUMNS, QUOTE_COLUMNS, TEXT, schema_of
-from tapehouse.sources.tables import feed
+from tapehouse.schemas import OPTION_COLUMNS, QUOTE_COLUMNS, TEXT, schema_of
+from tapehouse.sources.tables import distinct_responses
 
 FEED = "option_chain"
 NEAREST_EXPIRATIONS = 3
@@ -23,8 +23,22 @@ FIELDS = {
     "implied_volatility": "impliedVolatility",
 }
 
-_QUOTES = T.ArrayType(schema_of(**dict.fromkeys(FIELDS.values(), DOUBLE)))
-_CHAIN = T.ArrayType(schema_of(expiration=TEXT, calls=_QUOTES, puts=_QUOTES))
+_QUOTE = schema_of(**dict.fromkeys(FIELDS.values(), TEXT))
+
+
+def _listing_of(quote: T.DataType) -> T.StructType:
+    return schema_of(expiration=TEXT, calls=T.ArrayType(quote), puts=T.ArrayType(quote))
+
+
+def _element_by_element(text: Column) -> Column:
+    """A chain taken apart level by level, so that a stray listing or quote costs only itself."""
+
+    def with_quotes(listing: Column) -> Column:
+        sides = (F.transform(listing[side], lambda quote: F.from_json(quote, _QUOTE)) for side in ("calls", "puts"))
+        return F.struct(listing["expiration"], *sides).cast(_listing_of(_QUOTE))
+
+    listings = F.transform(F.from_json(text, T.ArrayType(TEXT)), lambda part: F.from_json(part, _listing_of(TEXT)))
+    return F.transform(listings, with_quotes)
 
 
 def _side(option_type: str, quotes: Column) -> Column:
@@ -34,15 +48,18 @@ def _side(option_type: str, quotes: Column) -> Column:
 def listed_quotes(payloads: DataFrame, expirations: int = NEAREST_EXPIRATIONS) -> DataFrame:
     """The quotes with a bid and an ask of each response's earliest expirations.
 
-    Numbers are not yet cut to any stored type, so oversized ones can still be told from missing ones.
+    Numbers are still text, with every digit as written, so oversized ones can be told from missing ones.
     `position` rises in the order in which a response lists an option.
     """
+    text, numbers = numbers_as_text(F.col("payload")), {name: F.col("quote")[field] for name, field in FIELDS.items()}
+    chain = F.when(F.col("parsed.misfit").isNull(), F.col("parsed.document")).otherwise(_element_by_element(text))
     listed = F.array_compact(F.transform("chain.expiration", parse_date))
     nearest = F.filter("chain", lambda listing: F.array_contains("earliest", parse_date(listing["expiration"])))
     sides = F.array(_side("call", F.col("listing.calls")), _side("put", F.col("listing.puts")))
     return (
-        feed(payloads, FEED)
-        .withColumn("chain", parse_json(F.col("payload"), _CHAIN))
+        distinct_responses(payloads, FEED)
+        .withColumn("parsed", parse_json_noting_misfits(text, T.ArrayType(_listing_of(_QUOTE))))
+        .withColumn("chain", chain)
         .withColumn("earliest", F.slice(F.sort_array(F.array_distinct(listed)), 1, expirations))
         .select("*", F.posexplode(nearest).alias("listing_number", "listing"))
         .withColumn("expiration", F.col("listing.expiration").cast("date"))
@@ -56,7 +73,7 @@ def listed_quotes(payloads: DataFrame, expirations: int = NEAREST_EXPIRATIONS) -
             "expiration",
             "option_type",
             F.col("run_at").alias("quoted_at"),
-            *[finite(F.col("quote")[field]).alias(name) for name, field in FIELDS.items()],
+            *[F.when(is_number(number), number).alias(name) for name, number in numbers.items()],
         )
         .dropna(subset=["bid", "ask"])
     )

@@ -1,5 +1,7 @@
 """The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,26 @@ from tapehouse.functions.clock import between_times
 from tapehouse.schemas import INPUT_SCHEMAS
 
 
+@dataclass(frozen=True)
+class LiveData:
+    """A data folder in which some input `tables` are replaced by newer ones. It stands in for a folder's path."""
+
+    folder: str
+    tables: Mapping[str, DataFrame]
+
+    def __str__(self) -> str:
+        return self.folder
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | LiveData, name: str) -> DataFrame:
     """An input table, with its declared schema."""
+    if isinstance(data_dir, LiveData) and name in data_dir.tables:
+        return data_dir.tables[name]
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -65,5 +80,10 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed(payloads: DataFrame, name: str) -> DataFrame:
-    """The responses of one feed, each once, so that a response delivered twice is not parsed twice."""
-    return payloads.where(F.col("feed") == name).dropDuplicates(["payload_id"])
+    """The responses of one feed as delivered, some perhaps twice."""
+    return payloads.where(F.col("feed") == name)
+
+
+def distinct_responses(payloads: DataFrame, name: str) -> DataFrame:
+    """The responses of one feed, each once. This shuffles their text, so it is only for where repeats would count."""
+    return feed(payloads, name).dropDuplicates(["payload_id"])

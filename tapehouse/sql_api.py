@@ -9,6 +9,7 @@ from tapehouse.operators.health import health_summary
 from tapehouse.operators.splits import adjust_for_splits
 from tapehouse.storage import catalog
 from tapehouse.storage.store import Store
+from tapehouse.storage.table import Table
 
 _LATEST_PRICE = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_latest_price(symbol STRING)
@@ -65,9 +66,18 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def open_store(store: Store) -> None:
-    """Offer a store's tables as they are now, with all views and functions and its `v_health_summary`."""
+    """Offer a store's tables as they are now, with all views and functions and its `v_health_summary`.
+
+    Each table shows its partition column too, such as `month` or `day`. A filter on it opens only those folders.
+    """
     specs = (*catalog.INHERITED, catalog.QUOTES, catalog.SNAPSHOTS, catalog.CHAIN_SNAPSHOTS)
-    register_tables({spec.name: store[spec].read() for spec in specs})
+    register_tables({spec.name: store[spec].read(with_partition=True) for spec in specs})
     log, metrics = store.quality_log(), store.metric_history()
     register_tables({"quality_log": log, "metric_history": metrics, "v_health_summary": health_summary(metrics, log)})
     register_functions(store.spark)
+    register_tables({"v_top_movers": prices.top_movers(_newest_month(store[catalog.BARS]))})
+
+
+def _newest_month(bars: Table) -> DataFrame:
+    months = (bars.rows_in({month}) for month in sorted(bars.partitions(), reverse=True))
+    return next((rows for rows in months if not rows.isEmpty()), bars.read())

@@ -25,7 +25,7 @@ from tapehouse.schemas import (
     VOLATILITY,
     schema_of,
 )
-from tapehouse.storage.spec import ONE_FOLDER, ByLabel, ByPeriod, TableSpec
+from tapehouse.storage.spec import ONE_FOLDER, ByLabel, ByMonthAndTicker, ByPeriod, TableSpec
 
 _TICKER_LENGTH = {"ticker": MAX_TICKER_LENGTH}
 
@@ -44,7 +44,7 @@ ADJUSTED_BARS = TableSpec(
     "adjusted_bars",
     schema_of(**BAR_COLUMNS | dict.fromkeys(BAR_PRICES, ADJUSTED_PRICE), adjusted_for_splits=FLAG),
     keys=BAR_KEY,
-    layout=ByPeriod("month", "date"),
+    layout=ByMonthAndTicker("month_bucket", "date", buckets=8),
 )
 
 QUOTES = TableSpec(

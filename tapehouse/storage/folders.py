@@ -1,4 +1,9 @@
-"""Looking at folders and leaving marker files, on whatever file system Spark is configured for."""
+"""Folders and marker files, on whatever file system Spark is configured for."""
+
+import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +26,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
 
 
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the names in a folder. Spark names each file after its write, so any write changes it."""
+    return hashlib.sha256("/".join(sorted(names_in(spark, folder))).encode()).hexdigest()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     files, location = locate(spark, pattern)
@@ -31,3 +41,20 @@ def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     files, location = locate(spark, path)
     files.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file an unused path on the same file system."""
+    (files, source), (_, destination) = locate(spark, path), locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if not files.rename(source, destination):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that is removed when the block succeeds. After a failure it stays, for a rerun to look into."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    yield path
+    files, location = locate(spark, path)
+    files.delete(location, True)

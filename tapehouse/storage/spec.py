@@ -1,13 +1,14 @@
 """What a stored table holds, and how it is laid out in folders."""
 
 from dataclasses import dataclass, field
+from datetime import UTC, date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapehouse.functions.clock import utc_date
-from tapehouse.operators.merge import BOOKKEEPING
+from tapehouse.functions.clock import between_dates, between_times, utc_date
+from tapehouse.operators.merge import bookkeeping
 from tapehouse.quality.constraints import Constraints, conform
 from tapehouse.schemas import DATE, TEXT
 
@@ -32,6 +33,38 @@ class ByPeriod:
         """The folder of a row."""
         return self.period(self.day(schema))
 
+    def start(self) -> Column:
+        """The first date of the period of a stored row's folder."""
+        return F.col(self.name)
+
+    def within(self, schema: T.StructType, first: date | None, last: date | None) -> Column:
+        """Whether a stored row lies from `first` to `last`, in a form that prunes both folders and row groups."""
+        source, is_date = F.col(self.source), schema[self.source].dataType == DATE
+        rows = between_dates(source, first, last) if is_date else between_times(source, first, last, UTC)
+        wanted = rows & between_dates(self.start(), None, last)
+        return wanted if first is None else wanted & (self.start() >= self.period(F.lit(first)))
+
+
+@dataclass(frozen=True)
+class ByMonthAndTicker(ByPeriod):
+    """Folders named like `2026-03-01_5`, for a month and a hash bucket, so a change to one ticker spares the rest."""
+
+    buckets: int
+    kind = TEXT
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash("ticker"), F.lit(self.buckets)).cast(TEXT)
+
+    def period(self, day: Column) -> Column:
+        return F.trunc(day, "month")
+
+    def value(self, schema: T.StructType) -> Column:
+        return F.concat_ws("_", super().value(schema), self.bucket())
+
+    def start(self) -> Column:
+        return F.substring_index(self.name, "_", 1).cast(DATE)
+
 
 @dataclass(frozen=True)
 class ByLabel:
@@ -68,7 +101,7 @@ class TableSpec:
     @property
     def stored_schema(self) -> T.StructType:
         """The columns in the files."""
-        return T.StructType([*self.schema, *(BOOKKEEPING if self.replaced else ())])
+        return T.StructType([*self.schema, *(bookkeeping(self.schema, self.replaced) if self.replaced else ())])
 
     def partition(self) -> Column:
         """The partition column of a row."""

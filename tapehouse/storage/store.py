@@ -1,9 +1,14 @@
 """All tables under one root folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.sources.tables import read_table, table_path
+from tapehouse.functions.clock import between_times
+from tapehouse.sources.tables import LiveData, read_table, table_path
 from tapehouse.storage import catalog, folders
 from tapehouse.storage.spec import TableSpec
 from tapehouse.storage.table import Table
@@ -26,31 +31,60 @@ class Store:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec, self._input(spec.name) if spec in catalog.INHERITED else None)
 
-    def log_verdicts(self, job: str, verdicts: DataFrame) -> None:
-        """Record one verdict per batch of a job, in place of any earlier verdict on that batch."""
+    def log_verdicts(self, job: str, verdicts: DataFrame, first: date | None = None, last: date | None = None) -> None:
+        """Record one verdict per batch of a job, in place of any earlier verdict on that batch.
+
+        A batch that has grown since is judged at a later time, so its old verdict may lie in another month.
+        Given the UTC dates that the batches span, only their months are searched.
+        """
         log = self[catalog.VERDICTS]
         log.recover()
         keyed = verdicts.withColumns({"dag_id": F.lit(job), "run_id": F.col("batch_id").cast("string")})
         entries = keyed.withColumnsRenamed(_LOGGED_AS).selectExpr(*log.spec.schema.names)
-        # A batch that has grown since is judged at a later time, so its old verdict may lie in another month.
-        log.substitute(log.read().join(entries, list(log.spec.keys), "left_semi"), entries)
+        log.substitute(log.read(first, last).join(entries, list(log.spec.keys), "left_semi"), entries)
 
-    def verdicts(self, job: str) -> DataFrame:
-        """The recorded verdicts of a job, in the form in which they were logged."""
-        entries = self[catalog.VERDICTS].read().where(F.col("dag_id") == job)
+    def verdicts(self, job: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The recorded verdicts of a job on some UTC dates, in the form in which they were logged."""
+        entries = self[catalog.VERDICTS].read(first, last).where(F.col("dag_id") == job)
         restored = entries.withColumnsRenamed({logged: name for name, logged in _LOGGED_AS.items()})
         return restored.selectExpr("bigint(run_id) AS batch_id", "* EXCEPT (dag_id, run_id)")
 
-    def quality_log(self) -> DataFrame:
-        """The verdicts of all jobs of this store, after those logged before it."""
-        return self._continuing("quality_log", catalog.VERDICTS)
+    def quality_log(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The verdicts of all jobs of this store on some UTC dates, after those logged before it."""
+        logged = self._continuing("quality_log", self[catalog.VERDICTS].read(first, last))
+        return logged.where(between_times(F.col("validation_timestamp"), first, last, UTC))
 
     def metric_history(self) -> DataFrame:
         """The metrics of this store, after those reported before it."""
-        return self._continuing("metric_history", catalog.METRICS)
+        return self._continuing("metric_history", self[catalog.METRICS].read())
+
+    def with_landed(self, payloads: DataFrame) -> DataFrame:
+        """Some responses together with all that have landed in the data folder, so perhaps twice."""
+        return self._continuing("feed_payloads", payloads)
+
+    def as_input(self) -> LiveData:
+        """What a ready-made query takes in place of the data folder, to see the tables that the jobs have loaded."""
+        tables = {spec.name: self[spec].read() for spec in catalog.INHERITED}
+        tables |= {"quality_log": self.quality_log(), "metric_history": self.metric_history()}
+        return LiveData(self._data_dir, tables)
+
+    @contextmanager
+    def changes(self, reader: TableSpec, *sources: TableSpec) -> Iterator[set[str]]:
+        """The partitions of `sources` that were written since `reader` last got to the end of such a block."""
+        unseen = {}
+        for table in (self[spec] for spec in sources):
+            table.recover()
+            for partition, folder in table.partitions().items():
+                marker = f"{self[reader].path}/_derived_from/{folders.listing_digest(self.spark, folder)}-{partition}"
+                if not folders.exists(self.spark, marker):
+                    unseen[marker] = partition
+        self[reader].recover()
+        yield set(unseen.values())
+        for marker in unseen:
+            folders.mark(self.spark, marker)
 
-    def _continuing(self, name: str, spec: TableSpec) -> DataFrame:
-        own, earlier = self[spec].read(), self._input(name)
+    def _continuing(self, name: str, own: DataFrame) -> DataFrame:
+        earlier = self._input(name)
         return own if earlier is None else earlier.unionByName(own, allowMissingColumns=True)
 
     def _input(self, name: str) -> DataFrame | None:

@@ -1,34 +1,27 @@
-"""A keyed table as a folder of Parquet partitions.
+"""A keyed table as a folder of Parquet partitions, which any Parquet reader can read.
 
 A write reads the partitions that its rows fall in, merges as a DataFrame, and hands the result to
-Spark's dynamic partition overwrite; rows that change no stored row are simply appended. Either way Spark
-publishes files only after all tasks have succeeded, so a lost executor changes nothing, and other
+Spark's dynamic partition overwrite; rows that change no stored row are simply appended. Other
 partitions are neither read nor written.
 
-A table takes one writer at a time, and the swap is not atomic across partitions. Every write is
-idempotent instead: after a stop, run it again.
+A table takes one writer at a time, and the swap is not atomic across partitions. So the merged rows are
+first kept in the table's `_pending` folder, and every write is idempotent: after a stop, run it again.
 """
 
-import random
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapehouse.functions.clock import between_dates
 from tapehouse.operators import merge
 from tapehouse.quality.constraints import with_defaults
-from tapehouse.schemas import FLAG, extended
+from tapehouse.schemas import extended
 from tapehouse.session import staged
 from tapehouse.storage import folders
 from tapehouse.storage.spec import TableSpec
 
-_CREATED = "_CREATED"
-_REPLAYED = "_REPLAYED"
-_PLACEHOLDER = "is_placeholder"
-
 # Enough that the partitions of one write seldom share a slot. It does not limit the number of tasks.
 _SHUFFLE_SLOTS = 512
 
@@ -52,42 +45,70 @@ class Table:
         self._initial = initial
         self._folder_column = spec.layout.name
 
-    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+    def read(self, first: date | None = None, last: date | None = None, with_partition: bool = False) -> DataFrame:
         """The rows as they are now; read again after a write. Given dates, only their folders are opened."""
-        rows, layout = self._scan(), self.spec.layout
-        if first is not None:
-            rows = rows.where(F.col(layout.name) >= layout.period(F.lit(first)))
-        if last is not None:
-            rows = rows.where(F.col(layout.name) <= F.lit(last))
+        rows = self._scan()
         if first or last:
-            rows = rows.where(between_dates(layout.day(self.spec.schema), first, last))
-        return rows.selectExpr(*self.spec.schema.names)
+            rows = rows.where(self.spec.layout.within(self.spec.schema, first, last))
+        return rows.selectExpr(*self.spec.schema.names, *[self._folder_column] * with_partition)
+
+    def is_created(self) -> bool:
+        """Whether the table has been written to."""
+        return folders.exists(self.spark, f"{self.path}/_CREATED")
+
+    def partitions(self) -> dict[str, str]:
+        """The value of each written partition, as text, and its folder."""
+        names = (name.partition("=") for name in folders.names_in(self.spark, self.path))
+        return {value: self._folder(value) for column, _, value in names if column == self._folder_column}
+
+    def rows_in(self, partitions: Set[str]) -> DataFrame:
+        """The rows of some partitions with their bookkeeping, without so much as listing the files of the others."""
+        if not self.is_created():
+            return self._scan().where(F.col(self._folder_column).cast("string").isin(*partitions))
+        paths = [path for path in map(self._folder, sorted(partitions)) if folders.exists(self.spark, path)]
+        return self._files(paths)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """For the table's writer: the stored rows, with their bookkeeping, that have one of the `keys`."""
         return self._stored_around(keys).join(keys, list(self.spec.keys), "left_semi")
 
-    def upsert(self, updates: DataFrame) -> None:
+    def upsert(self, updates: DataFrame, gate: str | None = None) -> None:
         """Merge rows that carry a `version`. Columns that they lack take the table's defaults.
 
-        A load that brings only new keys, as the next poll of a day does, costs no more than its own size.
+        A job that may have to `retract` them names itself as their `gate`. A load that brings only new keys, as
+        the next poll of a day does, costs no more than its own size.
         """
-        updates, keys = self._completed(updates, "version"), self.spec.keys
-        stored = self._stored_around(updates)
-        if self._is_created() and not self._share_a_key(stored, updates):
-            self._append(merge.upsert(stored.limit(0), updates, keys, self.spec.replaced))
-        else:
-            self._write(merge.upsert(stored, updates, keys, self.spec.replaced))
+        updates, keys = self._as_updates(updates, gate), self.spec.keys
+        if not self.is_created():
+            self._write(merge.upsert(self._stored_around(updates), updates, keys, self.spec.replaced))
+            return
+        with staged(updates, self.spark) as incoming:
+            stored = self._stored_around(incoming)
+            if self._share_a_key(stored, incoming):
+                self._write(merge.upsert(stored, incoming, keys, self.spec.replaced))
+            else:
+                self._append(merge.upsert(stored.limit(0), incoming, keys, self.spec.replaced))
+
+    def retract(self, gate: str, spoiled: DataFrame, sound: DataFrame) -> None:
+        """Rebuild the keys of a gate's `spoiled` updates from what other writers put there and its `sound` updates."""
+        keys = list(self.spec.keys)
+        touched = self.matching(spoiled)
+        rest = merge.without_gate(touched, gate, spoiled, keys, self.spec.replaced)
+        if self._initial is not None:
+            initial = self._as_stored(self._initial).join(spoiled, keys, "left_semi")
+            rest = rest.unionByName(merge.absent_from(rest, initial, keys).drop(self._folder_column))
+        again = self._as_updates(sound, gate).join(spoiled, keys, "left_semi")
+        self.substitute(touched, merge.upsert(rest, again, keys, self.spec.replaced))
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is new, and leave every stored row as it is. `rows` must hold each key once."""
         if self._is_blank():
             self._write(self._completed(rows))
             return
-        with staged(self._completed(rows)) as incoming:
+        with staged(self._completed(rows), self.spark) as incoming:
             stored = self._stored_around(incoming)
             absent = merge.absent_from(stored, incoming, self.spec.keys)
-            if self._is_created():
+            if self.is_created():
                 self._append(absent)
             else:
                 self._write(stored.unionByName(absent, allowMissingColumns=True))
@@ -101,10 +122,10 @@ class Table:
         with staged(self._completed(rows), self.spark) as incoming:
             self._write(merge.replace_matching(self._stored_around(incoming), incoming, by or self.spec.keys))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Put rows in place of the whole partitions that they fall in."""
+    def replace_partitions(self, rows: DataFrame, partitions: Set[str] = frozenset()) -> None:
+        """Put rows in place of the whole partitions that they fall in. Any other of `partitions` is left empty."""
         self._adopt_initial_rows()
-        self._write(self._completed(rows))
+        self._write(self._completed(rows), partitions)
 
     def substitute(self, old: DataFrame, new: DataFrame) -> None:
         """Take the stored rows `old` out and put `new` in, whichever partitions either lie in."""
@@ -113,33 +134,23 @@ class Table:
             return
         self._adopt_initial_rows()
         with staged(old) as outgoing, staged(new) as incoming:
-            vacated, filled = self._partitions_of(outgoing), self._partitions_of(incoming)
-            kept = self._stored_in(vacated | filled).join(outgoing, list(self.spec.keys), "left_anti")
-            emptied = set() if vacated <= filled else vacated - filled - self._partitions_of(kept)
-            self._write(kept.unionByName(incoming, allowMissingColumns=True), emptied)
+            touched = self._partitions_of(outgoing) | self._partitions_of(incoming)
+            kept = self.rows_in(touched).join(outgoing, list(self.spec.keys), "left_anti")
+            self._write(kept.unionByName(incoming, allowMissingColumns=True), touched)
 
     def recover(self) -> None:
-        """For the table's writer: complete a write whose application died while swapping partitions.
-
-        Spark drops an old partition just before it moves the new one in, so a stop between the two leaves
-        the only copy in its staging folder. A staging folder with a success marker holds whole partitions.
-        """
-        for marker in folders.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            partitions = folders.matching(self.spark, f"{staging}/{self._folder_column}=*")
-            if partitions and not folders.exists(self.spark, f"{staging}/{_REPLAYED}"):
-                self._overwrite(self._files(staging, partitions))
-                folders.mark(self.spark, f"{staging}/{_REPLAYED}")
-
-    def _is_created(self) -> bool:
-        return folders.exists(self.spark, f"{self.path}/{_CREATED}")
+        """For the table's writer: finish a write that was stopped while it swapped partitions."""
+        for name in folders.names_in(self.spark, f"{self.path}/_pending"):
+            pending = f"{self.path}/_pending/{name}"
+            if {"ready", "done"}.intersection(folders.names_in(self.spark, pending)) == {"ready"}:
+                self._swap_in(pending)
 
     def _is_blank(self) -> bool:
         self.recover()
-        return self._initial is None and not self._is_created()
+        return self._initial is None and not self.is_created()
 
     def _adopt_initial_rows(self) -> None:
-        if not self._is_blank() and not self._is_created():
+        if not self._is_blank() and not self.is_created():
             self._write(self._initial)
 
     def _share_a_key(self, stored: DataFrame, updates: DataFrame) -> bool:
@@ -151,59 +162,68 @@ class Table:
         filled = with_defaults(rows, self.spec.schema, self.spec.constraints.defaults)
         return filled.selectExpr(*_casts(filled, self.spec.schema), *extra)
 
+    def _as_updates(self, rows: DataFrame, gate: str | None) -> DataFrame:
+        return self._completed(rows, "version").withColumn("gate", F.lit(gate).cast("string"))
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*_casts(rows, self.spec.stored_schema)).select("*", self.spec.partition())
 
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self._folder_column}={partition}"
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return set(rows.agg(F.collect_set(self.spec.partition()).cast("array<string>")).first()[0])
 
-    def _stored_in(self, partitions: set[str]) -> DataFrame:
-        """The rows of some partitions, without so much as listing the files of the others."""
-        paths = [f"{self.path}/{self._folder_column}={value}" for value in sorted(partitions)]
-        return self._rows_in([path for path in paths if folders.exists(self.spark, path)]).drop(self._folder_column)
-
     def _stored_around(self, rows: DataFrame) -> DataFrame:
         """What a write of `rows` must carry over: their partitions, or all initial rows before the first write."""
         self.recover()
-        if self._is_created():
-            return self._stored_in(self._partitions_of(rows))
-        return self._scan().drop(self._folder_column)
-
-    def _files(self, folder: str, paths: Sequence[str]) -> DataFrame:
-        schema = extended(self.spec.stored_schema, **{_PLACEHOLDER: FLAG, self._folder_column: self.spec.layout.kind})
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        stored = self.rows_in(self._partitions_of(rows)) if self.is_created() else self._scan()
+        return stored.drop(self._folder_column)
 
-    def _rows_in(self, paths: Sequence[str]) -> DataFrame:
+    def _files(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self._as_stored(self.spark.range(0).limit(0))
-        return self._files(self.path, paths).where(f"{_PLACEHOLDER} IS NULL").drop(_PLACEHOLDER)
+        schema = extended(self.spec.stored_schema, **{self._folder_column: self.spec.layout.kind})
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _scan(self) -> DataFrame:
-        if self._is_created():
-            return self._rows_in([self.path])
-        return self._rows_in([]) if self._initial is None else self._as_stored(self._initial)
-
-    def _write(self, rows: DataFrame, emptied: set[str] | None = None) -> None:
-        rows = self._as_stored(rows)
-        if emptied:
-            # Spark leaves a partition alone if nothing is written to it, so it gets one row that reads skip.
-            names = F.lit(sorted(emptied)).cast(T.ArrayType(self.spec.layout.kind))
-            placeholders = self.spark.range(1).select(F.explode(names).alias(self._folder_column))
-            rows = rows.unionByName(placeholders.withColumn(_PLACEHOLDER, F.lit(True)), allowMissingColumns=True)
-        self._overwrite(rows)
+        if self.is_created():
+            return self._files([self.path])
+        return self._files([]) if self._initial is None else self._as_stored(self._initial)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", _SHUFFLE_SLOTS, self._folder_column)
+        balanced = self._as_stored(rows).hint("rebalance", _SHUFFLE_SLOTS, self._folder_column)
         ordered = balanced.sortWithinPartitions(self._folder_column, *self.spec.keys)
         return ordered.write.partitionBy(self._folder_column)
 
+    def _write(self, rows: DataFrame, partitions: Set[str] = frozenset()) -> None:
+        if not self.is_created():
+            self._overwrite(rows)
+            return
+        with folders.working_folder(self.spark, f"{self.path}/_pending") as pending:
+            self._as_stored(rows).write.parquet(f"{pending}/rows")
+            for partition in partitions:
+                folders.mark(self.spark, f"{pending}/partitions/{partition}")
+            folders.mark(self.spark, f"{pending}/ready")
+            self._swap_in(pending)
+
+    def _swap_in(self, pending: str) -> None:
+        rows = self.spark.read.schema(self.spec.stored_schema).parquet(f"{pending}/rows")
+        self._overwrite(rows)
+        # Spark leaves a partition alone if no row is written to it, so an emptied one gets a file without rows.
+        if partitions := set(folders.names_in(self.spark, f"{pending}/partitions")):
+            for emptied in (partitions & self.partitions().keys()) - self._partitions_of(rows):
+                rows.limit(0).write.parquet(self._folder(emptied), mode="overwrite")
+        folders.mark(self.spark, f"{pending}/done")
+
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        folders.mark(self.spark, f"{self.path}/{_CREATED}")
+        folders.mark(self.spark, f"{self.path}/_CREATED")
 
     def _append(self, rows: DataFrame) -> None:
-        # Under the default attempt number, the commit would also publish what a killed append left behind.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(self._as_stored(rows)).option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path, mode="append")
+        """Appending in place would also publish the task files that a killed append left behind."""
+        with folders.working_folder(self.spark, f"{self.path}/_pending") as pending:
+            self._writer(rows).parquet(pending)
+            for file in folders.matching(self.spark, f"{pending}/{self._folder_column}=*/part-*"):
+                folders.move(self.spark, file, "/".join([self.path, *file.split("/")[-2:]]))

@@ -1,25 +1,22 @@
 """Validate arriving batches of bars and merge the passing ones into the bar table.
 
-A batch is judged whole, but nothing tells a stream that a batch is complete: its files may fall into
-several micro-batches. So arrivals are journalled, together with the stored rows they overwrite. When
-more of a known batch arrives, it is judged again from the journal, and if it fails now, what it had
-loaded is taken back. Batches that arrive whole never read the journal.
+A batch is judged whole, but its files may fall into several micro-batches. So arrivals are kept in a journal
+laid out by run day, and each micro-batch passes its batches, as far as they have arrived, through the same gate
+as the batch jobs do. It opens only the days on which those batches ran.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.functions.clock import utc_date
+from tapehouse.jobs.gate import Gate, batches_holding, in_batches
 from tapehouse.jobs.loads import bar_updates
-from tapehouse.operators import merge
-from tapehouse.operators.rows import first_per, join_skewed
-from tapehouse.quality.bars import DATASET, validate_bars
-from tapehouse.quality.constraints import with_defaults
-from tapehouse.quality.rules import error, quality_gate, verdicts
-from tapehouse.schemas import BAR_KEY, INPUT_SCHEMAS, LONG, MAX_TICKER_LENGTH, extended
-from tapehouse.session import staged
+from tapehouse.quality.bars import judge_for_loading
+from tapehouse.schemas import BAR_KEY, DATE, INPUT_SCHEMAS, LONG, schema_of
+from tapehouse.session import side_by_side
 from tapehouse.storage.catalog import BARS
-from tapehouse.storage.spec import ByLabel, TableSpec
+from tapehouse.storage.spec import ONE_FOLDER, ByPeriod, TableSpec
 from tapehouse.storage.store import Store
 from tapehouse.streaming.sink import start_writing
 
@@ -27,51 +24,24 @@ NAME = "bar_upserts"
 SOURCE = "bar_arrivals"
 TABLE = BARS
 
-_BY_EPOCH = ByLabel("micro_batch", "epoch")
-JOURNAL = TableSpec("bar_journal", extended(INPUT_SCHEMAS[SOURCE], epoch=LONG), ("batch_id", "arrival_id"), _BY_EPOCH)
-# For each key that a micro-batch loaded, the row as it stood before; all null if there was none.
-OVERWRITTEN = TableSpec("bars_overwritten", extended(BARS.stored_schema, epoch=LONG), (*BAR_KEY, "epoch"), _BY_EPOCH)
-
-_KEY = list(BAR_KEY)
+JOURNAL = TableSpec("bar_journal", INPUT_SCHEMAS[SOURCE], ("batch_id", "arrival_id"), ByPeriod("day", "run_at"))
+BATCH_DAYS = TableSpec("bar_batch_days", schema_of(batch_id=LONG, day=DATE), ("batch_id", "day"), ONE_FOLDER)
+GATE = Gate(NAME, judge_for_loading, [(BARS, lambda bars: bar_updates(bars, "arrival_id"))])
 
 
 def start(arrivals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Load a stream of arriving bars. No correction is too old, and a late batch never overwrites a newer one."""
-    return start_writing(arrivals, store, NAME, lambda rows, epoch: load_micro_batch(store, rows, epoch), every)
-
-
-def load_micro_batch(store: Store, arrived: DataFrame, epoch: int) -> None:
-    """Journal, validate and load the arrivals of micro-batch number `epoch`."""
-    rows = arrived.withColumn("epoch", F.lit(epoch).cast(LONG))
-    store[JOURNAL].replace_partitions(rows)
-    batches = rows.select("batch_id").distinct()
-    continues_a_batch = not store.verdicts(NAME).join(batches, "batch_id").isEmpty()
-    whole = join_skewed(store[JOURNAL].read(), batches, ["batch_id"]) if continues_a_batch else rows
-
-    too_long = error("ticker_length", f"length(ticker) > {MAX_TICKER_LENGTH}")
-    store.log_verdicts(NAME, verdicts(validate_bars(whole, [too_long]), DATASET))
-    admitted = quality_gate(rows, store.verdicts(NAME))
-    keys = admitted.select(*OVERWRITTEN.keys).distinct()
-    store[OVERWRITTEN].insert_if_absent(keys.join(store[BARS].matching(keys), _KEY, "left"))
-    store[BARS].upsert(bar_updates(admitted, "arrival_id"))
-
-    if continues_a_batch:
-        _take_back(store, whole)
-
-
-def _take_back(store: Store, rejudged: DataFrame) -> None:
-    """Rebuild the keys loaded by failed batches among `rejudged` as if no failed batch had ever loaded.
-
-    A key goes back to its row from before the first failed batch reached it, and the arrivals of passing
-    batches are applied again. Those that the row had already seen change nothing.
-    """
-    judged, journal, overwritten = store.verdicts(NAME), store[JOURNAL].read(), store[OVERWRITTEN].read()
-    failed = judged.where(~F.col("success")).select("batch_id")
-    suspect = rejudged.join(failed, "batch_id").select(_KEY).distinct()
-    failed_rows = journal.join(failed, "batch_id").select(*OVERWRITTEN.keys).distinct()
-    spoiled = overwritten.join(suspect, _KEY).join(failed_rows, list(OVERWRITTEN.keys))
-    with staged(first_per(spoiled, BAR_KEY, "epoch").drop("epoch")) as before:
-        sound = bar_updates(quality_gate(journal, judged).join(before, _KEY, "left_semi"), "arrival_id")
-        updates = with_defaults(sound, BARS.schema, BARS.constraints.defaults)
-        rebuilt = merge.upsert(before.dropna(subset="created_at"), updates, BAR_KEY, BARS.replaced)
-        store[BARS].substitute(before, rebuilt)
+    return start_writing(arrivals, store, NAME, lambda rows, _: load_micro_batch(store, rows), every)
+
+
+def load_micro_batch(store: Store, arrived: DataFrame) -> None:
+    """Journal some arrivals, then judge and load their batches. Doing so again changes nothing."""
+    journal, batch_days = store[JOURNAL], store[BATCH_DAYS]
+    side_by_side(
+        store.spark,
+        lambda: journal.insert_if_absent(arrived.distinct()),
+        lambda: batch_days.insert_if_absent(arrived.select("batch_id", utc_date("run_at").alias("day")).distinct()),
+    )
+    days = in_batches(batch_days.read(), arrived).agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+    whole = in_batches(journal.rows_in(set(days)), arrived)
+    GATE.load(store, whole, history=lambda spoiled: batches_holding(journal.read(), spoiled.select(*BAR_KEY)))

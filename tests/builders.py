@@ -82,6 +82,14 @@ def files_under(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+def damage(folder: str | Path, marker: str) -> None:
+    """Made-up damage: reading any data file whose path holds `marker` will fail."""
+    names = [name for name in files_under(folder) if marker in name]
+    assert names
+    for name in names:
+        Path(folder, name).write_text("not parquet")
+
+
 def bar(ticker, day, price=10, **changes) -> dict:
     """A flat stored bar."""
     prices = dict.fromkeys(("open", "high", "low", "close"), price)

@@ -3,21 +3,20 @@
 import math
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tapehouse.plans.sql import statement
-from tapehouse.schemas import INPUT_SCHEMAS
-from tapehouse.sources.tables import table_path
 
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(text).to_arrow_table()
 
 

@@ -39,6 +39,11 @@ def test_nothing_expected_is_a_collection_rate_of_zero(spark):
     assert (day["collection_rate"], day["tickers_missing"]) == (0, -1)
 
 
+def test_only_null_metrics_are_left_out_of_the_stored_rows(spark):
+    metrics = frame(spark, "date date, avg_volume double, met boolean, rate double", [("2026-01-20", 9e18, True, None)])
+    assert rows(health.metric_rows(metrics), "metric_name", "metric_value") == [("avg_volume", 9e18), ("met", 1)]
+
+
 def test_a_summary_period_holds_eight_dates(spark):
     stored = [(day, f"2026-01-0{day}", "collection_rate", day) for day in range(1, 10)]
     stored.append((0, "2026-01-09", "overall_health_score", None))

@@ -23,11 +23,13 @@ from tests.builders import (
     arrival,
     bar,
     column,
+    damage,
     files_under,
     land,
     moment,
     payload,
     price_response,
+    quote,
     rows,
     series_entry,
 )
@@ -147,6 +149,9 @@ def test_the_universe_follows_the_newest_lists(spark, data_dir, store):
     ]
     with pytest.raises(LookupError):
         universe.run(spark, str(data_dir), store.root, TUESDAY, TUESDAY)
+    land(data_dir, "feed_payloads", [payload(54, "members", "Symbol\n", "broad_index", batch_id=3, run_at=NEXT_RUN_AT)])
+    with pytest.raises(LookupError):
+        cli.main(["universe", "--data", str(data_dir), "--store", store.root])
 
 
 def test_measuring_a_date_again_replaces_only_its_metrics(spark, data_dir, store):
@@ -167,7 +172,7 @@ def test_catching_up_resumes_after_a_stop_and_takes_late_responses(spark, data_d
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(corporate_actions, "upsert_splits", stop)
+        patch.setattr(corporate_actions, "split_updates", stop)
         catch_up.run(spark, str(data_dir), store.root)
     finished = files_under(store[catalog.BARS].path)
     land(data_dir, "feed_payloads", [payload(33, "series", {"UNRATE": {"2026-02-01": 4}})])
@@ -185,7 +190,17 @@ def test_catching_up_resumes_after_a_stop_and_takes_late_responses(spark, data_d
     assert files_under(store[catalog.BARS].path) == finished
     assert column(store[catalog.INDICATORS].read(), "indicator_code") == ["DFF", "DFF", "UNRATE", "VIX"]
     assert column(store[catalog.ADJUSTED_BARS].read(), "close") == [6.5, 12]
-    assert len(set(column(store[catalog.METRICS].read(), "date"))) == 9
+    assert set(column(store[catalog.METRICS].read(), "date")) == {"2026-03-16", "2026-03-17", "2026-03-18"}
+
+    settled = files_under(store.root)
+    catch_up.run(spark, str(data_dir), store.root)
+    assert files_under(store.root) == settled
+
+    checks = rows(store[economic_indicators.SERIES_CHECKS].read())
+    land(data_dir, "feed_payloads", [payload(34, "series", "<html>Bad gateway</html>", batch_id=3)])
+    late = catch_up.run(spark, str(data_dir), store.root).where("job = 'economic_indicators'")
+    assert column(late, "outcome") == ["loaded", "loaded", "skipped"]
+    assert rows(store[economic_indicators.SERIES_CHECKS].read()) == checks
 
 
 def test_the_command_line_loads_asks_and_exports(spark, data_dir, store, tmp_path, capsys):
@@ -200,6 +215,36 @@ def test_the_command_line_loads_asks_and_exports(spark, data_dir, store, tmp_pat
     assert rows(spark.read.parquet(str(tmp_path / "tickers"))) == [("AAA",)]
 
 
+def test_the_command_line_loads_a_day_and_reads_it_back(spark, data_dir, store, tmp_path, capsys):
+    def answer(*arguments: str) -> str:
+        cli.main([*arguments, "--data", str(data_dir), "--store", store.root])
+        return capsys.readouterr().out
+
+    late = dict(run_at="2026-05-04 20:15:00")
+    land(data_dir, "bar_arrivals", [arrival(1, day="2026-05-04", price=77, **late), arrival(2, "BBB", price=88)] * 2)
+    land(data_dir, "option_quotes", [quote(1)])
+    assert "Records loaded: 2" in answer("load", "bar_arrivals")
+    assert "Records loaded: 3" in answer("backfill")
+    assert "Records loaded: 3" in answer("economic-indicators")
+    for question in (["query", "price_history", "--ticker", "AAA"], ["lookup", "AAA"]):
+        shown = answer(*question, "--as-of", "2026-05-04")
+        assert "77.0000" in shown and "BBB" not in shown and "2026-03-13" not in shown
+
+    answer("publish", "--as-of", "2026-05-04T20:20")
+    assert "77.0000" in answer("snapshots", "price:", "--as-of", "2026-05-04T20:34")
+    assert "77.0000" not in answer("snapshots", "price:", "--as-of", "2026-05-04T20:35")
+    assert "Options:AAA:snapshot" in answer("sql", "SELECT cache_key FROM chain_snapshots")
+
+    (tmp_path / "days.csv").write_text("date,is_trading_day\n2026-03-18,true\n2026-05-05,true\n2026-05-05,false\n")
+    assert "Dates added: 1" in answer("calendar", str(tmp_path / "days.csv"))
+    listed = rows(store[catalog.CALENDAR].read(), "date", "is_trading_day", "market")
+    assert listed == [("2026-03-18", False, None), ("2026-05-05", False, "NYSE")]
+
+    damage(store[catalog.BARS].path, "month=2026-03")
+    assert "77.0000" in answer("sql", "SELECT * FROM v_top_movers")
+    assert "77.0000" in answer("sql", "SELECT * FROM daily_bars WHERE month = DATE '2026-05-01'")
+
+
 def test_a_load_and_a_stream_take_turns_on_one_bar_table(spark, data_dir, store):
     folders = ["--data", str(data_dir), "--store", store.root]
     land(data_dir, "bar_arrivals", [arrival(2, price=12, run_at=NEXT_RUN_AT)])

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tapehouse.models import clusters, kernels, large_moves, market, outliers, peers, volatility
+from tapehouse.models import clusters, kernels, large_moves, market, outliers, peers, signals, volatility
+from tapehouse.models.moves import comparable_histories
 from tapehouse.plans import models, quality
 from tapehouse.sources.tables import read_table
 from tests.builders import bar, column, frame, quote, rows
@@ -76,8 +77,63 @@ def test_one_very_long_history_does_not_widen_the_matrices_of_the_others():
     batch = pa.record_batch({"days": [np.arange(n) for n in lengths], "moves": [draw.normal(size=n) for n in lengths]})
     matrices = [kernels.profiles(chunk)[1] for chunk in kernels.chunks([batch])]
     assert max(matrix.size for matrix in matrices) <= 2**21
-    _, shared = kernels.profiles(batch, shared_only=True)
-    assert shared == approx(np.vstack([matrix[:, :100] for matrix in matrices]))
+    shared, names = np.vstack([matrix[:, :100] for matrix in matrices]), [""] * 200
+    columns = [names, names, *batch[:200].columns, *batch[1:].columns]
+    pairs = pa.record_batch(columns, names=["ticker", "peer", "days", "moves", "peer_days", "peer_moves"])
+    assert kernels.pair_cosines(pairs)["similarity"].to_pylist() == approx((shared[:200] * shared[1:]).sum(axis=1))
+
+
+def test_signatures_leave_few_pairs_to_compare_exactly(sample_bars):
+    histories = comparable_histories(sample_bars)
+    pairs = peers.promising_pairs(histories, 5, 0.6, peers.MISS_RATE, peers.BUCKET_SIZE, 0)
+    assert 0 < pairs.count() < 0.1 * math.comb(histories.count(), 2)
+
+
+def test_the_vectorised_normal_distribution_is_accurate_far_into_the_tails():
+    x = np.linspace(-36, 9, 4001)
+    assert kernels.normal_cdf(x) == approx([math.erfc(-v / math.sqrt(2)) / 2 for v in x], rel=1e-11, abs=0)
+    assert kernels.normal_cdf(np.array([-1e9, 1e9])).tolist() == [0, 1]
+
+
+def test_greeks_are_the_derivatives_of_the_option_price(spark, sample_dir):
+    def price(row, spot=0.0, vol=0.0, days=0.0):
+        spot, strike = float(row["spot"]) + spot, float(row["strike"])
+        spread = (row["implied_volatility"] + vol) * math.sqrt(((row["expiration"] - row["date"]).days + days) / 365)
+        d1, cdf = math.log(spot / strike) / spread + spread / 2, statistics.NormalDist().cdf
+        return spot * cdf(d1) - strike * cdf(d1 - spread) + (strike - spot) * (row["option_type"] == "put")
+
+    found, inputs = models.option_greeks(spark, sample_dir).toArrow(), stated_result(sample_dir, "greek_inputs")
+    assert_same_rows(found.select(inputs.column_names), inputs)
+    for row in found.to_pylist():
+        step = float(row["spot"]) * row["implied_volatility"] * 1e-4
+        up, down = price(row, spot=step), price(row, spot=-step)
+        expected = [
+            (up - down) / (2 * step),
+            (up - 2 * price(row) + down) / step**2,
+            (price(row, vol=1e-6) - price(row, vol=-1e-6)) / 2e-4,
+            (price(row, days=-1e-4) - price(row, days=1e-4)) / 2e-4,
+        ]
+        if row["implied_volatility"] > 0.01:
+            assert [row[name] for name in ("delta", "gamma", "vega", "theta")] == approx(expected, rel=1e-5, abs=1e-5)
+
+
+def test_chart_signals_follow_their_recurrences(spark):
+    walk = (20 * np.exp(np.random.default_rng(6).normal(0, 0.03, 60).cumsum())).round(4).tolist()
+    closes = {"WALK": [10, 10, *walk, walk[-1], 5], "ONE": [7], "FLAT": [3, 3, 3], "DOWN": [4, 2]}
+    day = [date(2025, 1, 1) + timedelta(days=2 * i) for i in range(70)]
+    bars = [bar(name, day[i], close) for name in closes for i, close in enumerate(closes[name])]
+    found = rows(signals.chart_signals(frame(spark, "daily_bars", [*bars[::-1], bar("WALK", "2025-01-02", 0)])))
+    expected = []
+    for name, series in sorted(closes.items()):
+        fast, slow, signal, gain, loss = series[0], series[0], 0, 0, 0
+        for i, close in enumerate(series):
+            fast, slow = fast + (close - fast) * 2 / 13, slow + (close - slow) * 2 / 27
+            signal += (fast - slow - signal) / 5
+            change, weight = close - series[max(i - 1, 0)], 1 / 14 if i > 1 else 1
+            gain, loss = gain + (max(change, 0) - gain) * weight, loss + (max(-change, 0) - loss) * weight
+            rsi, drawdown = 100 * gain / (gain + loss) if gain + loss else None, 1 - close / max(series[: i + 1])
+            expected.append(approx((name, str(day[i]), close, fast, slow, fast - slow, signal, rsi, drawdown)))
+    assert found == expected
 
 
 def test_more_tickers_get_finer_buckets_at_the_same_miss_rate():

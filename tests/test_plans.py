@@ -9,7 +9,10 @@ import pytest
 from tapehouse.cli import ready_made_queries
 from tapehouse.plans import analytics, feeds, quality, serving
 
-WRITERS = ("publish_", "read_snapshot", "read_validation", "validate_bars", "log_validation", "validation_report")
+WRITERS = (
+    *("publish_", "serve_", "live_", "read_snapshot"),
+    *("read_validation", "validate_bars", "log_validation", "validation_report"),
+)
 LAZY = {
     name: query
     for name, query in ready_made_queries().items()
@@ -65,6 +68,11 @@ def test_a_response_is_parsed_once(plan_of, name):
     assert plan_of(name).count('concat({"document":') == 1
 
 
+@pytest.mark.parametrize("name", ["classify_payloads", "ingest_summary", "ingest_failure_gate", "ingest_constituents"])
+def test_raw_responses_are_not_shuffled_where_repeats_cannot_matter(plan_of, name):
+    assert "first(payload" not in plan_of(name)
+
+
 def test_filters_and_columns_reach_the_files(plan_of):
     assert "GreaterThanOrEqual(date,2026-02-11)" in plan_of("price_history")
     assert "EqualTo(feed,bars_json)" in plan_of("classify_payloads")

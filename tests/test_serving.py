@@ -101,3 +101,9 @@ def test_published_chains_decode_to_the_newest_quotes(spark, sample_dir):
     published = serving.publish_option_snapshot(spark, sample_dir)
     decoded = published.select("*", F.inline(snapshots.CHAINS.content())).drop("value")
     assert_same_rows(decoded, stated_result(sample_dir, "published_chain_quotes"))
+
+
+def test_served_snapshots_agree_with_their_statement(spark, sample_dir):
+    served = serving.serve_snapshots_job(spark, sample_dir)
+    assert_same_rows(served.drop("value"), stated_result(sample_dir, "served_snapshots"))
+    assert served.where("expired != (value IS NULL)").isEmpty()

@@ -162,6 +162,26 @@ def test_chains_keep_two_sided_quotes_of_the_three_earliest_distinct_expirations
     ]
 
 
+def test_a_stray_element_of_a_chain_costs_only_itself(spark):
+    def listing(*strikes) -> dict:
+        quotes = [{"strike": strike, "bid": 1, "ask": 2} if isinstance(strike, float) else strike for strike in strikes]
+        return {"calls": quotes, "puts": "none", "expiration": "2026-03-20"}
+
+    chains = [[listing(1.0, 7, 2.0)], ["text", listing(3.0), 7, [], listing("x", [1], 4.0)]]
+    quotes = option_chains.parse_quotes(landed(spark, *(payload(i, "option_chain", c) for i, c in enumerate(chains))))
+    assert rows(quotes, "payload_id", "strike") == [(0, 1), (0, 2), (1, 3), (1, 4)]
+
+
+def test_long_numbers_round_from_their_written_digits(spark):
+    long = '{"strike": 1e1, "bid": 1.00004' + "9" * 50 + ', "ask" : 2.00005, "volume": 9007199254740993}'
+    chains = [f'[{{"expiration": "2026-03-20", "calls": [{long}{stray}]}}]' for stray in ("", ", 7")]
+    quotes = option_chains.parse_quotes(landed(spark, *(payload(i, "option_chain", c) for i, c in enumerate(chains))))
+    assert rows(quotes, "strike", "bid", "ask", "volume") == [(10, 1, 2.0001, 9007199254740993)] * 2
+    history = payload(1, "actions", '{"dividends": {"2026-01-09T00:00:00Z": 0.25004999999999999999}}')
+    recent = actions.recent_actions(actions.parse_responses(landed(spark, history)))
+    assert column(actions.dividends(recent), "amount") == [0.25]
+
+
 def test_actions_are_dated_in_utc_kept_for_a_year_and_routed_by_their_measure(spark):
     history = {
         "dividends": {

@@ -13,9 +13,10 @@ from tapehouse.quality.quotes import validate_quotes
 from tapehouse.quality.rules import verdicts
 from tapehouse.session import broadcast_if_small, shared_folder, side_by_side, staged
 from tapehouse.storage import folders
-from tapehouse.storage.catalog import BARS, CALENDAR, QUOTES
+from tapehouse.storage.catalog import BARS, CALENDAR, QUOTES, VERDICTS
 from tapehouse.storage.export import export_bars, read_exported_bars
-from tests.builders import RUN_AT, STORED_AT, arrival, bar, column, files_under, frame, quote, rows
+from tapehouse.storage.table import Table
+from tests.builders import RUN_AT, STORED_AT, arrival, bar, column, damage, files_under, frame, quote, rows
 from tests.compare import assert_same_rows
 
 
@@ -43,10 +44,7 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, store, bars):
 
 
 def test_a_dated_read_opens_only_its_own_months(bars):
-    for name in files_under(bars.path):
-        if name.startswith("month=2026-01"):
-            # Made-up damage: reading this file would fail.
-            Path(bars.path, name).write_text("not parquet")
+    damage(bars.path, "month=2026-01")
     assert column(bars.read(date(2026, 2, 2), date(2026, 2, 2)), "date") == ["2026-02-02"]
     assert column(bars.read(first=date(2026, 2, 3)), "date") == []
 
@@ -93,6 +91,7 @@ def test_a_new_verdict_replaces_the_old_one_even_in_another_month(spark, store):
         store.log_verdicts(job, verdicts(validate_quotes(frame(spark, "option_quotes", known)), "quotes"))
     assert rows(store.verdicts("first"), "batch_id", "validated_at", "success") == [(1, "2026-04-01 00:00:00", False)]
     assert column(store.quality_log(), "dag_id") == ["first", "second"]
+    assert column(spark.read.parquet(store[VERDICTS].path), "dag_id") == ["first", "second"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, bars):
@@ -103,11 +102,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, bars):
     assert rows(bars.read()) == before
 
 
-def test_a_swap_that_was_cut_short_is_completed_once(spark, store, bars):
-    staging = Path(bars.path, ".spark-staging-interrupted")
-    staging.mkdir()
-    Path(bars.path, "month=2026-02-01").rename(staging / "month=2026-02-01")
-    (staging / "_SUCCESS").touch()
+def test_a_swap_that_was_cut_short_is_completed_once(spark, store, bars, monkeypatch):
+    def lose_the_month_and_stop(table, _):
+        damage(table.path, "month=2026-02")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite", lose_the_month_and_stop)
+        bars.replace(frame(spark, "daily_bars", [bar("AAA", "2026-02-03")]))
     for number, day in enumerate(["2026-02-03", "2026-02-04"]):
         loads.upsert_bars(store, frame(spark, "bar_arrivals", [arrival(number, day=day)]))
     assert column(bars.read(), "date") == ["2026-01-30", "2026-02-02", "2026-02-03", "2026-02-04"]

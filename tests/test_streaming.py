@@ -14,7 +14,7 @@ from tapehouse.storage.catalog import BARS
 from tapehouse.storage.store import Store
 from tapehouse.storage.table import Table
 from tapehouse.streaming import bar_upserts, latest_prices, option_snapshots, request_quota, validation_stats
-from tests.builders import RUN_AT, STORED_AT, arrival, bar, frame, moment, rows
+from tests.builders import RUN_AT, STORED_AT, arrival, bar, damage, frame, moment, rows
 from tests.compare import assert_same_rows, stated_result
 
 STREAMS = {
@@ -65,8 +65,8 @@ def test_a_batch_that_fails_with_its_last_file_is_taken_back(spark, store):
         [arrival(20, "A" * 11, batch_id=2)],
         [arrival(21, "BBB", batch_id=2)],
     ]
-    for epoch, arrived in enumerate(files):
-        bar_upserts.load_micro_batch(store, frame(spark, "bar_arrivals", arrived), epoch)
+    for arrived in files:
+        bar_upserts.load_micro_batch(store, frame(spark, "bar_arrivals", arrived))
     assert rows(store[BARS].read(), "date", "close", "updated_at") == [
         ("2026-01-28", 7, RUN_AT),
         ("2026-01-29", 5, STORED_AT),
@@ -75,6 +75,22 @@ def test_a_batch_that_fails_with_its_last_file_is_taken_back(spark, store):
     assert rows(store.verdicts(bar_upserts.NAME), "batch_id", "errors") == [(1, []), (2, ["ticker_length"])]
 
 
+@pytest.mark.parametrize("correction_id", [5, 15])
+def test_taking_a_batch_back_keeps_another_loaders_correction(spark, store, correction_id):
+    bar_upserts.load_micro_batch(store, frame(spark, "bar_arrivals", [arrival(10, price=99), arrival(11, "BBB")]))
+    loads.upsert_bars(store, frame(spark, "bar_arrivals", [arrival(correction_id, price=50, batch_id=2)]))
+    bar_upserts.load_micro_batch(store, frame(spark, "bar_arrivals", [arrival(12, "CCC", volume=-1)]))
+    assert rows(store[BARS].read(), "ticker", "close") == [("AAA", 50)]
+
+
+def test_a_continued_batch_opens_only_its_own_days_and_months(spark, store):
+    old = arrival(1, day="2026-01-20", run_at=STORED_AT)
+    bar_upserts.load_micro_batch(store, frame(spark, "bar_arrivals", [old, arrival(2, batch_id=2)]))
+    damage(store.root, "=2026-01-")
+    bar_upserts.load_micro_batch(store, frame(spark, "bar_arrivals", [arrival(3, "BBB", batch_id=2)]))
+    assert rows(store[BARS].rows_in({"2026-03-01"}), "ticker") == [("AAA",), ("BBB",)]
+
+
 def test_a_late_request_joins_two_sessions_across_months(spark, store):
     start = moment("2026-03-31 22:30:00")
     requests = [(hours, "caller", start + timedelta(hours=hours)) for hours in range(3)]
