@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapehouse.llm.workspace import Workspace
-from tapehouse.storage.folders import locate, matching
+from tapehouse.storage.folders import matching, move
 
 # Values that the WARC 1.1 and Zstandard WARC specifications fix.
 SKIPPABLE_MAGIC = 0x184D2A50
@@ -76,9 +76,7 @@ def write_archives(
         archives = records.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
         archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
     for written in matching(pages.sparkSession, f"{folder}/part-*.txt"):
-        files, source = locate(pages.sparkSession, written)
-        if not files.rename(source, locate(pages.sparkSession, written.removesuffix(".txt") + SUFFIX)[1]):
-            raise OSError(f"Could not name the archive {written}.")
+        move(pages.sparkSession, written, written.removesuffix(".txt") + SUFFIX)
 
 
 def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
