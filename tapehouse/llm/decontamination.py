@@ -11,6 +11,7 @@ so it saves time and changes no result. The corpus is read once per block of the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,31 +32,43 @@ _LEAK = pa.struct(
 )
 
 
+class _Leak(NamedTuple):
+    item_id: int | None
+    first_word: int
+    n_words: int
+    distance: int
+    similarity: float
+
+
 @dataclass(frozen=True)
 class WindowSimHash:
     """What counts as a leak.
 
     In a fingerprint each word weighs its length. Similarity is the weight of the item's distinct shingles that
     the window holds, over the weight of them all. A shingle weighs the length of its words too, so a run of short,
-    common words counts least. `block_bytes` bounds the benchmark text in one index and has no effect on the result.
+    common words counts least. A line of `line_words` or more that only one item has is looked for on its own too,
+    since a question leaks without its answer, and removing repeated lines breaks a copied item up. `block_bytes`
+    bounds the benchmark text in one index and has no effect on the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     radius: int = 19
+    line_words: int = 10
     block_bytes: int = 8 << 20
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, method: WindowSimHash = WindowSimHash()) -> DataFrame:
     """`documents` with `leaks`: the items of `benchmark` (item_id, text) that each `text` holds, by item_id.
 
-    A leak is the item's most similar window, and of equals the first: item_id, first_word (from 0), n_words, the
-    Hamming distance and the similarity. Words are runs of letters and digits, whatever their case. Items shorter
-    than a shingle prove nothing and are ignored. A document shorter than an item is one window, and a null or
-    empty one has no leaks. Each row is judged alone. Other columns pass through, but `leaks` is replaced.
+    A leak is the longest window that matches an item or one of its lines, then the most similar, then the first:
+    item_id, first_word (from 0), n_words, the Hamming distance and the similarity. Words are runs of letters and
+    digits, whatever their case. Items shorter than a shingle prove nothing and are ignored. A document shorter than
+    an item is one window, and a null or empty one has no leaks. Each row is judged alone. Other columns pass
+    through, but one that is called `leaks` is replaced.
     """
     documents = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, items in enumerate(_benchmark_blocks(benchmark, method.block_bytes)):
+    for number, items in enumerate(_benchmark_blocks(benchmark, method)):
         # Each block has a pass of its own, so that a worker holds one index at a time.
         documents = checkpointed(documents) if number else documents
         found = _leaks(share(documents.sparkSession, BenchmarkIndex(items, method)))
@@ -69,13 +82,17 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, method: Window
     return judged.where(F.size("leaks") == 0).select("row.*")
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into blocks of about `block_bytes`."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    items = items.where(F.col("text") != "")
-    blocks = -(-(items.select(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
+def _benchmark_blocks(benchmark: DataFrame, method: WindowSimHash) -> Iterator[pa.Table]:
+    """The distinct items and their telling lines, dealt by item into blocks of about `block_bytes`."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    lines = items.withColumn("text", F.explode(F.split("text", "\n"))).distinct()
+    lines = lines.where(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= method.line_words)
+    telling = lines.groupBy("text").agg(F.min("item_id").alias("item_id"), F.count("*").alias("items"))
+    sought = items.unionByName(telling.where(F.col("items") == 1).drop("items")).where(F.col("text") != "")
+    sought = checkpointed(sought.distinct())
+    blocks = -(-(sought.select(F.sum(F.octet_length("text"))).first()[0] or 0) // method.block_bytes)
     for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield sought.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow().sort_by("text")
 
 
 def _leaks(index: Broadcast) -> Column:
@@ -168,16 +185,16 @@ class BenchmarkIndex:
         bounds = np.searchsorted(places, passages.shingle_offsets)
         leaks, counts = [], np.zeros(len(texts), np.int64)
         for text in np.flatnonzero(np.diff(bounds)):
-            own, best = slice(bounds[text], bounds[text + 1]), {}
-            for item, *leak in self._matches(passages, text, places[own] - passages.shingle_offsets[text], codes[own]):
-                if item not in best or leak[-1] > best[item][-1]:
-                    best[item] = (self.item_ids[item], *leak)
+            own = slice(bounds[text], bounds[text + 1])
+            matches = self._matches(passages, text, places[own] - passages.shingle_offsets[text], codes[own])
+            ranked = sorted(matches, key=lambda leak: (leak.n_words, leak.similarity, -leak.first_word))
+            best = {leak.item_id: leak for leak in ranked}
             leaks += best.values()
             counts[text] = len(best)
         return list_array(pa.array(leaks, _LEAK), offsets_of(counts))
 
-    def _matches(self, passages: _Passages, text: int, places: np.ndarray, codes: np.ndarray) -> Iterator[tuple]:
-        """(item, first word, size, distance, similarity) of verified windows in a text with these known shingles."""
+    def _matches(self, passages: _Passages, text: int, places: np.ndarray, codes: np.ndarray) -> Iterator[_Leak]:
+        """The verified windows of a text that has the known shingles `codes` at `places`."""
         for size, starts in self._windows(places, codes, passages.offsets[text + 1] - passages.offsets[text]):
             windows, items, distances = self.hamming.near(passages.fingerprints(text, starts, size), size)
             for item in np.unique(items):
@@ -185,7 +202,7 @@ class BenchmarkIndex:
                 held = self._held_weights(item, starts[windows[own]], places, codes)
                 best, whole = own[held.argmax()], self.item_weights[item]
                 if 100 * held.max() >= self.method.min_percent * whole:
-                    yield item, starts[windows[best]], size, distances[best], held.max() / whole
+                    yield _Leak(self.item_ids[item], starts[windows[best]], size, distances[best], held.max() / whole)
 
     def _windows(self, places: np.ndarray, codes: np.ndarray, word_count: int) -> Iterator[tuple[int, np.ndarray]]:
         """Sizes, and the starts of those windows that hold enough shingles of items of that size to match one."""

@@ -80,6 +80,14 @@ def test_blocks_of_the_benchmark_and_odd_texts(spark):
         assert [row[1:] for row in found] == [([], [])] * 3 + [([1], [0]), ([0, 3], [200_000] * 2), ([7], [0])]
 
 
+def test_a_long_line_of_an_item_is_a_leak_unless_other_items_share_it(spark):
+    instruction, question, answer = prose("instruction", 14), prose("question", 12), prose("answer", 9)
+    item = f"{instruction}\n{question}\n{answer}"
+    texts = [f"{prose(0, 20)} {part}" for part in (instruction, answer, question, item)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [item, f"{instruction}\n{ITEMS[5]}"]))
+    assert rows(found, "doc_id", "leaks.n_words") == [(0, []), (1, []), (2, [12]), (3, [35])]
+
+
 def test_dropping_keeps_clashing_columns_repeated_rows_and_empty_tables(spark):
     records = [(1, "clean", "a"), (1, "clean", "a"), (None, ITEMS[0], "b"), (None, None, None)]
     given = frame(spark, "doc_id long, text string, leaks string", records)
