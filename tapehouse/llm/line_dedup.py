@@ -26,7 +26,8 @@ _SPARE_KEY_BITS = 3
 # The hubs that a bucket takes in its first pass, and the factor by which that number grows with each pass.
 _FIRST_HUBS, _HUB_GROWTH = 8, 64
 _PIECE_WORDS = 256
-_HALVES = 1 << 32 | 1
+# The votes of a stretch of words fit in 15 bits.
+_STRETCH_WORDS, _MAX_WEIGHT, _LANES = 2048, 15, 0x0001_0001_0001_0001
 
 
 @dataclass(frozen=True)
@@ -62,43 +63,39 @@ def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> D
     with Workspace() as workspace:
         occurrences = workspace.keep(line_fingerprints(documents))
         place = F.struct("document", "number")
-        lines = workspace.keep(occurrences.groupBy("id", "fingerprint").agg(F.min(place).alias("first")))
-        members = _shared_buckets(lines, method.radius, workspace)
-        candidates = lines.join(members.select("id").distinct(), "id", "left_semi")
-        spellings = workspace.keep(_spellings(documents, candidates))
-        components = _link_buckets(members, spellings, method, workspace)
+        lines = workspace.keep(occurrences.groupBy("id", "fingerprint").agg(F.count("*").alias("copies")))
+        components = _link_buckets(documents, occurrences, _shared_buckets(lines, method, workspace), method, workspace)
 
-        grouped = with_component(lines, components)
-        linked = grouped.join(components.select("component").distinct(), "component", "left_semi")
-        earliest = workspace.keep(linked.groupBy("component").agg(F.min("first").alias("earliest")))
-        survivors = grouped.join(earliest, "component", "left").where(F.coalesce("earliest", "first") == F.col("first"))
-        removed = occurrences.join(survivors.select("first.*"), ["document", "number"], "left_anti")
-        return checkpointed(removed.select("document", "number"))
+        repeated = lines.where(F.col("copies") > 1).select("id").union(components.select(F.explode(F.array("*"))))
+        groups = with_component(repeated.distinct(), components).hint("rebalance")
+        suspects = workspace.keep(occurrences.drop("fingerprint").join(groups, "id"))
+        earliest = suspects.groupBy("component").agg(F.min(place).alias("earliest")).hint("rebalance")
+        removed = suspects.join(earliest, "component").where(place != F.col("earliest"))
+        return checkpointed(removed.select("document", "number").distinct())
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """(document, number, id, fingerprint) for every line with a word. Lines with the same words share their `id`."""
+    """(document, number, id, fingerprint) for every line with a word. Lines with the same words share their `id`.
+
+    A very long line has a fingerprint for each `_STRETCH_WORDS` of its words.
+    """
     # Each hash has a select of its own. Beside an explode it would be worked out again for every element.
     texts = documents.select(_document_key().alias("document"), "text").select("document.*", "text")
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
     lines = lines.withColumn("words", _words(F.col("line"))).withColumn("id", F.xxhash64("words"))
     # An inner explode would add a test for emptiness, and with it normalise each line twice.
-    words = lines.withColumn("word", F.explode_outer("words"))
-    votes = words.withColumns({"hash": F.xxhash64("word"), "weight": F.coalesce(F.octet_length("word"), F.lit(0))})
-    # One sum counts the votes for two bits, one in each half.
-    tallies = {f"votes_{bit}": f"sum((shiftrightunsigned(hash, {bit}) & {_HALVES}) * weight)" for bit in range(32)}
-    counted = votes.groupBy("doc_id", "text_hash", "number", "id").agg(
-        F.sum("weight").alias("total"), *(F.expr(tally).alias(name) for name, tally in tallies.items())
-    )
-    # Adding the handicap carries a half into its 31st bit exactly if it holds more than half of all votes.
-    counted = counted.withColumn("handicap", ((1 << 30) - 1 - F.shiftright("total", 1)) * _HALVES)
-
-    def with_majorities(bits: Column, tally: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(tally + F.col("handicap"), 30).bitwiseAND(_HALVES))
-
-    fingerprint = F.aggregate(F.array(*reversed(tallies)), F.lit(0).cast("long"), with_majorities)
-    document = F.struct("doc_id", "text_hash").alias("document")
-    return counted.where(F.col("total") > 0).select(document, "number", "id", fingerprint.alias("fingerprint"))
+    words = lines.select("*", F.posexplode_outer("words").alias("position", "word"))
+    weight = F.least(F.coalesce(F.octet_length("word"), F.lit(0)), F.lit(_MAX_WEIGHT))
+    votes = words.withColumns({"hash": F.xxhash64("word"), "weight": weight})
+    # One sum counts the votes for four bits, each in a lane of 16.
+    tallies = (F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_LANES}) * weight) votes_{bit}") for bit in range(16))
+    stretches = votes.groupBy("doc_id", "text_hash", "number", "id", F.expr(f"position div {_STRETCH_WORDS}"))
+    counted = stretches.agg(F.sum("weight").alias("total"), *tallies).where(F.col("total") > 0)
+    # Adding the handicap carries a lane into its 15th bit exactly if it holds more than half of all votes.
+    counted = counted.withColumn("handicap", ((1 << 14) - 1 - F.shiftright("total", 1)) * _LANES)
+    majorities = (f"shiftleft(shiftright(votes_{bit} + handicap, 14) & {_LANES}, {bit})" for bit in range(16))
+    document, fingerprint = F.struct("doc_id", "text_hash"), F.expr(" | ".join(majorities))
+    return counted.select(document.alias("document"), "number", "id", fingerprint.alias("fingerprint"))
 
 
 def block_masks(radius: int, line_count: int) -> list[int]:
@@ -132,27 +129,30 @@ def _bits(numbers: Column) -> Column:
     """Line numbers as one byte per line, so that testing a line takes the same time however many there are."""
     ascending = F.sort_array(numbers)
     gaps = F.zip_with(ascending, F.array_prepend(ascending, -1), lambda number, before: number - before - 1)
-    return F.array_join(F.transform(gaps, lambda gap: F.concat(F.repeat(F.lit("0"), gap), F.lit("1"))), "").cast("binary")
+    runs = F.transform(gaps, lambda gap: F.concat(F.repeat(F.lit("0"), gap), F.lit("1")))
+    return F.array_join(runs, "").cast("binary")
 
 
 def _has_bit(bits: Column, number: Column) -> Column:
     return F.substring(bits, number + 1, F.lit(1)) == F.lit(b"1")
 
 
-def _shared_buckets(lines: DataFrame, radius: int, workspace: Workspace) -> DataFrame:
+def _shared_buckets(lines: DataFrame, method: FuzzyLines, workspace: Workspace) -> DataFrame:
     """(bucket, id, fingerprint, size) for the members of the buckets that can hold a pair within the radius."""
-    masks = F.explode(F.array(*(F.lit(mask).cast("long") for mask in block_masks(radius, lines.count()))))
+    masks = F.explode(F.array(*(F.lit(mask).cast("long") for mask in block_masks(method.radius, lines.count()))))
     entries = lines.select("id", "fingerprint", masks.alias("mask")).select(
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"), "id", "fingerprint"
     )
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("fingerprint").alias("differences"))
-    # Chance meetings are nearly all of two lines, and the aggregate already tells how far apart those are.
-    promising = (F.col("size") > 2) | ((F.col("size") == 2) & (F.bit_count("differences") <= radius))
-    return workspace.keep(entries.join(workspace.keep(buckets.where(promising).drop("differences")), "bucket"))
+    # Chance meetings are mostly of two lines, and the aggregate already tells how far apart those are.
+    promising = (F.col("size") > 2) | ((F.col("size") == 2) & (F.bit_count("differences") <= method.radius))
+    sizes = workspace.keep(buckets.where(promising).drop("differences"))
+    return workspace.keep(entries.join(sizes.hint("shuffle_hash"), "bucket"))
 
 
-def _spellings(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """(id, spelling) for `lines`. A spelling has one character per word, so its edit distance counts words."""
+def _spellings(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """(id, spelling) for the lines of `occurrences`. It has one character per word, so edit distances count words."""
+    lines = occurrences.groupBy("id").agg(F.min(F.struct("document", "number")).alias("first"))
     wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("id", "first.number")).alias("wanted"))
     holders = documents.select(_document_key().alias("document"), "text").join(wanted, "document")
     found = holders.withColumn("lines", _lines(F.col("text"))).select("lines", F.inline("wanted"))
@@ -166,22 +166,28 @@ def _spellings(documents: DataFrame, lines: DataFrame) -> DataFrame:
     return found.select("id", F.decode(F.unhex(code_points), "UTF-32").alias("spelling"))
 
 
-def _link_buckets(members: DataFrame, spellings: DataFrame, method: FuzzyLines, workspace: Workspace) -> DataFrame:
+def _link_buckets(
+    documents: DataFrame, occurrences: DataFrame, members: DataFrame, method: FuzzyLines, workspace: Workspace
+) -> DataFrame:
     """The components that comparing all lines of each bucket would give, without listing those pairs.
 
     In each pass a few members of a bucket are hubs: they are compared with the members of other components,
     and then leave. A crowd of similar lines is connected by its first hubs, and only its strays go on.
     """
     members = members.withColumns({"component": F.col("id"), "stray": F.lit(True), "stray_weight": F.col("size")})
-    components = members.select("id", "component").limit(0)
+    components, spellings = members.select("id", "component").limit(0), None
     for step in count():
         draw = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1 << 40)) / (1 << 40)
         is_hub = F.col("stray") & (draw * F.col("stray_weight") < _FIRST_HUBS * _HUB_GROWTH**step)
-        links = workspace.keep(_confirmed(_near_pairs(members.where(is_hub), members, method), spellings, method))
+        pairs = workspace.keep(_near_pairs(members.where(is_hub), members, method))
+        rest = members.where(~is_hub).select("bucket", "id", "fingerprint", F.lit(1).alias("weight"))
+        if spellings is None:
+            needed = rest.select("id").union(pairs.select(F.explode(F.array("*")))).distinct().hint("rebalance")
+            spellings = workspace.keep(_spellings(documents, occurrences.join(needed, "id", "left_semi")))
+        links = workspace.keep(_confirmed(pairs, spellings, method))
         if not links.isEmpty():
             components = connected_components(components.union(links), workspace)
-        rest = with_component(members.where(~is_hub).select("bucket", "id", "fingerprint"), components)
-        members = workspace.keep(unsettled_buckets(rest.withColumn("weight", F.lit(1))))
+        members = workspace.keep(unsettled_buckets(with_component(rest, components)))
         if members.isEmpty():
             return components
 
