@@ -1,5 +1,7 @@
 """Hashing and ragged arrays in NumPy. A ragged array is its values in one run, and the offsets that divide them."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,14 +33,19 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def sort_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sort each run in place, and tell for each value whether it is the first of its kind there."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1] = values[1:] != values[:-1]
+    is_first[offsets] = True
+    return is_first[:-1]
+
+
 def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ragged array with each run sorted and rid of repeats. `values` is sorted in place."""
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        values[start:end].sort()
-    is_new = np.ones(len(values) + 1, bool)
-    is_new[1:-1] = values[1:] != values[:-1]
-    is_new[offsets] = True
-    kept = np.flatnonzero(is_new[:-1])
+    kept = np.flatnonzero(sort_runs(values, offsets))
     return values[kept], np.searchsorted(kept, offsets)
 
 

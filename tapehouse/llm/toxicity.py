@@ -1,7 +1,7 @@
 """Scoring documents for toxicity, after disguised words are restored.
 
-The score is a noisy-OR: each word or stem that a text holds makes it toxic with a chance of its own. One abusive
-word so counts as much in a long text as in a short one, and harmless words neither add to it nor excuse it.
+The score is a noisy-OR: each word or stem that a text holds or repeats makes it toxic with a chance of its own. One
+abusive word so counts as much in a long text as in a short one, and harmless words neither add to it nor excuse it.
 No word list is built in. Spark counts all words of the labelled texts to find those that toxic ones hold
 unusually often, and expectation maximisation gives the blame to the few that explain the labels.
 """
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.llm.arrays import HashLookup, distinct_per_run, list_array, mix, owners
+from tapehouse.llm.arrays import HashLookup, list_array, mix, owners, sort_runs
 from tapehouse.llm.deobfuscation import CharacterModel, fit_character_model, restored
 from tapehouse.llm.tasks import fold_texts, map_texts, share
 from tapehouse.llm.words import ALPHANUMERIC, Words
@@ -37,8 +37,8 @@ class Training:
     max_examples: int = 100_000
     max_cues: int = 20_000
     min_evidence: float = 6.0
-    harmless_sightings: float = 1.0
-    passes: int = 40
+    harmless_sightings: float = 2.0
+    passes: int = 30
 
 
 class ToxicityModel:
@@ -93,18 +93,21 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of its stem, with their offsets by text. A short word is its own stem."""
+    """Hashes of the distinct words and stems of each text, and of the fact that one recurs, with their offsets."""
     words = Words(texts, ALPHANUMERIC)
-    hashes = words.hashes()
-    stems = np.where(words.ends - words.starts > _STEM_BYTES, mix(words.hashes(_STEM_BYTES)), hashes)
-    return np.column_stack([hashes, stems]).ravel(), 2 * words.offsets
+    both = np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)]).ravel()
+    present = np.flatnonzero(np.column_stack([words.ends > words.starts, words.ends - words.starts >= _STEM_BYTES]))
+    features, offsets = both[present], np.searchsorted(present, 2 * words.offsets)
+    is_first = sort_runs(features, offsets)
+    kept = np.flatnonzero(is_first | np.roll(is_first, 1))
+    return np.where(is_first[kept], features[kept], mix(features[kept])), np.searchsorted(kept, offsets)
 
 
 def _cues_in(texts: pa.Array, cues: HashLookup) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cues of each text as rows of `cues`, with their offsets."""
+    """The cues of each text as rows of `cues`, with their offsets."""
     features, offsets = _features(texts)
     places, rows = cues.find(features)
-    return distinct_per_run(rows, np.searchsorted(places, offsets))
+    return rows, np.searchsorted(places, offsets)
 
 
 def _select_cues(examples: DataFrame, training: Training, workspace: Workspace) -> tuple[HashLookup, np.ndarray]:
@@ -112,7 +115,7 @@ def _select_cues(examples: DataFrame, training: Training, workspace: Workspace)
 
     def count(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         for texts in slices:
-            counts = pc.value_counts(distinct_per_run(*_features(texts))[0].view(np.int64))
+            counts = pc.value_counts(_features(texts)[0].view(np.int64))
             yield pa.record_batch(counts.flatten(), names=["feature", "texts"])
 
     harmless, toxic = (
