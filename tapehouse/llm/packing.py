@@ -68,18 +68,31 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that together hold `counts[length]` pieces of each length."""
-    stock, layouts, residuals = _Stock(counts, capacity), [], {}
+    """Layouts that together hold `counts[length]` pieces of each length.
+
+    Short pieces that complete one another might instead have filled the gaps beside longer residuals. Where
+    that would save sequences, their exact fills are given up to best fit too.
+    """
+    stock, exact, residuals, undo_points = _Stock(counts, capacity), [], Counter(), [0]
     while longest := stock.longest(capacity):
         if pieces := _exact_fill(stock, capacity):
             sequences = min(int(stock.counts[length]) // copies for length, copies in pieces.items())
-            layouts.append(Layout(pieces, sequences))
+            exact.append(Layout(pieces, sequences))
             for length, copies in pieces.items():
                 stock.change(length, -copies * sequences)
         else:
+            undo_points += [] if residuals else [len(exact)]
             residuals[longest] = int(stock.counts[longest])
             stock.change(longest, -residuals[longest])
-    return layouts + best_fit(residuals, capacity)
+
+    def keeping(count: int) -> list[Layout]:
+        rest = residuals.copy()
+        for pieces, sequences in exact[count:]:
+            rest.update({length: copies * sequences for length, copies in pieces.items()})
+        return exact[:count] + best_fit(rest, capacity)
+
+    plans = map(keeping, sorted({len(exact), *undo_points}, reverse=True))
+    return min(plans, key=lambda plan: sum(layout.sequences for layout in plan))
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:

@@ -69,11 +69,13 @@ def test_a_plan_holds_each_piece_once_and_overfills_nothing(lengths):
     assert sorted(n for pieces, sequences in layouts for n in [*pieces.elements()] * sequences) == sorted(lengths)
     assert all(0 <= room < 30 for room in rooms_left(layouts, 30))
     assert rooms_left(best_fit(Counter(lengths), 30), 30) == plain_best_fit(lengths, 30)
+    assert len(rooms_left(layouts, 30)) <= len(plain_best_fit(lengths, 30))
 
 
 def test_exact_complements_respect_availability_and_beat_best_fit():
     assert rooms_left(plan_sequences({6: 1, 2: 1}, 10), 10) == [2]
     assert rooms_left(plan_sequences({4: 2, 3: 4}, 10), 10) == [0, 0] != plain_best_fit([4, 4, 3, 3, 3, 3], 10)
+    assert rooms_left(plan_sequences({13: 4, 5: 4}, 20), 20) == [2] * 4
     assert plan_sequences({7: 10**12, 1: 3 * 10**12}, 10) == [(Counter({7: 1, 1: 3}), 10**12)]
 
 
