@@ -25,8 +25,9 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
         self.layers = layers
-        # The walk is in single precision. One scale for all vectors keeps their products in range and in order.
-        self._vectors = (vectors / np.abs(vectors).max()).astype(np.float32)
+        # One scale for all vectors keeps their products in order, and within single precision unless sizes vary wildly.
+        sizes = np.abs(vectors).max(axis=1)
+        self._vectors = (vectors / sizes.max()).astype(np.float32 if sizes.min() > 1e-12 * sizes.max() else np.float64)
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Self:

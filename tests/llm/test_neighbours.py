@@ -21,12 +21,14 @@ def exhaustive(vectors: dict[int, list[float]], asking: list[int], count: int) -
     return sorted(found)
 
 
-@pytest.mark.parametrize("shape", ["even", "uneven norms", "tight clusters"])
+@pytest.mark.parametrize("shape", ["even", "uneven norms", "one giant", "tight clusters"])
 def test_a_graph_finds_most_true_neighbours_with_a_narrow_beam(shape):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(3100, 24))
     if shape == "uneven norms":
         vectors *= draw.lognormal(size=(3100, 1))
+    if shape == "one giant":
+        vectors[7] *= 1e30
     if shape == "tight clusters":
         vectors = vectors[draw.integers(0, 12, 3100)] + 0.02 * vectors
     graph = Graph.build(vectors[:3000], 16, 80)
