@@ -9,6 +9,7 @@
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,8 @@ class MinHash:
     tile_shingles: int = 100_000
 
     def links(self, common, one_size, other_size):
-        """Whether sets of these sizes with so many common shingles are linked, for columns or arrays."""
-        return 100 * common >= self.min_percent * (one_size + other_size - common)
+        """Whether the `common` shingles of two sets are `min_percent` of their union, for columns or arrays."""
+        return (100 + self.min_percent) * common >= self.min_percent * (one_size + other_size)
 
 
 def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -63,7 +64,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
         candidates = texts.join(members.select("id").distinct(), "id", "left_semi")
         sets = workspace.keep(candidates.select("id", _shingle_set(method).alias("shingles")))
 
-        components = connected_components(_star_links(members, sets, method), workspace)
+        components = connected_components(workspace.keep(_star_links(members, sets, method)), workspace)
         further = workspace.keep(_stray_links(members, sets, components, method, workspace))
         if not further.isEmpty():
             components = connected_components(components.union(further), workspace)
@@ -126,7 +127,7 @@ def _sketch(method: MinHash) -> Column:
         values, offsets = shingle_sets(texts, method.shingle_words)
         by_bin = mix(signatures(values, offsets, donors) ^ mix(np.arange(len(donors))))
         buckets = by_bin.reshape(-1, method.band_rows).sum(axis=1).view(np.int64)
-        digests = [xxhash.xxh3_128_digest(values[start:end]) for start, end in zip(offsets, offsets[1:])]
+        digests = [xxhash.xxh3_128_digest(values[start:end]) for start, end in pairwise(offsets)]
         bands = list_array(buckets, np.arange(len(offsets)) * method.bands)
         fields = [np.diff(offsets), pa.array(digests, pa.binary()), bands]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "buckets"])
