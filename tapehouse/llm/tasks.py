@@ -43,8 +43,10 @@ def map_texts(
     """The column that `kernel` computes from a text column. It gets a slice of texts and gives a value for each."""
 
     @F.arrow_udf(result_type)
-    def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in text_slices(texts, max_bytes)])
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(kernel, text_slices(texts, max_bytes))
+            pa.default_memory_pool().release_unused()
 
     return per_text(text)
 

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 from tapehouse.llm.tasks import map_texts, share
 
 ID_BYTES = 4
-_SLICE_BYTES = 2 << 20
-_CACHED_WORDS, _CACHED_WORD_LENGTH = 600_000, 40
+_SLICE_BYTES = 1 << 20
+_CACHED_WORDS, _CACHED_WORD_LENGTH = 300_000, 40
 _LETTERS, _PUNCTUATION = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+"), "[!-&(-/:;?]*"
 
 # The text handling of word-end vocabularies. No step of it looks across white space, which it drops.
