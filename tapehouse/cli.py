@@ -201,7 +201,9 @@ def _parser() -> argparse.ArgumentParser:
         handler = _run_ungated_job if job in (backfill, economic_indicators) else _run_job
         runner = command(name, job.__doc__.splitlines()[0], handler)
         with_range(runner, _date_or_time if job is option_chains else date.fromisoformat)
-        if job in (daily_bars, daily_metrics):
+        if job is daily_bars:
+            runner.add_argument("--as-of", type=_time, help=f"{_TIME_HELP}; by default that of each run")
+        if job is daily_metrics:
             with_time(runner)
         if job in (daily_bars, option_chains, corporate_actions):
             runner.add_argument("--strict", action="store_true", help="exit with 1 if a batch was refused")

@@ -1,5 +1,6 @@
 """The daily price job: landed responses, through calendar, universe and quality gates, into the bar table."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tapehouse.operators.snapshots import PRICES, price_entries
 from tapehouse.operators.trading_calendar import on_trading_days
 from tapehouse.operators.universe import active_tickers
 from tapehouse.quality.bars import judge_for_loading
-from tapehouse.session import checkpointed, staged
+from tapehouse.session import checkpointed, side_by_side, staged
 from tapehouse.sources import bars_json
 from tapehouse.sources.tables import feed, read_payloads
 from tapehouse.storage.catalog import BARS, CALENDAR, SNAPSHOTS, UNIVERSE
@@ -40,13 +41,12 @@ def run(
     """
     store = Store(spark, store_dir, data_dir)
     payloads = feed(read_payloads(spark, data_dir, first, last), bars_json.FEED)
-    load(store, payloads, as_of)
-    daily_metrics.measure_run_days(store, payloads, as_of)
+    load(store, payloads, as_of, lambda: daily_metrics.measure_run_days(store, payloads, as_of))
     return store[BARS].read()
 
 
-def load(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> None:
-    """Validate each batch, merge the passing ones, and publish their tickers' prices.
+def load(store: Store, payloads: DataFrame, as_of: datetime | None = None, *afterwards: Callable[[], None]) -> None:
+    """Validate each batch and merge the passing ones. Then publish their prices, side by side with `afterwards`.
 
     Responses of closed days and inactive tickers are left out before they are parsed.
     """
@@ -61,12 +61,12 @@ def load(store: Store, payloads: DataFrame, as_of: datetime | None = None) -> No
         return parse(batches_holding(landed, spoiled.select("ticker").toDF("source_key")))
 
     def publish(admitted: DataFrame) -> None:
-        _publish_prices(store, admitted, as_of)
+        side_by_side(store.spark, lambda: _publish_prices(store, admitted, as_of), *afterwards)
 
     def publish_anew(spoiled: DataFrame, sound: DataFrame) -> None:
         tickers = spoiled.select("ticker").distinct()
         store[SNAPSHOTS].substitute(tickers.select(PRICES.key("ticker")), store[SNAPSHOTS].read().limit(0))
-        publish(join_skewed(sound, tickers, ["ticker"], "left_semi"))
+        _publish_prices(store, join_skewed(sound, tickers, ["ticker"], "left_semi"), as_of)
 
     with staged(parse(payloads)) as bars:
         GATE.load(store, bars, history, after_load=publish, after_retraction=publish_anew)

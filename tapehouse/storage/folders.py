@@ -28,7 +28,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def listing_digest(spark: SparkSession, folder: str) -> str:
     """A digest of the names in a folder. Spark names each file after its write, so any write changes it."""
-    return hashlib.sha256("/".join(sorted(names_in(spark, folder))).encode()).hexdigest()
+    files, location = locate(spark, folder)
+    # Asking for each name would take several calls to the JVM per file.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    listing = getattr(spark._jvm, "java.util.Arrays").deepToString(paths).removesuffix("]")
+    names = sorted(path.rpartition("/")[2] for path in listing.split(", "))
+    return hashlib.sha256("/".join(names).encode()).hexdigest()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
