@@ -31,8 +31,8 @@ def listing_digest(spark: SparkSession, folder: str) -> str:
     files, location = locate(spark, folder)
     # Asking for each name would take several calls to the JVM per file.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
-    listing = getattr(spark._jvm, "java.util.Arrays").deepToString(paths).removesuffix("]")
-    names = sorted(path.rpartition("/")[2] for path in listing.split(", "))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths).removesuffix("}")
+    names = sorted(path.rpartition("/")[2] for path in listing.split(","))
     return hashlib.sha256("/".join(names).encode()).hexdigest()
 
 
