@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in Spark functions do all the work.
 
 1. A line is normalised to its lower-case words, and gets a 64-bit SimHash in which a word weighs its length.
-2. Equal lines collapse. The fingerprints of the distinct ones are cut into blocks. Two that differ in at most
-   `radius` bits agree in all blocks but `radius`, so they meet in a bucket keyed by some choice of the others.
+2. The distinct fingerprints are cut into blocks. Two that differ in at most `radius` bits agree in all blocks but
+   `radius`, so they meet in a bucket keyed by some choice of the others.
 3. Lines of a bucket are linked if they are within the radius and their word edit distance is small enough.
 4. Of each connected group, the occurrence with the smallest doc_id and line number stays.
 
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.components import connected_components, unsettled_buckets, with_component
 from tapehouse.llm.workspace import Workspace
-from tapehouse.session import checkpointed
+from tapehouse.operators.rows import join_skewed
+from tapehouse.session import broadcast_if_small, checkpointed
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 # Bucket keys have this many bits more than it takes to count the lines, so few lines meet by chance.
 _SPARE_KEY_BITS = 3
-# The hubs that a bucket takes in its first pass, and the factor by which that number grows with each pass.
-_FIRST_HUBS, _HUB_GROWTH = 8, 64
-_PIECE_WORDS = 256
+# The hubs that a bucket takes in its first pass, and their growth with each pass. Neither affects the result.
+_FIRST_HUBS, _HUB_GROWTH = 2, 256
+_PIECE_WORDS = (16, 256)
+_WORDS_PER_ROW = 4
 # The votes of a stretch of words fit in 15 bits.
 _STRETCH_WORDS, _MAX_WEIGHT, _LANES = 2048, 15, 0x0001_0001_0001_0001
 
@@ -35,6 +37,7 @@ class FuzzyLines:
     """Two lines are linked if their fingerprints differ in at most `radius` bits and they are `min_percent` alike.
 
     Likeness is one minus the number of words to insert, delete or replace, over the words of the longer line.
+    Documents and lines are told apart by 64-bit hashes.
     """
 
     radius: int = 3
@@ -49,53 +52,71 @@ def drop_repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines())
     and get the same result; a null doc_id comes before all others. Other columns pass through, but one that is
     called `lines_removed` is replaced.
     """
-    rows = documents.select(F.struct("*").alias("row"), _document_key().alias("document"))
-    lines = F.filter(_lines(F.col("row.text")), lambda _, number: ~_has_bit(F.col("removed"), number))
+    rows = documents.select(F.struct("*").alias("row"), _document_key())
+    lines = F.filter(_lines(F.col("row.text")), lambda _, number: ~F.get("removed", number).eqNullSafe(True))
     cleaned = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
-    removals = repeated_lines(documents, method).groupBy("document").agg(F.collect_list("number").alias("numbers"))
-    removals = removals.select("document", F.size("numbers").alias("count"), _bits(F.col("numbers")).alias("removed"))
+    removals = repeated_lines(documents, method).select(
+        "document", F.size("numbers").alias("count"), _flags(F.col("numbers")).alias("removed")
+    )
     row = F.col("row").withField("text", cleaned).withField("lines_removed", F.coalesce("count", F.lit(0)))
     return rows.join(removals, "document", "left").select(row.alias("row")).select("row.*")
 
 
 def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
-    """The occurrences to remove: `document`, a struct of doc_id and a hash of the text, and the line's `number`."""
+    """The ascending `numbers` of the lines to remove from each `document`, which is a hash of doc_id and text."""
     with Workspace() as workspace:
         occurrences = workspace.keep(line_fingerprints(documents))
-        place = F.struct("document", "number")
-        lines = workspace.keep(occurrences.groupBy("id", "fingerprint").agg(F.count("*").alias("copies")))
-        components = _link_buckets(documents, occurrences, _shared_buckets(lines, method, workspace), method, workspace)
-
-        repeated = lines.where(F.col("copies") > 1).select("id").union(components.select(F.explode(F.array("*"))))
-        groups = with_component(repeated.distinct(), components).hint("rebalance")
-        suspects = workspace.keep(occurrences.drop("fingerprint").join(groups, "id"))
-        earliest = suspects.groupBy("component").agg(F.min(place).alias("earliest")).hint("rebalance")
-        removed = suspects.join(earliest, "component").where(place != F.col("earliest"))
-        return checkpointed(removed.select("document", "number").distinct())
+        prints = occurrences.groupBy("fingerprint").agg(
+            (F.count("*") > 1).alias("recurs"), (F.min("id") != F.max("id")).alias("mixed")
+        )
+        prints = workspace.keep(prints)
+        buckets = workspace.keep(_shared_buckets(prints, method.radius, workspace))
+        wanted = prints.where("recurs").select("fingerprint").union(buckets.select("fingerprint"))
+        suspects = workspace.keep(occurrences.join(wanted, "fingerprint", "left_semi"))
+
+        place = F.struct("doc_id", "document", "number")
+        near = join_skewed(suspects, buckets, ["fingerprint"], "left_semi")
+        lines = workspace.keep(near.groupBy("id", "fingerprint").agg(F.min(place).alias("first")))
+        spellings = workspace.keep(_spellings(documents, lines))
+        components = _link_buckets(lines.drop("first").join(buckets, "fingerprint"), spellings, method, workspace)
+
+        grouped = workspace.keep(with_component(suspects, components).drop("id", "fingerprint"))
+        earliest = grouped.groupBy("component").agg(F.min(place).alias("earliest")).hint("rebalance")
+        removed = grouped.join(earliest, "component").where(place != F.col("earliest"))
+        return checkpointed(removed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """(document, number, id, fingerprint) for every line with a word. Lines with the same words share their `id`.
+    """(doc_id, document, number, id, fingerprint) for every line with a word. Lines of equal words share an `id`.
 
-    A very long line has a fingerprint for each `_STRETCH_WORDS` of its words.
+    A very long line has a fingerprint for each `_STRETCH_WORDS` of its words. A short rest has none, as it
+    would match that of unrelated lines; it still counts for the `id` and the edit distance.
     """
     # Each hash has a select of its own. Beside an explode it would be worked out again for every element.
-    texts = documents.select(_document_key().alias("document"), "text").select("document.*", "text")
-    lines = texts.select("doc_id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    lines = lines.withColumn("words", _words(F.col("line"))).withColumn("id", F.xxhash64("words"))
-    # An inner explode would add a test for emptiness, and with it normalise each line twice.
-    words = lines.select("*", F.posexplode_outer("words").alias("position", "word"))
-    weight = F.least(F.coalesce(F.octet_length("word"), F.lit(0)), F.lit(_MAX_WEIGHT))
-    votes = words.withColumns({"hash": F.xxhash64("word"), "weight": weight})
-    # One sum counts the votes for four bits, each in a lane of 16.
-    tallies = (F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_LANES}) * weight) votes_{bit}") for bit in range(16))
-    stretches = votes.groupBy("doc_id", "text_hash", "number", "id", F.expr(f"position div {_STRETCH_WORDS}"))
-    counted = stretches.agg(F.sum("weight").alias("total"), *tallies).where(F.col("total") > 0)
+    texts = documents.select("doc_id", _document_key(), "text")
+    lines = texts.select("doc_id", "document", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
+    lines = lines.withColumn("words", _framed_words(F.col("line"))).withColumn("id", F.xxhash64("words"))
+    # Updating the sums costs more than working out the votes, so each row carries those of several words.
+    steps = F.sequence(F.lit(1), F.size("words") - 1, F.lit(_WORDS_PER_ROW))
+    votes, slots = lines.withColumn("position", F.explode(steps)), range(_WORDS_PER_ROW)
+    votes = votes.withColumns({f"word_{i}": F.expr(f"coalesce(get(words, position + {i}), '')") for i in slots})
+    votes = votes.withColumns(
+        {f"hash_{i}": F.xxhash64(f"word_{i}") for i in slots}
+        | {f"weight_{i}": F.expr(f"bigint(least(octet_length(word_{i}), {_MAX_WEIGHT}))") for i in slots}
+    )
+
+    def tally(bit: int) -> Column:
+        """One sum counts the votes for four bits, each in a lane of 16."""
+        terms = (f"(shiftrightunsigned(hash_{i}, {bit}) & {_LANES}) * weight_{i}" for i in slots)
+        return F.expr(f"sum({' + '.join(terms)}) AS votes_{bit}")
+
+    stretches = votes.groupBy("doc_id", "document", "number", "id", F.expr(f"position div {_STRETCH_WORDS} stretch"))
+    counted = stretches.agg(F.sum(sum(F.col(f"weight_{i}") for i in slots)).alias("total"), *map(tally, range(16)))
+    counted = counted.where(F.col("total") >= F.when(F.col("stretch") == 0, 1).otherwise(_STRETCH_WORDS))
     # Adding the handicap carries a lane into its 15th bit exactly if it holds more than half of all votes.
     counted = counted.withColumn("handicap", ((1 << 14) - 1 - F.shiftright("total", 1)) * _LANES)
     majorities = (f"shiftleft(shiftright(votes_{bit} + handicap, 14) & {_LANES}, {bit})" for bit in range(16))
-    document, fingerprint = F.struct("doc_id", "text_hash"), F.expr(" | ".join(majorities))
-    return counted.select(document.alias("document"), "number", "id", fingerprint.alias("fingerprint"))
+    return counted.select("doc_id", "document", "number", "id", F.expr(" | ".join(majorities)).alias("fingerprint"))
 
 
 def block_masks(radius: int, line_count: int) -> list[int]:
@@ -114,47 +135,49 @@ def block_masks(radius: int, line_count: int) -> list[int]:
 
 
 def _document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.xxhash64("doc_id", "text").alias("document")
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _BETWEEN_WORDS), "")
-
+def _framed_words(line: Column) -> Column:
+    """The lower-case words of a line between two empty ones, whatever signs it begins or ends with."""
+    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _BETWEEN_WORDS)
 
-def _bits(numbers: Column) -> Column:
-    """Line numbers as one byte per line, so that testing a line takes the same time however many there are."""
-    ascending = F.sort_array(numbers)
-    gaps = F.zip_with(ascending, F.array_prepend(ascending, -1), lambda number, before: number - before - 1)
-    runs = F.transform(gaps, lambda gap: F.concat(F.repeat(F.lit("0"), gap), F.lit("1")))
-    return F.array_join(runs, "").cast("binary")
 
+def _flags(numbers: Column) -> Column:
+    """Ascending line numbers as a flag per line up to the last, so that testing a line needs no search."""
+    gaps = F.zip_with(numbers, F.array_prepend(numbers, -1), lambda number, before: number - before - 1)
+    runs = F.transform(F.array_compact(gaps), lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True))
+    return F.flatten(runs)
 
-def _has_bit(bits: Column, number: Column) -> Column:
-    return F.substring(bits, number + 1, F.lit(1)) == F.lit(b"1")
 
+def _shared_buckets(prints: DataFrame, radius: int, workspace: Workspace) -> DataFrame:
+    """(bucket, fingerprint) wherever a fingerprint meets another within the radius.
 
-def _shared_buckets(lines: DataFrame, method: FuzzyLines, workspace: Workspace) -> DataFrame:
-    """(bucket, id, fingerprint, size) for the members of the buckets that can hold a pair within the radius."""
-    masks = F.explode(F.array(*(F.lit(mask).cast("long") for mask in block_masks(method.radius, lines.count()))))
-    entries = lines.select("id", "fingerprint", masks.alias("mask")).select(
-        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"), "id", "fingerprint"
-    )
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("fingerprint").alias("differences"))
-    # Chance meetings are mostly of two lines, and the aggregate already tells how far apart those are.
-    promising = (F.col("size") > 2) | ((F.col("size") == 2) & (F.bit_count("differences") <= method.radius))
-    sizes = workspace.keep(buckets.where(promising).drop("differences"))
-    return workspace.keep(entries.join(sizes.hint("shuffle_hash"), "bucket"))
-
-
-def _spellings(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """(id, spelling) for the lines of `occurrences`. It has one character per word, so edit distances count words."""
-    lines = occurrences.groupBy("id").agg(F.min(F.struct("document", "number")).alias("first"))
-    wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("id", "first.number")).alias("wanted"))
-    holders = documents.select(_document_key().alias("document"), "text").join(wanted, "document")
+    One that is `mixed`, being that of different lines, is also a bucket of its own. However many lines a crowd
+    has, it has few distinct fingerprints, so no bucket is hot here.
+    """
+    masks = F.explode(F.array(*(F.lit(mask).cast("long") for mask in block_masks(radius, prints.count()))))
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
+    entries = prints.select("fingerprint", masks.alias("mask")).select(bucket, "fingerprint").repartition("bucket")
+    # Nearly all buckets hold one fingerprint, or two that met by chance. An aggregate rules those out without a sort.
+    promising = (F.count("*") > 2) | ((F.count("*") == 2) & (F.bit_count(F.bit_xor("fingerprint")) <= radius))
+    buckets = entries.groupBy("bucket").agg(promising.alias("promising")).where("promising").select("bucket")
+    entries = workspace.keep(entries.join(buckets.hint("shuffle_hash"), "bucket"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
+    meets = (F.col("bucket") == F.col("other_bucket")) & distance.between(1, radius)
+    shared = entries.join(entries.toDF("other_bucket", "other"), meets, "left_semi")
+    return shared.union(prints.where("mixed").select(F.col("fingerprint").alias("bucket"), "fingerprint"))
+
+
+def _spellings(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """(id, spelling) for `lines`. A spelling has one character per word, so its edit distance counts words."""
+    wanted = lines.groupBy("first.document").agg(F.collect_set(F.struct("id", "first.number")).alias("wanted"))
+    keys = broadcast_if_small(lines.select("first.document"))
+    holders = documents.select(_document_key(), "text").join(keys, "document", "left_semi").join(wanted, "document")
     found = holders.withColumn("lines", _lines(F.col("text"))).select("lines", F.inline("wanted"))
     # The shuffle parts each line from the rest of its document, and evens out documents with many wanted lines.
     found = found.select("id", F.col("lines")[F.col("number")].alias("line")).repartition("id")
@@ -162,34 +185,28 @@ def _spellings(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
 
-    code_points = F.array_join(F.transform(_words(F.col("line")), code_point), "")
+    code_points = F.array_join(F.transform(F.array_remove(_framed_words(F.col("line")), ""), code_point), "")
     return found.select("id", F.decode(F.unhex(code_points), "UTF-32").alias("spelling"))
 
 
-def _link_buckets(
-    documents: DataFrame, occurrences: DataFrame, members: DataFrame, method: FuzzyLines, workspace: Workspace
-) -> DataFrame:
+def _link_buckets(members: DataFrame, spellings: DataFrame, method: FuzzyLines, workspace: Workspace) -> DataFrame:
     """The components that comparing all lines of each bucket would give, without listing those pairs.
 
-    In each pass a few members of a bucket are hubs: they are compared with the members of other components,
-    and then leave. A crowd of similar lines is connected by its first hubs, and only its strays go on.
+    In each pass a few strays of a bucket are hubs: they are compared with the members of other components,
+    and then leave. A crowd of similar lines is connected by its first hubs, and only its other strays go on.
     """
-    members = members.withColumns({"component": F.col("id"), "stray": F.lit(True), "stray_weight": F.col("size")})
-    components, spellings = members.select("id", "component").limit(0), None
+    members = members.withColumns({"component": F.col("id"), "weight": F.lit(1)})
+    components = members.select("id", "component").limit(0)
     for step in count():
-        draw = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1 << 40)) / (1 << 40)
+        members = workspace.keep(unsettled_buckets(members))
+        if members.isEmpty():
+            return components
+        draw = F.pmod(F.xxhash64("bucket", "id", F.lit(step)), F.lit(1 << 40)) / (1 << 40)
         is_hub = F.col("stray") & (draw * F.col("stray_weight") < _FIRST_HUBS * _HUB_GROWTH**step)
-        pairs = workspace.keep(_near_pairs(members.where(is_hub), members, method))
-        rest = members.where(~is_hub).select("bucket", "id", "fingerprint", F.lit(1).alias("weight"))
-        if spellings is None:
-            needed = rest.select("id").union(pairs.select(F.explode(F.array("*")))).distinct().hint("rebalance")
-            spellings = workspace.keep(_spellings(documents, occurrences.join(needed, "id", "left_semi")))
-        links = workspace.keep(_confirmed(pairs, spellings, method))
+        links = workspace.keep(_confirmed(_near_pairs(members.where(is_hub), members, method), spellings, method))
         if not links.isEmpty():
             components = connected_components(components.union(links), workspace)
-        members = workspace.keep(unsettled_buckets(with_component(rest, components)))
-        if members.isEmpty():
-            return components
+        members = with_component(members.where(~is_hub).select("bucket", "id", "fingerprint", "weight"), components)
 
 
 def _near_pairs(hubs: DataFrame, members: DataFrame, method: FuzzyLines) -> DataFrame:
@@ -208,12 +225,13 @@ def _confirmed(pairs: DataFrame, spellings: DataFrame, method: FuzzyLines) -> Da
     longest = F.greatest(F.length(one), F.length(other)).cast("long")
     allowed = F.floor(longest * (100 - method.min_percent) / 100).cast("int")
     alike = F.call_function("levenshtein", one, other, allowed) >= 0
-    # The exact distance takes quadratic time. Editing piece by piece is never shorter, and settles most long lines.
-    plainly_alike = (longest > _PIECE_WORDS) & (_piecewise_distance(one, other) <= allowed)
-    return spelled.where(plainly_alike | alike).select("one", "other")
+    # The exact distance takes quadratic time. Editing piece by piece is never shorter, and settles most pairs first.
+    for words in reversed(_PIECE_WORDS):
+        alike = F.when((longest > words) & (_piecewise_distance(one, other, words) <= allowed), True).otherwise(alike)
+    return spelled.where(alike).select("one", "other")
 
 
-def _piecewise_distance(one: Column, other: Column) -> Column:
-    pieces = (F.regexp_extract_all(spelling, F.lit(f".{{1,{_PIECE_WORDS}}}"), 0) for spelling in (one, other))
+def _piecewise_distance(one: Column, other: Column, words: int) -> Column:
+    pieces = (F.regexp_extract_all(spelling, F.lit(f".{{1,{words}}}"), 0) for spelling in (one, other))
     distances = F.zip_with(*pieces, lambda a, b: F.levenshtein(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))))
     return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
