@@ -10,18 +10,27 @@ from pyspark.sql import functions as F
 from tapehouse.llm.workspace import Workspace
 
 
-def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """The components of a two-column table of undirected links. A table of components is itself such a table.
+def connected_components(links: DataFrame, workspace: Workspace, task_links: int = 100_000) -> DataFrame:
+    """The components of a stored two-column table of undirected links. A table of components is such a table too.
 
     Large-star and small-star steps alternate (Kiveris et al., 2014), so a chain of n nodes takes about log n
-    passes. The neighbours of a node meet only in a minimum, which each task takes before the shuffle.
+    passes. The neighbours of a node meet only in a minimum, which each task takes before the shuffle. Up to
+    `task_links` links take the same steps in one partition, where they need no shuffle.
     """
     one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = workspace.keep(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = workspace.keep(_small_star(_large_star(edges)).distinct())
-    return edges.toDF("id", "component")
+    is_small = links.count() <= task_links
+
+    def arranged(edges: DataFrame) -> DataFrame:
+        return edges.coalesce(1) if is_small else edges
+
+    # Spark splits a skewed join only if it shuffles both sides for it, so an aggregate's layout is given up.
+    hint = "broadcast" if is_small else "rebalance"
+    edges = arranged(links).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = edges.where(F.col("high") != F.col("low"))
+    while True:
+        stored = workspace.keep(_small_star(_large_star(edges, hint), hint).distinct())
+        if _only_stars(edges := arranged(stored)):
+            return stored.toDF("id", "component")
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -47,20 +56,20 @@ def unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    # Spark splits a skewed join only if it shuffles both sides for it, so the aggregate's layout is given up.
-    return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least")).hint("rebalance")
+    return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hint: str) -> DataFrame:
     """Hand each node's larger neighbours over to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = edges.join(_least_neighbours(edges, "low").hint(hint), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hint: str) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
+    joined = edges.join(_least_neighbours(edges, "high").hint(hint), "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges, "high"), "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,12 +53,13 @@ def test_a_lookup_finds_exactly_its_own_hashes():
     assert len(HashLookup(table[:0]).find(hashes)[0]) == 0
 
 
-def test_components_of_a_shuffled_chain_a_hot_node_and_loops(spark):
+@pytest.mark.parametrize("task_links", [0, 1000])
+def test_components_of_a_shuffled_chain_a_hot_node_and_loops(spark, task_links):
     chain = random.Random(1).sample(range(-30, 30), 60)
     links = [*zip(chain, chain[1:]), *[(999, spoke) for spoke in range(100, 400)] * 2, (7000, 7000)]
     least = least_reachable({node for link in links for node in link}, links)
     with Workspace() as workspace:
-        components = connected_components(frame(spark, "one long, other long", links), workspace)
+        components = connected_components(frame(spark, "one long, other long", links), workspace, task_links)
         assert rows(components) == sorted((node, root) for node, root in least.items() if node != root)
         [path, *_] = components.inputFiles()
     assert not folders.exists(spark, path)
