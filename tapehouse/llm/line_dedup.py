@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in Spark functions do all the work.
 
-1. A line is normalised to its lower-case words, and gets a 64-bit SimHash in which a word weighs its length.
+1. A line is normalised to its lower-case words, and gets a 64-bit SimHash of the distinct ones, weighed by length.
 2. The distinct fingerprints are cut into blocks. Two that differ in at most `radius` bits agree in all blocks but
    `radius`, so they meet in a bucket keyed by some choice of the others.
 3. Lines of a bucket are linked if they are within the radius and their word edit distance is small enough.
@@ -89,15 +89,17 @@ def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> D
 def line_fingerprints(documents: DataFrame) -> DataFrame:
     """(doc_id, document, number, id, fingerprint) for every line with a word. Lines of equal words share an `id`.
 
-    A very long line has a fingerprint for each `_STRETCH_WORDS` of its words. A short rest has none, as it
+    A very long line has a fingerprint for each `_STRETCH_WORDS` of its distinct words. A short rest has none, as it
     would match that of unrelated lines; it still counts for the `id` and the edit distance.
     """
     # Each hash has a select of its own. Beside an explode it would be worked out again for every element.
     texts = documents.select("doc_id", _document_key(), "text")
     lines = texts.select("doc_id", "document", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
     lines = lines.withColumn("words", _framed_words(F.col("line"))).withColumn("id", F.xxhash64("words"))
+    # A word votes once. One that is repeated throughout would give unrelated lines the same fingerprint.
+    lines = lines.withColumn("words", F.array_distinct("words"))
     # Updating the sums costs more than working out the votes, so each row carries those of several words.
-    steps = F.sequence(F.lit(1), F.size("words") - 1, F.lit(_WORDS_PER_ROW))
+    steps = F.sequence(F.lit(0), F.size("words") - 1, F.lit(_WORDS_PER_ROW))
     votes, slots = lines.withColumn("position", F.explode(steps)), range(_WORDS_PER_ROW)
     votes = votes.withColumns({f"word_{i}": F.expr(f"coalesce(get(words, position + {i}), '')") for i in slots})
     votes = votes.withColumns(

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tapehouse.llm.line_dedup import FuzzyLines, block_masks, drop_repeated_lines, line_fingerprints
-from tests.builders import frame, rows
+from tests.builders import column, frame, rows
 from tests.llm.corpus import documents, edited, least_reachable, prose
 
 
@@ -16,7 +16,7 @@ def words_of(line: str) -> tuple[str, ...]:
 
 
 def simhash(words: tuple[str, ...]) -> int:
-    hashed = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word.encode()), 15)) for word in words]
+    hashed = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word.encode()), 15)) for word in set(words)]
     votes = (sum(weight if value >> bit & 1 else -weight for value, weight in hashed) for bit in range(64))
     return sum((vote > 0) << bit for bit, vote in enumerate(votes))
 
@@ -96,6 +96,12 @@ def test_some_mask_hides_any_difference_within_the_radius(radius, line_count):
         assert any(mask & difference == 0 for mask in masks)
 
 
+def test_a_word_repeated_throughout_does_not_decide_the_fingerprint(spark):
+    padded = documents(spark, [prose(seed, 30) + " buy now" * 300 for seed in range(20)])
+    prints = column(line_fingerprints(padded), "fingerprint")
+    assert all(((one ^ other) % 2**64).bit_count() > 10 for one, other in combinations(prints, 2))
+
+
 def test_fingerprints_need_no_python(spark, capsys):
     fingerprints = line_fingerprints(documents(spark, ["One two, three"]))
     fingerprints.explain()
