@@ -23,7 +23,7 @@ from tapehouse.llm.components import connected_components, unsettled_buckets, wi
 from tapehouse.llm.tasks import map_texts
 from tapehouse.llm.words import NOT_SPACE, Words, shingles
 from tapehouse.llm.workspace import Workspace
-from tapehouse.session import checkpointed
+from tapehouse.session import broadcast_if_small, checkpointed
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         originals = workspace.keep(linkable.groupBy("digest").agg(F.min("id").alias("id")))
         members = _shared_buckets(linkable.join(originals, ["digest", "id"], "left_semi"), workspace)
-        candidates = texts.join(members.select("id").distinct(), "id", "left_semi")
+        candidates = texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi")
         sets = workspace.keep(candidates.select("id", _shingle_set(method).alias("shingles")))
 
         components = connected_components(workspace.keep(_star_links(members, sets, method)), workspace)
@@ -83,7 +83,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows of `documents` that `near_duplicate_groups` keeps, with all their columns."""
-    dropped = near_duplicate_groups(documents, method).where(~F.col("kept"))
+    dropped = broadcast_if_small(near_duplicate_groups(documents, method).where(~F.col("kept")).select("doc_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
