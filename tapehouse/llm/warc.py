@@ -1,18 +1,23 @@
 """Web archives in the Zstandard WARC format (`.warc.zst`).
 
 An archive begins with a skippable frame that holds a compression dictionary. Then each record is a frame of
-its own, so it can be read from its offset alone. Other skippable frames are ignored. Spark's own readers and
-writers move all files, so archives can lie on any file system, and a retried task leaves no stray one.
+its own, so it can be read from its offset alone. Other skippable frames are ignored. Spark's own writer makes
+the files, so they can lie on any file system, and a retried task leaves no stray one.
 """
 
 import hashlib
+import io
 import re
 import struct
+from base64 import b32encode, b64encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,9 +31,12 @@ DICTIONARY_MAGIC = 0x184D2A5D
 REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SUFFIX = ".warc.zst"
+DATE_FORMAT = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _FRAME_HEAD = "<II"
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
 _DICTIONARY_BYTES, _TRAINING_RECORDS, _TRAINING_RECORD_BYTES = 64 << 10, 500, 16 << 10
 _READ_STEP, _BATCH_BYTES = 4 << 10, 4 << 20
 _RECORDS = pa.schema(
@@ -79,32 +87,45 @@ def write_archives(
         move(pages.sparkSession, written, written.removesuffix(".txt") + SUFFIX)
 
 
-def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
-    """A row per record of the archives in a folder, each of which must fit an executor's memory.
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    strict: bool = True,
+    max_record_bytes: int = 1 << 30,
+    whole_file_bytes: int = 128 << 20,
+) -> DataFrame:
+    """A row per record of the archives in a folder, whatever their size.
 
     The columns are archive, offset, record_id, record_type, url, page_id, refers_to (a record_id), headers (by
     lower-case name), payload (without the HTTP head) and problem. A record is damaged if its version, required
-    headers, length, ending or SHA-256 payload digest are wrong, or if it unpacks beyond `max_record_bytes`. That
-    fails the job if `strict`, and else gives a row with only its place and `problem`. Reading goes on after a
-    damaged record, but a damaged frame hides where the next begins, and so ends its archive.
+    headers, date, length, ending or digests are wrong, or if it unpacks beyond `max_record_bytes`. That fails
+    the job if `strict`, and else gives a row with only its place and `problem`. Reading goes on after a damaged
+    record, but a damaged frame hides where the next begins, and so ends its archive.
+
+    Spark hands a task an archive of up to `whole_file_bytes` in one piece. A larger one gives the same rows, but
+    is streamed a few megabytes at a time, from a file system that PyArrow can open: mounted, HDFS, S3 or GCS.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path, content in (file for batch in batches for file in zip(*batch.columns)):
-            for row in read_records(memoryview(content.as_buffer()).cast("B"), max_record_bytes):
-                if strict and "problem" in row:
-                    raise DamagedArchive(f"{path} at byte {row['offset']}: {row['problem']}")
-                rows.append(row | {"archive": path.as_py()})
-                size += len(row.get("payload", b"")) + _READ_STEP
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, size = [], 0
+        for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
+            with _opened(path, content) as archive:
+                for row in read_records(archive, max_record_bytes):
+                    if strict and "problem" in row:
+                        raise DamagedArchive(f"{path} at byte {row['offset']}: {row['problem']}")
+                    rows.append(row | {"archive": path})
+                    size += len(row.get("payload", b"")) + _READ_STEP
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                        rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    # The scan applies a filter on the length before it opens a file.
+    whole = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
+    streamed = files.where(F.col("length") > whole_file_bytes).select("path")
+    records = whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(unpack, from_arrow_schema(_RECORDS))
     headers = F.col("headers")
-    records = files.select("path", "content").mapInArrow(unpack, from_arrow_schema(_RECORDS))
     return records.select(
         "archive",
         "offset",
@@ -130,44 +151,54 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return records.join(responses.hint("rebalance"), wanted, "left").drop("original_id")
 
 
-def read_records(archive: memoryview, max_record_bytes: int) -> Iterator[dict]:
-    """The `offset` of each record in an archive, with its `headers` and `payload` or else its `problem`."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
+    """The `offset` of each record in a seekable archive, with its `headers` and `payload` or else its `problem`."""
+    decompressor, length, offset = zstandard.ZstdDecompressor(), archive.seek(0, io.SEEK_END), archive.seek(0)
     try:
-        while offset < len(archive):
-            magic, size = struct.unpack_from(_FRAME_HEAD, archive, offset)
+        while offset < length:
+            magic, size = struct.unpack(_FRAME_HEAD, archive.read(struct.calcsize(_FRAME_HEAD)))
             if magic & ~0xF != SKIPPABLE_MAGIC:
-                record, end = _unpack_frame(decompressor, archive, offset, max_record_bytes)
-                yield {"offset": offset} | _parse_record(record)
-            elif (end := offset + struct.calcsize(_FRAME_HEAD) + size) > len(archive):
+                archive.seek(offset)
+                yield {"offset": offset} | _parse_record(_unpack_frame(decompressor, archive, max_record_bytes))
+            elif archive.tell() + size > length:
                 raise DamagedArchive("a skippable frame is cut off")
-            elif magic == DICTIONARY_MAGIC:
-                decompressor = _load_dictionary(archive[end - size : end], max_record_bytes)
-            offset = end
+            elif magic != DICTIONARY_MAGIC:
+                archive.seek(size, io.SEEK_CUR)
+            elif size > max_record_bytes:
+                raise DamagedArchive(f"the dictionary holds more than {max_record_bytes} bytes")
+            else:
+                decompressor = _load_dictionary(archive.read(size), max_record_bytes)
+            offset = archive.tell()
     except (DamagedArchive, zstandard.ZstdError, struct.error) as error:
         yield {"offset": offset, "problem": f"unreadable frame: {error}"}
 
 
-def _load_dictionary(content: memoryview, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _opened(path: str, content: pa.BinaryScalar) -> BinaryIO:
+    """An archive's bytes if Spark has read them, and else its file. Hadoop and PyArrow name S3 differently."""
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    files, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return io.BufferedReader(files.open_input_file(location), _BATCH_BYTES)
+
+
+def _load_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
     """A decompressor for the dictionary of a leading frame, which may itself be compressed."""
-    if content[:4] == zstandard.FRAME_HEADER:
-        content, _ = _unpack_frame(zstandard.ZstdDecompressor(), content, 0, max_bytes)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = _unpack_frame(zstandard.ZstdDecompressor(), io.BytesIO(content), max_bytes)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _unpack_frame(
-    decompressor: zstandard.ZstdDecompressor, data: memoryview, offset: int, max_bytes: int
-) -> tuple[bytes, int]:
-    """The content of the frame at `offset`, and where the frame ends."""
+def _unpack_frame(decompressor: zstandard.ZstdDecompressor, source: BinaryIO, max_bytes: int) -> bytes:
+    """The content of the next frame. `source` is left where the frame ends."""
     stream, content = decompressor.decompressobj(), bytearray()
     while not stream.eof:
-        if not (step := data[offset : offset + _READ_STEP]):
+        if not (step := source.read(_READ_STEP)):
             raise DamagedArchive("it is cut off")
         content += stream.decompress(step)
-        offset += len(step)
         if len(content) > max_bytes:
             raise DamagedArchive(f"it holds more than {max_bytes} bytes")
-    return bytes(content), offset - len(stream.unused_data)
+    source.seek(-len(stream.unused_data), io.SEEK_CUR)
+    return bytes(content)
 
 
 def _parse_record(record: bytes) -> dict:
@@ -181,19 +212,35 @@ def _parse_record(record: bytes) -> dict:
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
     if missing := [name for name in REQUIRED_HEADERS if not headers.get(name)]:
         return {"problem": f"missing headers: {', '.join(missing)}"}
+    if not DATE_FORMAT.fullmatch(headers["warc-date"]):
+        return {"problem": f"WARC-Date is {headers['warc-date']}, which is no UTC time"}
     if not rest.endswith(_BLANK_LINE):
         return {"problem": "no blank lines at the end"}
     block = rest.removesuffix(_BLANK_LINE)
     if headers["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         return {"problem": f"Content-Length is {headers['content-length']}, but the block has {len(block)} bytes"}
     is_http = headers.get("content-type", "").startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
-    stated = re.fullmatch(r"sha256:([0-9a-f]{64})", headers.get("warc-payload-digest", "").lower())
-    if stated and headers["warc-type"] != "revisit" and stated[1] != hashlib.sha256(payload).hexdigest():
+    http_head, _, payload = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
+    if _contradicts(headers.get("warc-block-digest", ""), block):
+        return {"problem": "the block does not match its digest"}
+    # A payload digest covers all that was sent, and crawlers disagree on whether that includes the framing of chunks.
+    is_partial = headers["warc-type"] == "revisit" or "warc-truncated" in headers or "warc-segment-number" in headers
+    is_comparable = not is_partial and not _CHUNKED.search(http_head)
+    if is_comparable and _contradicts(headers.get("warc-payload-digest", ""), payload):
         return {"problem": "the payload does not match its digest"}
     return {"headers": headers, "payload": payload}
 
 
+def _contradicts(stated: str, content: bytes) -> bool:
+    """Whether `algorithm:digest` is not that of `content`, in base 16, 32 or 64. An unknown algorithm says nothing."""
+    label, _, value = stated.rstrip("=").partition(":")
+    if (algorithm := label.lower().replace("-", "")) not in DIGEST_ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, content, usedforsecurity=False).digest()
+    base32, base64 = (encode(digest).decode().rstrip("=") for encode in (b32encode, b64encode))
+    return value.lower() != digest.hex() and value.upper() != base32 and value != base64
+
+
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID, which a revisit can work out for its original."""
     name = F.md5(F.concat_ws(" ", page_id.cast("string"), "digest"))

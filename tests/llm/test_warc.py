@@ -1,7 +1,10 @@
 """Archives: an exact round trip, the layout of the files, and made-up damage."""
 
+import hashlib
 import io
+import random
 import struct
+from base64 import b16encode, b32encode, b64encode
 
 import pytest
 import zstandard
@@ -21,7 +24,7 @@ RECORD = (
 
 
 def outcomes(archive: bytes, max_record_bytes: int = 1000) -> list:
-    return [row.get("problem") or row["payload"] for row in read_records(memoryview(archive), max_record_bytes)]
+    return [row.get("problem") or row["payload"] for row in read_records(io.BytesIO(archive), max_record_bytes)]
 
 
 def test_odd_pages_round_trip_and_large_copies_become_revisits(spark, tmp_path):
@@ -60,6 +63,7 @@ def test_archives_lead_with_their_dictionary_and_hold_a_frame_per_record(spark,
     [
         (b"WARC/1.0", b"HTTP/1.0", "version"),
         (b"WARC-Date", b"Other-Date", "warc-date"),
+        (b"2026-01-01T00:00:00Z", b"1 January 2026", "no UTC time"),
         (b"warc-type:", b"warc-type", "no name"),
         (b"Length: 5", b"Length: 4", "Content-Length"),
         (b"Length: 5", b"Length: five", "Content-Length"),
@@ -72,6 +76,34 @@ def test_a_damaged_record_costs_only_itself(old, new, problem):
     assert first == last == b"hello" and problem in damaged
 
 
+@pytest.mark.parametrize("header", [b"WARC-Block-Digest", b"WARC-Payload-Digest"])
+@pytest.mark.parametrize("algorithm, encode", [("sha1", b32encode), ("sha256", b64encode), ("md5", b16encode)])
+def test_the_digests_of_other_crawlers_are_verified(header, algorithm, encode):
+    stated = b"%b: %b:%b\r\nContent-" % (header, algorithm.encode(), encode(hashlib.new(algorithm, b"hello").digest()))
+    record = RECORD.replace(b"Content-", stated)
+    sound, altered = outcomes(zstandard.compress(record) + zstandard.compress(record.replace(b"hello", b"jello")))
+    assert sound == b"hello" and "digest" in altered
+
+
+@pytest.mark.parametrize("stated", [b"sha1:AAAA\r\nWARC-Truncated: length", b"unheard-of:AAAA"])
+def test_a_digest_that_cannot_be_compared_is_no_damage(stated):
+    record = RECORD.replace(b"Content-", b"WARC-Payload-Digest: %b\r\nContent-" % stated)
+    assert outcomes(zstandard.compress(record)) == [b"hello"]
+
+
+def test_an_archive_too_large_for_one_row_is_streamed(spark, tmp_path):
+    draw, folder, limit = random.Random(0), str(tmp_path / "50% #1"), "spark.sql.sources.binaryFile.maxLength"
+    records = [(i, None, draw.randbytes(draw.randrange(60_000)).hex()) for i in range(200)]
+    write_archives(frame(spark, PAGES, records).coalesce(1), folder)
+    expected = rows(read_archives(spark, folder), "page_id", "archive", "offset", "payload")
+    spark.conf.set(limit, 1000)
+    try:
+        found = rows(read_archives(spark, folder, whole_file_bytes=1000), "page_id", "archive", "offset", "payload")
+    finally:
+        spark.conf.unset(limit)
+    assert found == expected and [row[-1] for row in found] == [html.encode() for _, _, html in records]
+
+
 def test_a_cut_or_oversized_frame_ends_its_archive():
     frame_of_record, skippable = zstandard.compress(RECORD), struct.pack("<II", 0x184D2A53, 2) + b"ab"
     assert outcomes(frame_of_record + skippable + frame_of_record) == [b"hello"] * 2 and outcomes(b"") == []
