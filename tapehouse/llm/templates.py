@@ -4,10 +4,11 @@ The markup is that of SPDX license templates:
 
     <<beginOptional>> words that may be absent <<endOptional>>      (regions can nest)
     <<var;name="holder">>                                           (any words, or none)
+    <<var;name="work";match="software|materials">>                  (one of these wordings)
 
-A replaceable region takes up to `DEFAULT_VARIABLE_WORDS` words, or as many as an attribute like `words="1,4"`
-says. Its other attributes are ignored. All other wording is mandatory and must match word for word, whatever
-the case of A-Z, the punctuation or the line breaks.
+A `match` that lists plain wordings accepts only those. Any other replaceable region takes as many words as an
+attribute like `words="1,4"` says, or else up to `DEFAULT_VARIABLE_WORDS` more than its `original` has. All other
+wording is mandatory and must match word for word, whatever the case of A-Z, the punctuation or the line breaks.
 """
 
 import re
@@ -21,15 +22,20 @@ from tapehouse.llm.words import ALPHANUMERIC, Words
 
 DEFAULT_VARIABLE_WORDS = 20
 _TAG = re.compile(r'<<(\w+)((?:"[^"]*"|[^">])*)>>')
-_WORD_RANGE = re.compile(r';\s*words="(\d+),(\d+)"')
+_ATTRIBUTE = re.compile(r';\s*(\w+)="(.*?)"(?=\s*(?:;|$))', re.DOTALL)
+_WORDINGS = re.compile(r"\(?([\w ,/'|-]+)\)?")
 
 
 class _State(NamedTuple):
-    """Goes to the next state by reading `word`, or any word if `wild`, or else freely. It may also skip ahead."""
+    """Goes to the next state by reading `word`, or any word if `wild`, or else freely, unless it `stops`.
+
+    It may also skip ahead.
+    """
 
     word: np.uint64 | None = None
     wild: bool = False
     skip_to: int | None = None
+    stops: bool = False
 
 
 class Template:
@@ -41,11 +47,11 @@ class Template:
         open_regions, mandatory = [], []
         parts = [*_TAG.split(markup), None, None]
         for text, tag, attributes in zip(parts[0::3], parts[1::3], parts[2::3]):
-            words = Words(pa.array([text]), ALPHANUMERIC).hashes()
+            words = _word_hashes(text)
             self._states += map(_State, words)
             mandatory += [] if open_regions else list(words)
             if tag == "var":
-                self._add_variable(attributes)
+                self._add_variable(dict(_ATTRIBUTE.findall(attributes)))
             elif tag == "beginOptional":
                 open_regions.append(len(self._states))
                 self._states.append(_State())
@@ -57,10 +63,25 @@ class Template:
             raise ValueError(f"Template {name} needs mandatory wording, and an end to each optional region.")
         self.mandatory_words = np.unique(mandatory)
 
-    def _add_variable(self, attributes: str) -> None:
-        stated = _WORD_RANGE.search(attributes)
-        least, most = map(int, stated.groups()) if stated else (0, DEFAULT_VARIABLE_WORDS)
-        if least > most:
+    def _add_variable(self, attributes: dict[str, str]) -> None:
+        if wordings := _WORDINGS.fullmatch(attributes.get("match", "")):
+            self._add_choice(wordings[1].split("|"))
+        elif "words" in attributes:
+            self._add_gap(*map(int, attributes["words"].partition(",")[::2]))
+        else:
+            self._add_gap(0, len(_word_hashes(attributes.get("original", ""))) + DEFAULT_VARIABLE_WORDS)
+
+    def _add_choice(self, wordings: list[str]) -> None:
+        """Each wording is read and then left for the end, or passed over. A run that passes them all dies."""
+        branches = list(map(_word_hashes, wordings))
+        end = len(self._states) + sum(len(words) + 2 for words in branches) + 1
+        for words in branches:
+            following = len(self._states) + len(words) + 2
+            self._states += [_State(skip_to=following), *map(_State, words), _State(skip_to=end, stops=True)]
+        self._states.append(_State(stops=True))
+
+    def _add_gap(self, least: int, most: int) -> None:
+        if not 0 <= least <= most:
             raise ValueError(f"Template {self.name} has a region of {least} to {most} words.")
         end = len(self._states) + most
         self._states += [_State(wild=True, skip_to=end if taken >= least else None) for taken in range(most)]
@@ -82,7 +103,7 @@ class Template:
             if state.word is not None:
                 reading = np.flatnonzero(hashes[at] == state.word)
                 began, at = began[reading], at[reading] + 1
-            if len(at):
+            if len(at) and not state.stops:
                 arriving[number + 1].append((began, at + 1 if state.wild else at))
         began, end = _merged(arriving.get(len(self._states), [(everywhere[:0], everywhere[:0])]))
         inside = end <= offsets[np.searchsorted(offsets, began, side="right")]
@@ -91,6 +112,10 @@ class Template:
         return began[longest], (end - began)[longest]
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    return Words(pa.array([text]), ALPHANUMERIC).hashes()
+
+
 def _merged(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs among those that reach a state by different moves, in order."""
     if len(runs) == 1:

@@ -35,7 +35,9 @@ def optional(regions: list[tuple[str, str]]) -> tuple[str, str]:
 
 
 # Markup over one-letter words, each with the regular expression that means the same.
-PLAIN = st.sampled_from([("a", "a"), ("b", "b"), ('<<var;words="0,2">>', ".{0,2}"), ('<<var;words="1,3">>', ".{1,3}")])
+GAPS = [('<<var;words="0,2">>', ".{0,2}"), ('<<var;words="1,3">>', ".{1,3}")]
+CHOICES = [('<<var;match="a|b c">>', "(?:a|bc)"), ('<<var;name="x";match="(c|)">>', "c?")]
+PLAIN = st.sampled_from([("a", "a"), ("b", "b"), *GAPS, *CHOICES])
 REGION = st.recursive(PLAIN, lambda inner: st.lists(inner, max_size=3).map(optional), max_leaves=5)
 REGIONS = st.lists(REGION, max_size=3)
 
@@ -78,6 +80,22 @@ def test_only_optional_and_replaceable_wording_may_differ(spark):
     assert labels == [["isc"], ["isc"], [], [], [], [], ["cc-by-nc-4.0", "gpl", "gpl-3.0"]]
 
 
+def test_a_replaceable_region_has_room_for_its_original_wording():
+    original = prose("original", 50)
+    template = Template("t", "t", f'first <<var;name="x";original="{original}";match=".+">> last')
+    words = Words(pa.array([f"first {original} last", f"first {original} {original} last"]), ALPHANUMERIC)
+    assert list(zip(*template.find(words.hashes(), words.offsets))) == [(0, 52)]
+
+
+def test_notices_that_differ_in_a_word_get_different_labels(spark):
+    notice = """This is free software; you can redistribute it and/or modify it under the terms of the GNU {} General
+    Public License as published by the Free Software Foundation; either version {} of the License."""
+    texts = [notice.format(*kind) for kind in [("", "3"), ("Lesser", "3"), ("Lesser", "2.1"), ("Affero", "3")]]
+    texts += [f"They are made available under the terms of the Eclipse Public License v{major}.0" for major in (2, 1)]
+    labels = [labels for _, labels in rows(scan_licenses(documents(spark, texts)), "doc_id", "licenses.labels")]
+    assert labels == [["gpl", "gpl-3.0"], ["gpl", "lgpl-3.0"], ["gpl", "lgpl-2.1"], ["agpl-3.0", "gpl"], ["epl-2.0"], []]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     named = (1, "MIT-License, mit\nLICENSE; mit licenses émit license", "x")
     records = [named, named, (2, None, None), (None, "", "y"), (3, prose(0, 300_000) + " Apache License", "z")]
