@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.operators import prices
 from tapehouse.operators.health import health_summary
 from tapehouse.operators.splits import adjust_for_splits
 from tapehouse.storage import catalog
+from tapehouse.storage.spec import ByPeriod
 from tapehouse.storage.store import Store
 from tapehouse.storage.table import Table
 
@@ -68,16 +70,24 @@ def register_functions(spark: SparkSession) -> None:
 def open_store(store: Store) -> None:
     """Offer a store's tables as they are now, with all views and functions and its `v_health_summary`.
 
-    Each table shows its partition column too, such as `month` or `day`. A filter on it opens only those folders.
+    Each table shows its partition column too, such as `month` or `day`. A filter on it opens only those folders,
+    and so does asking for one date or time.
     """
     specs = (*catalog.INHERITED, catalog.QUOTES, catalog.SNAPSHOTS, catalog.CHAIN_SNAPSHOTS)
-    register_tables({spec.name: store[spec].read(with_partition=True) for spec in specs})
+    register_tables({spec.name: _prunable(store[spec]) for spec in specs})
     log, metrics = store.quality_log(), store.metric_history()
     register_tables({"quality_log": log, "metric_history": metrics, "v_health_summary": health_summary(metrics, log)})
     register_functions(store.spark)
     register_tables({"v_top_movers": prices.top_movers(_newest_month(store[catalog.BARS]))})
 
 
+def _prunable(table: Table) -> DataFrame:
+    """Every row passes this filter. Spark puts the constant of `date = ...` into it, which then names one folder."""
+    rows, layout = table.read(with_partition=True), table.spec.layout
+    in_own_folder = F.col(layout.name).eqNullSafe(layout.value(table.spec.schema))
+    return rows.where(in_own_folder) if isinstance(layout, ByPeriod) else rows
+
+
 def _newest_month(bars: Table) -> DataFrame:
     months = (bars.rows_in({month}) for month in sorted(bars.partitions(), reverse=True))
     return next((rows for rows in months if not rows.isEmpty()), bars.read())

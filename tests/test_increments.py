@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tapehouse.jobs import catch_up, corporate_actions, daily_bars, loads
+from tapehouse.sql_api import open_store
 from tapehouse.storage import catalog
 from tapehouse.storage.store import Store
 from tests.builders import (
@@ -120,6 +121,16 @@ def test_a_one_day_load_opens_only_its_own_month(spark, data_dir, stores):
     assert rows(store[catalog.BARS].read(MONDAY), "close", "created_at") == [(12, RUN_AT)]
 
 
+def test_sql_for_one_date_opens_only_its_month(spark, stores):
+    store = stores[0]
+    loads.upsert_bars(store, frame(spark, "bar_arrivals", []))
+    open_store(store)
+    assert spark.table("daily_bars").count() == 4
+    damage(store.root, "month=2026-01")
+    open_store(store)
+    assert rows(spark.sql("SELECT ticker FROM daily_bars WHERE date = '2026-03-12'")) == [("AAA",), ("BBB",)]
+
+
 def test_restating_rewrites_only_what_a_change_reaches(spark, stores):
     store, adjusted = stores[0], stores[0][catalog.ADJUSTED_BARS]
 
