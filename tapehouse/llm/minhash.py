@@ -52,12 +52,38 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
     Words are split at ASCII white space after A-Z is lower-cased, and shingles are compared by 64-bit hashes.
     `component_id` is the smallest doc_id that links lead to, and that document is `kept`. A text with fewer
     words than a shingle is one shingle. A null or blank text is linked with nothing. So is a row without
-    doc_id, which is kept under a null component. Rows that share a doc_id are taken for copies of one document,
-    and each gets its row. Other columns are ignored.
+    doc_id, which is kept under a null component. Rows that share a doc_id are one node of the links, and each
+    gets its row. Other columns are ignored.
     """
+    return _groups(documents, method).drop("text_hash")
+
+
+def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """The rows of `documents` that `near_duplicate_groups` keeps, with all their columns.
+
+    Of kept rows that are equal in doc_id and text, any one stays. Rows without doc_id all stay.
+    """
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(keys.select("doc_id", "text_hash"))
+        same_text = F.xxhash64(documents["text"]) == keys["text_hash"]
+        return documents.join(keys, (documents["doc_id"] == keys["doc_id"]) & same_text, how)
+
+    copies = _groups(documents, method).dropna(subset="doc_id").groupBy("doc_id", "text_hash", "kept").count()
+    surplus = checkpointed(copies.where(~F.col("kept") | (F.col("count") > 1)))
+    single, repeated = matching(surplus, "left_anti"), surplus.where("kept")
+    # Only the texts of repeated rows are shuffled, and a corpus without any is not read again.
+    if repeated.isEmpty():
+        return single
+    return single.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _groups(documents: DataFrame, method: MinHash) -> DataFrame:
+    """The rows of `near_duplicate_groups`, with a `text_hash` that tells those of one doc_id apart."""
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     with Workspace() as workspace:
-        sketches = workspace.keep(texts.select("id", _sketch(method).alias("sketch")).select("id", "sketch.*"))
+        sketches = texts.select("id", F.xxhash64("text").alias("text_hash"), _sketch(method).alias("sketch"))
+        sketches = workspace.keep(sketches.select("id", "text_hash", "sketch.*"))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         originals = workspace.keep(linkable.groupBy("digest").agg(F.min("id").alias("id")))
         members = _shared_buckets(linkable.join(originals, ["digest", "id"], "left_semi"), workspace)
@@ -77,16 +103,11 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
                 "n_shingles",
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("id")).alias("kept"),
+                "text_hash",
             )
         )
 
 
-def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The rows of `documents` that `near_duplicate_groups` keeps, with all their columns."""
-    dropped = broadcast_if_small(near_duplicate_groups(documents, method).where(~F.col("kept")).select("doc_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
-
-
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, with their offsets."""
     words = Words(texts, NOT_SPACE)

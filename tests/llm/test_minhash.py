@@ -62,12 +62,15 @@ def test_densified_signatures_estimate_the_similarity(size):
     assert np.mean(signed[0::2] == signed[1::2]) == pytest.approx(0.75, abs=0.02)
 
 
-def test_dropping_keeps_clashing_columns_repeated_rows_and_rows_without_id(spark):
-    text = prose(1, 30)
-    records = [(2, text, "b"), (1, text, "a"), (1, text, "a"), (None, text, "c"), (3, None, None)]
-    given = frame(spark, "doc_id long, text string, kept string", records).withColumn("id", F.lit(0))
-    kept = rows(drop_near_duplicates(given), "doc_id", "kept", "id")
-    assert kept == [(1, "a", 0)] * 2 + [(3, None, 0), (None, "c", 0)]
+def test_dropping_keeps_clashing_columns_rows_without_id_and_one_of_repeated_rows(spark):
+    text, other = prose(1, 30), prose(2, 30)
+    records = [(2, text, "b"), (1, text, "a"), (None, text, "c"), (3, None, None)] * 2
+    records += [(4, text, "d"), (4, other, "e")]
+    given = frame(spark, "doc_id long, text string, kept string", records)
+    given = given.withColumns({"id": F.lit(0), "text_hash": F.create_map(F.lit(1), F.lit(2))})
+    kept = drop_near_duplicates(given)
+    assert kept.dtypes == given.dtypes
+    assert rows(kept, "doc_id", "kept", "id") == [(1, "a", 0), (3, None, 0), (4, "e", 0), *[(None, "c", 0)] * 2]
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -42,14 +42,14 @@ def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
     docs = read_as_delivered(spark, data_dir, "documents")
     docs = docs.union(docs.where("doc_id = 905"))
     docs = docs.withColumns(dict.fromkeys(["lines_removed", "row", "leaks"], F.lit("x")))
-    expected = [{*range(0, 200, 4), 900}, {902}, {903}, {904}]
+    expected = [[*range(0, 200, 4), 900], [902], [903, 905], [904]]
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, expected):
         kept = stage(spark, docs, data_dir).checkpoint()
         assert kept.dtypes == docs.dtypes
-        assert column(kept, "doc_id") == [doc_id for doc_id in column(docs, "doc_id") if doc_id not in dropped]
+        assert sorted(column(kept, "doc_id") + dropped) == column(docs, "doc_id")
         docs = kept
     shortened = rows(docs.where("doc_id = 905"), "text", "n_chars", "lines_removed")
-    assert shortened == [(prose(905, 30), len(prose(905, 30)), "x")] * 2
+    assert shortened == [(prose(905, 30), len(prose(905, 30)), "x")]
 
 
 def test_a_run_packs_exactly_the_clean_documents(spark, data_dir, tmp_path):
