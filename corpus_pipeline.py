@@ -39,7 +39,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates, and every row without words or doc_id."""
+    """Keep the smallest doc_id of each group of near duplicates, once even if its row is repeated.
+
+    A document without words is in no group and stays, and so does every row without doc_id.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
