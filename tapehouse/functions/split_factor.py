@@ -6,6 +6,9 @@ factor carries a `shares` and a `price` multiplier, each 26 decimal `digits` wit
 that needs more digits is rounded up: a true half then always rounds the right way, and the excess is far too
 small to matter otherwise. The arithmetic is the same at every magnitude, and a result that its type cannot
 hold is an error.
+
+Powers of ten go through text, which is slow. So each factor is put in `fixed_point` once, and adjusting a bar
+takes only decimal products.
 """
 
 from decimal import Decimal
@@ -16,8 +19,12 @@ from pyspark.sql import functions as F
 from tapehouse.schemas import ADJUSTED_PRICE, SPLIT_RATIO
 
 _DIGITS = 26
-# A volume is multiplied in two parts, since the whole product can pass the 38 digits of a decimal.
-_LOW_DIGITS = 9
+# The places that a price or a volume can be multiplied by within the 38 digits of a decimal.
+_PRICE_PLACES, _VOLUME_PLACES = 25, 18
+# Three runs of places hold all digits of the least multiplier that leaves a share of any volume.
+_VOLUME_PARTS = ("high", "middle", "low")
+# Any amount but zero overflows its type at this multiplier, so it can stand for all larger ones.
+_MAX_WHOLE, _WHOLE = Decimal(10**19 - 1), "decimal(19,0)"
 
 
 def _multiplier(whole: Column, exponent: Column) -> Column:
@@ -55,8 +62,28 @@ def value(factor: Column) -> Column:
     return _shifted(factor["shares"]["digits"], factor["shares"]["exponent"]).cast("double")
 
 
-def _scaled(price: Column, multiplier: Column) -> Column:
-    return _shifted(price * multiplier["digits"], multiplier["exponent"])
+def fixed_point(factor: Column) -> Column:
+    """A factor in the form that `adjust_price` and `adjust_volume` take."""
+    return F.struct(
+        _in_parts(factor["price"], fraction=_PRICE_PLACES).alias("price"),
+        _in_parts(factor["shares"], **dict.fromkeys(_VOLUME_PARTS, _VOLUME_PLACES)).alias("shares"),
+    )
+
+
+def _in_parts(multiplier: Column, **places: int) -> Column:
+    """A multiplier's `whole` part, and a named fraction for each following run of places. The last is rounded up."""
+    remaining, digits = sum(places.values()), multiplier["digits"].cast("string")
+    zeros = multiplier["exponent"] + remaining
+    cut = F.concat(F.lit("0"), F.left(digits, F.length(digits) + zeros)).cast(f"decimal({_DIGITS + 1},0)") + 1
+    written = F.when(zeros < 0, cut.cast("string")).otherwise(F.concat(digits, F.repeat(F.lit("0"), zeros)))
+    written = F.concat(F.lit("0" * remaining), written)
+    whole = F.left(written, F.length(written) - remaining).try_cast(_WHOLE)
+    parts = [F.coalesce(whole, F.lit(_MAX_WHOLE)).alias("whole")]
+    for name, count in places.items():
+        fraction = F.concat(F.lit("0."), F.substring(written, -remaining, count))
+        parts.append(fraction.cast(f"decimal({count},{count})").alias(name))
+        remaining -= count
+    return F.struct(*parts)
 
 
 def _or_fail(adjusted: Column, what: str) -> Column:
@@ -64,20 +91,23 @@ def _or_fail(adjusted: Column, what: str) -> Column:
 
 
 def adjust_price(price: Column, factor: Column) -> Column:
-    """A price divided by a factor, to four places. A null factor leaves it as it is."""
-    adjusted = _or_fail(_scaled(price, factor["price"]).try_cast(ADJUSTED_PRICE), "price")
+    """A price divided by a `fixed_point` factor, to four places. A null factor leaves it as it is."""
+    by = factor["price"]
+    scaled = price * by["whole"] + (price * by["fraction"]).cast(ADJUSTED_PRICE)
+    adjusted = _or_fail(scaled.try_cast(ADJUSTED_PRICE), "price")
     return F.when(factor.isNull() | price.isNull(), price.cast(ADJUSTED_PRICE)).otherwise(adjusted)
 
 
 def adjust_volume(volume: Column, factor: Column) -> Column:
-    """A volume multiplied by a factor, in whole shares. A null factor leaves it as it is."""
-    digits, base = factor["shares"]["digits"], 10**_LOW_DIGITS
-    low = F.abs(volume % base) * digits
-    carry = F.left(F.lpad(low.cast("string"), 38, "0"), F.lit(38 - _LOW_DIGITS)).cast("decimal(38,0)")
-    high = F.abs(F.call_function("div", volume, F.lit(base))) * digits + carry
-    sign, rest = F.when(volume < 0, "-").otherwise(""), F.lpad((low % base).cast("string"), _LOW_DIGITS, "0")
-    scaled = _shifted(F.concat(sign, high.cast("string"), rest), factor["shares"]["exponent"])
-    adjusted = _or_fail(scaled.try_cast("decimal(19,0)").try_cast("bigint"), "volume")
+    """A volume multiplied by a `fixed_point` factor, in whole shares. A null factor leaves it as it is."""
+    shares, by, exact = F.abs(volume.cast(_WHOLE)), factor["shares"], f"decimal(37,{_VOLUME_PLACES})"
+    fraction = shares * by[_VOLUME_PARTS[-1]]
+    # Long multiplication. Cutting off the last places cannot move a value across a half.
+    for part in reversed(_VOLUME_PARTS[:-1]):
+        carry = F.floor(fraction).cast(_WHOLE) * Decimal(10) ** -_VOLUME_PLACES
+        fraction = (shares * by[part]).cast(exact) + carry.cast(exact)
+    scaled = shares * by["whole"] + fraction.cast(_WHOLE)
+    adjusted = _or_fail((scaled * F.when(volume < 0, -1).otherwise(1)).try_cast("bigint"), "volume")
     return F.when(factor.isNull() | volume.isNull(), volume).otherwise(adjusted)
 
 
@@ -85,4 +115,5 @@ def jumped_beyond(before: Column, after: Column, factor: Column, pct: int) -> Co
     """Whether `after` times a factor differs from the positive `before` by strictly more than `pct` percent."""
     wide = "decimal(38,26)"
     least, most = ((before * (Decimal(100 + change) / 100)).cast(wide) for change in (-pct, pct))
-    return ~_scaled(after, factor["shares"]).try_cast(wide).between(least, most).eqNullSafe(True)
+    restated = _shifted(after * factor["shares"]["digits"], factor["shares"]["exponent"])
+    return ~restated.try_cast(wide).between(least, most).eqNullSafe(True)

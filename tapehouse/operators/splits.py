@@ -44,8 +44,9 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     A split leaves the bar of its own ex-date alone. Each bar meets at most one period, so the join adds
     no rows. Spark broadcasts the periods while their size allows and otherwise joins by ticker.
     """
-    periods = split_periods(splits).withColumnRenamed("ticker", "split_ticker")
     day, factor = F.col("date"), F.col("factor")
+    periods = split_periods(splits).withColumn("factor", split_factor.fixed_point(factor))
+    periods = periods.withColumnRenamed("ticker", "split_ticker")
     in_period = (F.col("since").isNull() | (day >= F.col("since"))) & (day < F.col("until"))
     return bars.join(periods, (F.col("ticker") == F.col("split_ticker")) & in_period, "left").select(
         *BAR_KEY,

@@ -76,6 +76,11 @@ def test_absurd_split_runs_still_adjust(spark):
         (3, [1000] * 6 + [1.5], 45 * 10**17),
         (5 * 10**17, [0.000001] * 3, 1),
         (7, [1000] * 20 + [0.001] * 20 + [1.5], 11),
+        (3 * 2**59, [0.5] * 60, 2),
+        (3 * 2**59 - 1, [0.5] * 40, 3 * 2**19),
+        (3 * 2**59 - 1, [0.5] * 60, 1),
+        (2**63 - 1, [0.001] * 30, 0),
+        (0, [1000] * 30, 0),
     ],
 )
 def test_volumes_adjust_exactly_at_any_magnitude(spark, volume, ratios, expected):
