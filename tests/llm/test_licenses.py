@@ -93,7 +93,8 @@ def test_notices_that_differ_in_a_word_get_different_labels(spark):
     texts = [notice.format(*kind) for kind in [("", "3"), ("Lesser", "3"), ("Lesser", "2.1"), ("Affero", "3")]]
     texts += [f"They are made available under the terms of the Eclipse Public License v{major}.0" for major in (2, 1)]
     labels = [labels for _, labels in rows(scan_licenses(documents(spark, texts)), "doc_id", "licenses.labels")]
-    assert labels == [["gpl", "gpl-3.0"], ["gpl", "lgpl-3.0"], ["gpl", "lgpl-2.1"], ["agpl-3.0", "gpl"], ["epl-2.0"], []]
+    assert labels[:4] == [["gpl", "gpl-3.0"], ["gpl", "lgpl-3.0"], ["gpl", "lgpl-2.1"], ["agpl-3.0", "gpl"]]
+    assert labels[4:] == [["epl-2.0"], []]
 
 
 def test_odd_rows_and_clashing_columns(spark):
