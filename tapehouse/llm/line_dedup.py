@@ -1,17 +1,19 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in Spark functions do all the work.
 
-1. A line is normalised to its lower-case words, and gets a 64-bit SimHash of the distinct ones, weighed by length.
-2. The distinct fingerprints are cut into blocks. Two that differ in at most `radius` bits agree in all blocks but
-   `radius`, so they meet in a bucket keyed by some choice of the others.
-3. Lines of a bucket are linked if they are within the radius and their word edit distance is small enough.
-4. Of each connected group, the occurrence with the smallest doc_id and line number stays.
-
-Texts are shuffled only to fetch the lines that have candidates, and to take lines out at the end.
+1. A line is normalised to its lower-case words, and lines of equal words collapse into one.
+2. An edit spoils only the few grams, or runs of words, that it touches. So a line with too many grams that no other
+   line has is like none of them, and is ruled out.
+3. Each remaining line enters the buckets of its rarest grams, one more than edits can spoil. Two lines that are
+   alike therefore meet in the bucket of the rarest gram that they share (prefix filtering, Chaudhuri et al., 2006).
+4. Lines of a bucket are linked if their word edit distance is small enough.
+5. Of each connected group, the occurrence with the smallest doc_id and line number stays.
+
+Every filter is a bound on the edit distance, so the groups are those that comparing all pairs of lines would give.
 """
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, count
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,30 +21,34 @@ from pyspark.sql import functions as F
 from tapehouse.llm.components import connected_components, unsettled_buckets, with_component
 from tapehouse.llm.workspace import Workspace
 from tapehouse.operators.rows import join_skewed
-from tapehouse.session import broadcast_if_small, checkpointed
+from tapehouse.session import checkpointed
 
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
-# Bucket keys have this many bits more than it takes to count the lines, so few lines meet by chance.
-_SPARE_KEY_BITS = 3
+_IN_A_WORD, _BETWEEN_WORDS = r"[\p{L}\p{M}\p{N}]", r"[^\p{L}\p{M}\p{N}]+"
+# Long grams seldom recur by chance, and short ones tell apart lines that share a phrase. Neither affects the result.
+_SCREEN_WORDS, _BUCKET_WORDS = 4, 2
+# Grams are counted in slices, so that only a share of them is in shuffle files at a time.
+_SLICE_GRAMS, _MAX_SLICES = 8_000_000, 6
 # The hubs that a bucket takes in its first pass, and their growth with each pass. Neither affects the result.
 _FIRST_HUBS, _HUB_GROWTH = 2, 256
 _PIECE_WORDS = (16, 256)
-_WORDS_PER_ROW = 4
-# The votes of a stretch of words fit in 15 bits.
-_STRETCH_WORDS, _MAX_WEIGHT, _LANES = 2048, 15, 0x0001_0001_0001_0001
+# A word is coded as one of the code points beyond the basic plane.
+_FIRST_CODE, _CODES = 0x10000, 0x100000
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Two lines are linked if their fingerprints differ in at most `radius` bits and they are `min_percent` alike.
+    """Two lines are linked if they are at least `min_percent` alike.
 
     Likeness is one minus the number of words to insert, delete or replace, over the words of the longer line.
-    Documents and lines are told apart by 64-bit hashes.
+    Documents and lines are told apart by 64-bit hashes, and the words of two lines by 20-bit ones.
     """
 
-    radius: int = 3
     min_percent: int = 80
 
+    def __post_init__(self):
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100.")
+
 
 def drop_repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
     """`documents` (doc_id, text) with repeated lines taken out of `text`, and their number as `lines_removed`.
@@ -65,75 +71,41 @@ def drop_repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines())
 def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
     """The ascending `numbers` of the lines to remove from each `document`, which is a hash of doc_id and text."""
     with Workspace() as workspace:
-        occurrences = workspace.keep(line_fingerprints(documents))
-        prints = occurrences.groupBy("fingerprint").agg(
-            (F.count("*") > 1).alias("recurs"), (F.min("id") != F.max("id")).alias("mixed")
-        )
-        prints = workspace.keep(prints)
-        buckets = workspace.keep(_shared_buckets(prints, method.radius, workspace))
-        wanted = prints.where("recurs").select("fingerprint").union(buckets.select("fingerprint"))
-        suspects = workspace.keep(occurrences.join(wanted, "fingerprint", "left_semi"))
-
+        near = _screened_lines(documents, method, workspace)
+        members = workspace.keep(line_buckets(near, method))
+        spellings = workspace.keep(_spellings(near.join(members.select("id").distinct(), "id", "left_semi")))
+        components = _link_buckets(members, spellings, method, workspace)
+
+        occurrences = workspace.keep(_occurrences(documents).drop("words"))
+        recurring = occurrences.groupBy("id").count().where(F.col("count") > 1)
+        wanted = recurring.select("id").union(spellings.select("id"))
+        grouped = workspace.keep(with_component(join_skewed(occurrences, wanted, ["id"], "left_semi"), components))
         place = F.struct("doc_id", "document", "number")
-        near = join_skewed(suspects, buckets, ["fingerprint"], "left_semi")
-        lines = workspace.keep(near.groupBy("id", "fingerprint").agg(F.min(place).alias("first")))
-        spellings = workspace.keep(_spellings(documents, lines))
-        components = _link_buckets(lines.drop("first").join(buckets, "fingerprint"), spellings, method, workspace)
-
-        grouped = workspace.keep(with_component(suspects, components).drop("id", "fingerprint"))
         earliest = grouped.groupBy("component").agg(F.min(place).alias("earliest")).hint("rebalance")
         removed = grouped.join(earliest, "component").where(place != F.col("earliest"))
         return checkpointed(removed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
 
-def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """(doc_id, document, number, id, fingerprint) for every line with a word. Lines of equal words share an `id`.
-
-    A very long line has a fingerprint for each `_STRETCH_WORDS` of its distinct words. A short rest has none, as it
-    would match that of unrelated lines; it still counts for the `id` and the edit distance.
-    """
-    # Each hash has a select of its own. Beside an explode it would be worked out again for every element.
-    texts = documents.select("doc_id", _document_key(), "text")
-    lines = texts.select("doc_id", "document", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    lines = lines.withColumn("words", _framed_words(F.col("line"))).withColumn("id", F.xxhash64("words"))
-    # A word votes once. One that is repeated throughout would give unrelated lines the same fingerprint.
-    lines = lines.withColumn("words", F.array_distinct("words"))
-    # Updating the sums costs more than working out the votes, so each row carries those of several words.
-    steps = F.sequence(F.lit(0), F.size("words") - 1, F.lit(_WORDS_PER_ROW))
-    votes, slots = lines.withColumn("position", F.explode(steps)), range(_WORDS_PER_ROW)
-    votes = votes.withColumns({f"word_{i}": F.expr(f"coalesce(get(words, position + {i}), '')") for i in slots})
-    votes = votes.withColumns(
-        {f"hash_{i}": F.xxhash64(f"word_{i}") for i in slots}
-        | {f"weight_{i}": F.expr(f"bigint(least(octet_length(word_{i}), {_MAX_WEIGHT}))") for i in slots}
-    )
-
-    def tally(bit: int) -> Column:
-        """One sum counts the votes for four bits, each in a lane of 16."""
-        terms = (f"(shiftrightunsigned(hash_{i}, {bit}) & {_LANES}) * weight_{i}" for i in slots)
-        return F.expr(f"sum({' + '.join(terms)}) AS votes_{bit}")
-
-    stretches = votes.groupBy("doc_id", "document", "number", "id", F.expr(f"position div {_STRETCH_WORDS} stretch"))
-    counted = stretches.agg(F.sum(sum(F.col(f"weight_{i}") for i in slots)).alias("total"), *map(tally, range(16)))
-    counted = counted.where(F.col("total") >= F.when(F.col("stretch") == 0, 1).otherwise(_STRETCH_WORDS))
-    # Adding the handicap carries a lane into its 15th bit exactly if it holds more than half of all votes.
-    counted = counted.withColumn("handicap", ((1 << 14) - 1 - F.shiftright("total", 1)) * _LANES)
-    majorities = (f"shiftleft(shiftright(votes_{bit} + handicap, 14) & {_LANES}, {bit})" for bit in range(16))
-    return counted.select("doc_id", "document", "number", "id", F.expr(" | ".join(majorities)).alias("fingerprint"))
-
+def distinct_lines(documents: DataFrame) -> DataFrame:
+    """(id, codes) once for all lines of equal words, with a code for each word."""
+    words = F.array_remove("words", "")
+    codes = F.transform(words, lambda word: (F.pmod(F.xxhash64(word), F.lit(_CODES)) + _FIRST_CODE).cast("int"))
+    return _occurrences(documents).select("id", codes.alias("codes")).dropDuplicates(["id"])
 
-def block_masks(radius: int, line_count: int) -> list[int]:
-    """Signed 64-bit masks, at least one of which hides any `radius` differing bits.
 
-    More blocks make more masks, each of more bits. The fewest blocks that keep chance meetings rare among
-    `line_count` lines are used. That choice affects the cost alone: every pair within the radius is found.
-    """
-    wanted_bits = line_count.bit_length() + _SPARE_KEY_BITS
-    blocks = next(blocks for blocks in count(radius + 1) if 64 * (blocks - radius) >= wanted_bits * blocks)
-    unsigned = (
-        sum(1 << bit for bit in range(64) if bit * blocks // 64 not in hidden)
-        for hidden in combinations(range(blocks), radius)
-    )
-    return [mask - (mask >> 63 << 64) for mask in unsigned]
+def line_buckets(lines: DataFrame, method: FuzzyLines) -> DataFrame:
+    """(bucket, id, size, word_bits) for `distinct_lines`. Any two of them that are alike share a bucket."""
+    width = _gram_width(_BUCKET_WORDS, method)
+    grams = _grams(lines, width)
+    shared = _gram_counts(grams).where("shared").select("gram", "uses").hint("rebalance")
+    ranked = grams.join(shared, "gram").groupBy("id").agg(F.collect_list(F.struct("uses", "gram")).alias("grams"))
+    word_bits = F.expr("aggregate(codes, 0L, (bits, code) -> bits | shiftleft(1L, code % 64))")
+    ranked = ranked.join(lines.select("id", F.size("codes").alias("size"), word_bits.alias("word_bits")), "id")
+    # The grams that a line has to itself count as its rarest, and need no bucket.
+    own = F.col("size") + width - 1 - F.size("grams")
+    needed = F.greatest(_spoilable(F.col("size"), width, method) + 1 - own, F.lit(0)).cast("int")
+    rarest = F.array_distinct(F.slice(F.sort_array("grams")["gram"], 1, needed))
+    return ranked.select(F.explode(rarest).alias("bucket"), "id", "size", "word_bits")
 
 
 def _document_key() -> Column:
@@ -156,39 +128,62 @@ def _flags(numbers: Column) -> Column:
     return F.flatten(runs)
 
 
-def _shared_buckets(prints: DataFrame, radius: int, workspace: Workspace) -> DataFrame:
-    """(bucket, fingerprint) wherever a fingerprint meets another within the radius.
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """(doc_id, document, number, words, id) for every line with a word. Lines of equal words share an `id`."""
+    # The key has a select of its own. Beside an explode it would be worked out again for every element.
+    texts = documents.select("doc_id", _document_key(), "text")
+    lines = texts.select("doc_id", "document", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
+    lines = lines.where(F.col("line").rlike(_IN_A_WORD)).withColumn("words", _framed_words(F.col("line")))
+    return lines.withColumn("id", F.xxhash64("words")).drop("line")
+
+
+def _gram_width(wanted: int, method: FuzzyLines) -> int:
+    """The most words, up to `wanted`, at which lines that are alike are sure to share a gram."""
+    return min(wanted, 100 // max(100 - method.min_percent, 1))
+
+
+def _spoilable(size: Column, width: int, method: FuzzyLines) -> Column:
+    """The most grams that a line of `size` words can have and one like it can lack.
 
-    One that is `mixed`, being that of different lines, is also a bucket of its own. However many lines a crowd
-    has, it has few distinct fingerprints, so no bucket is hot here.
+    An edit spoils up to `width`. A longer partner allows more edits, but at a `_gram_width` each of its extra words
+    brings at least as many grams as those edits take.
     """
-    masks = F.explode(F.array(*(F.lit(mask).cast("long") for mask in block_masks(radius, prints.count()))))
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    entries = prints.select("fingerprint", masks.alias("mask")).select(bucket, "fingerprint").repartition("bucket")
-    # Nearly all buckets hold one fingerprint, or two that met by chance. An aggregate rules those out without a sort.
-    promising = (F.count("*") > 2) | ((F.count("*") == 2) & (F.bit_count(F.bit_xor("fingerprint")) <= radius))
-    buckets = entries.groupBy("bucket").agg(promising.alias("promising")).where("promising").select("bucket")
-    entries = workspace.keep(entries.join(buckets.hint("shuffle_hash"), "bucket"))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
-    meets = (F.col("bucket") == F.col("other_bucket")) & distance.between(1, radius)
-    shared = entries.join(entries.toDF("other_bucket", "other"), meets, "left_semi")
-    return shared.union(prints.where("mixed").select(F.col("fingerprint").alias("bucket"), "fingerprint"))
-
-
-def _spellings(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """(id, spelling) for `lines`. A spelling has one character per word, so its edit distance counts words."""
-    wanted = lines.groupBy("first.document").agg(F.collect_set(F.struct("id", "first.number")).alias("wanted"))
-    keys = broadcast_if_small(lines.select("first.document"))
-    holders = documents.select(_document_key(), "text").join(keys, "document", "left_semi").join(wanted, "document")
-    found = holders.withColumn("lines", _lines(F.col("text"))).select("lines", F.inline("wanted"))
-    # The shuffle parts each line from the rest of its document, and evens out documents with many wanted lines.
-    found = found.select("id", F.col("lines")[F.col("number")].alias("line")).repartition("id")
+    return F.floor(size.cast("long") * width * (100 - method.min_percent) / 100)
+
+
+def _grams(lines: DataFrame, width: int) -> DataFrame:
+    """(id, gram) for every run of `width` words, including those that reach beyond an end of their line."""
+    starts = lines.select("id", "codes", F.explode(F.sequence(F.lit(1 - width), F.size("codes") - 1)).alias("start"))
+    codes = (F.coalesce(F.get("codes", F.col("start") + i), F.lit(0)) for i in range(width))
+    return starts.select("id", F.xxhash64(*codes).alias("gram"))
+
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
+def _gram_counts(grams: DataFrame) -> DataFrame:
+    """Each gram's number of `uses`, the `id` of a line that has it, and whether it is `shared` with another."""
+    shared = F.min("id") != F.max("id")
+    return grams.groupBy("gram").agg(F.count("*").alias("uses"), shared.alias("shared"), F.min("id").alias("id"))
 
-    code_points = F.array_join(F.transform(F.array_remove(_framed_words(F.col("line")), ""), code_point), "")
-    return found.select("id", F.decode(F.unhex(code_points), "UTF-32").alias("spelling"))
+
+def _screened_lines(documents: DataFrame, method: FuzzyLines, workspace: Workspace) -> DataFrame:
+    """The `distinct_lines` that have few enough grams to themselves to be like another."""
+    width = _gram_width(_SCREEN_WORDS, method)
+    with Workspace() as screening:
+        lines = screening.keep(distinct_lines(documents))
+        slices = min((lines.select(F.sum(F.size("codes"))).first()[0] or 0) // _SLICE_GRAMS + 1, _MAX_SLICES)
+
+        def own_grams(part: int) -> DataFrame:
+            counts = _gram_counts(_grams(lines, width).where(F.pmod("gram", F.lit(slices)) == part))
+            return screening.keep(counts.where(~F.col("shared")).groupBy("id").agg(F.sum("uses").alias("own")))
+
+        own = reduce(DataFrame.union, map(own_grams, range(slices))).groupBy("id").agg(F.sum("own").alias("own"))
+        few_enough = F.coalesce("own", F.lit(0)) <= _spoilable(F.size("codes"), width, method)
+        return workspace.keep(lines.join(own, "id", "left").where(few_enough).drop("own"))
+
+
+def _spellings(lines: DataFrame) -> DataFrame:
+    """(id, spelling) for `lines`. A spelling has one character per word, so its edit distance counts words."""
+    code_points = F.array_join(F.transform("codes", lambda code: F.lpad(F.hex(code), 8, "0")), "")
+    return lines.select("id", F.decode(F.unhex(code_points), "UTF-32").alias("spelling"))
 
 
 def _link_buckets(members: DataFrame, spellings: DataFrame, method: FuzzyLines, workspace: Workspace) -> DataFrame:
@@ -197,6 +192,7 @@ def _link_buckets(members: DataFrame, spellings: DataFrame, method: FuzzyLines,
     In each pass a few strays of a bucket are hubs: they are compared with the members of other components,
     and then leave. A crowd of similar lines is connected by its first hubs, and only its other strays go on.
     """
+    columns = members.columns
     members = members.withColumns({"component": F.col("id"), "weight": F.lit(1)})
     components = members.select("id", "component").limit(0)
     for step in count():
@@ -208,13 +204,19 @@ def _link_buckets(members: DataFrame, spellings: DataFrame, method: FuzzyLines,
         links = workspace.keep(_confirmed(_near_pairs(members.where(is_hub), members, method), spellings, method))
         if not links.isEmpty():
             components = connected_components(components.union(links), workspace)
-        members = with_component(members.where(~is_hub).select("bucket", "id", "fingerprint", "weight"), components)
+        members = with_component(members.where(~is_hub).select(*columns, "weight"), components)
 
 
 def _near_pairs(hubs: DataFrame, members: DataFrame, method: FuzzyLines) -> DataFrame:
-    """The distinct pairs of a hub and a member of its bucket that are within the radius and not yet connected."""
-    distance = F.bit_count(F.col("hub.fingerprint").bitwiseXOR(F.col("member.fingerprint")))
-    near = (F.col("hub.component") != F.col("member.component")) & (distance <= method.radius)
+    """The distinct pairs of a hub and a member of its bucket that may share enough words and are not yet connected."""
+
+    def shared_at_most(one: str, other: str) -> Column:
+        """Each bit that only one line sets stands for a word that the other lacks."""
+        return F.expr(f"bigint({one}.size) - bit_count({one}.word_bits & ~{other}.word_bits)")
+
+    shared = F.least(shared_at_most("hub", "member"), shared_at_most("member", "hub"))
+    longest = F.greatest("hub.size", "member.size").cast("long")
+    near = (F.col("hub.component") != F.col("member.component")) & (100 * shared >= method.min_percent * longest)
     pairs = members.alias("member").join(hubs.alias("hub"), "bucket").where(near)
     ends = F.least("hub.id", "member.id").alias("one"), F.greatest("hub.id", "member.id").alias("other")
     return pairs.select(*ends).distinct()

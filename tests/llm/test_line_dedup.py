@@ -1,12 +1,12 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import pytest
-import xxhash
 
-from tapehouse.llm.line_dedup import FuzzyLines, block_masks, drop_repeated_lines, line_fingerprints
+from tapehouse.llm.line_dedup import FuzzyLines, distinct_lines, drop_repeated_lines, line_buckets
 from tests.builders import column, frame, rows
 from tests.llm.corpus import documents, edited, least_reachable, prose
 
@@ -15,12 +15,6 @@ def words_of(line: str) -> tuple[str, ...]:
     return tuple("".join(char if char.isalnum() else " " for char in line.lower()).split())
 
 
-def simhash(words: tuple[str, ...]) -> int:
-    hashed = [(xxhash.xxh64_intdigest(word.encode(), 42), min(len(word.encode()), 15)) for word in set(words)]
-    votes = (sum(weight if value >> bit & 1 else -weight for value, weight in hashed) for bit in range(64))
-    return sum((vote > 0) << bit for bit, vote in enumerate(votes))
-
-
 def edit_distance(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for i, word in enumerate(one, 1):
@@ -30,16 +24,15 @@ def edit_distance(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def brute_force(texts: list[str], method: FuzzyLines) -> list[tuple]:
-    lines = {(i, j): words_of(line) for i, text in enumerate(texts) for j, line in enumerate(text.split("\n"))}
-    prints = {place: simhash(words) for place, words in lines.items() if words}
+def alike(one: tuple, other: tuple, method: FuzzyLines) -> bool:
+    allowed = max(len(one), len(other)) * (100 - method.min_percent) // 100
+    return len(set(one) - set(other)) <= allowed and edit_distance(one, other) <= allowed
 
-    def linked(one: tuple, other: tuple) -> bool:
-        allowed = max(len(lines[one]), len(lines[other])) * (100 - method.min_percent) // 100
-        near = (prints[one] ^ prints[other]).bit_count() <= method.radius
-        return near and edit_distance(lines[one], lines[other]) <= allowed
 
-    first = least_reachable(lines, [pair for pair in combinations(prints, 2) if linked(*pair)])
+def brute_force(texts: list[str], method: FuzzyLines) -> list[tuple]:
+    lines = {(i, j): words_of(line) for i, text in enumerate(texts) for j, line in enumerate(text.split("\n"))}
+    pairs = combinations(filter(lines.get, lines), 2)
+    first = least_reachable(lines, [(one, other) for one, other in pairs if alike(lines[one], lines[other], method)])
     kept = [[line for j, line in enumerate(text.split("\n")) if first[i, j] == (i, j)] for i, text in enumerate(texts)]
     return [(i, "\n".join(kept[i]), text.count("\n") + 1 - len(kept[i])) for i, text in enumerate(texts)]
 
@@ -87,23 +80,36 @@ def test_an_empty_table_stays_empty(spark):
     assert rows(drop_repeated_lines(documents(spark, []))) == []
 
 
-@pytest.mark.parametrize("radius, line_count", [(0, 10), (3, 0), (3, 10**6), (3, 10**11), (5, 10**4)])
-def test_some_mask_hides_any_difference_within_the_radius(radius, line_count):
-    masks, draw = block_masks(radius, line_count), random.Random(0)
-    assert all(-(2**63) <= mask < 2**63 and (mask % 2**64).bit_count() >= line_count.bit_length() for mask in masks)
-    for _ in range(300):
-        difference = sum(1 << bit for bit in draw.sample(range(64), radius))
-        assert any(mask & difference == 0 for mask in masks)
+def test_lines_go_up_to_the_last_allowed_edit_and_stay_beyond_it(spark):
+    texts = []
+    for size, extra, kind in product((4, 5, 9, 10, 12, 25, 57), (0, 1), ("replace", "insert", "delete")):
+        line = prose((size, extra, kind), size)
+        changed, edits = line.split(), size // (4 if kind == "insert" else 5) + extra
+        for place in (edit * size // edits for edit in reversed(range(edits))):
+            changed[place : place + (kind != "insert")] = [f"new{place}"] * (kind != "delete")
+        texts += [line, " ".join(changed)]
+    expected = brute_force(texts, FuzzyLines())
+    assert sum(removed for _, _, removed in expected) == len(texts) // 4
+    assert rows(drop_repeated_lines(documents(spark, texts))) == expected
+
+
+@pytest.mark.parametrize("min_percent", [40, 50, 80, 90])
+def test_lines_that_are_alike_always_share_a_bucket(spark, min_percent):
+    draw, method = random.Random(0), FuzzyLines(min_percent=min_percent)
+    texts = [" ".join(draw.choices("abcdef", (16, 8, 2, 1, 1, 1), k=draw.randint(1, 14))) for _ in range(200)]
+    lines = distinct_lines(documents(spark, texts))
+    codes, buckets = dict(lines.collect()), defaultdict(set)
+    for member in line_buckets(lines, method).collect():
+        buckets[member.id].add(member.bucket)
+    pairs = [(one, other) for one, other in combinations(codes, 2) if alike(codes[one], codes[other], method)]
+    assert pairs and all(buckets[one] & buckets[other] for one, other in pairs)
 
 
-def test_a_word_repeated_throughout_does_not_decide_the_fingerprint(spark):
-    padded = documents(spark, [prose(seed, 30) + " buy now" * 300 for seed in range(20)])
-    prints = column(line_fingerprints(padded), "fingerprint")
-    assert all(((one ^ other) % 2**64).bit_count() > 10 for one, other in combinations(prints, 2))
+def test_a_word_repeated_throughout_does_not_decide_the_buckets(spark):
+    padded = documents(spark, [prose(seed, 30) + " buy now" * 20 for seed in range(20)])
+    assert column(line_buckets(distinct_lines(padded), FuzzyLines()), "bucket") == []
 
 
-def test_fingerprints_need_no_python(spark, capsys):
-    fingerprints = line_fingerprints(documents(spark, ["One two, three"]))
-    fingerprints.explain()
+def test_the_search_needs_no_python(spark, capsys):
+    line_buckets(distinct_lines(documents(spark, ["One two, three"])), FuzzyLines()).explain()
     assert "Python" not in capsys.readouterr().out
-    assert fingerprints.first().fingerprint % 2**64 == simhash(("one", "two", "three"))
