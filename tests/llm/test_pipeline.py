@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tapehouse.sources.tables import read_as_delivered, table_path
 from tests.builders import column, frame, rows
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, edited, prose
 
 ITEM, ESSAY = prose("item", 25), prose("essay", 200)
 SPECIAL = {
@@ -52,6 +52,15 @@ def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
     assert shortened == [(prose(905, 30), len(prose(905, 30)), "x")]
 
 
+def test_a_copy_with_a_word_or_two_changed_in_every_line_goes(spark, data_dir):
+    lines = [prose(("line", number), 12 + number) for number in range(12)]
+    copy = [edited(line, number, 1 + number % 2) for number, line in enumerate(lines)]
+    docs = documents(spark, map("\n".join, (lines, copy))).withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.without_repeated_lines, corpus_pipeline.without_near_duplicates):
+        docs = stage(spark, docs, data_dir)
+    assert rows(docs, "doc_id", "text") == [(0, "\n".join(lines))]
+
+
 def test_a_run_packs_exactly_the_clean_documents(spark, data_dir, tmp_path):
     packed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "packed"))
     assert column(packed, "doc_id") == [i for i in range(200) if i % 4] + [901, 905, 906, 907]
