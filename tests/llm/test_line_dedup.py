@@ -113,3 +113,9 @@ def test_a_word_repeated_throughout_does_not_decide_the_buckets(spark):
 def test_the_search_needs_no_python(spark, capsys):
     line_buckets(distinct_lines(documents(spark, ["One two, three"])), FuzzyLines()).explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_a_row_repeated_thousands_of_times_is_one_document(spark):
+    line = prose("repeated", 50)
+    given = frame(spark, "doc_id long, text string", [(1, line)] * 5000 + [(2, f"{line}\nown")])
+    assert rows(drop_repeated_lines(given)) == [(1, line, 0)] * 5000 + [(2, "own", 1)]
