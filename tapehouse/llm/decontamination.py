@@ -1,12 +1,12 @@
-"""Finding benchmark items inside documents, by SimHash over windows of each item's size.
+"""Finding benchmark items inside documents, in windows of each item's size.
 
-A window of a document and an item of as many words are a candidate if their 64-bit fingerprints are within a
-Hamming radius. Multi-index hashing (Norouzi et al., 2012) finds every such pair: one of four 16-bit blocks must
-differ in at most a quarter of the radius, so only those neighbours of each block are looked up. A candidate is
-a leak if the window holds enough of the item's shingles, by weight.
+A window is a leak if it holds enough of the item's shingles, by weight. Windows that hold too few benchmark
+shingles are not tried, nor are items of which the whole document holds too few. Both bounds are exact, so they
+save time and change no result. The corpus is read once per block of the benchmark and never shuffled.
 
-Windows that hold too few benchmark shingles to pass that last test are not fingerprinted. The bound is exact,
-so it saves time and changes no result. The corpus is read once per block of the benchmark and never shuffled.
+A leak also reports the Hamming distance between the 64-bit SimHashes of the window and the item, which a caller
+may limit to a radius. Multi-index hashing (Norouzi et al., 2012) then finds every such pair: one of four 16-bit
+blocks must differ in at most a quarter of the radius, so only those neighbours of each block are looked up.
 """
 
 from collections.abc import Iterator
@@ -49,11 +49,14 @@ class WindowSimHash:
     common words counts least. A line of `line_words` or more that only one item has is looked for on its own too,
     since a question leaks without its answer, and removing repeated lines breaks a copied item up. `block_bytes`
     bounds the benchmark text in one index and has no effect on the result.
+
+    By default similarity alone decides. A `radius` also discards windows whose fingerprint is further from the
+    item's, however similar they are.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
-    radius: int = 19
+    radius: int | None = None
     line_words: int = 10
     block_bytes: int = 8 << 20
 
@@ -163,7 +166,8 @@ class BenchmarkIndex:
         passages = _Passages(items["text"], width)
         self.method, self.item_ids, self.sizes = method, items["item_id"].to_pylist(), np.diff(passages.offsets)
         whole = [passages.fingerprints(item, np.zeros(1, int), size)[0] for item, size in enumerate(self.sizes)]
-        self.hamming = HammingIndex(np.array(whole, np.uint64), self.sizes, method.radius)
+        self.fingerprints = np.array(whole, np.uint64)
+        self.hamming = None if method.radius is None else HammingIndex(self.fingerprints, self.sizes, method.radius)
 
         table, codes = np.unique(passages.shingles, return_inverse=True)
         first_words, running = ranges(passages.offsets[:-1], self.sizes - width + 1), offsets_of(passages.lengths)
@@ -171,6 +175,8 @@ class BenchmarkIndex:
         self.weights[codes] = running[first_words + width] - running[first_words]
         self.codes, self.code_offsets = distinct_per_run(codes, passages.shingle_offsets)
         self.item_weights = np.diff(offsets_of(self.weights[self.codes])[self.code_offsets])
+        self.holders = owners(self.code_offsets)[np.argsort(self.codes)]
+        self.holder_offsets = offsets_of(np.bincount(self.codes, minlength=len(table)))
 
         # For the bound: the sizes of the items that hold each shingle, and the least item weight of each size.
         uses = np.unique(self.codes << 32 | self.sizes[owners(self.code_offsets)])
@@ -195,15 +201,32 @@ class BenchmarkIndex:
 
     def _matches(self, passages: _Passages, text: int, places: np.ndarray, codes: np.ndarray) -> Iterator[_Leak]:
         """The verified windows of a text that has the known shingles `codes` at `places`."""
+        possible = self._possible_items(codes)
         for size, starts in self._windows(places, codes, passages.offsets[text + 1] - passages.offsets[text]):
-            windows, items, distances = self.hamming.near(passages.fingerprints(text, starts, size), size)
-            for item in np.unique(items):
-                own = np.flatnonzero(items == item)
-                held = self._held_weights(item, starts[windows[own]], places, codes)
-                best, whole = own[held.argmax()], self.item_weights[item]
+            for item, windows, distances in self._candidates(passages.fingerprints(text, starts, size), size, possible):
+                held = self._held_weights(item, starts[windows], places, codes)
+                best, whole = held.argmax(), self.item_weights[item]
                 if 100 * held.max() >= self.method.min_percent * whole:
                     yield _Leak(self.item_ids[item], starts[windows[best]], size, distances[best], held.max() / whole)
 
+    def _possible_items(self, codes: np.ndarray) -> np.ndarray:
+        """The items of which a whole text with the known shingles `codes` holds enough."""
+        codes = np.unique(codes)
+        counts = self.holder_offsets[codes + 1] - self.holder_offsets[codes]
+        items, rows = np.unique(self.holders[ranges(self.holder_offsets[codes], counts)], return_inverse=True)
+        held = np.bincount(rows, np.repeat(self.weights[codes], counts))
+        return items[100 * held >= self.method.min_percent * self.item_weights[items]]
+
+    def _candidates(self, prints: np.ndarray, size: int, possible: np.ndarray) -> Iterator[tuple]:
+        """Items of `size` words, each with the windows to try, as places in `prints`, and their Hamming distances."""
+        if self.hamming is None:
+            for item in possible[self.sizes[possible] == size]:
+                yield item, np.arange(len(prints)), np.bitwise_count(prints ^ self.fingerprints[item])
+            return
+        windows, items, distances = self.hamming.near(prints, size)
+        for item in np.intersect1d(items, possible):
+            yield item, windows[items == item], distances[items == item]
+
     def _windows(self, places: np.ndarray, codes: np.ndarray, word_count: int) -> Iterator[tuple[int, np.ndarray]]:
         """Sizes, and the starts of those windows that hold enough shingles of items of that size to match one."""
         counts = self.use_offsets[codes + 1] - self.use_offsets[codes]

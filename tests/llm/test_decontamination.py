@@ -54,13 +54,24 @@ def test_skipping_windows_changes_nothing_and_the_radius_loses_little():
     texts = disguised_leaks()
     expected = list(map(best_windows, texts))
     assert leaks_found(texts, WindowSimHash(radius=31)) == expected
+    assert leaks_found(texts, WindowSimHash()) == expected
     wanted, found = (
         {(i, leak[0]) for i, leaks in enumerate(result) for leak in leaks}
-        for result in (expected, leaks_found(texts, WindowSimHash()))
+        for result in (expected, leaks_found(texts, WindowSimHash(radius=19)))
     )
     assert found <= wanted and len(found) >= 0.98 * len(wanted) > 100
 
 
+def test_a_similar_window_is_a_leak_however_far_its_fingerprint_lies():
+    texts = []
+    for number, item in enumerate(map(str.split, ITEMS)):
+        replaced = (len(item) - 4) // 5
+        heavy = [word * 20 for word in prose(("heavy", number), replaced).split()]
+        texts.append(" ".join(item[:-replaced] + heavy))
+    expected = list(map(best_windows, texts))
+    assert leaks_found(texts, WindowSimHash()) == expected != leaks_found(texts, WindowSimHash(radius=31))
+
+
 @pytest.mark.parametrize("radius", [0, 3, 10, 19])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)
