@@ -15,6 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_ROWS = 512
 _CHUNK_CELLS = 2**21
+_SLICE_BARS = 2**16
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +88,14 @@ def pair_cosines(pairs: pa.RecordBatch) -> pa.RecordBatch:
     return pairs.select(["ticker", "peer"]).append_column("similarity", pa.array(cosines.round(12)))
 
 
+def history_slices(histories: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Consecutive runs of whole histories, each within `_SLICE_BARS` values but for its last history."""
+    sizes = np.asarray(pc.list_value_length(histories), np.int64)
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BARS)) + 1
+    for first, end in zip([0, *firsts], [*firsts, len(histories)]):
+        yield histories[first:end]
+
+
 def chart_signals(closes: pa.ListArray) -> pa.ListArray:
     """For each history of closes, the list of its signals. Each smoothing starts at the first value of its series."""
     history, close = np.asarray(pc.list_parent_indices(closes)), pd.Series(pc.list_flatten(closes))

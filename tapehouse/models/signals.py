@@ -1,5 +1,7 @@
 """The standard chart signals: exponential averages, MACD, relative strength and drawdown."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,14 @@ _SIGNALS = schema_of(**dict.fromkeys(("ema_12", "ema_26", "macd", "macd_signal",
 def chart_signals(adjusted_bars: DataFrame) -> DataFrame:
     """The signals of every bar with a positive close, from its ticker's whole history of such bars.
 
-    Smoothing is a recurrence, which no window function states. It runs in Arrow batches on one array per ticker,
-    which the calendar bounds. `rsi` is null until the price first changes.
+    Smoothing is a recurrence, which no window function states. It runs on one array per ticker, which the calendar
+    bounds, and on a bounded number of bars at a time. `rsi` is null until the price first changes.
     """
 
     @F.arrow_udf(T.ArrayType(_SIGNALS))
-    def signals_of(closes: pa.Array) -> pa.Array:
-        return kernels.chart_signals(closes)
+    def signals_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for closes in batches:
+            yield from map(kernels.chart_signals, kernels.history_slices(closes))
 
     history = F.sort_array(F.collect_list(F.struct("date", F.col("close").alias("adjusted_close"))))
     histories = adjusted_bars.where(F.col("close") > 0).groupBy("ticker").agg(history.alias("bar"))

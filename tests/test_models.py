@@ -331,3 +331,19 @@ def test_estimated_option_coverage_is_near_the_exact_counts(spark, sample_dir):
     counts = zip(*stated_result(sample_dir, "exact_option_coverage").to_pydict().values())
     expected = [(str(day), total, *(approx(count, rel=0.05, abs=2) for count in rest)) for day, total, *rest in counts]
     assert rows(quality.approx_option_coverage(spark, sample_dir)) == expected
+
+
+def test_chart_signals_take_a_bounded_number_of_bars_at_a_time(spark, monkeypatch):
+    whole = kernels.chart_signals
+
+    def bounded(closes):
+        if len(closes.flatten()) > 70_000:
+            raise MemoryError
+        return whole(closes)
+
+    monkeypatch.setattr(kernels, "chart_signals", bounded)
+    bars = spark.range(150_000).selectExpr(
+        "string(id DIV 300) AS ticker", "date_add('2025-01-01', int(id % 300)) AS date", "1D + id DIV 300 AS close"
+    )
+    found = signals.chart_signals(bars.coalesce(1))
+    assert found.where("abs(ema_26 - 1 - double(ticker)) < 1e-9").count() == 150_000
