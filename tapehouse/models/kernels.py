@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,8 @@ from pyspark import cloudpickle
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Which of a day's random draws are the planes. Any would do, but others would change what a given seed finds.
+_FIRST_PLANE = 2048
 _CHUNK_ROWS = 512
 _CHUNK_CELLS = 2**21
 _SLICE_BARS = 2**16
@@ -45,37 +48,73 @@ def profiles(histories: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarr
     return days, matrix
 
 
-def hyperplane_sketch(histories: pa.RecordBatch, tables: int, bits: int, width: int, seed: int) -> pa.RecordBatch:
-    """The sides of random hyperplanes on which each profile lies: `bits` per hash table, and `width` as its signature.
+def hyperplane_sketch(histories: pa.RecordBatch, tables: int, bits: int, seed: int) -> pa.RecordBatch:
+    """The sides of random hyperplanes on which each profile lies, `bits` per hash table, and its `signature`.
 
+    A signature is the profile's values on its `days`, in half precision.
     A plane's coordinate for a day is drawn from that day alone, so all tasks agree without sharing anything.
     """
     days, matrix = profiles(histories)
-    heights = np.zeros((len(matrix), width + tables * bits))
+    heights = np.zeros((len(matrix), tables * bits))
     for some in np.array_split(np.arange(len(days)), len(days) // _CHUNK_ROWS + 1):
         generators = (np.random.default_rng([seed, day]) for day in days[some].astype(np.uint32))
-        heights += matrix[:, some] @ np.array([generator.standard_normal(heights.shape[1]) for generator in generators])
-    codes = (heights[:, width:] > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
-    signatures = np.packbits(heights[:, :width] > 0, axis=1).view(np.int64)
-    return pa.record_batch({"ticker": histories["ticker"], "codes": list(codes), "signature": list(signatures)})
+        draws = np.array([generator.standard_normal(_FIRST_PLANE + tables * bits) for generator in generators])
+        heights += matrix[:, some] @ draws[:, _FIRST_PLANE:]
+    codes = (heights > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
+    rows, _, values = _cells(histories["days"], histories["moves"])
+    signatures = [part.tobytes() for part in np.split(values.astype("<f2"), np.flatnonzero(np.diff(rows)) + 1)]
+    columns = [histories["ticker"], histories["days"], list(codes), signatures]
+    return pa.record_batch(columns, names=["ticker", "days", "codes", "signature"])
 
 
 def with_margin(distance):
-    """A Hamming distance, as an array or a column, plus as much as chance is likely to add to it."""
-    return distance + 2.5 * (distance + 2) ** 0.5
+    """A squared distance, as an array or a column, plus as much as rounding can move two of them against each other.
 
-
-def close_signatures(tile: pa.Table, count: int, at_threshold: float) -> pa.Table:
+    Half precision turns each of the four profiles by 2**-11 at most, and their products are summed in single precision.
+    """
+    return ((distance + 2e-5) ** 0.5 + 4 * 2**-11) ** 2 + 2e-5
+
+
+def _signature_matrices(tile: pa.Table, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of a tile, a few at a time, with their days and the matrix of their signatures at length 1."""
+    for start in range(0, len(members), _CHUNK_ROWS):
+        some = members[start : start + _CHUNK_ROWS]
+        part = tile.take(some)
+        lengths = np.asarray(pc.list_value_length(part["days"]), np.int64)
+        if len(some) > 1 and len(some) * lengths.max() > _CHUNK_CELLS:
+            for half in np.array_split(some, 2):
+                yield from _signature_matrices(tile, half)
+            continue
+        columns, days = pd.factorize(np.asarray(pc.list_flatten(part["days"])))
+        matrix = np.zeros((len(days), len(some)), np.float32)
+        values = np.frombuffer(b"".join(part["signature"].to_pylist()), "<f2")
+        matrix[columns, np.repeat(np.arange(len(some)), lengths)] = values
+        yield some, days, matrix / np.linalg.norm(matrix, axis=0)
+
+
+def close_signatures(tile: pa.Table, count: int, at_threshold: float) -> Iterator[pa.RecordBatch]:
     """For each signature of a tile, those of the other block that may be close enough and among its `count` closest."""
+    tile = tile.combine_chunks()
     block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-    distances = np.zeros((len(tile), len(tile)), np.float32)
-    for words in np.asarray(pc.list_flatten(tile["signature"])).view(np.uint64).reshape(len(tile), -1).T:
-        distances += np.bitwise_count(words[:, None] ^ words)
-    distances[(other[:, None] != block) | np.eye(len(tile), dtype=bool)] = np.inf
-    bars = np.minimum(np.sort(distances, axis=1)[:, :count].max(axis=1), at_threshold)
-    rows, peers = np.nonzero(distances <= with_margin(bars)[:, None])
-    columns = [tile["ticker"].take(rows), tile["ticker"].take(peers), distances[rows, peers].astype(np.int32)]
-    return pa.table(columns, names=["ticker", "peer", "distance"])
+    parts = {number: list(_signature_matrices(tile, np.flatnonzero(block == number))) for number in np.unique(block)}
+    for some, days, matrix in chain.from_iterable(parts.values()):
+        bars = np.full(len(some), at_threshold, np.float32)
+        rows, peers, distances = np.empty(0, int), np.empty(0, int), np.empty(0, np.float32)
+        for others, other_days, other_matrix in parts.get(other[some[0]], ()):
+            _, here, there = np.intersect1d(days, other_days, assume_unique=True, return_indices=True)
+            cosines = matrix[here].T @ other_matrix[there]
+            if others is some:
+                np.fill_diagonal(cosines, -np.inf)
+            row, peer = np.divmod(np.flatnonzero(cosines >= 1 - with_margin(bars)[:, None] / 2), len(others))
+            rows, peers = np.append(rows, row), np.append(peers, others[peer])
+            distances = np.append(distances, (2 - 2 * cosines[row, peer]).clip(min=0))
+            order = np.lexsort((distances, rows))
+            last = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) == count - 1]
+            bars[rows[last]] = np.minimum(distances[last], at_threshold)
+            kept = distances <= with_margin(bars)[rows]
+            rows, peers, distances = rows[kept], peers[kept], distances[kept]
+        columns = [tile["ticker"].take(some[rows]), tile["ticker"].take(peers), distances]
+        yield from pa.table(columns, names=["ticker", "peer", "distance"]).to_batches()
 
 
 def pair_cosines(pairs: pa.RecordBatch) -> pa.RecordBatch:

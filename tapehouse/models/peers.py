@@ -1,12 +1,13 @@
 """Find the tickers whose daily moves are most alike, without comparing all pairs.
 
 Similarity is the cosine of two centred move profiles. Random hyperplanes (Charikar, 2002) hash the profiles
-into buckets, several times over, so that similar ones share a bucket at least once. Only a short bit signature
-of each goes there. Its Hamming distances rule out most pairs, and the histories are fetched once for the
-distinct pairs that are left, to work out their true cosines.
+into buckets, several times over, so that similar ones share a bucket at least once. Only a signature of each,
+the profile in half precision, goes there. It rules out all but a few pairs per ticker, however many tickers are
+similar, and the histories are fetched once for the distinct pairs that are left, to work out their true cosines.
 """
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,10 @@ PEERS = 5
 MIN_SIMILARITY = 0.6
 MISS_RATE = 0.03
 BUCKET_SIZE = 256
-SIGNATURE_BITS = 2048
+# Finer buckets need more tables, and each table shuffles all signatures. So past this many, buckets grow instead,
+# until they reach the size that one task should hold.
+_BUCKETS, _MAX_BUCKET_SIZE = 64, 10_000
+_TASK_SIGNATURES = 40_000
 
 
 def hashing_plan(tickers: int, min_similarity: float, miss_rate: float, bucket_size: int) -> tuple[int, int]:
@@ -78,22 +82,26 @@ def promising_pairs(
     histories: DataFrame, count: int, min_similarity: float, miss_rate: float, bucket_size: int, seed: int
 ) -> DataFrame:
     """The distinct pairs, lesser `ticker` first, whose signatures leave open that one is among the other's peers."""
-    tables, bits = hashing_plan(histories.count(), min_similarity, miss_rate, bucket_size)
-    at_threshold = SIGNATURE_BITS * math.acos(min_similarity) / math.pi
+    tickers = histories.count()
+    bucket_size = max(bucket_size, min(math.ceil(tickers / _BUCKETS), _MAX_BUCKET_SIZE))
+    tables, bits = hashing_plan(tickers, min_similarity, miss_rate, bucket_size)
 
     def sketch(batches):
-        return (kernels.hyperplane_sketch(part, tables, bits, SIGNATURE_BITS, seed) for part in kernels.chunks(batches))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return kernels.close_signatures(tile, count, at_threshold)
-
-    schema = extended(histories.select("ticker").schema, codes=T.ArrayType(LONG), signature=T.ArrayType(LONG))
-    tiles = _tiles(checkpointed(histories.mapInArrow(sketch, schema)), 4 * bucket_size).groupBy("tile")
-    close = checkpointed(tiles.applyInArrow(search, "ticker string, peer string, distance int").distinct())
-    place = F.row_number().over(Window.partitionBy("ticker").orderBy("distance"))
-    last_peers = close.withColumn("place", place).where(F.col("place") == count).selectExpr("ticker", "distance AS bar")
-    hopeful = join_skewed(close, last_peers, ["ticker"], "left").where(
-        F.col("bar").isNull() | (F.col("distance") <= kernels.with_margin(F.col("bar")))
+        return (kernels.hyperplane_sketch(part, tables, bits, seed) for part in kernels.chunks(batches))
+
+    def search(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernels.close_signatures(pa.Table.from_batches(tile), count, 2 - 2 * min_similarity)
+
+    schema = extended(histories.select("ticker", "days").schema, codes=T.ArrayType(LONG), signature=T.BinaryType())
+    tasks = max(tickers * tables // _TASK_SIGNATURES, histories.sparkSession.sparkContext.defaultParallelism)
+    tiles = _tiles(checkpointed(histories.mapInArrow(sketch, schema)), 4 * bucket_size).repartition(tasks, "tile")
+    close = tiles.groupBy("tile").applyInArrow(search, "ticker string, peer string, distance float")
+    closest_first = Window.partitionBy("ticker").orderBy("distance").rowsBetween(Window.unboundedPreceding, 0)
+    hopeful = (
+        close.repartition("ticker")
+        .dropDuplicates(["ticker", "peer"])
+        .withColumn("bar", F.nth_value("distance", max(count, 1)).over(closest_first))
+        .where(F.col("bar").isNull() | (F.col("distance") <= kernels.with_margin(F.col("bar"))))
     )
     return hopeful.selectExpr("least(ticker, peer) AS ticker", "greatest(ticker, peer) AS peer").distinct()
 
@@ -104,12 +112,14 @@ def _tiles(sketches: DataFrame, block_size: int) -> DataFrame:
     An ordinary bucket is one block and one tile. A crowded one is cut into blocks, and there is a tile for each
     block and for every two. So each pair meets once per bucket, while no task holds the whole of it.
     """
-    members = sketches.select("ticker", "signature", F.posexplode("codes").alias("table", "code"))
+    members = sketches.select("ticker", "days", "signature", F.posexplode("codes").alias("table", "code"))
     sizes = members.groupBy("table", "code").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = F.broadcast(sizes.where(F.col("blocks") > 1))
     tile = F.concat_ws("/", "table", "code", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        join_skewed(members, sizes, ["table", "code"])
+        members.join(crowded, ["table", "code"], "left")
+        .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("ticker", "signature", "block", "other", tile.alias("tile"))
+        .select("ticker", "days", "signature", "block", "other", tile.alias("tile"))
     )

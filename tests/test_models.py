@@ -347,3 +347,14 @@ def test_chart_signals_take_a_bounded_number_of_bars_at_a_time(spark, monkeypatc
     )
     found = signals.chart_signals(bars.coalesce(1))
     assert found.where("abs(ema_26 - 1 - double(ticker)) < 1e-9").count() == 150_000
+
+
+def test_pairs_per_ticker_stay_few_among_many_similar_tickers(spark):
+    draw = np.random.default_rng(7)
+    moves, names = draw.normal(size=80) + draw.normal(0, 0.7, (1500, 80)), [f"T{i:04}" for i in range(1500)]
+    records = [(name, list(range(80)), row) for name, row in zip(names, moves.tolist())]
+    histories = frame(spark, "ticker string, days array<int>, moves array<double>", records)
+    pairs = set(rows(peers.promising_pairs(histories, 5, 0.6, peers.MISS_RATE, peers.BUCKET_SIZE, 0)))
+    nearest = np.argsort(-np.corrcoef(moves), axis=1)[:, 1:6]
+    wanted = {(names[min(i, j)], names[max(i, j)]) for i, row in enumerate(nearest) for j in row}
+    assert len(wanted - pairs) <= 0.03 * len(wanted) and len(pairs) < 1.3 * len(wanted)
