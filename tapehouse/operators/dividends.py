@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import split_factor
 from tapehouse.functions.prices import percent
+from tapehouse.operators.partitions import spread_by
 from tapehouse.operators.prices import RECENT_DAYS, latest_bars
 from tapehouse.operators.splits import ratios_between, split_histories
 from tapehouse.schemas import BAR_KEY
@@ -56,7 +57,8 @@ def total_return_index(bars: DataFrame, dividends: DataFrame, splits: DataFrame)
     latest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
     next_bar = F.min(F.when(close.isNotNull(), F.col("date"))).over(latest_first)
     steps = (
-        events.withColumn("date", next_bar)
+        spread_by(events, "ticker")
+        .withColumn("date", next_bar)
         .dropna(subset="date")
         .groupBy(*BAR_KEY)
         .agg(
