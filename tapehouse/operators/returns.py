@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import change, change_pct
+from tapehouse.operators.partitions import spread_by
 from tapehouse.schemas import BAR_KEY
 
 ROLLING_BARS = 20
@@ -60,8 +61,7 @@ def _bars_around(days: DataFrame, bars: DataFrame) -> DataFrame:
 
     asked = days.select(*BAR_KEY).dropna().distinct().withColumn("asked", F.lit(True))
     return (
-        bars.select(*BAR_KEY, "close")
-        .unionByName(asked, allowMissingColumns=True)
+        spread_by(bars.select(*BAR_KEY, "close").unionByName(asked, allowMissingColumns=True), "ticker")
         .withColumn("bar", F.when(F.col("asked").isNull(), F.struct("date", "close")))
         .withColumns({"on_or_before": nearest(F.asc("date")), "on_or_after": nearest(F.desc("date"))})
         .where("asked")
@@ -81,8 +81,9 @@ def period_returns(requests: DataFrame, bars: DataFrame) -> DataFrame:
     is_start = F.col("is_start")
     ends = requests.selectExpr("request_id", "ticker", "stack(2, true, start_date, false, end_date) (is_start, date)")
     start, end = F.when(is_start, F.col("on_or_after")), F.when(~is_start, F.col("on_or_before"))
+    answered = ends.join(_bars_around(ends, bars), list(BAR_KEY), "left")
     return (
-        ends.join(_bars_around(ends, bars), list(BAR_KEY), "left")
+        spread_by(answered, "request_id")
         .groupBy("request_id", "ticker")
         .agg(
             F.max(start["date"]).alias("start_used"),

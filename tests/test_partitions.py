@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tapehouse.operators import partitions
-from tapehouse.plans import analytics
+from tapehouse.plans import analytics, serving
 from tests.builders import bar, land, rows
 
 
@@ -24,6 +24,8 @@ def market_dir(tmp_path):
     "query, key",
     [
         (analytics.total_return_index, "ticker"),
+        (serving.period_return, "ticker"),
+        (serving.period_return, "request_id"),
     ],
 )
 def test_tasks_follow_the_size_of_the_input(spark, market_dir, monkeypatch, capsys, query, key):
