@@ -20,18 +20,22 @@ _FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _SPARK_FILE_PREFIXES = ("part-", ".part-", "_", "._")
+# A ticker may hold a line break, so a reader cannot split a file: one task reads all of it.
+ROWS_PER_FILE = 250_000
 
 
 def export_bars(bars: DataFrame, folder: str, first: date | None = None, last: date | None = None) -> str:
     """Write the bars from `first` to `last` as CSV files with a header, and return the path of their subfolder.
 
-    Spark replaces an earlier export there. If the subfolder holds anything else, nothing is written.
+    No file has more than `ROWS_PER_FILE` rows. Spark replaces an earlier export there. If the subfolder holds
+    anything else, nothing is written.
     """
     path = f"{folder}/{_SUBFOLDER}"
     foreign = [name for name in folders.names_in(bars.sparkSession, path) if not name.startswith(_SPARK_FILE_PREFIXES)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an export.")
-    bars.where(between_dates(F.col("date"), first, last)).write.options(**_FORMAT).csv(path, mode="overwrite")
+    wanted = bars.where(between_dates(F.col("date"), first, last))
+    wanted.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
     return path
 
 

@@ -159,3 +159,12 @@ def test_an_export_never_replaces_someone_elses_files(spark, tmp_path):
     with pytest.raises(FileExistsError):
         export_bars(stored, str(tmp_path))
     assert notes.read_text() == "keep"
+
+
+def test_one_large_partition_is_exported_as_files_of_bounded_size(spark, tmp_path):
+    one = frame(spark, "daily_bars", [bar("AAA", "2026-01-01")])
+    stored = spark.range(260_000).selectExpr("string(id) AS ticker").crossJoin(one.drop("ticker")).coalesce(1)
+    path = export_bars(stored, str(tmp_path))
+    files = [Path(path, name).read_text().splitlines() for name in files_under(path)]
+    assert sorted(len(lines) - 1 for lines in files) == [10_000, 250_000]
+    assert {lines[0] for lines in files} == {",".join(one.columns)}
