@@ -6,8 +6,9 @@ from itertools import combinations, product
 
 import pytest
 
-from tapehouse.llm import line_dedup
+from tapehouse.llm import line_dedup, line_pieces
 from tapehouse.llm.line_dedup import FuzzyLines, distinct_lines, drop_repeated_lines, line_buckets
+from tapehouse.llm.workspace import Workspace
 from tests.builders import column, frame, rows
 from tests.llm.corpus import documents, edited, least_reachable, prose
 
@@ -138,3 +139,62 @@ def test_strays_do_not_meet_a_whole_crowd_in_every_bucket(spark, monkeypatch):
     assert rows(drop_repeated_lines(documents(spark, texts))) == brute_force(texts, FuzzyLines())
     # The turned lines have the crowd's words, so each must meet each member once. The doubled ones need meet none.
     assert 10 * 100 <= sum(met[1:]) < 2 * 13 * 100
+
+
+def test_lines_without_common_phrases_are_linked_without_buckets(spark, monkeypatch):
+    lines = [prose(seed, 40) for seed in range(30)]
+    texts = lines + [edited(line, seed, 1 + seed % 10) for seed, line in enumerate(lines)]
+    texts += [f"new {line.upper()}!" for line in lines]
+    bucketed = []
+
+    def counted(near, method):
+        bucketed.append(near.count())
+        return line_buckets(near, method)
+
+    monkeypatch.setattr(line_dedup, "line_buckets", counted)
+    assert rows(drop_repeated_lines(documents(spark, texts))) == brute_force(texts, FuzzyLines())
+    assert bucketed == [0]
+
+
+@pytest.mark.parametrize("min_percent", [40, 60, 75, 80, 90])
+def test_lines_that_are_alike_are_paired_or_pass_the_screen_as_crowded(spark, min_percent):
+    draw, method, texts = random.Random(min_percent), FuzzyLines(min_percent), []
+    for seed in range(120):
+        rarity = draw.choice((0.05, 0.3, 1))
+        line = [word if draw.random() < rarity else draw.choice("aaab") for word in prose(seed, 1 + seed % 30).split()]
+        for _ in range(5):
+            texts.append(" ".join(line))
+            place = draw.randint(0, len(line))
+            line[place : place + draw.randint(0, 1)] = draw.choices("abc", k=draw.randint(0, 1))
+    with Workspace() as workspace:
+        lines = line_pieces.tagged_lines(distinct_lines(documents(spark, texts)), workspace)
+        pairs, wanted = line_pieces.match_pieces(lines, min_percent, workspace)
+        crowded = set(column(line_pieces.screened_lines(wanted.where("crowded"), min_percent, workspace), "tag"))
+        paired, codes = set(map(frozenset, pairs.collect())), dict(lines.select("tag", "codes").collect())
+    links = {frozenset(pair) for pair in combinations(codes, 2) if alike(*map(codes.get, pair), method)}
+    assert links - paired and any(not link <= crowded for link in links)
+    assert all(link in paired or link <= crowded for link in links)
+
+
+def test_lines_too_long_for_their_tag_are_paired_whichever_is_longer(spark):
+    texts = []
+    for seed in range(8):
+        line = prose(seed, 1200).split()
+        texts += [" ".join(line), " ".join(f"{word} new" if i % 4 == 1 else word for i, word in enumerate(line))]
+    with Workspace() as workspace:
+        lines = line_pieces.tagged_lines(distinct_lines(documents(spark, texts)), workspace)
+        paired = set(map(frozenset, line_pieces.match_pieces(lines, 80, workspace)[0].collect()))
+        copies = [{a.tag, b.tag} for a, b in combinations(lines.collect(), 2) if a.codes[:2] == b.codes[:2]]
+    assert len(copies) == 8 and all(pair in paired for pair in copies)
+
+
+def test_a_phrase_in_every_line_is_spread_over_a_few_even_arrays(spark, monkeypatch):
+    monkeypatch.setattr(line_pieces, "_ARRAY_ENTRIES", 4096)
+    lines = spark.range(50_000).selectExpr("xxhash64(id) AS id", "array(1, 2, 3, 4, int(id), int(id)) AS codes")
+    settings = spark.conf.getAll
+    with Workspace() as workspace:
+        lines = line_pieces.tagged_lines(lines, workspace)
+        sizes = column(line_pieces.gram_arrays(lines, 4).selectExpr("size(entries) AS size"), "size")
+        assert line_pieces.match_pieces(lines, 80, workspace)[1].where("crowded").count() == 50_000
+    assert sum(sizes) == 5 * 50_000 and len(sizes) < 100 and max(sizes) < 5000
+    assert spark.conf.getAll == settings
